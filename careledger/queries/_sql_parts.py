@@ -1,0 +1,111 @@
+"""Pieces of DuckDB SQL that several statements share. They expect the raw tables as views and the time zone UTC."""
+
+AS_OF = "DATE '2024-12-31'"
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+
+
+def stripped(text: str) -> str:
+    """The text without outer Unicode white space."""
+    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def tidied(text: str) -> str:
+    """The text stripped, with each run of letters capitalised."""
+    runs = rf"regexp_extract_all({stripped(text)}, '\p{{L}}+|\P{{L}}+')"
+    joined = f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
+    return f"(CASE WHEN {text} IS NOT NULL THEN coalesce({joined}, '') END)"
+
+
+def _rounded(numerator: str, count: str, digits: int, tie_goes_up: str) -> str:
+    scaled = f"abs((({numerator}) * 10000)::HUGEINT * {10**digits})"
+    divisor = f"(nullif({count}, 0)::HUGEINT * 10000)"
+    whole = f"({scaled} // {divisor})"
+    up = f"(2 * ({scaled} % {divisor}) + {tie_goes_up.format(whole=whole)} > {divisor})::INT"
+    units = f"sign({numerator}) * ({whole} + {up})"
+    return f"(({units})::DOUBLE / {10**digits})" if digits else f"({units})::BIGINT"
+
+
+def half_even(numerator: str, count: str = "1", digits: int = 0) -> str:
+    """A quotient rounded in integer arithmetic, ties to even."""
+    return _rounded(numerator, count, digits, "{whole} % 2")
+
+
+def half_up(numerator: str, count: str = "1", digits: int = 0) -> str:
+    """A quotient rounded in integer arithmetic, ties away from zero."""
+    return _rounded(numerator, count, digits, "1")
+
+
+def monday(day: str) -> str:
+    """The Monday on or before the day."""
+    return f"date_trunc('week', {day})::DATE"
+
+
+def month(day: str) -> str:
+    """The first day of the day's month."""
+    return f"date_trunc('month', {day})::DATE"
+
+
+def count_where(condition: str) -> str:
+    """Aggregate: the rows that meet the condition."""
+    return f"count(*) FILTER ({condition})"
+
+
+def money(amount: str, condition: str = "true") -> str:
+    """Aggregate: the sum over the rows that meet the condition, or 0."""
+    return f"coalesce(sum({amount}) FILTER ({condition}), 0)::DECIMAL(18, 2)"
+
+
+def latest(table: str, order: str, condition: str = "true") -> str:
+    """Each identified appointment's row that is greatest by the columns in ``order``."""
+    descending = ", ".join(f"{column} DESC NULLS LAST" for column in order.split(", "))
+    return f"""(
+        SELECT * FROM {table} WHERE appointment_id IS NOT NULL AND {condition}
+        QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY {descending}) = 1)"""
+
+
+COMPLETED = "status = 'Completed'"
+NO_SHOW = "status = 'No-Show'"
+FOLLOWUP_DUE = f"{COMPLETED} AND follow_up_needed = 'Yes'"
+FOLLOWUP_GAP = f"{FOLLOWUP_DUE} AND reminder_sent = 'No'"
+WEEK_LABEL = f"{monday('appointment_date')} || '/' || ({monday('appointment_date')} + 6)"
+PATIENT_NAME = "first_name || ' ' || last_name"
+
+FIRST_COPIES = """(
+    SELECT * EXCLUDE (row_no) FROM appointment_logs
+    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY row_no) = 1)"""
+
+_PATIENT_TEXT = ("patient_id", "first_name", "last_name", "gender", "insurance", "preferred_channel", "active")
+TIDY_REGISTER = f"""(
+    SELECT * REPLACE ({", ".join(f"{tidied(column)} AS {column}" for column in _PATIENT_TEXT)}) FROM patient_records)"""
+
+PATIENTS = f"""(
+    SELECT * EXCLUDE (row_no) REPLACE (CASE WHEN age < 0 THEN 0 WHEN age > 110 THEN 110 ELSE age END AS age)
+    FROM {TIDY_REGISTER} QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY row_no) = 1)"""
+
+PAIR_CHECKS = """
+    c.status IS NULL AS status_missing,
+    c.status IS NOT NULL AND c.status IS DISTINCT FROM o.status AS status_mismatch,
+    coalesce(abs(c.revenue - o.revenue) > 1, false) AS revenue_discrepancy"""
+
+RAISED_ISSUES = """unnest(list_filter([
+    CASE WHEN status_missing THEN 'Missing status in CRM' END,
+    CASE WHEN status_mismatch THEN 'Status mismatch' END,
+    CASE WHEN revenue_discrepancy THEN 'Revenue discrepancy' END], lambda issue: issue IS NOT NULL))"""
+
+PAIRS = f"""(
+    SELECT o.*, c.status AS crm_status, c.revenue AS crm_revenue,
+           (c.revenue - o.revenue)::DECIMAL(9, 2) AS revenue_diff, {PAIR_CHECKS}
+    FROM operational_logs o LEFT JOIN crm_exports c ON o.appointment_id IS NOT DISTINCT FROM c.appointment_id)"""
+
+
+def weekly_summary_of(appointments: str) -> str:
+    """The weekly summary of a table with one row per appointment."""
+    lead_days = "sum(CASE WHEN lead_days < 0 THEN 0 ELSE lead_days END)"
+    return f"""
+        SELECT year(appointment_date)::INT AS year, {WEEK_LABEL} AS week, count(appointment_id) AS total_appts,
+               {count_where(COMPLETED)} AS completed, {count_where(NO_SHOW)} AS no_shows,
+               {half_even(money("consultation_fee", COMPLETED))} AS revenue_aed,
+               {half_even(lead_days, "count(lead_days)", 1)} AS avg_lead_days,
+               {half_even("100 * no_shows", "total_appts", 1)} AS no_show_rate,
+               {half_even("100 * completed", "total_appts", 1)} AS completion_rate
+        FROM {appointments} WHERE appointment_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
