@@ -22,7 +22,8 @@ from careledger.plans.publish import run_publication
 from careledger.plans.reconcile import run_reconciliation
 from careledger.plans.workbook import run_workbook
 from careledger.plans.workspace import Workspace
-from careledger.sources.extracts import read_extracts, read_table
+from careledger.sources.delivered import read_delivery
+from careledger.sources.extracts import read_extracts
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +52,12 @@ def run_reporting(
 ) -> Outputs:
     """Run all four steps, and return their stored outputs by step number and name.
 
-    ``input_dir`` holds the five extracts or, if ``delivered``, the unparsed ``extract_lines`` of a branch's files.
+    ``input_dir`` holds the five extracts or, if ``delivered``, a branch's unparsed files (see ``read_delivery``).
     """
     spark = workspace.spark
     with _step("load"):
         if delivered:
-            extracts = run_ingest(read_table(spark, input_dir, "extract_lines"), workspace).extracts()
+            extracts = run_ingest(read_delivery(spark, input_dir), workspace).extracts()
         else:
             extracts = read_extracts(spark, input_dir)
     with _step("clean"):

@@ -5,13 +5,16 @@ one layout to all files and does not number lines. So files are handled as rows
 ``line_no`` and ``line_text``, where line 1 is the header and no record spans lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
 from careledger.functions.parsing import null_if_missing, parse_value, split_csv
 from careledger.operators.joins import skew_join
+from careledger.operators.unions import stack
 from careledger.schemas import DATE, FEEDS, TEXT
+from careledger.sources import files
+from careledger.sources.extracts import read_table
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -35,6 +38,14 @@ def file_lines(whole_files: DataFrame, feed: str) -> DataFrame:
     return numbered.select(named(file_id="file_path", line_no=F.expr("pos + 1L"), feed=F.lit(feed), line_text="col"))
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a delivery: the folder's ``extract_lines`` table, or else the files in one sub-folder per feed."""
+    feeds = [feed for feed in FEEDS if files.exists(spark, f"{folder}/{feed}")]
+    if not feeds or files.exists(spark, f"{folder}/extract_lines.parquet"):
+        return read_table(spark, folder, "extract_lines")
+    return stack(file_lines(spark.read.text(f"{folder}/{feed}", wholetext=True), feed) for feed in feeds)
+
+
 def bind_fields(lines: DataFrame, feed: str) -> DataFrame:
     """The feed's non-empty data lines, each with one text column per declared column, found by header name.
 

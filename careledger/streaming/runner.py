@@ -5,10 +5,12 @@ as the job does and is kept on disk. Spark may hand the last batch over again af
 that can be repeated: an upsert by key, or an append under the batch's number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Used unless the session has made its own choice.
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,20 @@ class LiveTable:
         return self.read()
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def start(
     stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
@@ -48,13 +65,5 @@ def start(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream copies the session's settings as it starts, so they need to hold only for that moment.
-    conf = stream.sparkSession.conf
-    borrowed = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in borrowed:
-            conf.set(key, STATE_SETTINGS[key])
+    with _state_settings(stream.sparkSession):
         return writer.foreachBatch(deliver).start()
-    finally:
-        for key in borrowed:
-            conf.unset(key)

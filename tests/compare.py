@@ -48,5 +48,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     if not ordered:
         got, wanted = sorted(got, key=_exact_values_first), sorted(wanted, key=_exact_values_first)
     for ours, theirs in zip(got, wanted):
-        assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} != {theirs}"
-    assert len(got) == len(wanted), f"{len(got)} rows != {len(wanted)} rows"
+        assert ours == theirs or all(map(_same, ours, theirs)), f"{data_dir}: {ours} != {theirs}"
+    assert len(got) == len(wanted), f"{data_dir}: {len(got)} rows != {len(wanted)} rows"
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text. Once the frame has been collected, it is the final adaptive plan."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
