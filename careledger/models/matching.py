@@ -22,8 +22,8 @@ from careledger.operators.unions import stack
 from careledger.sources.scratch import checkpointed, staged
 
 LEVELS = ("equal", "close", "different")
-# When two unequal values of a field count as close.
 _SWAPPED_NAMES = "a.first_name = b.last_name AND a.last_name = b.first_name"
+# When two unequal values of a field count as close.
 CLOSE = {
     "first_name": f"levenshtein(a.first_name, b.first_name, 2) >= 0 OR {_SWAPPED_NAMES}",
     "last_name": f"levenshtein(a.last_name, b.last_name, 2) >= 0 OR {_SWAPPED_NAMES}",
@@ -31,13 +31,14 @@ CLOSE = {
     "gender": "false",
     "channel": "false",
 }
-# What two records must share to be compared, each with the part of the identity that is left open.
 _INITIALS = "left(first_name, 1), left(last_name, 1)"
+_NAMES_IN_ANY_ORDER = "concat_ws(' ', sort_array(array(first_name, last_name)))"
+# What two records must share to be compared, each with the part of the identity that is left open.
 SHARED_DETAILS = {
     "concat(dob, '/', first_name)": "last_name",
     "concat(dob, '/', last_name)": "first_name",
     "concat(first_name, '/', last_name)": "dob",
-    f"concat(dob, least({_INITIALS}), greatest({_INITIALS}))": "concat_ws(' ', sort_array(array(first_name, last_name)))",
+    f"concat(dob, least({_INITIALS}), greatest({_INITIALS}))": _NAMES_IN_ANY_ORDER,
 }
 # Details that more identities than this share single out nobody by themselves.
 DISTINCTIVE = 20

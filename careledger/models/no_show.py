@@ -21,7 +21,7 @@ from careledger.functions.dates import lead_time
 from careledger.functions.numbers import clip, indicator
 from careledger.operators.joins import skew_join
 from careledger.operators.unions import stack
-from careledger.sources.scratch import cached, staged
+from careledger.sources.scratch import checkpointed, staged
 from careledger.sources.store import StoredTable, store_table, store_tables
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ BOOKING_COLUMNS = (
     "reminder_sent",
     "status",
 )
+PATIENT_COLUMNS = ("patient_id", "age", "insurance", "preferred_channel")
 LONGEST_LEAD = 60
 # A patient's record is trusted half when it has this many appointments.
 HISTORY_WEIGHT = 6
@@ -63,7 +64,7 @@ def _labelled(appointments: DataFrame) -> DataFrame:
 
 
 def _with_patient(bookings: DataFrame, patients: DataFrame, attendance: DataFrame) -> DataFrame:
-    known = patients.select("patient_id", "age", "insurance", "preferred_channel").join(attendance, "patient_id", "full")
+    known = patients.select(*PATIENT_COLUMNS).join(attendance, "patient_id", "full")
     return skew_join(bookings, known, ["patient_id"], "left", spread_by=["appointment_id"])
 
 
@@ -82,13 +83,14 @@ def train(appointments: DataFrame, patients: DataFrame, cutoff: date, folder: st
     own_left_out = {"seen": F.expr("seen - 1"), "missed": F.expr("missed - label")}
     features = _features(_with_patient(examples, patients, attendance).withColumns(own_left_out), "label")
     # Half an example of each outcome keeps the fit defined when the history has only one, or none.
-    prior = appointments.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.5D AS count")
+    prior = appointments.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.5D AS weight")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096),
-        LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=15),
     ]
-    with cached(stack([features.groupBy(features.columns).count(), prior])) as counted:
-        Pipeline(stages=stages).fit(counted).save(f"{folder}/regression")
+    weighted = stack([features.withColumn("weight", F.lit(1.0)), prior])
+    counted = checkpointed(weighted.groupBy(features.columns).agg(F.sum("weight").alias("weight")))
+    Pipeline(stages=stages).fit(counted).save(f"{folder}/regression")
 
 
 def score(bookings: DataFrame, patients: DataFrame, folder: str) -> DataFrame:
@@ -122,11 +124,10 @@ def evaluate(scores: DataFrame) -> dict[str, DataFrame]:
 
 def train_and_score(appointments: DataFrame, patients: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Train on the time before ``cutoff``, score the appointments from then on, and store how well that went."""
-    appointments = staged(appointments)
-    with cached(patients.select("patient_id", "age", "insurance", "preferred_channel")) as patients:
-        train(appointments, patients, cutoff, folder)
-        later = appointments.where(F.col("appointment_date") >= F.lit(cutoff))
-        scores = store_table(score(later, patients, folder), f"{folder}/scores")
+    appointments, patients = staged(appointments), staged(patients.select(*PATIENT_COLUMNS))
+    train(appointments, patients, cutoff, folder)
+    later = appointments.where(F.col("appointment_date") >= F.lit(cutoff))
+    scores = store_table(score(later, patients, folder), f"{folder}/scores")
     reports = store_tables(evaluate(scores), folder)
     log.info("no-show model from %s on: %s", cutoff, reports["ranking"].first().asDict())
     return scores.drop("label")

@@ -7,12 +7,14 @@ counts them in one pass, and the regression is solved on those eight rows.
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
 from careledger.functions.categories import has_attendance, is_no_show
 from careledger.functions.columns import filled, named
+from careledger.functions.numbers import total
+from careledger.sources.scratch import checkpointed
 
 TERMS = {
     "intercept": "true",
@@ -73,11 +75,16 @@ def _maximum_likelihood(design: np.ndarray, bookings: np.ndarray, missed: np.nda
 
 def no_show_odds_ratios(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """Each term's odds ratio, null if there is no unique finite fit, and the appointments to which it applies."""
-    cells = _cells(appointments, patients).selectExpr(*TERMS.values(), "bookings", "missed").collect()
-    table = np.array(sorted(cells), dtype=np.int64).reshape(-1, len(TERMS) + 2)
+    cells = checkpointed(_cells(appointments, patients))
+    rows = sorted(cells.selectExpr(*TERMS.values(), "bookings", "missed").collect())
+    table = np.array(rows, dtype=np.int64).reshape(-1, len(TERMS) + 2)
     design, bookings, missed = table[:, :-2], table[:, -2], table[:, -1]
     ratios = [None] * len(TERMS)
     if _has_unique_fit(design, bookings, missed):
         ratios = np.exp(_maximum_likelihood(design, bookings, missed)).tolist()
-    rows = list(zip(TERMS, ratios, (bookings @ design).tolist()))
-    return appointments.sparkSession.createDataFrame(rows, "term string, odds_ratio double, term_rows bigint")
+
+    def term_row(term: str, ratio: float | None) -> Column:
+        applies_to = total(F.expr(f"IF({TERMS[term]}, bookings, 0)"))
+        return F.struct(named(term=F.lit(term), odds_ratio=F.lit(ratio).cast("double"), term_rows=applies_to))
+
+    return cells.agg(F.array(*map(term_row, TERMS, ratios)).alias("terms")).select(F.inline("terms"))

@@ -88,9 +88,8 @@ def reminder_effect(appointments: DataFrame, patients: DataFrame) -> DataFrame:
         .groupBy("patient_id", "channel_used", "reminder_sent")
         .agg(*named(bookings=F.count("*"), no_shows=F.count_if(is_no_show())))
     )
-    preferences = patients.select("patient_id", "preferred_channel")
     cells = (
-        skew_join(per_patient, preferences, ["patient_id"], "left", spread_by=["channel_used"])
+        per_patient.join(patients.select("patient_id", "preferred_channel"), "patient_id", "left")
         .groupBy("channel_used", "preferred_channel", "reminder_sent")
         .agg(*named(bookings=F.sum("bookings"), no_shows=F.sum("no_shows")))
         .withColumn("channel", tidy_text("channel_used"))

@@ -43,11 +43,12 @@ def winning_changes(updates: DataFrame, details: Sequence[str] = DETAILS) -> Dat
 
 def newer_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning changes that the stored ``state`` does not have yet, and has nothing newer than."""
-    applied = state.where(filled("last_update_id")).selectExpr(KEY, "struct(last_updated_at, last_update_id) AS applied")
+    recency = "struct(last_updated_at, last_update_id)"
+    applied = state.where(filled("last_update_id")).selectExpr(KEY, f"{recency} AS applied")
     return (
         winning_changes(updates, [name for name in DETAILS if name in state.columns])
         .join(applied, KEY, "left")
-        .where("applied IS NULL OR struct(last_updated_at, last_update_id) > applied")
+        .where(f"applied IS NULL OR {recency} > applied")
         .select(state.columns)
     )
 
@@ -119,9 +120,11 @@ def rebooking_chains(rebookings: DataFrame, appointments: DataFrame) -> DataFram
     """
     links = latest_per_key(rebookings.where(filled("new_appointment_id")), [KEY], ["moved_at", "new_appointment_id"])
     chains = follow_links(links.select(named(source=KEY, target="new_appointment_id")))
-    origins = appointments.select(KEY, "appointment_date")
-    finals = appointments.select(named(final_appointment_id=KEY, final_status="status", final_date="appointment_date"))
-    dated = chains.toDF(KEY, "final_appointment_id", "hops").join(origins, KEY, "left")
+    # Picking the final appointments by their own key first spares all others a second shuffle.
+    finals = appointments.join(chains.select(named(appointment_id="target")).distinct(), KEY).select(
+        named(final_appointment_id=KEY, final_status="status", final_date="appointment_date")
+    )
+    dated = chains.toDF(KEY, "final_appointment_id", "hops").join(appointments, KEY, "left")
     return skew_join(dated, finals, ["final_appointment_id"], "left", spread_by=[KEY]).selectExpr(
         KEY,
         "final_appointment_id",

@@ -12,7 +12,7 @@ from careledger.functions.columns import any_of, filled, named
 from careledger.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, monday_of, month_of, utc_date
 from careledger.functions.numbers import clip, money_total, total
 from careledger.operators.dedup import latest_per_key
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import null_safe_join
 from careledger.operators.quantiles import daily_quantiles
 from careledger.operators.reconciliation import COMPARED, KEY, SOURCE_CHECKS, check_pairs, counted_pairs, raised_issues
 from careledger.operators.unions import stack, stack_labelled
@@ -49,19 +49,20 @@ def two_way_reconciliation(ops: DataFrame, crm: DataFrame, tolerance: int = rule
 
 
 def status_agreement_matrix(ops: DataFrame, crm: DataFrame) -> DataFrame:
-    """Operations status against CRM status, to show which outcomes the CRM loses or maps wrongly."""
-    ours = ops.groupBy(KEY, F.col("status").alias("ops_status")).agg(*named(rows=F.count("*"), amount=F.sum("revenue")))
-    theirs = crm.groupBy(KEY, F.col("status").alias("crm_status")).agg(F.count("*").alias("partners"))
-    partners = F.coalesce("partners", F.lit(1))
+    """Operations status against CRM status, to show which outcomes the CRM loses or maps wrongly.
+
+    Each side is reduced to one row per id and status before the join, and the pairs follow by multiplication.
+    """
+    ours = ops.groupBy(KEY, *named(ops_status="status")).agg(*named(records=F.count("*"), amount=F.sum("revenue")))
+    theirs = crm.groupBy(KEY, *named(crm_status="status")).agg(F.count("*").alias("partners"))
+    pairs, amount = (F.expr(f"{column} * coalesce(partners, 1)") for column in ("records", "amount"))
     cells = checkpointed(
-        skew_join(
-            ours, theirs, [KEY], "left", spread_by=["ops_status"], spread_right_by=["crm_status"], nulls_match=True
-        )
+        null_safe_join(ours, theirs, [KEY], "left")
         .groupBy("ops_status", "crm_status")
-        .agg(*named(pair_count=F.sum(partners * F.col("rows")), ops_revenue=money_total(partners * F.col("amount"))))
+        .agg(*named(pair_count=F.sum(pairs), ops_revenue=money_total(amount)))
     )
     totals = cells.groupBy("ops_status").agg(F.sum("pair_count").alias("status_pairs"))
-    return skew_join(cells, totals, ["ops_status"], "inner", spread_by=["crm_status"], nulls_match=True).selectExpr(
+    return null_safe_join(cells, totals, ["ops_status"], "inner").selectExpr(
         "ops_status", "crm_status", "pair_count", "pair_count / status_pairs AS share", "ops_revenue"
     )
 
@@ -79,7 +80,8 @@ def weekly_issue_trend(ops: DataFrame, crm: DataFrame) -> DataFrame:
         disputed_aed=money_total(F.when(discrepancy, F.abs("revenue_diff") * pairs)),
         issue_share=total(F.when(any_of(flags), pairs)) / F.sum(pairs),
     )
-    return counted_pairs(ops.withColumn("week_start", monday_of("appointment_date")), crm, by).groupBy(by).agg(*measures)
+    dated = ops.withColumn("week_start", monday_of("appointment_date"))
+    return counted_pairs(dated, crm, by).groupBy(by).agg(*measures)
 
 
 def monthly_control_totals(appointments: DataFrame, ops: DataFrame, crm: DataFrame) -> DataFrame:

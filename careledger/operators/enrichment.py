@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.functions.categories import earned
 from careledger.functions.text import padded_id
-from careledger.operators.joins import null_safe_join, skew_join
+from careledger.operators.joins import skew_join
 from careledger.operators.ordering import with_position
 from careledger.operators.reconciliation import KEY, align_sources
 from careledger.schemas import FEEDS
@@ -14,6 +14,9 @@ from careledger.schemas import FEEDS
 SOURCE_FEEDS = {"CRM": "crm_exports", "OPS": "operational_logs"}
 ID_PREFIX = "A"
 ID_DIGITS = 9
+# The shares of rows whose status a drill blanks and whose revenue it shifts.
+NULL_RATE = 0.03
+DRIFT_RATE = 0.02
 _DRAW_RESOLUTION = 1_000_000
 
 
@@ -34,7 +37,8 @@ def apply_fee_schedule(appointments: DataFrame, fees: DataFrame) -> DataFrame:
 
 def no_show_risk(appointments: DataFrame, patients: DataFrame, lead_threshold: int = rules.LONG_LEAD_DAYS) -> DataFrame:
     """Add the cleaned patient's ``insurance`` and flag bookings that an uninsured patient made far ahead."""
-    joined = skew_join(appointments, patients.select("patient_id", "insurance"), ["patient_id"], "left", spread_by=[KEY])
+    cover = patients.select("patient_id", "insurance")
+    joined = skew_join(appointments, cover, ["patient_id"], "left", spread_by=[KEY])
     at_risk = f"coalesce(lead_days > {lead_threshold} AND insurance = '{rules.NO}', false) AS at_risk"
     return joined.selectExpr(*appointments.columns, "insurance", at_risk)
 
@@ -51,31 +55,32 @@ def assign_appointment_ids(appointments: DataFrame) -> DataFrame:
     return with_position(keyless, ["row_no"], "bigint").select("row_no", new_id, "patient_id", "appointment_date")
 
 
+def _defect_marks(key: str, null_rate: float, drift_rate: float, seed: int) -> dict[str, Column]:
+    def drawn(purpose: str, rate: float) -> Column:
+        ticket = F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), F.lit(_DRAW_RESOLUTION))
+        return ticket < round(rate * _DRAW_RESOLUTION)
+
+    return {"status_blanked": drawn("status", null_rate), "revenue_shifted": drawn("revenue", drift_rate)}
+
+
 def inject_defects(
-    df: DataFrame, key: str, null_rate: float = 0.03, drift_rate: float = 0.02, delta: int = 5, seed: int = 0
+    df: DataFrame, key: str, null_rate: float = NULL_RATE, drift_rate: float = DRIFT_RATE, delta: int = 5, seed: int = 0
 ) -> DataFrame:
-    """A copy with some statuses blanked and, independently, some revenues shifted, marked as such.
+    """A copy with some statuses blanked and, independently, some revenues shifted by ``delta``, marked as such.
 
     Which rows are hit depends only on ``key`` and ``seed``, so the copy can be made again.
     """
-
-    def drawn(purpose: str, rate: float) -> Column:
-        ticket = F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), F.lit(_DRAW_RESOLUTION))
-        return ticket < round(rate * _DRAW_RESOLUTION)
-
-    marks = {"status_blanked": drawn("status", null_rate), "revenue_shifted": drawn("revenue", drift_rate)}
     defects = {
         "status": F.expr("IF(status_blanked, NULL, status)"),
         "revenue": F.expr(f"CAST(revenue + IF(revenue_shifted, {delta}, 0) AS decimal(9,2))"),
     }
-    return df.withColumns(marks).withColumns(defects)
+    return df.withColumns(_defect_marks(key, null_rate, drift_rate, seed)).withColumns(defects)
 
 
 def reconciliation_drill(appointments: DataFrame, seed: int = 0) -> DataFrame:
     """Reconcile appointments with a damaged copy of themselves, and lay what was found beside what was planted."""
-    damaged = inject_defects(appointments, KEY, seed=seed)
-    planted = damaged.select(KEY, "status_blanked", "revenue_shifted")
-    return null_safe_join(align_sources(appointments, damaged), planted, [KEY], "inner").selectExpr(
+    aligned = align_sources(appointments, inject_defects(appointments, KEY, seed=seed))
+    return aligned.withColumns(_defect_marks(KEY, NULL_RATE, DRIFT_RATE, seed)).selectExpr(
         KEY,
         "status",
         "revenue",

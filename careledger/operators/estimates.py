@@ -74,10 +74,17 @@ def approx_frequent_patients(appointments: DataFrame, one_in: int = 1000) -> Dat
     broadcast, and a second scan counts them, with all other rows as one remainder.
     """
     ids = appointments.where(filled("patient_id")).select("patient_id")
-    candidates = ids.freqItems(["patient_id"], 1 / one_in).select(F.explode("patient_id_freqItems").alias("candidate"))
-    counts = ids.join(F.broadcast(candidates), F.expr("patient_id = candidate"), "left").groupBy("candidate").count()
-    return counts.selectExpr("candidate AS patient_id", "count AS approx_rows", "sum(count) OVER () AS total_rows").where(
-        f"patient_id IS NOT NULL AND approx_rows * {one_in} >= total_rows"
+    # The sketches of all tasks are merged in one place, so their number is tied to the cluster and not to the data.
+    spark = ids.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sketch = ids.coalesce(tasks).freqItems(["patient_id"], 1 / one_in)
+    candidates = sketch.selectExpr("explode(patient_id_freqItems) AS candidate")
+    return (
+        ids.join(F.broadcast(candidates), F.expr("patient_id = candidate"), "left")
+        .groupBy("candidate")
+        .count()
+        .selectExpr("candidate AS patient_id", "count AS approx_rows", "sum(count) OVER () AS total_rows")
+        .where(f"patient_id IS NOT NULL AND approx_rows * {one_in} >= total_rows")
     )
 
 

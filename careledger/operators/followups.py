@@ -36,10 +36,15 @@ def contact_details(patients: DataFrame, *extra: Column) -> DataFrame:
     return patients.select("patient_id", name, "preferred_channel", *extra)
 
 
-def attach_contacts(appointments: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add contact details from the cleaned patients. Unknown patients stay, with ``known_patient`` false."""
+def attach_contacts(appointments: DataFrame, patients: DataFrame, nulls_match: bool = True) -> DataFrame:
+    """Add contact details from the cleaned patients. Unknown patients stay, with ``known_patient`` false.
+
+    As in the weekly report, a null id finds the register's row without an id, unless ``nulls_match`` is off.
+    """
     contacts = contact_details(patients, F.lit(True).alias("known_patient"))
-    joined = skew_join(appointments, contacts, ["patient_id"], "left", spread_by=["appointment_id"])
+    joined = skew_join(
+        appointments, contacts, ["patient_id"], "left", spread_by=["appointment_id"], nulls_match=nulls_match
+    )
     known = F.isnotnull("known_patient").alias("known_patient")
     return joined.select(*appointments.columns, known, "patient_name", "preferred_channel")
 
@@ -47,7 +52,8 @@ def attach_contacts(appointments: DataFrame, patients: DataFrame) -> DataFrame:
 def followup_gap_contacts(appointments: DataFrame, patients: DataFrame, as_of: date | Column) -> DataFrame:
     """The complete call list: every follow-up gap with contact details and its age in days."""
     gaps = appointments.where(is_followup_gap()).select(*VISIT)
-    return attach_contacts(gaps, patients).withColumn("days_since", days_since("appointment_date", as_of))
+    calls = attach_contacts(gaps, patients, nulls_match=False)
+    return calls.withColumn("days_since", days_since("appointment_date", as_of))
 
 
 def followup_actions(appointments: DataFrame, patients: DataFrame, as_of: date | Column, n: int = 100) -> DataFrame:

@@ -31,9 +31,9 @@ def patient_identity_clusters(register: DataFrame) -> DataFrame:
     """
     rows = checkpointed(normalize_strings(register.select("patient_id", *IDENTITY)))
     identified = rows.where(_FULLY_IDENTIFIED)
-    shared = identified.groupBy(*IDENTITY).agg(*named(b=F.min("patient_id"), last=F.max("patient_id"))).where("b < last")
-    edges = skew_join(identified, shared, IDENTITY, "inner", spread_by=["patient_id"])
-    linked = connected_components(edges.selectExpr("patient_id AS a", "b")).toDF("patient_id", "master_id")
+    holders = identified.groupBy(*IDENTITY).agg(*named(first_id=F.min("patient_id"), last_id=F.max("patient_id")))
+    edges = skew_join(identified, holders.where("first_id < last_id"), IDENTITY, "inner", spread_by=["patient_id"])
+    linked = connected_components(edges.select(named(a="patient_id", b="first_id"))).toDF("patient_id", "master_id")
 
     sizes = linked.groupBy("master_id").agg(F.expr("count(*) + 1 AS cluster_size"))
     members = skew_join(linked, sizes, ["master_id"], "inner", spread_by=["patient_id"])

@@ -49,28 +49,25 @@ def constraint_outcomes(
     It is the first that applies of ``too_long``, ``null_key``, ``orphan`` (a non-null ``foreign_key`` that is not a
     key of ``parent``), ``duplicate_key`` and ``loaded``. Of the acceptable rows of a key the lowest ``row_no`` loads.
     """
-
-    def reject(rows: DataFrame, test: str, outcome: str) -> DataFrame:
-        return rows.withColumn("outcome", F.expr(f"IF(outcome = '{LOADED}' AND ({test}), '{outcome}', outcome)"))
-
     too_long = " OR ".join(f"length({name}) > {TEXT_WIDTHS[name]}" for name in df.columns if name in TEXT_WIDTHS)
-    rows = reject(df.withColumn("outcome", F.lit(LOADED)), too_long, "too_long")
-    if primary_key:
-        rows = reject(rows, f"{primary_key} IS NULL", "null_key")
+    if not primary_key:
+        return df.selectExpr("*", f"IF({too_long}, 'too_long', '{LOADED}') AS outcome")
+    own_fault = f"CASE WHEN {too_long} THEN 'too_long' WHEN {primary_key} IS NULL THEN 'null_key' END"
+
+    # The keys are settled on their own, and the wide rows meet the verdicts once, by their unique row number.
+    keys = df.where(f"{own_fault} IS NULL").selectExpr("row_no", primary_key, f"string({foreign_key or 'NULL'}) AS ref")
+    orphan = "false"
     if foreign_key:
-        parents = parent.selectExpr(foreign_key, "true AS has_parent")
-        rows = skew_join(rows, parents, [foreign_key], "left", spread_by=["row_no"])
-        rows = reject(rows, f"{foreign_key} IS NOT NULL AND has_parent IS NULL", "orphan")
-    if primary_key:
-        contested = (
-            rows.where(f"outcome = '{LOADED}'")
-            .groupBy(primary_key)
-            .agg(F.expr("IF(count(*) > 1, min(row_no), NULL) AS first_row"))
-            .where(filled("first_row"))
-        )
-        rows = skew_join(rows, contested, [primary_key], "left", spread_by=["row_no"])
-        rows = reject(rows, "row_no > first_row", "duplicate_key")
-    return rows.select(*df.columns, "outcome")
+        parents = parent.selectExpr(f"{foreign_key} AS ref", "true AS has_parent")
+        keys = skew_join(keys, parents, ["ref"], "left", spread_by=["row_no"])
+        orphan = "ref IS NOT NULL AND has_parent IS NULL"
+    verdicts = (
+        keys.groupBy(primary_key, F.expr(f"IF({orphan}, row_no, NULL) AS orphan_row"))
+        .agg(F.min("row_no").alias("row_no"))
+        .selectExpr("row_no", f"IF(orphan_row IS NULL, '{LOADED}', 'orphan') AS verdict")
+    )
+    outcome = f"coalesce({own_fault}, verdict, 'duplicate_key') AS outcome"
+    return df.join(verdicts, "row_no", "left").selectExpr(*df.columns, outcome)
 
 
 def _violation(field: T.StructField) -> Column:

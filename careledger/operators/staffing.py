@@ -53,14 +53,12 @@ def staff_monthly_ranks(staff: DataFrame) -> DataFrame:
 
     A role may hold most of the staff, so ranks come from a histogram of the scores, which have one decimal.
     """
-    weighted = F.sum(F.expr("sla_met_rate * appointments_handled"))
     scores = (
         staff.where(filled("staff_id", "role", "week_start", "sla_met_rate") & (F.col("appointments_handled") > 0))
         .groupBy(month_of("week_start").alias("month_start"), "role", "staff_id")
-        .agg(
-            F.sum("appointments_handled").alias("handled"),
-            round_half_even(exact_percent(weighted, F.sum("appointments_handled")), 1).alias("sla_pct"),
-        )
+        .agg(F.expr("sum(sla_met_rate * appointments_handled) AS met"), F.sum("appointments_handled").alias("handled"))
+        .withColumn("sla_pct", round_half_even(exact_percent("met", "handled"), 1))
+        .drop("met")
     )
     score = ["month_start", "role", "sla_pct"]
     ahead = "sum(count) OVER (PARTITION BY month_start, role ORDER BY sla_pct DESC) - count"

@@ -52,13 +52,13 @@ def refresh_weekly_summary(updates: DataFrame, workspace: Workspace) -> DataFram
     appointments, summary = appointment_table(workspace), weekly_table(workspace)
     before = appointments.read()
     changes = staged(newer_changes(before, updates))
-    after = live_appointments(before.join(changes, KEY, "left_anti").unionByName(changes))
 
     week = named(year=F.year("appointment_date"), week=week_label("appointment_date"))
     moving = before.join(updates.select(KEY).distinct(), KEY, "left_semi").unionByName(changes)
     touched = checkpointed(moving.where(filled("appointment_date")).select(week).distinct())
     # At most two rows per calendar week are broadcast.
-    recounted = weekly_summary(after.select("*", *week).join(F.broadcast(touched), list(WEEK), "left_semi"))
+    in_touched_weeks = before.select("*", *week).join(F.broadcast(touched), list(WEEK), "left_semi").drop(*WEEK)
+    recounted = weekly_summary(live_appointments(in_touched_weeks.join(changes, KEY, "left_anti").unionByName(changes)))
 
     summary.upsert(touched.join(recounted, list(WEEK), "left").withColumn("restated", F.lit(True)))
     appointments.upsert(changes)

@@ -21,7 +21,8 @@ WITH events AS (
     SELECT appointment_id, updated_at, update_id, change_type = 'delete' AS deletes, status FROM appointment_updates
     UNION SELECT appointment_id, NULL, NULL, false, status FROM {FIRST_COPIES} WHERE appointment_id IS NOT NULL),
 marked AS (
-    SELECT *, NOT deletes AND (lag(deletes, 1, true) OVER turn OR status IS DISTINCT FROM lag(status) OVER turn) AS starts
+    SELECT *,
+           NOT deletes AND (lag(deletes, 1, true) OVER turn OR status IS DISTINCT FROM lag(status) OVER turn) AS starts
     FROM events WINDOW turn AS (PARTITION BY appointment_id ORDER BY updated_at NULLS FIRST, update_id))
 SELECT appointment_id, (sum(starts::INT) OVER turn)::INT AS version_no, status, updated_at AS valid_from,
        lead(updated_at) OVER turn AS valid_to, valid_to IS NULL AS is_current

@@ -30,9 +30,9 @@ def read_appointment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered value that the reporting database could not hold."""
     lines = read_table(spark, data_dir, "extract_lines")
-    return stack(
-        quality.type_violations(bind_fields(lines, feed).where("layout_fault IS NULL"), feed) for feed in DATABASE_TABLES
-    ).select("feed", "file_id", "line_no", "column_name", "raw_value", "violation")
+    texts = {feed: bind_fields(lines, feed).where("layout_fault IS NULL") for feed in DATABASE_TABLES}
+    violations = stack(quality.type_violations(text, feed) for feed, text in texts.items())
+    return violations.select("feed", "file_id", "line_no", "column_name", "raw_value", "violation")
 
 
 def reporting_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ _DAYS_SINCE = f"({AS_OF} - appointment_date)::INT AS days_since"
 FOLLOWUPS_DUE = f"SELECT {_VISIT}, reminder_sent FROM {FIRST_COPIES} a WHERE {FOLLOWUP_DUE}"
 
 ATTACH_CONTACTS = f"""
-SELECT a.*, p.patient_id IS NOT NULL AS known_patient, {_CONTACT}
-FROM ({FOLLOWUPS_DUE}) a LEFT JOIN {PATIENTS} p ON a.patient_id = p.patient_id"""
+SELECT a.*, found IS TRUE AS known_patient, {_CONTACT}
+FROM ({FOLLOWUPS_DUE}) a
+LEFT JOIN (SELECT *, true AS found FROM {PATIENTS}) p ON a.patient_id IS NOT DISTINCT FROM p.patient_id"""
 
 FOLLOWUP_GAPS = f"""
 SELECT {_VISIT}, 'Follow-up gap' AS issue_type, 'Follow-up required but no reminder sent' AS detail

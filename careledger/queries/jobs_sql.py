@@ -24,7 +24,9 @@ _OUTPUTS = {
     4: _TABS,
 }
 
-CLEAN_TRANSFORM_JOB = f"SELECT 'raw' AS stage, *, NULL::BIGINT AS control_total FROM ({quality_sql.STAGE_COUNTS})" + "".join(
+_RAW_SIZES = f"SELECT 'raw' AS stage, *, NULL::BIGINT AS control_total FROM ({quality_sql.STAGE_COUNTS})"
+
+CLEAN_TRANSFORM_JOB = _RAW_SIZES + "".join(
     f" UNION ALL SELECT 'clean', '{name}', count(*), {width}, coalesce(sum({control}), 0)::BIGINT FROM ({rows})"
     for name, (rows, width, control) in _CLEAN_LAYER.items()
 )

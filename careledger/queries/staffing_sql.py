@@ -17,7 +17,8 @@ WITH red AS (
     FROM staff_performance WHERE staff_id IS NOT NULL AND week_start IS NOT NULL AND sla_met_rate IS NOT NULL
     GROUP BY 1, 2 HAVING sum(sla_met_rate) < 0.80 * count(*)),
 starts AS (
-    SELECT staff_id, week FROM red r WHERE NOT EXISTS (FROM red e WHERE (e.staff_id, e.week) = (r.staff_id, r.week - 7)))
+    SELECT staff_id, week FROM red r
+    WHERE NOT EXISTS (FROM red e WHERE (e.staff_id, e.week) = (r.staff_id, r.week - 7)))
 SELECT r.staff_id, s.week AS first_week, max(r.week) AS last_week, count(*)::INT AS week_count,
        min(rate) AS lowest_rate, coalesce(sum(raised), 0)::BIGINT AS escalations
 FROM red r ASOF JOIN starts s ON r.staff_id = s.staff_id AND r.week >= s.week GROUP BY 1, 2"""

@@ -5,7 +5,7 @@ one layout to all files and does not number lines. So files are handled as rows
 ``line_no`` and ``line_text``, where line 1 is the header and no record spans lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
@@ -74,13 +74,13 @@ def parse_lines(lines: DataFrame, feed: str, strict_dates: bool = False) -> Data
     both ``loaded_rows`` and ``rejected_lines`` from it, so that each line is parsed once.
     """
     schema = FEEDS[feed]
-    well_formed = F.isnull("layout_fault")
-    typed = {
-        field.name: F.when(well_formed, parse_value(field.name, field.dataType, strict_dates and field.dataType == DATE))
-        for field in schema
-        if field.dataType != TEXT
-    }
-    record = F.struct(*(typed[name].alias(name) if name in typed else name for name in schema.names))
+    typed = [field.name for field in schema if field.dataType != TEXT]
+
+    def value(name: str) -> Column:
+        kind = schema[name].dataType
+        return F.when(F.isnull("layout_fault"), parse_value(name, kind, strict_dates and kind == DATE)).alias(name)
+
+    record = F.struct(*(value(name) if name in typed else name for name in schema.names))
     faults = ", ".join(f"IF(record.{name} IS NULL, concat('bad {name}: ', {name}), NULL)" for name in typed)
     return (
         bind_fields(lines, feed)

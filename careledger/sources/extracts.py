@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from careledger.functions.parsing import null_if_missing, parse_value
 from careledger.schemas import FEEDS, TABLES
 from careledger.sources import files
+from careledger.sources.store import CSV_DIALECT
 
 
 def _require_columns(found: DataFrame, schema: StructType, path: str) -> None:
@@ -51,7 +52,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
     ``careledger.sources.delivered``.
     """
     schema = FEEDS[table]
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
     _require_columns(text, schema, path)
     columns = [parse_value(null_if_missing(field.name), field.dataType).alias(field.name) for field in schema]
     if "row_no" in TABLES[table].names:

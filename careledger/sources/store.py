@@ -30,10 +30,13 @@ _FULL = "full"
 _DELTA = "delta"
 MAX_DELTAS = 32
 
-# Standard CSV that keeps all text intact. Null is written as nothing and empty text as "". On reading, Spark takes
+# Quotes inside a field are doubled. Left at its default, the second option makes the reader drop NUL characters.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Stored CSV keeps all text intact. Null is written as nothing and empty text as "". On reading, Spark takes
 # a bare empty field for ``nullValue``; making that a text which never occurs keeps the two apart. Files with line
 # breaks inside fields cannot be split, so their length is limited.
-_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV = {**CSV_DIALECT, "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 500_000}
 }

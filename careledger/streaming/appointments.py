@@ -14,11 +14,10 @@ from careledger.operators.changes import KEY, winning_changes
 from careledger.operators.crm import latest_records
 from careledger.operators.dedup import first_rows
 from careledger.operators.followups import attach_contacts
-from careledger.operators.joins import skew_join
 from careledger.operators.trends import weekly_kpis
 from careledger.sources.scratch import cached, staged
 from careledger.sources.store import StoredTable
-from careledger.streaming.runner import LiveTable, start
+from careledger.streaming.runner import LiveTable, start, with_history
 
 
 def keep_appointment_state(updates: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -67,8 +66,8 @@ def keep_no_show_alerts(ops: DataFrame, folder: str, every: str | None = None) -
     alerts = StoredTable(ops.sparkSession, f"{folder}/alerts", ["patient_id"])
 
     def refresh(changed: DataFrame, _: int) -> None:
-        patients = no_shows.upsert(changed).select("patient_id").distinct()
-        alerts.upsert(no_show_alerts(skew_join(no_shows.read(), patients, ["patient_id"], "inner", spread_by=[KEY])))
+        affected = with_history(no_shows.upsert(changed), no_shows, "patient_id", spread_by=KEY)
+        alerts.upsert(no_show_alerts(affected))
 
     missed = ops.where(is_no_show() & filled(*no_shows.keys))
     first_seen = missed.groupBy(no_shows.keys).agg(F.min("logged_at").alias("missed_at"))
@@ -82,7 +81,7 @@ def keep_followup_queue(ops: DataFrame, patients: DataFrame, folder: str, every:
 
     def enqueue(changed: DataFrame, _: int) -> None:
         with cached(changed) as visits:
-            queue.upsert(attach_contacts(visits, directory).drop("known_patient"))
+            queue.upsert(attach_contacts(visits, directory, nulls_match=False).drop("known_patient"))
 
     due = ops.where(needs_followup() & filled(KEY)).groupBy(queue.keys).agg(F.min("logged_at").alias("queued_at"))
     return LiveTable(start(due, folder, enqueue, every), queue.read)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.functions.columns import filled
 from careledger.functions.numbers import floor_div
-from careledger.operators.joins import skew_join
 from careledger.operators.reconciliation import COMPARED, KEY, raised_issues
 from careledger.sources.store import StoredTable
-from careledger.streaming.runner import LiveTable, start
+from careledger.streaming.runner import LiveTable, start, with_history
 
 CONFIRM_WITHIN = timedelta(days=1)
 
@@ -37,10 +36,14 @@ def both_feeds(ops: DataFrame, crm: DataFrame) -> DataFrame:
     return ours.unionByName(theirs).where(filled(KEY))
 
 
+def _combine(digests: DataFrame) -> DataFrame:
+    combined = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _DIGEST.items())
+    return digests.groupBy(KEY, "is_ops", "recorded_at").agg(*combined)
+
+
 def digest_records(records: DataFrame) -> DataFrame:
     """One row per appointment, system and instant, however often it was sent."""
-    digest = (F.expr(f"{combine}({value}) AS {name}") for name, (combine, value) in _DIGEST.items())
-    return records.groupBy(KEY, "is_ops", "recorded_at").agg(*digest)
+    return _combine(records.withColumns({name: F.expr(value) for name, (_, value) in _DIGEST.items()}))
 
 
 def judge_records(
@@ -89,10 +92,7 @@ def keep_reconciling(ops: DataFrame, crm: DataFrame, folder: str, every: str | N
     def judge(batch: DataFrame, batch_id: int) -> None:
         affected = seen.append(digest_records(batch), batch_id)
         if batch_id > 0:
-            named_now = affected.select(KEY).distinct()
-            affected = skew_join(seen.read(), named_now, [KEY], "inner", spread_by=["recorded_at"])
-            combined = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _DIGEST.items())
-            affected = affected.groupBy(KEY, "is_ops", "recorded_at").agg(*combined)
+            affected = _combine(with_history(affected, seen, KEY, spread_by="recorded_at"))
         verdicts.upsert(judge_records(affected))
 
     query = start(both_feeds(ops, crm), folder, judge, every)

@@ -13,6 +13,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from careledger.operators.joins import skew_join
+from careledger.sources.store import StoredTable
+
 # Used unless the session has made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +40,13 @@ class LiveTable:
         return self.read()
 
 
+def with_history(fresh: DataFrame, table: StoredTable, key: str, spread_by: str) -> DataFrame:
+    """All rows of ``table`` that share ``key`` with the ``fresh`` rows that were just written to it."""
+    if table.version() == 0:
+        return fresh
+    return skew_join(table.read(), fresh.select(key).distinct(), [key], "inner", spread_by=[spread_by])
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only for that moment."""

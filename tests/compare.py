@@ -21,6 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
