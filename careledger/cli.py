@@ -3,15 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import SparkSession
 
-from careledger.operators.cleaning import clean_patients
+from careledger.operators.changes import DETAILS
+from careledger.operators.cleaning import clean_patients, first_copies
+from careledger.plans import appointment_merge, crm_upkeep
 from careledger.plans.database import load_tables
 from careledger.plans.ingest import file_outcomes, run_ingest
-from careledger.plans.reporting_run import StepFailed, output_counts, run_reporting
+from careledger.plans.reporting_run import STEPS, StepFailed, output_counts, run_reporting
 from careledger.plans.workspace import Workspace
 from careledger.queries import all_queries
 from careledger.schemas import DATABASE_TABLES
@@ -21,7 +23,6 @@ from careledger.sources.delivered import read_delivery
 from careledger.sources.extracts import read_table, stream_table
 from careledger.sources.store import StoredTable
 from careledger.streaming import appointments, crm_feed, reconciliation
-from careledger.streaming.runner import LiveTable
 
 log = logging.getLogger("careledger")
 
@@ -40,7 +41,8 @@ STREAMS = {
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.output, args.database, args.clean_format)
-    output_counts(run_reporting(args.input, workspace, args.as_of, delivered=args.delivered)).show(truncate=False)
+    outputs = run_reporting(args.input, workspace, args.as_of, delivered=args.delivered, steps=args.steps)
+    output_counts(outputs).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,6 +56,28 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_tables(extracts, Workspace(spark, args.output, args.database)).show(truncate=False)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = Workspace(spark, args.output)
+    logged, updates = (read_table(spark, args.input, table) for table in ("appointment_logs", "appointment_updates"))
+    if not appointment_merge.weekly_table(workspace).exists():
+        appointment_merge.store_weekly_summary(first_copies(logged, *DETAILS), workspace)
+    appointment_merge.store_status_history(first_copies(logged, "status"), updates, workspace)
+    appointment_merge.refresh_weekly_summary(updates, workspace).groupBy("restated").count().show()
+
+
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    ops, crm = (read_table(spark, args.input, table) for table in ("operational_logs", "crm_exports"))
+    cutoff = datetime.combine(args.before, time.min, UTC)
+    crm_upkeep.track_issues(ops, crm, cutoff, Workspace(spark, args.output)).groupBy("issue_state").count().show()
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = Workspace(spark, args.output)
+    if args.reload or not crm_upkeep.crm_table(workspace).exists():
+        crm_upkeep.store_crm(read_table(spark, args.input, "crm_exports"), workspace)
+    crm_upkeep.repair_crm(read_table(spark, args.input, "operational_logs"), workspace).groupBy("action").count().show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, tables = STREAMS[args.name]
     inputs = [stream_table(spark, args.input, table, args.files_per_batch) for table in tables]
@@ -61,8 +85,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs.append(clean_patients(read_table(spark, args.input, "patient_records")))
     if job is crm_feed.keep_ingesting:
         inputs = [crm_feed.landing_lines(spark, args.input, "crm_exports", args.files_per_batch), "crm_exports"]
-    live: LiveTable = job(*inputs, f"{args.output}/{args.name}", args.every)
-    live.query.awaitTermination()
+    job(*inputs, f"{args.output}/{args.name}", args.every).query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    def add(name: str, action, summary: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
+    def add(name: str, action: Callable, summary: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(action=action)
         if names:
@@ -93,11 +116,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="reporting date (default: today)")
     run.add_argument("--delivered", action="store_true", help="start from a branch's unparsed CSV files")
     run.add_argument("--clean-format", choices=("csv", "parquet"), default="csv", help="format of the clean layer")
+    run.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="steps to run (default: all)")
     load = add("load", _load, "load the reporting database under its constraints")
     for command in (run, load):
         command.add_argument("--database", default=DEFAULT_DATABASE, help="database for the named tables")
     ingest = add("ingest", _ingest, "turn a branch's CSV files into typed tables and a quarantine")
     ingest.add_argument("--strict-dates", action="store_true", help="fail on a malformed date")
+    add("merge", _merge, "apply the change feed to the stored appointments, weekly summary and status history")
+    track = add("track", _track, "mark the CRM issues as new, open or resolved since the last such run")
+    track.add_argument("--before", type=date.fromisoformat, required=True, help="count records before this UTC day")
+    repair = add("repair", _repair, "repair a stored copy of the CRM from the operations log")
+    repair.add_argument("--reload", action="store_true", help="first replace the stored copy with the CRM export")
     stream = add("stream", _stream, f"keep a live table: {', '.join(STREAMS)}", list(STREAMS))
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up and end)")
     stream.add_argument("--files-per-batch", type=int, help="most input files to take at a time")

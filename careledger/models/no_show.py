@@ -99,7 +99,7 @@ def score(bookings: DataFrame, patients: DataFrame, folder: str) -> DataFrame:
     kept = ("appointment_id", "appointment_date", "label")
     features = _features(_with_patient(_labelled(bookings), patients, attendance), *kept)
     predictions = PipelineModel.load(f"{folder}/regression").transform(features)
-    return predictions.select(*kept, vector_to_array("probability")[1].alias("no_show_probability"))
+    return predictions.select(*kept, F.round(vector_to_array("probability")[1], 6).alias("no_show_probability"))
 
 
 def evaluate(scores: DataFrame) -> dict[str, DataFrame]:

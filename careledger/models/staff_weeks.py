@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import filled
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import copy_spread, skew_join
 from careledger.operators.ordering import with_position
 from careledger.sources.scratch import staged
 
@@ -135,8 +135,9 @@ def staff_week_anomalies(staff: DataFrame, threshold: float = 5.0) -> DataFrame:
         f"struct(abs(z_{kpi}) AS size, '{kpi}' AS main_kpi, {kpi} AS observed, round(expected_{kpi}, 4) AS expected)"
         for kpi in WEEKLY_KPIS
     )
+    spread = weeks.withColumn("report", copy_spread(*weeks.columns))
     anomalies = (
-        skew_join(weeks, _normal_weeks(weeks), person, "inner", spread_by=weeks.columns, nulls_match=True)
+        skew_join(spread, _normal_weeks(weeks), person, "inner", spread_by=["report"], nulls_match=True)
         .selectExpr("*", *departures)
         .selectExpr(*person, "week_start", f"round(sqrt({score}), 2) AS anomaly_score", f"greatest({causes}) AS cause")
         .where(F.col("anomaly_score") > threshold)

@@ -11,7 +11,7 @@ from careledger.functions.columns import filled, named
 from careledger.functions.dates import days_since
 from careledger.functions.display import issue_detail
 from careledger.functions.text import full_name
-from careledger.operators.joins import null_safe_join, skew_join
+from careledger.operators.joins import copy_spread, null_safe_join, skew_join
 from careledger.operators.ordering import ranked, top_with_position
 from careledger.sources.scratch import checkpointed
 
@@ -81,10 +81,9 @@ def followup_actions(appointments: DataFrame, patients: DataFrame, as_of: date |
 
 def contactable_gaps(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """Each follow-up gap paired with every register row of its patient. Unknown patients drop out."""
-    gaps = appointments.where(is_followup_gap()).select(*VISIT)
-    paired = skew_join(
-        gaps, contact_details(patients), ["patient_id"], "inner", spread_by=VISIT, spread_right_by=["patient_name"]
-    )
+    gaps = appointments.where(is_followup_gap()).select(*VISIT, copy_spread("appointment_id").alias("gap"))
+    contacts = contact_details(patients, copy_spread("first_name", "last_name").alias("contact"))
+    paired = skew_join(gaps, contacts, ["patient_id"], "inner", spread_by=["gap"], spread_right_by=["contact"])
     return paired.select(*VISIT, "patient_name", "preferred_channel")
 
 

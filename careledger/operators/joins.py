@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions.columns import filled
+
 SLICES_PER_PARTITION = 4
 # With this many rows in every slice, copying a key's partner to each slice adds at most 2% to the key's rows.
 HOT_ROWS_PER_SLICE = 50
+# A hot key is frequent in every part of a table, so counting the keys in one of this many parts finds it.
+COUNTED_PARTS = 32
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
 
@@ -19,6 +23,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def copy_spread(*columns: str) -> Column:
+    """A column to spread rows by that may be exact copies: a hash of ``columns`` and of the row's input partition."""
+    return F.hash(*columns, F.spark_partition_id())
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -29,32 +38,36 @@ def skew_join(
     spread_right_by: Sequence[str] = (),
     nulls_match: bool = False,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` equi-join with the rows of an ordinary one, in which no task gets a whole hot key.
+    """An ``inner`` or ``left`` equi-join with all rows of an ordinary one, in which no task gets a whole hot key.
 
     A side within ``spark.sql.autoBroadcastJoinThreshold`` needs no help. Otherwise the left rows of each hot key
     are dealt into slices by a hash of ``spread_by``, columns that vary within a key, and its right rows are copied
-    to every slice. Pass ``spread_right_by`` if keys repeat on the right as well. Slices depend on values alone, so
-    a task that is run again produces the same ones.
+    to every slice. Pass ``spread_right_by`` if keys repeat on the right as well. No slice depends on chance or on the
+    order of rows, so a task that is run again produces the same ones.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    join = null_safe_join if nulls_match else lambda a, b, on, kind: a.join(b, list(on), kind)
+
+    def join(ours: DataFrame, theirs: DataFrame, *more_keys: str) -> DataFrame:
+        on = [*keys, *more_keys]
+        return null_safe_join(ours, theirs, on, how) if nulls_match else ours.join(theirs, on, how)
+
     if _is_small(right) or ((how == "inner" or not spread_right_by) and _is_small(left)):
-        return join(left, right, keys, how)
+        return join(left, right)
 
     slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_keys(left, keys, spread_by, slices)
-    sliced_left = _with_slice(left, keys, hot, "_slice", _slice_of(spread_by, slices))
-    sliced_right = _in_every_slice(right, keys, hot, "_slice", slices)
+    dealt = _deal(left, keys, hot, "_slice", spread_by, slices).drop("_hot")
+    copied = _copy(right, keys, hot, "_slice", slices).drop("_hot")
     if not spread_right_by:
-        return join(sliced_left, sliced_right, [*keys, "_slice"], how).drop("_slice")
+        return join(dealt, copied, "_slice").drop("_slice")
 
-    hot = _hot_keys(right, keys, spread_right_by, slices)
-    sliced_left = _in_every_slice(sliced_left, keys, hot, "_share", slices)
-    sliced_right = _with_slice(sliced_right, keys, hot, "_share", _slice_of(spread_right_by, slices))
-    joined = join(sliced_left, sliced_right.withColumn("_matched", F.lit(True)), [*keys, "_slice", "_share"], how)
-    # A key that is hot on the right has rows in share 0. Copies sent to a share without any are not unmatched rows.
-    return joined.where("_matched OR _share = 0").drop("_slice", "_share", "_matched")
+    hot = _hot_keys(right if nulls_match else right.where(filled(*keys)), keys, spread_right_by, slices)
+    ours = _copy(dealt, keys, hot, "_share", slices)
+    theirs = _deal(copied, keys, hot, "_share", spread_right_by, slices).withColumnRenamed("_hot", "_partner_hot")
+    # A key that is hot on the right has a partner for certain. A copy that found none went to an empty share.
+    joined = join(ours, theirs, "_slice", "_share").where("_hot IS NULL OR _partner_hot")
+    return joined.drop("_slice", "_share", "_hot", "_partner_hot")
 
 
 def _is_small(df: DataFrame) -> bool:
@@ -63,28 +76,29 @@ def _is_small(df: DataFrame) -> bool:
     return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _slice_of(spread_by: Sequence[str], slices: int) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(slices)).cast("int")
+def _part(spread_by: Sequence[str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int")
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], slices: int) -> DataFrame:
-    """The keys worth slicing. They are frequent in every slice, so counting the first one finds them."""
-    return (
-        df.where(_slice_of(spread_by, slices) == 0)
+    """The keys worth slicing, marked ``_hot``. They decide the balance of the join and never its rows."""
+    return F.broadcast(
+        df.where(_part(spread_by, COUNTED_PARTS) == 0)
         .groupBy(*keys)
         .count()
-        .where(f"count >= {HOT_ROWS_PER_SLICE}")
+        .where(f"count * {COUNTED_PARTS} >= {HOT_ROWS_PER_SLICE * slices}")
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, "true AS _hot")
     )
 
 
-def _with_slice(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, hot_slice: Column) -> DataFrame:
-    marked = null_safe_join(df, F.broadcast(hot), keys, "left")
-    return marked.withColumn(name, F.when(F.col("_hot"), hot_slice).otherwise(0)).drop("_hot")
+def _deal(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, by: Sequence[str], slices: int) -> DataFrame:
+    """Put each row of a hot key in one of the slices, and all other rows in slice 0."""
+    return null_safe_join(df, hot, keys, "left").withColumn(name, F.when(F.col("_hot"), _part(by, slices)).otherwise(0))
 
 
-def _in_every_slice(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, slices: int) -> DataFrame:
-    with_last_slice = _with_slice(df, keys, hot, name, F.lit(slices - 1))
-    return with_last_slice.withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, slices: int) -> DataFrame:
+    """Put each row of a hot key in every slice, and all other rows in slice 0."""
+    every_slice = F.expr(f"explode(sequence(0, IF(_hot, {slices - 1}, 0)))")
+    return null_safe_join(df, hot, keys, "left").withColumn(name, every_slice)

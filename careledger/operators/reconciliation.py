@@ -16,7 +16,7 @@ from careledger.functions.columns import any_of, filled, named
 from careledger.functions.display import display_value, issue_detail
 from careledger.functions.numbers import exact_percent, round_half_even, total
 from careledger.operators.followups import followup_gaps
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import copy_spread, skew_join
 from careledger.operators.unions import stack
 
 KEY = "appointment_id"
@@ -51,15 +51,14 @@ def raised_issues() -> Column:
     return F.expr(f"explode(concat({raised})) AS issue_type")
 
 
-def _spread(source: DataFrame) -> list[str]:
-    """The columns at hand that tell the rows of one appointment id apart."""
-    return [name for name in (*COMPARED, "appointment_date", "logged_at", "synced_at") if name in source.columns]
+def _compared(source: DataFrame, spread: str) -> DataFrame:
+    varying = (name for name in (*COMPARED, "appointment_date") if name in source.columns)
+    return source.select(KEY, *COMPARED, copy_spread(*varying).alias(spread))
 
 
 def align_sources(ops: DataFrame, crm: DataFrame, tolerance: int = rules.REVENUE_TOLERANCE) -> DataFrame:
     """Each operations row beside its CRM rows, with both statuses, both amounts and the outcome of the checks."""
-    ours = ops.select(KEY, *COMPARED, F.hash(*_spread(ops)).alias("ops_row"))
-    theirs = crm.select(KEY, *COMPARED, F.hash(*_spread(crm)).alias("crm_row")).withColumnsRenamed(_CRM_NAMES)
+    ours, theirs = _compared(ops, "ops_row"), _compared(crm, "crm_row").withColumnsRenamed(_CRM_NAMES)
     pairs = skew_join(ours, theirs, [KEY], "left", spread_by=["ops_row"], spread_right_by=["crm_row"], nulls_match=True)
     return check_pairs(pairs.drop("ops_row", "crm_row"), tolerance)
 

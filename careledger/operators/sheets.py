@@ -72,8 +72,8 @@ def staff_sheet(summary: DataFrame) -> DataFrame:
 
 
 def weekly_volume_series(weekly: DataFrame, n: int = rules.RECENT_WEEKS) -> DataFrame:
-    """The points of the weekly volume chart, oldest first."""
-    return recent_weeks(weekly, n).select("week", "total_appts")
+    """The points of the weekly volume chart, oldest first. Across New Year two of them share a label."""
+    return order_weeks(weekly, n).select("position", "week", "total_appts")
 
 
 def sheet_cells(sheet: DataFrame, layout: Mapping[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ Every output is replaced all at once and depends only on the inputs, so a run th
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -27,6 +27,8 @@ from careledger.sources.extracts import read_extracts
 
 log = logging.getLogger(__name__)
 
+STEPS = ("clean", "reconcile", "workbook", "publish")
+
 Outputs = dict[int, dict[str, DataFrame]]
 
 
@@ -48,28 +50,44 @@ def _step(name: str) -> Iterator[None]:
 
 
 def run_reporting(
-    input_dir: str, workspace: Workspace, as_of: date, generated_at: datetime | None = None, delivered: bool = False
+    input_dir: str,
+    workspace: Workspace,
+    as_of: date,
+    generated_at: datetime | None = None,
+    delivered: bool = False,
+    steps: Collection[str] = STEPS,
 ) -> Outputs:
-    """Run all four steps, and return their stored outputs by step number and name.
+    """Run the steps in their order, and return the stored outputs by step number and name.
 
     ``input_dir`` holds the five extracts or, if ``delivered``, a branch's unparsed files (see ``read_delivery``).
+    Leave out finished ``steps`` to go on from the clean layer that is already stored.
     """
-    spark = workspace.spark
-    with _step("load"):
-        if delivered:
-            extracts = run_ingest(read_delivery(spark, input_dir), workspace).extracts()
-        else:
-            extracts = read_extracts(spark, input_dir)
-    with _step("clean"):
-        clean_layer = run_clean_transform(extracts, workspace)
-    with _step("reconcile"):
+    if unknown := set(steps) - set(STEPS):
+        raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {', '.join(STEPS)}")
+    spark, extracts = workspace.spark, {}
+    if "clean" in steps or "reconcile" in steps:
+        with _step("load"):
+            if delivered:
+                extracts = run_ingest(read_delivery(spark, input_dir), workspace).extracts()
+            else:
+                extracts = read_extracts(spark, input_dir)
+
+    def reconcile() -> dict[str, DataFrame]:
         ops, crm = extracts["operational_logs"], extracts["crm_exports"]
-        issues = run_reconciliation(ops, crm, workspace, generated_at or datetime.now())
-    with _step("workbook"):
-        workbook = run_workbook(workspace, as_of)
-    with _step("publish"):
-        tabs = run_publication(workspace)
-    return {1: clean_layer, 2: {"reconciliation_report": issues}, 3: workbook.sheets, 4: tabs}
+        return {"reconciliation_report": run_reconciliation(ops, crm, workspace, generated_at or datetime.now())}
+
+    actions = {
+        "clean": lambda: run_clean_transform(extracts, workspace),
+        "reconcile": reconcile,
+        "workbook": lambda: run_workbook(workspace, as_of).sheets,
+        "publish": lambda: run_publication(workspace),
+    }
+    outputs = {}
+    for step_no, name in enumerate(STEPS, 1):
+        if name in steps:
+            with _step(name):
+                outputs[step_no] = actions[name]()
+    return outputs
 
 
 def output_counts(outputs: Outputs) -> DataFrame:

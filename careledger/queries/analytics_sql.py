@@ -1,6 +1,6 @@
 """The analysts' standing reports in DuckDB SQL."""
 
-from careledger.queries._sql_parts import COMPLETED, NO_SHOW, half_up
+from careledger.queries.shared_sql import COMPLETED, NO_SHOW, half_up
 
 _COMPLETED = f"sum(({COMPLETED})::INT)::BIGINT AS completed"
 _NO_SHOWS = f"""

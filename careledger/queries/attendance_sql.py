@@ -1,6 +1,6 @@
 """The attendance queries in DuckDB SQL."""
 
-from careledger.queries._sql_parts import (
+from careledger.queries.shared_sql import (
     COMPLETED,
     FIRST_COPIES,
     FOLLOWUP_GAP,

@@ -1,6 +1,6 @@
 """The changes to appointments in DuckDB SQL."""
 
-from careledger.queries._sql_parts import FIRST_COPIES, WEEK_LABEL, latest, weekly_summary_of
+from careledger.queries.shared_sql import FIRST_COPIES, WEEK_LABEL, latest, weekly_summary_of
 
 MERGE_APPOINTMENT_UPDATES = f"""
 SELECT *, NULL::BIGINT AS last_update_id FROM {FIRST_COPIES} ANTI JOIN appointment_updates USING (appointment_id)

@@ -1,6 +1,6 @@
 """The CRM diagnoses and repair in DuckDB SQL."""
 
-from careledger.queries._sql_parts import (
+from careledger.queries.shared_sql import (
     COMPLETED,
     FIRST_COPIES,
     PAIR_CHECKS,

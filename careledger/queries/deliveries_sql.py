@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructField
 
-from careledger.queries._sql_parts import count_where, weekly_summary_of
+from careledger.queries.shared_sql import count_where, weekly_summary_of
 from careledger.schemas import DATABASE_TABLES, DATE, FEEDS, TEXT, TEXT_WIDTHS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'

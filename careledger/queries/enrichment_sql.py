@@ -1,6 +1,6 @@
 """The tables derived from the appointment log in DuckDB SQL."""
 
-from careledger.queries._sql_parts import COMPLETED, FIRST_COPIES, PATIENTS
+from careledger.queries.shared_sql import COMPLETED, FIRST_COPIES, PATIENTS
 
 _OUTCOME = "appointment_id, patient_id, specialty, appointment_date, status, revenue"
 

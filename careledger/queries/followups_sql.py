@@ -1,6 +1,6 @@
 """The follow-up lists in DuckDB SQL."""
 
-from careledger.queries._sql_parts import (
+from careledger.queries.shared_sql import (
     AS_OF,
     COMPLETED,
     FIRST_COPIES,

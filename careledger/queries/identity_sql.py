@@ -1,6 +1,6 @@
 """The rule-based duplicate searches in DuckDB SQL."""
 
-from careledger.queries._sql_parts import PATIENT_NAME, PATIENTS, TIDY_REGISTER
+from careledger.queries.shared_sql import PATIENT_NAME, PATIENTS, TIDY_REGISTER
 
 _IDENTIFIED = "patient_id != '' AND first_name != '' AND last_name != '' AND dob IS NOT NULL"
 

@@ -1,6 +1,6 @@
 """The audits of the extracts in DuckDB SQL."""
 
-from careledger.queries._sql_parts import AS_OF, count_where, half_even, stripped
+from careledger.queries.shared_sql import AS_OF, count_where, half_even, stripped
 from careledger.schemas import BUSINESS_KEYS, FEEDS, TABLES, TEXT
 
 STAGE_COUNTS = " UNION ALL ".join(

@@ -1,7 +1,7 @@
 """The reconciliation in DuckDB SQL."""
 
-from careledger.queries._sql_parts import COMPLETED, FIRST_COPIES, PAIRS, half_even
 from careledger.queries.followups_sql import FOLLOWUP_GAPS
+from careledger.queries.shared_sql import COMPLETED, FIRST_COPIES, PAIRS, half_even
 
 _BOTH_SIDES = "appointment_id, status, revenue, crm_status, crm_revenue"
 

@@ -1,6 +1,7 @@
 """The summaries and report sheets in DuckDB SQL."""
 
-from careledger.queries._sql_parts import (
+from careledger.queries.cleaning_sql import CLEAN_STAFF
+from careledger.queries.shared_sql import (
     COMPLETED,
     FIRST_COPIES,
     NO_SHOW,
@@ -9,15 +10,12 @@ from careledger.queries._sql_parts import (
     money,
     weekly_summary_of,
 )
-from careledger.queries.cleaning_sql import CLEAN_STAFF
 
 WEEKLY_SUMMARY = weekly_summary_of(FIRST_COPIES)
 
 RECENT_WEEKS = f"""
 SELECT * FROM (SELECT * FROM ({WEEKLY_SUMMARY}) ORDER BY year DESC, week DESC LIMIT 12) ORDER BY year, week"""
 
-WEEKLY_VOLUME_SERIES = f"SELECT week, total_appts FROM ({RECENT_WEEKS}) ORDER BY year, week"
-
 WEEKLY_KPI_SHEET = f"""
 WITH weeks AS (SELECT *, round(no_show_rate * 10) AS rate FROM ({RECENT_WEEKS})),
      scale AS (SELECT *, min(rate) OVER () AS low, median(rate) OVER () AS mid, max(rate) OVER () AS high FROM weeks)
@@ -26,6 +24,8 @@ SELECT (row_number() OVER (ORDER BY year, week))::INT AS position, * EXCLUDE (ra
             ELSE 1 - (high - rate) / (high - mid) / 2 END AS no_show_heat
 FROM scale"""
 
+WEEKLY_VOLUME_SERIES = f"SELECT position, week, total_appts FROM ({WEEKLY_KPI_SHEET}) ORDER BY position"
+
 _SPECIALTIES = f"""(
     SELECT specialty, count(appointment_id) AS total_appts, {count_where(COMPLETED)} AS completed,
            {count_where(NO_SHOW)} AS no_shows, {money("consultation_fee", COMPLETED)} AS earned,

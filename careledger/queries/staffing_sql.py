@@ -1,6 +1,6 @@
 """The staffing queries in DuckDB SQL."""
 
-from careledger.queries._sql_parts import half_even, monday, month
+from careledger.queries.shared_sql import half_even, monday, month
 
 STAFF_WEEK_SPINE = f"""
 WITH spine AS (

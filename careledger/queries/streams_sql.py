@@ -1,6 +1,6 @@
 """What the live tables hold once all rows have arrived, in DuckDB SQL."""
 
-from careledger.queries._sql_parts import (
+from careledger.queries.shared_sql import (
     COMPLETED,
     FOLLOWUP_DUE,
     NO_SHOW,

@@ -1,6 +1,6 @@
 """The volume trends in DuckDB SQL."""
 
-from careledger.queries._sql_parts import COMPLETED, FIRST_COPIES, NO_SHOW, count_where, monday, money, month
+from careledger.queries.shared_sql import COMPLETED, FIRST_COPIES, NO_SHOW, count_where, monday, money, month
 
 KPI_CUBE = f"""
 SELECT grouping(month_start) = 1 AS all_months, grouping(specialty) = 1 AS all_specialties,

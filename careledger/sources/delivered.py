@@ -28,14 +28,25 @@ _LAYOUT_FAULT = """
     END"""
 
 
-def file_lines(whole_files: DataFrame, feed: str) -> DataFrame:
-    """Number the lines of files that were read, in batch or as a stream, with ``text(path, wholetext=True)``.
+def text_lines(text: DataFrame, feed: str) -> DataFrame:
+    """The lines of Spark's text reader, in batch or as a stream, ready for ``number_lines``.
 
-    The file's path serves as its ``file_id``.
+    A file's path serves as its ``file_id``.
     """
-    lines = F.split(F.regexp_replace("value", "\\A\ufeff", ""), "\r?\n")
-    numbered = whole_files.select("_metadata.file_path", F.posexplode(lines))
-    return numbered.select(named(file_id="file_path", line_no=F.expr("pos + 1L"), feed=F.lit(feed), line_text="col"))
+    origin = named(feed=F.lit(feed), file_id="_metadata.file_path", split_start="_metadata.file_block_start")
+    return text.select(*origin, F.col("value").alias("line_text"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give ``text_lines`` their ``line_no``. Each split of a large file is numbered on its own, after those before."""
+    split = ["file_id", "split_start"]
+    lines_before = "sum(count) OVER (PARTITION BY file_id ORDER BY split_start) - count AS lines_before"
+    line_no = "lines_before + row_number() OVER (PARTITION BY file_id, split_start ORDER BY read_order) AS line_no"
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .join(lines.groupBy(split).count().selectExpr(*split, lines_before), split)
+        .selectExpr("file_id", line_no, "feed", "line_text")
+    )
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +54,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     feeds = [feed for feed in FEEDS if files.exists(spark, f"{folder}/{feed}")]
     if not feeds or files.exists(spark, f"{folder}/extract_lines.parquet"):
         return read_table(spark, folder, "extract_lines")
-    return stack(file_lines(spark.read.text(f"{folder}/{feed}", wholetext=True), feed) for feed in feeds)
+    return stack(number_lines(text_lines(spark.read.text(f"{folder}/{feed}"), feed)) for feed in feeds)
 
 
 def bind_fields(lines: DataFrame, feed: str) -> DataFrame:

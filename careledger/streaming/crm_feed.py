@@ -5,28 +5,30 @@ from pyspark.sql import functions as F
 
 from careledger.functions.dates import utc_date
 from careledger.functions.numbers import percent
-from careledger.sources.delivered import file_lines, loaded_rows, parse_lines, rejected_lines
+from careledger.sources.delivered import loaded_rows, number_lines, parse_lines, rejected_lines, text_lines
 from careledger.sources.scratch import cached
 from careledger.sources.store import StoredTable
 from careledger.streaming.runner import LiveTable, start
 
 
 def landing_lines(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """The numbered lines of the CSV files that land in a folder, as a stream that takes each file whole."""
+    """The lines of the CSV files that land in a folder, as a stream that takes each file in one batch."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return file_lines(reader.text(landing, wholetext=True), feed)
+    return text_lines(reader.text(landing), feed)
 
 
 def keep_ingesting(lines: DataFrame, feed: str, folder: str, every: str | None = None) -> LiveTable:
     """Append the typed rows of arriving files to ``<folder>/<feed>`` and their bad lines to ``<folder>/quarantine``.
 
-    All lines of a file must arrive in the same batch, since they are read by the file's header.
+    ``lines`` comes from ``landing_lines`` or from a table of numbered lines. All lines of a file must arrive in the
+    same batch, since they are read by the file's header.
     """
     table = StoredTable(lines.sparkSession, f"{folder}/{feed}")
     quarantine = StoredTable(lines.sparkSession, f"{folder}/quarantine")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch, feed)) as parsed:
+        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        with cached(parse_lines(numbered, feed)) as parsed:
             table.append(loaded_rows(parsed), batch_id)
             quarantine.append(rejected_lines(parsed), batch_id)
 

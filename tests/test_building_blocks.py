@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators.dedup import dedup_first, earliest_per_key, first_rows, latest_per_key
 from careledger.operators.graph import connected_components, follow_links
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import copy_spread, skew_join
 from careledger.operators.ordering import ranked, with_position
 from careledger.operators.quantiles import daily_quantiles
 from careledger.operators.similarity import one_edit_pairs
@@ -70,6 +70,14 @@ def test_skew_join_spreads_a_hot_key_on_either_side(cluster_like, hot_key):
     assert largest_partition_share(skew_join(even, skewed, spread_by=["b"], spread_right_by=["a"], **options)) < 0.5
 
 
+def test_skew_join_spreads_exact_copies(cluster_like):
+    copies = cluster_like.range(40_000, numPartitions=100).select(F.lit(0).alias("key"), copy_spread().alias("a"))
+    partner = frame(cluster_like, "key int, b int", [(0, 1), (1, 1)])
+    joined = skew_join(partner, copies, ["key"], "left", spread_by=["b"], spread_right_by=["a"])
+    assert joined.count() == 40_001
+    assert largest_partition_share(joined) < 0.6
+
+
 def test_positions_run_through_all_partitions(cluster_like):
     dice = random.Random(0)
     rows = [(dice.choice([1, 1, 1, 2, 3]), n) for n in dice.sample(range(900), 900)]

@@ -28,8 +28,11 @@ def test_a_run_on_five_csv_extracts(spark, tmp_path, capsys):
     for table, record in records.items():
         (tmp_path / f"{table}.csv").write_text(f"{','.join(FEEDS[table].names)}\n{record}\n")
     folders = ["--input", str(tmp_path), "--output", str(tmp_path / "out")]
-    assert main(["run", *folders, "--as-of", "2024-06-13", "--database", "from_csv", "--clean-format", "parquet"]) == 0
+    run = ["run", *folders, "--as-of", "2024-06-13", "--database", "from_csv", "--clean-format", "parquet"]
+    assert main([*run, "--steps", "clean", "reconcile"]) == 0
     assert "|reconciliation_report|3 " in capsys.readouterr().out
+    assert not spark.catalog.databaseExists("from_csv")
+    assert main([*run, "--steps", "workbook", "publish"]) == 0
     assert values(spark.table("from_csv.sheet_followup_actions"), "patient_name", "days_since") == [("Ana Bo", 10)]
 
 
@@ -44,6 +47,21 @@ def test_a_query_is_stored(small_dir, tmp_path, capsys):
     assert part.read_text().startswith("total_appts,no_show_rate_pct,")
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["load"], "database/staff_performance"),
+        (["merge"], "merged/status_history"),
+        (["track", "--before", "2024-12-01"], "crm/issues"),
+        (["repair"], "crm/repairs"),
+        (["stream", "followup_queue"], "followup_queue/queue"),
+    ],
+)
+def test_each_job_stores_its_table(spark, small_dir, tmp_path, command, table):
+    assert main([*command, "--input", small_dir, "--output", str(tmp_path)]) == 0
+    assert not StoredTable(spark, str(tmp_path / table)).read().isEmpty()
+
+
 def test_delivered_files_are_ingested_in_batch_and_as_a_stream(spark, tmp_path):
     landing, output = tmp_path / "in" / "crm_exports", tmp_path / "out"
     landing.mkdir(parents=True)

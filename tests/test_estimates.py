@@ -10,7 +10,7 @@ from careledger.operators.cleaning import first_copies
 from careledger.operators.enrichment import inject_defects
 from careledger.queries import enrichment
 from careledger.queries import estimates as queries
-from careledger.queries._sql_parts import COMPLETED, FIRST_COPIES, monday, month
+from careledger.queries.shared_sql import COMPLETED, FIRST_COPIES, monday, month
 from careledger.sources.extracts import read_table
 from tests.compare import sql_rows
 from tests.tables import values

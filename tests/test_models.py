@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careledger.models import demand, matching, no_show, odds_ratios, staff_weeks
 from careledger.operators.cleaning import clean_patients, first_copies
 from careledger.queries import models
-from careledger.queries._sql_parts import FIRST_COPIES, PATIENTS, monday
+from careledger.queries.shared_sql import FIRST_COPIES, PATIENTS, monday
 from careledger.sources.extracts import read_table
 from careledger.sources.store import StoredTable
 from tests.compare import assert_matches_sql, sql_rows

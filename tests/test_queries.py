@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from careledger.operators import joins
 from careledger.queries import all_queries, equivalent_sql
 from careledger.session import run_together
 from tests.compare import assert_matches_sql, physical_plan
@@ -26,7 +27,10 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, spark, cluster_like, small_dir, awkward_dir, empty_dir):
+def test_query(name, spark, cluster_like, small_dir, awkward_dir, empty_dir, monkeypatch):
+    # The awkward tables are tiny, so their keys would otherwise never count as hot.
+    monkeypatch.setattr(joins, "HOT_ROWS_PER_SLICE", 0)
+    monkeypatch.setattr(joins, "COUNTED_PARTS", 3)
     query, sql = QUERIES[name], equivalent_sql(QUERIES[name])
     sessions = {small_dir: spark, awkward_dir: cluster_like, empty_dir: spark}
 

@@ -103,13 +103,14 @@ def test_type_violations_name_each_failing_value(spark):
     ]
 
 
-def test_delivered_files_are_read_as_numbered_lines(spark, tmp_path):
+def test_delivered_files_are_numbered_through_all_their_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    contents = {"long.csv": ["revenue", "", *map(str, range(1000))], "short.csv": ["status", "Completed"]}
     (tmp_path / "crm_exports").mkdir()
-    (tmp_path / "crm_exports" / "monday.csv").write_bytes("﻿status\r\n\r\nCompleted".encode())
-    lines = read_delivery(spark, str(tmp_path))
-    assert values(lines, "feed", "line_no", "line_text") == [
-        ("crm_exports", 1, "status"),
-        ("crm_exports", 2, ""),
-        ("crm_exports", 3, "Completed"),
+    for name, lines in contents.items():
+        (tmp_path / "crm_exports" / name).write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    found = values(read_delivery(session, str(tmp_path)), "file_id", "line_no", "line_text")
+    assert sorted((path.rpartition("/")[2], number, text) for path, number, text in found) == [
+        (name, number, text) for name, lines in contents.items() for number, text in enumerate(lines, 1)
     ]
-    assert lines.first().file_id.endswith("monday.csv")
