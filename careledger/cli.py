@@ -20,7 +20,7 @@ from careledger.schemas import DATABASE_TABLES
 from careledger.session import build_session
 from careledger.sources.catalog import DEFAULT_DATABASE
 from careledger.sources.delivered import read_delivery
-from careledger.sources.extracts import read_table, stream_table
+from careledger.sources.extracts import read_extracts, read_table, stream_table
 from careledger.sources.store import StoredTable
 from careledger.streaming import appointments, crm_feed, reconciliation
 
@@ -52,7 +52,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    extracts = {table: read_table(spark, args.input, table) for table in DATABASE_TABLES}
+    extracts = read_extracts(spark, args.input, DATABASE_TABLES)
     load_tables(extracts, Workspace(spark, args.output, args.database)).show(truncate=False)
 
 

@@ -29,7 +29,7 @@ def split_csv(line: ColumnOrName) -> Column:
 
 
 def null_if_missing(text_sql: str) -> Column:
-    """The value of a SQL text expression, or null where it is one of ``NULL_TOKENS``."""
+    """The value of a SQL text expression, such as a column's name, or null where it is one of ``NULL_TOKENS``."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
     return F.expr(f"CASE WHEN {text_sql} NOT IN ({tokens}) THEN {text_sql} END")
 

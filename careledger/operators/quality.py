@@ -14,7 +14,7 @@ from careledger.functions.parsing import is_plain_decimal, parse_value
 from careledger.functions.text import is_padded, strip_text
 from careledger.operators.joins import skew_join
 from careledger.operators.unions import stack_labelled
-from careledger.schemas import DATE, FEEDS, TEXT, TEXT_WIDTHS
+from careledger.schemas import DATE, TEXT, TEXT_WIDTHS, combined_schema
 
 LOADED = "loaded"
 
@@ -79,24 +79,18 @@ def _violation(field: T.StructField) -> Column:
     return F.when(fails, F.when(is_plain_decimal(field.name), "range").otherwise("type"))
 
 
-def type_violations(text: DataFrame, table: str) -> DataFrame:
+def type_violations(text: DataFrame, *tables: str) -> DataFrame:
     """One row per value that breaks its column's declared ``type``, text ``width`` or numeric ``range``.
 
-    ``text`` holds the columns of a database table as delivered text. Its other columns are kept to trace each value.
+    ``text`` holds the columns of the database ``tables`` as delivered text. Its other columns trace each value.
     """
-    schema = FEEDS[table]
+    schema = combined_schema(tables)
     trace = [name for name in text.columns if name not in schema.names]
-    names = ", ".join(f"'{name}'" for name in schema.names)
-    return (
-        text.select("*", F.posexplode(F.array(*map(_violation, schema))).alias("place", "violation"))
-        .where(filled("violation"))
-        .selectExpr(
-            *trace,
-            f"elt(place + 1, {names}) AS column_name",
-            f"elt(place + 1, {', '.join(schema.names)}) AS raw_value",
-            "violation",
-        )
+    findings = (
+        F.struct(named(column_name=F.lit(field.name), raw_value=field.name, violation=_violation(field)))
+        for field in schema
     )
+    return text.select(*trace, F.inline(F.filter(F.array(*findings), lambda found: F.isnotnull(found["violation"]))))
 
 
 def _stale_values(df: DataFrame, column: str, expected: Column, record_id: str, record_date: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Loading delivered CSV files into typed tables, with every rejected line accounted for."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,13 @@ from pyspark.sql import functions as F
 from careledger.operators.unions import stack, stack_labelled
 from careledger.plans.workspace import Workspace
 from careledger.schemas import FEEDS
-from careledger.session import run_together
+from careledger.session import preferring
 from careledger.sources.delivered import BAD_VALUE, LOADED, MALFORMED, loaded_rows, parse_lines, rejected_lines
 from careledger.sources.scratch import cached
-from careledger.sources.store import store_table
+from careledger.sources.store import store_tables
+
+# Fused into one method, the parsing of all columns is too long for the JVM to compile and runs at a third of the speed.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 class Ingested(NamedTuple):
@@ -34,15 +36,11 @@ def run_ingest(
     lines: DataFrame, workspace: Workspace, feeds: Sequence[str] = tuple(FEEDS), strict_dates: bool = False
 ) -> Ingested:
     """Parse the feeds' lines once, and replace their typed tables and the quarantine."""
-    with ExitStack() as caches:
-
-        def load(feed: str) -> tuple[DataFrame, DataFrame]:
-            parsed = caches.enter_context(cached(parse_lines(lines, feed, strict_dates)))
-            return store_table(loaded_rows(parsed), workspace.folder(f"ingest/{feed}")), rejected_lines(parsed)
-
-        tables, rejected = zip(*run_together(workspace.spark, load, feeds).values())
-        quarantine = store_table(stack(rejected), workspace.folder("ingest/quarantine"))
-    return Ingested(dict(zip(feeds, tables)), quarantine)
+    with preferring(workspace.spark, _SMALL_METHODS), cached(parse_lines(lines, feeds, strict_dates)) as parsed:
+        tables = {feed: loaded_rows(parsed, feed) for feed in feeds}
+        stored = store_tables({**tables, "quarantine": rejected_lines(parsed)}, workspace.folder("ingest"))
+    quarantine = stored.pop("quarantine")
+    return Ingested(stored, quarantine)
 
 
 def file_outcomes(lines: DataFrame, ingested: Ingested) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import quality
-from careledger.operators.unions import stack
 from careledger.plans.ingest import file_outcomes, run_ingest
 from careledger.plans.reporting_run import run_reporting
 from careledger.plans.workspace import Workspace
@@ -30,8 +29,8 @@ def read_appointment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered value that the reporting database could not hold."""
     lines = read_table(spark, data_dir, "extract_lines")
-    texts = {feed: bind_fields(lines, feed).where("layout_fault IS NULL") for feed in DATABASE_TABLES}
-    violations = stack(quality.type_violations(text, feed) for feed, text in texts.items())
+    text = bind_fields(lines, DATABASE_TABLES).where("layout_fault IS NULL")
+    violations = quality.type_violations(text, *DATABASE_TABLES)
     return violations.select("feed", "file_id", "line_no", "column_name", "raw_value", "violation")
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.operators.cleaning import clean_appointments, clean_patients
 from careledger.plans import clean_layer, database, publish, reporting_run, workbook
 from careledger.plans.workspace import Workspace
-from careledger.queries._inputs import raw_appointments, register, staff
+from careledger.queries._inputs import WEEKLY_COLUMNS, appointments, staff
 from careledger.rules import REPORTING_DATE
 from careledger.schemas import DATABASE_TABLES
-from careledger.sources.extracts import read_extracts, read_table
+from careledger.sources.extracts import read_extracts
+from careledger.sources.scratch import cached
 
 
 def full_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +27,18 @@ def clean_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean layer, build the four-sheet report from it, and return every cell as it is displayed."""
     workspace = Workspace.scratch(spark, "workbook", "parquet")
-    cleaned = {
-        "patients_clean": clean_patients(register(spark, data_dir)),
-        "appointments_clean": clean_appointments(raw_appointments(spark, data_dir)),
-    }
-    summaries = clean_layer.build_summaries(cleaned["appointments_clean"], staff(spark, data_dir))
-    clean_layer.write_clean_layer(cleaned | summaries, workspace)
+    clean_layer.run_clean_transform(read_extracts(spark, data_dir, DATABASE_TABLES), workspace)
     return workbook.run_workbook(workspace, REPORTING_DATE).cells
 
 
 def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three summaries, publish them, and return each published record as a line of CSV."""
     workspace = Workspace.scratch(spark, "publish")
-    cleaned = clean_appointments(raw_appointments(spark, data_dir))
-    clean_layer.write_clean_layer(clean_layer.build_summaries(cleaned, staff(spark, data_dir)), workspace)
+    with cached(appointments(spark, data_dir, "specialty", *WEEKLY_COLUMNS)) as booked:
+        clean_layer.write_clean_layer(clean_layer.build_summaries(booked, staff(spark, data_dir)), workspace)
     return publish.published_lines(publish.run_publication(workspace))
 
 
 def load_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reporting database under its constraints, and return the rows of each table by outcome."""
-    extracts = {table: read_table(spark, data_dir, table) for table in DATABASE_TABLES}
-    return database.load_tables(extracts, Workspace.scratch(spark, "database"))
+    return database.load_tables(read_extracts(spark, data_dir, DATABASE_TABLES), Workspace.scratch(spark, "database"))

@@ -38,6 +38,8 @@ SELECT row_no, appointment_id, patient_id, appointment_date,
 FROM appointment_logs a
 WHERE patient_id IS NOT NULL AND NOT EXISTS (FROM patient_records p WHERE p.patient_id = a.patient_id)"""
 
+_FOLLOWUP_RATE = half_even("followups_completed::BIGINT * sign(followups_due)", "abs(followups_due::BIGINT)", 4)
+
 DERIVED_VALUE_AUDIT = f"""
 WITH audited (table_name, column_name, record_id, record_date, stored_value, expected_value) AS (
     SELECT 'patient_records', 'age', patient_id, dob, age::DECIMAL(14, 4), floor(({AS_OF} - dob) / 365)::DECIMAL(14, 4)
@@ -46,7 +48,6 @@ WITH audited (table_name, column_name, record_id, record_date, stored_value, exp
                      (appointment_date - booking_date)::DECIMAL(14, 4)
     FROM appointment_logs
     UNION ALL SELECT 'staff_performance', 'followup_rate', staff_id, week_start, followup_rate::DECIMAL(14, 4),
-                     {half_even("followups_completed::HUGEINT * sign(followups_due)", "abs(followups_due)", 4)}
-                         ::DECIMAL(14, 4)
+                     {_FOLLOWUP_RATE}::DECIMAL(14, 4)
     FROM staff_performance)
 SELECT * FROM audited WHERE expected_value IS NOT NULL AND stored_value IS DISTINCT FROM expected_value"""

@@ -1,5 +1,7 @@
 """Declared columns, types and constraints of every table that is read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -166,3 +168,8 @@ BUSINESS_KEYS = {
     "operational_logs": "appointment_id",
     "crm_exports": "appointment_id",
 }
+
+
+def combined_schema(feeds: Iterable[str]) -> T.StructType:
+    """The columns of all the feeds, each once. A name has the same type in every feed."""
+    return _schema(**{field.name: field.dataType for feed in feeds for field in FEEDS[feed]})

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running independent actions on it side by side."""
+"""Starting and tuning a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -29,6 +30,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block, except where the session has made its own choice."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, action: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
     """Call ``action`` for all names at the same time, so that small Spark jobs fill the slots a large one leaves idle.
 

@@ -5,6 +5,8 @@ one layout to all files and does not number lines. So files are handled as rows
 ``line_no`` and ``line_text``, where line 1 is the header and no record spans lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from careledger.functions.columns import named
 from careledger.functions.parsing import null_if_missing, parse_value, split_csv
 from careledger.operators.joins import skew_join
 from careledger.operators.unions import stack
-from careledger.schemas import DATE, FEEDS, TEXT
+from careledger.schemas import DATE, FEEDS, TEXT, combined_schema
 from careledger.sources import files
 from careledger.sources.extracts import read_table
 
@@ -57,20 +59,25 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return stack(number_lines(text_lines(spark.read.text(f"{folder}/{feed}"), feed)) for feed in feeds)
 
 
-def bind_fields(lines: DataFrame, feed: str) -> DataFrame:
-    """The feed's non-empty data lines, each with one text column per declared column, found by header name.
+def bind_fields(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The feeds' non-empty data lines, with one text column for each column that any of the feeds declares.
 
-    ``layout_fault`` says why a line cannot be matched with its header, and is null if it can.
+    A value is found by header name, and is null if the line's own feed does not declare it. ``layout_fault`` says why
+    a line cannot be matched with its header, and is null if it can.
     """
-    columns = FEEDS[feed].names
-    lines = lines.where((F.col("feed") == feed) & (F.col("line_text") != ""))
-    places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in columns)
+
+    def place(column: str) -> str:
+        declaring = ", ".join(f"'{feed}'" for feed in feeds if column in FEEDS[feed].names)
+        return f"IF(feed IN ({declaring}), int(array_position(names, '{column}')) - 1, -1)"
+
+    file, columns = ["feed", "file_id"], combined_schema(feeds).names
+    lines = lines.where(F.col("feed").isin(*feeds) & (F.col("line_text") != ""))
     headers = (
         lines.where("line_no = 1")
-        .select("file_id", split_csv("line_text").alias("names"))
-        .selectExpr("file_id", "array_size(names) AS header_width", f"array({places}) AS places")
+        .select(*file, split_csv("line_text").alias("names"))
+        .selectExpr(*file, "array_size(names) AS header_width", f"array({', '.join(map(place, columns))}) AS places")
     )
-    joined = skew_join(lines.where("line_no != 1"), headers, ["file_id"], "left", spread_by=["line_no"])
+    joined = skew_join(lines.where("line_no != 1"), headers, file, "left", spread_by=["line_no"])
     return joined.withColumn("fields", split_csv("line_text")).select(
         *lines.columns,
         F.expr(_LAYOUT_FAULT).alias("layout_fault"),
@@ -78,24 +85,23 @@ def bind_fields(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, feed: str, strict_dates: bool = False) -> DataFrame:
-    """The feed's data lines with their typed ``record``, their ``outcome`` and, unless loaded, the ``reason``.
+def parse_lines(lines: DataFrame, feeds: Sequence[str], strict_dates: bool = False) -> DataFrame:
+    """The data lines of all ``feeds``, from one pass, with typed values, their ``outcome`` and any ``reason``.
 
     With ``strict_dates`` a malformed date in a well-formed line fails the job. Cache the result before taking
-    both ``loaded_rows`` and ``rejected_lines`` from it, so that each line is parsed once.
+    ``loaded_rows`` and ``rejected_lines`` from it, so that each line is parsed once.
     """
-    schema = FEEDS[feed]
+    schema = combined_schema(feeds)
     typed = [field.name for field in schema if field.dataType != TEXT]
 
     def value(name: str) -> Column:
         kind = schema[name].dataType
-        return F.when(F.isnull("layout_fault"), parse_value(name, kind, strict_dates and kind == DATE)).alias(name)
+        return F.when(F.isnull("layout_fault"), parse_value(name, kind, strict_dates and kind == DATE))
 
-    record = F.struct(*(value(name) if name in typed else name for name in schema.names))
-    faults = ", ".join(f"IF(record.{name} IS NULL, concat('bad {name}: ', {name}), NULL)" for name in typed)
+    faults = ", ".join(f"IF(typed_{name} IS NULL, concat('bad {name}: ', {name}), NULL)" for name in typed)
     return (
-        bind_fields(lines, feed)
-        .withColumn("record", record)
+        bind_fields(lines, feeds)
+        .withColumns({f"typed_{name}": value(name) for name in typed})
         .withColumn("value_fault", F.expr(f"concat_ws('; ', {faults})"))
         .selectExpr(
             "feed",
@@ -105,16 +111,16 @@ def parse_lines(lines: DataFrame, feed: str, strict_dates: bool = False) -> Data
             f" ELSE '{LOADED}' END AS outcome",
             "coalesce(layout_fault, nullif(value_fault, '')) AS reason",
             "IF(layout_fault IS NULL AND value_fault = '', NULL, line_text) AS line_text",
-            "record",
+            *(f"typed_{name} AS {name}" if name in typed else name for name in schema.names),
         )
     )
 
 
-def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows among parsed lines, each with its file and line."""
-    return parsed.where(f"outcome = '{LOADED}'").select("file_id", "line_no", "record.*")
+def loaded_rows(parsed: DataFrame, feed: str) -> DataFrame:
+    """One feed's typed rows among the parsed lines, each with its file and line."""
+    return parsed.where(f"feed = '{feed}' AND outcome = '{LOADED}'").select("file_id", "line_no", *FEEDS[feed].names)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, as delivered, each with its file, line and reason."""
-    return parsed.where(f"outcome != '{LOADED}'").drop("record")
+    return parsed.where(f"outcome != '{LOADED}'").select("feed", "file_id", "line_no", "outcome", "reason", "line_text")

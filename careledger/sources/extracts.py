@@ -1,5 +1,7 @@
 """Reading the raw tables of an input folder under their declared schemas."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,9 +41,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} holds no table {table}")
 
 
-def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five extracts that a reporting run starts from, by name."""
-    return {table: read_table(spark, folder, table) for table in FEEDS}
+def read_extracts(spark: SparkSession, folder: str, tables: Iterable[str] = tuple(FEEDS)) -> dict[str, DataFrame]:
+    """The five extracts that a reporting run starts from, or some of them, by name."""
+    return {table: read_table(spark, folder, table) for table in tables}
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:

@@ -66,7 +66,7 @@ def keep_no_show_alerts(ops: DataFrame, folder: str, every: str | None = None) -
     alerts = StoredTable(ops.sparkSession, f"{folder}/alerts", ["patient_id"])
 
     def refresh(changed: DataFrame, _: int) -> None:
-        affected = with_history(no_shows.upsert(changed), no_shows, "patient_id", spread_by=KEY)
+        affected = with_history(no_shows.upsert(changed), no_shows, ["patient_id"], spread_by=[KEY])
         alerts.upsert(no_show_alerts(affected))
 
     missed = ops.where(is_no_show() & filled(*no_shows.keys))
@@ -89,13 +89,15 @@ def keep_followup_queue(ops: DataFrame, patients: DataFrame, folder: str, every:
 
 def keep_scheduling_conflicts(ops: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the days on which a patient has two or more different completed appointments."""
-    table = StoredTable(ops.sparkSession, f"{folder}/conflicts", ["patient_id", "appointment_date"])
-    conflicts = (
-        ops.where(is_completed() & filled(KEY, *table.keys))
-        .select(KEY, *table.keys)
-        .dropDuplicates()
-        .groupBy(table.keys)
-        .agg(*named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY)))
-        .where("same_day_visits > 1")
-    )
-    return LiveTable(start(conflicts, folder, lambda changed, _: table.upsert(changed), every), table.read)
+    patient_day = ["patient_id", "appointment_date"]
+    visits = StoredTable(ops.sparkSession, f"{folder}/visits", [*patient_day, KEY])
+    conflicts = StoredTable(ops.sparkSession, f"{folder}/conflicts", patient_day)
+
+    def refresh(changed: DataFrame, _: int) -> None:
+        affected = with_history(visits.upsert(changed), visits, patient_day, spread_by=[KEY])
+        sizes = named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY))
+        conflicts.upsert(affected.groupBy(patient_day).agg(*sizes).where("same_day_visits > 1"))
+
+    # Counting merges a record's copies before the shuffle. A stream's ``dropDuplicates`` sends them all to one task.
+    distinct_visits = ops.where(is_completed() & filled(*visits.keys)).groupBy(visits.keys).count()
+    return LiveTable(start(distinct_visits, folder, refresh, every), conflicts.read)

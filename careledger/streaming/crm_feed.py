@@ -28,8 +28,8 @@ def keep_ingesting(lines: DataFrame, feed: str, folder: str, every: str | None =
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        with cached(parse_lines(numbered, feed)) as parsed:
-            table.append(loaded_rows(parsed), batch_id)
+        with cached(parse_lines(numbered, [feed])) as parsed:
+            table.append(loaded_rows(parsed, feed), batch_id)
             quarantine.append(rejected_lines(parsed), batch_id)
 
     return LiveTable(start(lines.where(F.col("feed") == feed), folder, load, every), table.read)

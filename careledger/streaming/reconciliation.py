@@ -92,7 +92,7 @@ def keep_reconciling(ops: DataFrame, crm: DataFrame, folder: str, every: str | N
     def judge(batch: DataFrame, batch_id: int) -> None:
         affected = seen.append(digest_records(batch), batch_id)
         if batch_id > 0:
-            affected = _combine(with_history(affected, seen, KEY, spread_by="recorded_at"))
+            affected = _combine(with_history(affected, seen, [KEY], spread_by=["recorded_at"]))
         verdicts.upsert(judge_records(affected))
 
     query = start(both_feeds(ops, crm), folder, judge, every)

@@ -5,18 +5,17 @@ as the job does and is kept on disk. Spark may hand the last batch over again af
 that can be repeated: an upsert by key, or an append under the batch's number.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from careledger.operators.joins import skew_join
+from careledger.session import preferring
 from careledger.sources.store import StoredTable
 
-# Used unless the session has made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,25 +39,11 @@ class LiveTable:
         return self.read()
 
 
-def with_history(fresh: DataFrame, table: StoredTable, key: str, spread_by: str) -> DataFrame:
-    """All rows of ``table`` that share ``key`` with the ``fresh`` rows that were just written to it."""
+def with_history(fresh: DataFrame, table: StoredTable, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """All rows of ``table`` that share ``keys`` with the ``fresh`` rows that were just written to it."""
     if table.version() == 0:
         return fresh
-    return skew_join(table.read(), fresh.select(key).distinct(), [key], "inner", spread_by=[spread_by])
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    return skew_join(table.read(), fresh.select(*keys).distinct(), keys, "inner", spread_by=spread_by)
 
 
 def start(
@@ -75,5 +60,6 @@ def start(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
+    # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+    with _STARTING, preferring(stream.sparkSession, STATE_SETTINGS):
         return writer.foreachBatch(deliver).start()

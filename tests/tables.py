@@ -70,7 +70,7 @@ _NAMES = ["Ana", " ana ", "ANNA", "An", "Éna", "d'orvik", "KA-LUN", "Лёна"
 _CHANNELS = ["SMS", "sms ", "ChatApp", "Phone", "", "a letter handed over at the desk"]
 _AMOUNTS = ["100", "100", "101", "101.01", "102.50", "0.50", "-2.50", "0", "999999.99", "-999999.99"]
 _RATES = ["0.8", "0.7999", "0.8125", "0.8135", "0.8995", "0.9", "0.5", "0.61", "0", "9.9999", "-0.0005"]
-_COUNTS = [0, 1, 2, 3, 7, 32, 80, -4, 2**31 - 1]
+_COUNTS = [0, 1, 2, 3, 7, 32, 80, -4, 2**31 - 1, -(2**31)]
 _POOLS = {
     "patient_id": ["P1"] * 12 + [f"P{n}" for n in range(2, 20)] + [" p2 ", "p3", "\tP4", "", "P12345678901"],
     "staff_id": ["S1"] * 6 + [f"S{n}" for n in range(2, 12)] + ["s1", ""],
@@ -109,9 +109,10 @@ def _delivered_lines(dice: random.Random, row) -> list[dict]:
     files = []
     for feed, schema in FEEDS.items():
         names = schema.names
-        for header in (names, dice.sample(names, len(names)), names[:-1], ["note", *names, names[0]]):
+        foreign = "revenue" if "age" in names else "age"
+        for header in (names, dice.sample(names, len(names)), names[:-1], ["note", *names, names[0], foreign]):
             quote_all = dice.random() < 0.3
-            records = [{**row(feed), "note": "seen"} for _ in range(25)]
+            records = [{**row(feed), "note": "seen", foreign: "not a number"} for _ in range(25)]
             lines = [",".join(field(record[name], quote_all) for name in header) for record in records]
             files.append((feed, [",".join(header), *lines, "", lines[0], lines[1][:9]]))
         lines = files[-1][1]

@@ -95,7 +95,7 @@ def test_strict_mode_fails_on_a_malformed_date_only(spark, workspace):
 
 
 def test_type_violations_name_each_failing_value(spark):
-    text = bind_fields(delivered(spark, APPOINTMENT_FILE), "appointment_logs").where("layout_fault IS NULL")
+    text = bind_fields(delivered(spark, APPOINTMENT_FILE), ["appointment_logs"]).where("layout_fault IS NULL")
     assert sorted(values(type_violations(text, "appointment_logs"), "column_name", "raw_value", "violation")) == [
         ("appointment_date", "2024-06-31", "type"),
         ("appointment_id", "A1234567890", "width"),
