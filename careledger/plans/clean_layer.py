@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from careledger.operators.cleaning import clean_appointments, clean_patients, clean_staff
-from careledger.operators.ordering import with_position
 from careledger.operators.summaries import (
     quality_snapshot,
     specialty_summary,
@@ -17,7 +16,7 @@ from careledger.operators.summaries import (
 from careledger.operators.unions import stack_labelled
 from careledger.plans.workspace import Workspace
 from careledger.schemas import CLEAN_LAYER
-from careledger.sources.extracts import file_order
+from careledger.sources.extracts import in_file_order
 from careledger.sources.scratch import cached
 from careledger.sources.store import StoredTable, store_tables
 
@@ -59,8 +58,7 @@ def read_ranked_stage(workspace: Workspace, name: str) -> DataFrame:
 
     The stored order says more than the stored values: specialties are ranked before their revenue is rounded.
     """
-    rows = read_stage(workspace, name).withColumn("stored_at", file_order())
-    return with_position(rows, ["stored_at"]).drop("stored_at")
+    return in_file_order(read_stage(workspace, name))
 
 
 def run_clean_transform(extracts: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:

@@ -17,6 +17,7 @@ from careledger.operators.unions import stack
 from careledger.schemas import DATE, FEEDS, TEXT, combined_schema
 from careledger.sources import files
 from careledger.sources.extracts import read_table
+from careledger.sources.scratch import staged
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -40,15 +41,15 @@ def text_lines(text: DataFrame, feed: str) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give ``text_lines`` their ``line_no``. Each split of a large file is numbered on its own, after those before."""
+    """Give ``text_lines`` their ``line_no``. Each split of a large file is numbered on its own, after those before.
+
+    The lines are stored first, because a second scan might split the files at other places.
+    """
     split = ["file_id", "split_start"]
-    lines_before = "sum(count) OVER (PARTITION BY file_id ORDER BY split_start) - count AS lines_before"
-    line_no = "lines_before + row_number() OVER (PARTITION BY file_id, split_start ORDER BY read_order) AS line_no"
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(lines.groupBy(split).count().selectExpr(*split, lines_before), split)
-        .selectExpr("file_id", line_no, "feed", "line_text")
-    )
+    lines = staged(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(split).agg(*named(size=F.count("*"), last=F.max("read_order")))
+    shifts = sizes.selectExpr(*split, "sum(size) OVER (PARTITION BY file_id ORDER BY split_start) - last AS shift")
+    return lines.join(shifts, split).selectExpr("file_id", "read_order + shift AS line_no", "feed", "line_text")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

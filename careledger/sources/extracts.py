@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.functions.parsing import null_if_missing, parse_value
+from careledger.operators.ordering import with_position
 from careledger.schemas import FEEDS, TABLES
 from careledger.sources import files
 from careledger.sources.store import CSV_DIALECT
@@ -23,9 +24,10 @@ def _conform(found: DataFrame, schema: StructType, path: str) -> DataFrame:
     return found.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
-def file_order() -> Column:
-    """For a frame straight from a file reader: a value that sorts rows by file name and then by place in the file."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+def in_file_order(rows: DataFrame, kind: str = "int") -> DataFrame:
+    """Rows straight from a file reader, behind their ``position`` by file name and then by place in the file."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return with_position(rows.withColumn("_place", place), ["_place"], kind).drop("_place")
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,17 +51,17 @@ def read_extracts(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
 def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read an extract from CSV files that share one header, binding columns by name. A bad line fails the job.
 
-    ``row_no`` is not a number here but ``file_order``, which sorts the same way. Turn ``multi_line`` off when no field
-    holds a line break, so that Spark can split large files. For files of varying layout or doubtful quality, see
+    An extract with a ``row_no`` is parsed and numbered at once. Turn ``multi_line`` off when no field holds a line
+    break, so that Spark can split large files. For files of varying layout or doubtful quality, see
     ``careledger.sources.delivered``.
     """
     schema = FEEDS[table]
     text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
     _require_columns(text, schema, path)
-    columns = [parse_value(null_if_missing(field.name), field.dataType).alias(field.name) for field in schema]
-    if "row_no" in TABLES[table].names:
-        columns.insert(0, file_order().alias("row_no"))
-    return text.select(columns)
+    rows = text.select([parse_value(null_if_missing(field.name), field.dataType).alias(field.name) for field in schema])
+    if "row_no" not in TABLES[table].names:
+        return rows
+    return in_file_order(rows, "bigint").withColumnRenamed("position", "row_no")
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def test_the_first_copy_in_a_split_csv_file_wins(spark, tmp_path):
     lines = [f"P{n % 100},,,,{n // 100},,,,," for n in range(1000)]
     (tmp_path / "register.csv").write_text("\n".join([PATIENT_HEADER, *lines]))
     table = read_csv_table(session, str(tmp_path / "register.csv"), "patient_records", multi_line=False)
-    assert len(set(values(table, "row_no.file_block_start"))) > 4
+    assert values(table, "row_no", "patient_id", "age") == [(n + 1, f"P{n % 100}", n // 100) for n in range(1000)]
     assert values(clean_patients(table), "age") == [0] * 100
 
 
