@@ -40,7 +40,7 @@ STREAMS = {
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    workspace = Workspace(spark, args.output, args.database, args.clean_format)
+    workspace = Workspace(spark, args.output, args.database, args.clean_format, args.by_month)
     outputs = run_reporting(args.input, workspace, args.as_of, delivered=args.delivered, steps=args.steps)
     output_counts(outputs).show(truncate=False)
 
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="reporting date (default: today)")
     run.add_argument("--delivered", action="store_true", help="start from a branch's unparsed CSV files")
     run.add_argument("--clean-format", choices=("csv", "parquet"), default="csv", help="format of the clean layer")
+    run.add_argument("--by-month", action="store_true", help="store the cleaned appointments in monthly folders")
     run.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="steps to run (default: all)")
     load = add("load", _load, "load the reporting database under its constraints")
     for command in (run, load):
@@ -146,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
-    except StepFailed as failure:
+    except (StepFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

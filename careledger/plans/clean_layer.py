@@ -44,7 +44,8 @@ def build_summaries(appointments: DataFrame, staff: DataFrame) -> dict[str, Data
 
 def write_clean_layer(tables: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:
     """Replace the named tables of the clean layer, and return them as stored."""
-    return store_tables(tables, workspace.folder("clean"), workspace.clean_format)
+    partitions = {"appointments_clean": ("year", "month")} if workspace.by_month else {}
+    return store_tables(tables, workspace.folder("clean"), workspace.clean_format, partitions)
 
 
 def read_stage(workspace: Workspace, name: str) -> DataFrame:

@@ -11,15 +11,17 @@ from careledger.sources.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class Workspace:
-    """An output folder, the database that names its tables, and the file format of its clean layer.
+    """An output folder, the database that names its tables, and the layout of its clean layer.
 
     CSV suits a clean layer that other tools open. Parquet is several times quicker for the later steps to read.
+    With ``by_month`` the cleaned appointments get a folder per month, so that a query of one month reads only that.
     """
 
     spark: SparkSession
     root: str
     database: str = DEFAULT_DATABASE
     clean_format: str = "csv"
+    by_month: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, clean_format: str = "csv") -> Self:

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import enrichment
 from careledger.operators.unions import stack
+from careledger.plans.source_extracts import write_source_extracts
+from careledger.plans.workspace import Workspace
 from careledger.queries._inputs import appointments, patients, raw_appointments
 from careledger.sources.extracts import read_table
-from careledger.sources.scratch import scratch_folder
-from careledger.sources.store import store_tables
 
 
 def source_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as a CRM-shaped and an operations-shaped CSV extract, and return both as stored."""
-    log = raw_appointments(spark, data_dir)
-    extracts = {feed: enrichment.source_extract(log, source) for source, feed in enrichment.SOURCE_FEEDS.items()}
-    stored = store_tables(extracts, scratch_folder(spark, "extracts"), "csv")
+    stored = write_source_extracts(raw_appointments(spark, data_dir), Workspace.scratch(spark, "extracts"))
     return stack(stored.values()).selectExpr("source", "* EXCEPT (source)")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,10 +66,18 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<table>.parquet`` as a stream. If it is a folder, part files that land later are picked up."""
-    path = f"{folder}/{table}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """Read ``<table>.parquet`` as a stream. If it is a folder, even an empty one, files that land later are taken."""
+    path, schema = f"{folder}/{table}.parquet", TABLES[table]
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{folder} holds no table {table}")
+    try:
+        _require_columns(spark.read.parquet(path), schema, path)
+    except AnalysisException as error:
+        nothing_landed = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_landed:
+            raise
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return _conform(reader.parquet(f"{folder}/{{{table}.parquet}}"), TABLES[table], path)
+    return reader.parquet(f"{folder}/{{{table}.parquet}}")

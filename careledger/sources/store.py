@@ -87,9 +87,9 @@ class StoredTable:
         untouched = null_safe_join(self._load(base), changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(changes)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, _FULL, self.version() + 1)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, in a folder per value of ``partition_by``, and return them as stored."""
+        return self._write(rows, _FULL, self.version() + 1, partition_by)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace rows by key, one row for each, and return them as stored.
@@ -135,9 +135,10 @@ class StoredTable:
         last_full = max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0)
         return commits[last_full:]
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = ()) -> DataFrame:
         commit = _Commit(version, kind, f"{version:08d}-{kind}-{uuid4().hex[:8]}")
-        rows.write.save(f"{self.path}/{commit.name}", self.fmt, **_WRITE_OPTIONS.get(self.fmt, {}))
+        writer = rows.write.format(self.fmt).options(**_WRITE_OPTIONS.get(self.fmt, {}))
+        writer.partitionBy(*partition_by).save(f"{self.path}/{commit.name}")
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         self.schema = rows.schema
         return self._load(commit)
@@ -146,7 +147,7 @@ class StoredTable:
         folders = [f"{self.path}/{commit.name}" for commit in commits]
         rows = self.spark.read.load(folders, self.fmt, self.schema, **_READ_OPTIONS.get(self.fmt, {}))
         self.schema = self.schema or rows.schema
-        return rows
+        return rows if rows.columns == self.schema.names else rows.select(self.schema.names)
 
 
 def store_table(rows: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -154,7 +155,16 @@ def store_table(rows: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return StoredTable(rows.sparkSession, path, fmt=fmt).replace(rows)
 
 
-def store_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def store_tables(
+    tables: Mapping[str, DataFrame],
+    root: str,
+    fmt: str = "parquet",
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, DataFrame]:
     """Replace several tables under ``root`` side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, lambda name: store_table(tables[name], f"{root}/{name}", fmt), tables)
+
+    def store(name: str) -> DataFrame:
+        return StoredTable(spark, f"{root}/{name}", fmt=fmt).replace(tables[name], (partition_by or {}).get(name, ()))
+
+    return run_together(spark, store, tables)

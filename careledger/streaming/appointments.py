@@ -66,7 +66,7 @@ def keep_no_show_alerts(ops: DataFrame, folder: str, every: str | None = None) -
     alerts = StoredTable(ops.sparkSession, f"{folder}/alerts", ["patient_id"])
 
     def refresh(changed: DataFrame, _: int) -> None:
-        affected = with_history(no_shows.upsert(changed), no_shows, ["patient_id"], spread_by=[KEY])
+        affected = with_history(no_shows.upsert(changed), no_shows, ["patient_id"])
         alerts.upsert(no_show_alerts(affected))
 
     missed = ops.where(is_no_show() & filled(*no_shows.keys))
@@ -94,7 +94,7 @@ def keep_scheduling_conflicts(ops: DataFrame, folder: str, every: str | None = N
     conflicts = StoredTable(ops.sparkSession, f"{folder}/conflicts", patient_day)
 
     def refresh(changed: DataFrame, _: int) -> None:
-        affected = with_history(visits.upsert(changed), visits, patient_day, spread_by=[KEY])
+        affected = with_history(visits.upsert(changed), visits, patient_day)
         sizes = named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY))
         conflicts.upsert(affected.groupBy(patient_day).agg(*sizes).where("same_day_visits > 1"))
 

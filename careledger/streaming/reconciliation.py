@@ -1,7 +1,7 @@
 """Reconciling the two live feeds: the CRM should confirm each operations record within a day, and agree with it.
 
 Spark's outer join of two streams needs a watermark and would drop late rows. Instead both feeds are stored as they
-arrive, and the appointments that a batch names are judged again. An issue is raised at once, and a confirmation that
+arrive, and the appointments that a batch names are checked again. An issue is raised at once, and a confirmation that
 arrives later withdraws it.
 """
 
@@ -19,8 +19,8 @@ from careledger.streaming.runner import LiveTable, start, with_history
 
 CONFIRM_WITHIN = timedelta(days=1)
 
-# All that the checks need to know about a set of records: a name, how to combine it, and its value for one record.
-_DIGEST = {
+# All that the checks need to know about the CRM records in a window: a name, an aggregate and what it is taken of.
+_CRM_DIGEST = {
     "any_blank": ("max", "status IS NULL"),
     "least_status": ("min", "status"),
     "greatest_status": ("max", "status"),
@@ -36,64 +36,52 @@ def both_feeds(ops: DataFrame, crm: DataFrame) -> DataFrame:
     return ours.unionByName(theirs).where(filled(KEY))
 
 
-def _combine(digests: DataFrame) -> DataFrame:
-    combined = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _DIGEST.items())
-    return digests.groupBy(KEY, "is_ops", "recorded_at").agg(*combined)
-
-
-def digest_records(records: DataFrame) -> DataFrame:
-    """One row per appointment, system and instant, however often it was sent."""
-    return _combine(records.withColumns({name: F.expr(value) for name, (_, value) in _DIGEST.items()}))
-
-
-def judge_records(
-    digests: DataFrame, within: timedelta = CONFIRM_WITHIN, tolerance: int = rules.REVENUE_TOLERANCE
+def check_records(
+    records: DataFrame, within: timedelta = CONFIRM_WITHIN, tolerance: int = rules.REVENUE_TOLERANCE
 ) -> DataFrame:
-    """Flag each operations record by all CRM records of its appointment that lie at most ``within`` from it.
+    """Flag each appointment and ``logged_at`` by all its CRM records that lie at most ``within`` from that time.
 
     No pairs are formed. Time is cut into spans as long as the confirmation window, so each window is the tail of one
     span and the head of the next, and two running aggregates per span cover all windows that open in it.
     """
     reach = within // timedelta(microseconds=1)
     placed = (
-        digests.withColumn("instant", F.expr(f"unix_micros(recorded_at) - IF(is_ops, {reach}, 0)"))
-        .withColumn("part", F.expr("explode(IF(is_ops, array('window'), array('tail', 'head')))"))
-        .withColumn("span", floor_div("instant", 2 * reach) - F.expr("IF(part = 'head', 1, 0)"))
+        records.distinct()
+        .withColumn("instant", F.expr(f"unix_micros(recorded_at) - IF(is_ops, {reach}, 0)"))
+        .withColumn("is_head", F.expr("explode(IF(is_ops, array(NULL), array(false, true)))"))
+        .withColumn("span", floor_div("instant", 2 * reach) - F.expr("IF(is_head, 1, 0)"))
         .withColumn("into_span", F.pmod("instant", F.lit(2 * reach)))
     )
 
-    def over_window(name: str, combine: str) -> str:
+    def over_window(name: str, aggregate: str, value: str) -> str:
         tail, head = (
-            f"{combine}(IF(part = '{part}', {name}, NULL)) OVER (PARTITION BY {KEY}, span ORDER BY into_span {way})"
-            for part, way in (("tail", "DESC"), ("head", "ASC"))
+            f"{aggregate}(IF({part}, {value}, NULL)) OVER (PARTITION BY {KEY}, span ORDER BY into_span {way})"
+            for part, way in (("NOT is_head", "DESC"), ("is_head", "ASC"))
         )
-        return f"{'least' if combine == 'min' else 'greatest'}({tail}, {head}) AS crm_{name}"
+        return f"{'least' if aggregate == 'min' else 'greatest'}({tail}, {head}) AS {name}"
 
-    one_status = "least(least_status, crm_least_status) = greatest(greatest_status, crm_greatest_status)"
-    widest_gap = "greatest(crm_greatest_revenue - least_revenue, greatest_revenue - crm_least_revenue)"
+    checks = {
+        "status_missing": "any_blank IS NOT FALSE",
+        "status_mismatch": "least_status IS NOT NULL AND NOT (status <=> least_status AND status <=> greatest_status)",
+        "revenue_discrepancy": f"greatest(greatest_revenue - revenue, revenue - least_revenue, 0) > {tolerance}",
+    }
     return (
-        placed.selectExpr("*", *(over_window(name, combine) for name, (combine, _) in _DIGEST.items()))
+        placed.selectExpr("*", *(over_window(name, *digest) for name, digest in _CRM_DIGEST.items()))
         .where("is_ops")
-        .selectExpr(
-            KEY,
-            "recorded_at AS logged_at",
-            "coalesce(crm_any_blank, true) AS status_missing",
-            f"crm_least_status IS NOT NULL AND (any_blank OR NOT {one_status}) AS status_mismatch",
-            f"coalesce({widest_gap} > {tolerance}, false) AS revenue_discrepancy",
-        )
+        .groupBy(KEY, "span", F.col("recorded_at").alias("logged_at"))
+        .agg(*(F.expr(f"bool_or({test}) AS {flag}") for flag, test in checks.items()))
+        .drop("span")
     )
 
 
 def keep_reconciling(ops: DataFrame, crm: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the log of issues per operations record, read as ``appointment_id``, ``logged_at`` and ``issue_type``."""
     seen = StoredTable(ops.sparkSession, f"{folder}/records")
-    verdicts = StoredTable(ops.sparkSession, f"{folder}/verdicts", [KEY, "logged_at"])
+    checked = StoredTable(ops.sparkSession, f"{folder}/checks", [KEY, "logged_at"])
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        affected = seen.append(digest_records(batch), batch_id)
-        if batch_id > 0:
-            affected = _combine(with_history(affected, seen, [KEY], spread_by=["recorded_at"]))
-        verdicts.upsert(judge_records(affected))
+    def recheck(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.append(batch, batch_id)
+        checked.upsert(check_records(with_history(fresh, seen, [KEY])))
 
-    query = start(both_feeds(ops, crm), folder, judge, every)
-    return LiveTable(query, lambda: verdicts.read().select(KEY, "logged_at", raised_issues()))
+    query = start(both_feeds(ops, crm), folder, recheck, every)
+    return LiveTable(query, lambda: checked.read().select(KEY, "logged_at", raised_issues()))

@@ -12,7 +12,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import copy_spread, skew_join
 from careledger.session import preferring
 from careledger.sources.store import StoredTable
 
@@ -39,11 +39,12 @@ class LiveTable:
         return self.read()
 
 
-def with_history(fresh: DataFrame, table: StoredTable, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def with_history(fresh: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
     """All rows of ``table`` that share ``keys`` with the ``fresh`` rows that were just written to it."""
     if table.version() == 0:
         return fresh
-    return skew_join(table.read(), fresh.select(*keys).distinct(), keys, "inner", spread_by=spread_by)
+    history = table.read().withColumn("_row", copy_spread(*fresh.columns))
+    return skew_join(history, fresh.select(*keys).distinct(), keys, "inner", spread_by=["_row"]).drop("_row")
 
 
 def start(

@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when they are repeated or stopped midway."""
 
 import csv
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.operators import analytics
 from careledger.operators.changes import DETAILS
-from careledger.operators.cleaning import first_copies
+from careledger.operators.cleaning import clean_appointments, first_copies
 from careledger.operators.followups import oldest_followup_gaps
 from careledger.plans import appointment_merge, clean_layer, crm_upkeep, database, reconcile, reporting_run
+from careledger.plans.source_extracts import write_source_extracts
 from careledger.queries import changes_sql, cleaning_sql, crm_sql, followups_sql, jobs_sql, reports_sql
 from careledger.queries.crm import MONTH_ENDS
 from careledger.rules import REPORTING_DATE
 from careledger.sources.extracts import read_extracts, read_table
 from careledger.sources.store import StoredTable
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.tables import frame, raw, values
 
 GENERATED_AT = datetime(2025, 1, 2, 8, 30)
@@ -84,6 +86,23 @@ def test_stored_specialties_keep_the_order_of_their_unrounded_revenue(spark, wor
     assert values(ranked, "position", "specialty", "total_revenue") == [(1, "B", 100), (2, "C", 100), (3, "A", 100)]
 
 
+@pytest.mark.parametrize("clean_format", ["csv", "parquet"])
+def test_appointments_stored_by_month_read_back_whole_or_by_month(spark, workspace, awkward_dir, clean_format):
+    workspace = replace(workspace, clean_format=clean_format, by_month=True)
+    cleaned = clean_appointments(read_table(spark, awkward_dir, "appointment_logs"))
+    clean_layer.write_clean_layer({"appointments_clean": cleaned}, workspace)
+    stored = clean_layer.read_stage(workspace, "appointments_clean")
+    assert_matches_sql(stored, cleaning_sql.CLEAN_APPOINTMENTS, awkward_dir)
+    assert "PartitionFilters: [isnotnull(year" in physical_plan(stored.where("year = 2025"))
+
+
+def test_each_source_extract_has_its_own_header(spark, workspace):
+    write_source_extracts(raw(spark, "appointment_logs", {"follow_up_needed": "Yes"}), workspace)
+    shared = "appointment_id,patient_id,specialty,appointment_date,status,revenue"
+    assert stored_text(workspace, "extracts/crm_exports") == f"{shared},source\n,,,,,,CRM\n"
+    assert stored_text(workspace, "extracts/operational_logs") == f"{shared},follow_up_needed,source\n,,,,,,Yes,OPS\n"
+
+
 def test_the_text_summary(spark, workspace):
     counts = [(rules.STATUS_MISMATCH, 7), (rules.FOLLOWUP_GAP, 12345), (rules.REVENUE_DISCREPANCY, 7)]
     issues = frame(spark, "issue_type string, issue_count long", counts)

@@ -11,7 +11,7 @@ from careledger.operators.quality import type_violations
 from careledger.plans.ingest import file_outcomes, run_ingest
 from careledger.schemas import FEEDS
 from careledger.sources.delivered import bind_fields, read_delivery
-from careledger.sources.extracts import read_csv_table, read_table
+from careledger.sources.extracts import read_csv_table, read_table, stream_table
 from careledger.sources.store import StoredTable
 from tests.tables import arrow_table, raw, values
 
@@ -36,12 +36,13 @@ def delivered(spark, *files: list[str]):
     return raw(spark, "extract_lines", *rows)
 
 
-def test_a_missing_table_or_column_fails_at_once(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_missing_table_or_column_fails_at_once(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="fee_schedule"):
-        read_table(spark, str(tmp_path), "fee_schedule")
+        read(spark, str(tmp_path), "fee_schedule")
     pq.write_table(arrow_table("fee_schedule", []).drop_columns("standard_fee"), tmp_path / "fee_schedule.parquet")
     with pytest.raises(ValueError, match="lacks the columns standard_fee"):
-        read_table(spark, str(tmp_path), "fee_schedule")
+        read(spark, str(tmp_path), "fee_schedule")
 
 
 def test_a_csv_extract_is_bound_by_header(spark, tmp_path):

@@ -78,7 +78,7 @@ def test_the_final_table_does_not_depend_on_arrival_or_restarts(spark, tmp_path,
 def test_a_late_confirmation_withdraws_an_issue_while_the_job_runs(spark, tmp_path):
     record = {"appointment_id": "A1", "status": "Completed", "logged_at": "2024-06-01", "synced_at": "2024-06-02"}
     land(tmp_path, OPS, 0, arrow_table(OPS, [record]))
-    land(tmp_path, CRM, 0, arrow_table(CRM, []))
+    (tmp_path / f"{CRM}.parquet").mkdir()
     streams = [stream_table(spark, str(tmp_path), table) for table in (OPS, CRM)]
     live = reconciliation.keep_reconciling(*streams, str(tmp_path / "live"), every="200 milliseconds")
     try:
