@@ -135,7 +135,7 @@ def staff_week_anomalies(staff: DataFrame, threshold: float = 5.0) -> DataFrame:
         f"struct(abs(z_{kpi}) AS size, '{kpi}' AS main_kpi, {kpi} AS observed, round(expected_{kpi}, 4) AS expected)"
         for kpi in WEEKLY_KPIS
     )
-    spread = weeks.withColumn("report", copy_spread(*weeks.columns))
+    spread = weeks.withColumn("report", copy_spread(weeks))
     anomalies = (
         skew_join(spread, _normal_weeks(weeks), person, "inner", spread_by=["report"], nulls_match=True)
         .selectExpr("*", *departures)

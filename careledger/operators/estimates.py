@@ -9,6 +9,7 @@ from careledger.functions.columns import filled, named
 from careledger.functions.dates import monday_of, mondays_between, month_of
 from careledger.functions.numbers import clip, total
 from careledger.operators.dedup import first_rows
+from careledger.session import shuffle_partitions
 from careledger.sources.scratch import checkpointed
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%, so an error of 5% is six standard errors away.
@@ -76,7 +77,7 @@ def approx_frequent_patients(appointments: DataFrame, one_in: int = 1000) -> Dat
     ids = appointments.where(filled("patient_id")).select("patient_id")
     # The sketches of all tasks are merged in one place, so their number is tied to the cluster and not to the data.
     spark = ids.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     sketch = ids.coalesce(tasks).freqItems(["patient_id"], 1 / one_in)
     candidates = sketch.selectExpr("explode(patient_id_freqItems) AS candidate")
     return (

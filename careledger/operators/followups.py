@@ -59,7 +59,7 @@ def followup_gap_contacts(appointments: DataFrame, patients: DataFrame, as_of: d
 def followup_actions(appointments: DataFrame, patients: DataFrame, as_of: date | Column, n: int = 100) -> DataFrame:
     """The ``n`` oldest visits that need a follow-up, with contact details and an urgency mark.
 
-    The visits are chosen first, so only their ``n`` ids and the matching patients are broadcast.
+    The visits are chosen first, so only their ``n`` ids and the matching cleaned patients are broadcast.
     """
     oldest_first = [F.asc_nulls_last("appointment_date"), F.asc_nulls_last("appointment_id")]
     visits = checkpointed(top_with_position(followups_due(appointments).select(*VISIT), oldest_first, n))
@@ -81,8 +81,8 @@ def followup_actions(appointments: DataFrame, patients: DataFrame, as_of: date |
 
 def contactable_gaps(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """Each follow-up gap paired with every register row of its patient. Unknown patients drop out."""
-    gaps = appointments.where(is_followup_gap()).select(*VISIT, copy_spread("appointment_id").alias("gap"))
-    contacts = contact_details(patients, copy_spread("first_name", "last_name").alias("contact"))
+    gaps = appointments.where(is_followup_gap()).select(*VISIT, copy_spread(appointments).alias("gap"))
+    contacts = contact_details(patients, copy_spread(patients).alias("contact"))
     paired = skew_join(gaps, contacts, ["patient_id"], "inner", spread_by=["gap"], spread_right_by=["contact"])
     return paired.select(*VISIT, "patient_name", "preferred_channel")
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import filled
+from careledger.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 # With this many rows in every slice, copying a key's partner to each slice adds at most 2% to the key's rows.
@@ -23,9 +25,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def copy_spread(*columns: str) -> Column:
-    """A column to spread rows by that may be exact copies: a hash of ``columns`` and of the row's input partition."""
-    return F.hash(*columns, F.spark_partition_id())
+def copy_spread(df: DataFrame) -> Column:
+    """A column to spread the frame's rows by if they may be exact copies.
+
+    Rows straight from Parquet are told apart by their place in the file, others by their values and input partition.
+    """
+    try:
+        metadata = df.select(df.metadataColumn("_metadata")).schema[0].dataType.names
+    except AnalysisException:
+        metadata = []
+    if "row_index" in metadata:
+        return F.hash("_metadata.file_size", "_metadata.row_index")
+    return F.hash(*df.columns, F.spark_partition_id())
 
 
 def skew_join(
@@ -55,7 +66,7 @@ def skew_join(
     if _is_small(right) or ((how == "inner" or not spread_right_by) and _is_small(left)):
         return join(left, right)
 
-    slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
     hot = _hot_keys(left, keys, spread_by, slices)
     dealt = _deal(left, keys, hot, "_slice", spread_by, slices).drop("_hot")
     copied = _copy(right, keys, hot, "_slice", slices).drop("_hot")

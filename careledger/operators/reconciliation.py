@@ -51,14 +51,10 @@ def raised_issues() -> Column:
     return F.expr(f"explode(concat({raised})) AS issue_type")
 
 
-def _compared(source: DataFrame, spread: str) -> DataFrame:
-    varying = (name for name in (*COMPARED, "appointment_date") if name in source.columns)
-    return source.select(KEY, *COMPARED, copy_spread(*varying).alias(spread))
-
-
 def align_sources(ops: DataFrame, crm: DataFrame, tolerance: int = rules.REVENUE_TOLERANCE) -> DataFrame:
     """Each operations row beside its CRM rows, with both statuses, both amounts and the outcome of the checks."""
-    ours, theirs = _compared(ops, "ops_row"), _compared(crm, "crm_row").withColumnsRenamed(_CRM_NAMES)
+    ours = ops.select(KEY, *COMPARED, copy_spread(ops).alias("ops_row"))
+    theirs = crm.select(KEY, *COMPARED, copy_spread(crm).alias("crm_row")).withColumnsRenamed(_CRM_NAMES)
     pairs = skew_join(ours, theirs, [KEY], "left", spread_by=["ops_row"], spread_right_by=["crm_row"], nulls_match=True)
     return check_pairs(pairs.drop("ops_row", "crm_row"), tolerance)
 

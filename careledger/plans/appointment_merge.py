@@ -30,10 +30,14 @@ def store_appointments(appointments: DataFrame, workspace: Workspace) -> DataFra
 def merge_updates(updates: DataFrame, workspace: Workspace) -> DataFrame:
     """Apply a batch of the change feed to the stored appointments, and return them.
 
-    Only changed rows are written. Batches may come in any order and more than once.
+    Only changed rows are written. Batches may come in any order and more than once. If the workspace holds a weekly
+    summary, it is refreshed too, since afterwards nothing would tell which weeks the appointments have left.
     """
     table = appointment_table(workspace)
-    table.upsert(newer_changes(table.read(), updates))
+    if weekly_table(workspace).exists():
+        refresh_weekly_summary(updates, workspace)
+    else:
+        table.upsert(newer_changes(table.read(), updates))
     return live_appointments(table.read())
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.quality import LOADED, constraint_outcomes
-from careledger.operators.unions import stack, stack_labelled
+from careledger.operators.unions import stack_labelled
 from careledger.plans.workspace import Workspace
-from careledger.schemas import DATABASE_TABLES, FEEDS, TEXT_WIDTHS
-from careledger.session import run_together
-from careledger.sources.catalog import create_database, create_table, publish_table
+from careledger.schemas import BUSINESS_KEYS, DATABASE_TABLES, FEEDS, FOREIGN_KEYS, TEXT_WIDTHS
+from careledger.sources.catalog import create_database, create_table, named_table, publish_table
 from careledger.sources.scratch import cached
 from careledger.sources.store import store_table
 
@@ -26,34 +25,22 @@ def create_tables(workspace: Workspace) -> None:
         create_table(workspace.spark, workspace.database, name, FEEDS[name], unloaded, TEXT_WIDTHS)
 
 
-def _load(name: str, checked: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
+def _load(name: str, checked: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace a table and its quarantine, and return the outcome of each row as stored."""
     with cached(checked) as rows:
         accepted = rows.where(f"outcome = '{LOADED}'").select(FEEDS[name].names)
-        rejected = rows.where(f"outcome != '{LOADED}'")
-        writes = {
-            "table": lambda: publish_table(accepted, workspace.database, name, workspace.folder("database")),
-            "quarantine": lambda: store_table(rejected, workspace.folder(f"database/quarantine/{name}")),
-        }
-        return run_together(workspace.spark, lambda part: writes[part](), writes)
+        table = publish_table(accepted, workspace.database, name, workspace.folder("database"))
+        quarantine = store_table(rows.where(f"outcome != '{LOADED}'"), workspace.folder(f"database/quarantine/{name}"))
+    return table.select(F.lit(LOADED).alias("outcome")).union(quarantine.select("outcome"))
 
 
 def load_tables(extracts: Mapping[str, DataFrame], workspace: Workspace) -> DataFrame:
     """Replace the contents of the three tables and their quarantines, and count the stored rows by outcome."""
     create_tables(workspace)
-
-    def load(name: str, **constraints) -> dict[str, DataFrame]:
-        return _load(name, constraint_outcomes(extracts[name], **constraints), workspace)
-
-    patients = load("patient_records", primary_key="patient_id")
-    stored = {
-        "patient_records": patients,
-        "appointment_logs": load(
-            "appointment_logs", primary_key="appointment_id", foreign_key="patient_id", parent=patients["table"]
-        ),
-        "staff_performance": load("staff_performance"),
-    }
-    outcomes = {
-        name: stack([parts["table"].select(F.lit(LOADED).alias("outcome")), parts["quarantine"].select("outcome")])
-        for name, parts in stored.items()
-    }
+    outcomes = {}
+    for name in DATABASE_TABLES:
+        foreign_key, parent_name = FOREIGN_KEYS.get(name, (None, None))
+        parent = named_table(workspace.spark, workspace.database, parent_name) if parent_name else None
+        checked = constraint_outcomes(extracts[name], BUSINESS_KEYS.get(name), foreign_key, parent)
+        outcomes[name] = _load(name, checked, workspace)
     return stack_labelled(outcomes, "table_name").groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

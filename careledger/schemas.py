@@ -140,7 +140,7 @@ CLEAN_LAYER = {
     ),
 }
 
-# The tables of the reporting database, and the most code points that each of their text columns may hold.
+# The tables of the reporting database in the order of loading, and the most code points their text columns may hold.
 DATABASE_TABLES = ("patient_records", "appointment_logs", "staff_performance")
 TEXT_WIDTHS = {
     "patient_id": 10,
@@ -169,6 +169,9 @@ BUSINESS_KEYS = {
     "crm_exports": "appointment_id",
 }
 
+# A column whose values must be keys of another table.
+FOREIGN_KEYS = {"appointment_logs": ("patient_id", "patient_records")}
+
 
 def combined_schema(feeds: Iterable[str]) -> T.StructType:
     """The columns of all the feeds, each once. A name has the same type in every feed."""

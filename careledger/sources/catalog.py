@@ -41,6 +41,11 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {_location(spark, path)}")
 
 
+def named_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table of the database."""
+    return spark.table(_identifier(database, name))
+
+
 def publish_table(rows: DataFrame, database: str, name: str, root: str) -> DataFrame:
     """Create or replace a named table, and return it.
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from careledger.functions.parsing import null_if_missing, parse_value
@@ -65,6 +66,12 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
     return in_file_order(rows, "bigint").withColumnRenamed("position", "row_no")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every file that lands. Spark's default skips one dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read ``<table>.parquet`` as a stream. If it is a folder, even an empty one, files that land later are taken."""
     path, schema = f"{folder}/{table}.parquet", TABLES[table]
@@ -76,8 +83,5 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
         nothing_landed = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
         if not nothing_landed:
             raise
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{folder}/{{{table}.parquet}}")

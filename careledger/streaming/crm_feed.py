@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careledger.functions.dates import utc_date
 from careledger.functions.numbers import percent
 from careledger.sources.delivered import loaded_rows, number_lines, parse_lines, rejected_lines, text_lines
+from careledger.sources.extracts import file_stream
 from careledger.sources.scratch import cached
 from careledger.sources.store import StoredTable
 from careledger.streaming.runner import LiveTable, start
@@ -13,8 +14,7 @@ from careledger.streaming.runner import LiveTable, start
 
 def landing_lines(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV files that land in a folder, as a stream that takes each file in one batch."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return text_lines(reader.text(landing), feed)
+    return text_lines(file_stream(spark, files_per_batch).text(landing), feed)
 
 
 def keep_ingesting(lines: DataFrame, feed: str, folder: str, every: str | None = None) -> LiveTable:

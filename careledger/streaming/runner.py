@@ -43,7 +43,8 @@ def with_history(fresh: DataFrame, table: StoredTable, keys: Sequence[str]) -> D
     """All rows of ``table`` that share ``keys`` with the ``fresh`` rows that were just written to it."""
     if table.version() == 0:
         return fresh
-    history = table.read().withColumn("_row", copy_spread(*fresh.columns))
+    stored = table.read()
+    history = stored.withColumn("_row", copy_spread(stored))
     return skew_join(history, fresh.select(*keys).distinct(), keys, "inner", spread_by=["_row"]).drop("_row")
 
 

@@ -15,6 +15,7 @@ from careledger.operators.joins import copy_spread, skew_join
 from careledger.operators.ordering import ranked, with_position
 from careledger.operators.quantiles import daily_quantiles
 from careledger.operators.similarity import one_edit_pairs
+from careledger.sources.scratch import staged
 from tests.tables import frame, values
 
 
@@ -70,8 +71,11 @@ def test_skew_join_spreads_a_hot_key_on_either_side(cluster_like, hot_key):
     assert largest_partition_share(skew_join(even, skewed, spread_by=["b"], spread_right_by=["a"], **options)) < 0.5
 
 
-def test_skew_join_spreads_exact_copies(cluster_like):
-    copies = cluster_like.range(40_000, numPartitions=100).select(F.lit(0).alias("key"), copy_spread().alias("a"))
+@pytest.mark.parametrize("from_one_file", [False, True])
+def test_skew_join_spreads_exact_copies(cluster_like, from_one_file):
+    copies = cluster_like.range(40_000, numPartitions=100).select(F.lit(0).alias("key"))
+    copies = staged(copies.coalesce(1)) if from_one_file else copies
+    copies = copies.withColumn("a", copy_spread(copies))
     partner = frame(cluster_like, "key int, b int", [(0, 1), (1, 1)])
     joined = skew_join(partner, copies, ["key"], "left", spread_by=["b"], spread_right_by=["a"])
     assert joined.count() == 40_001

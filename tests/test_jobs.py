@@ -167,12 +167,15 @@ def test_a_stopped_or_repeated_refresh_gives_the_same_summary(spark, workspace,
         assert_matches_sql(summary, changes_sql.REFRESH_WEEKLY_SUMMARY, small_dir)
 
 
-def test_a_week_that_loses_its_last_appointment_disappears(spark, workspace):
+@pytest.mark.parametrize("merged_first", [False, True])
+def test_a_week_that_loses_its_last_appointment_disappears(spark, workspace, merged_first):
     days = {"A1": "2024-06-03", "A2": "2024-06-10"}
     logged = raw(spark, "appointment_logs", *({"appointment_id": a, "appointment_date": d} for a, d in days.items()))
     move = {"update_id": 1, "updated_at": "2025-01-06", "change_type": "update", "appointment_date": "2024-06-17"}
     appointment_merge.store_weekly_summary(logged.drop("row_no"), workspace)
     updates = raw(spark, "appointment_updates", {**move, "appointment_id": "A2"})
+    if merged_first:
+        appointment_merge.merge_updates(updates, workspace)
     assert sorted(values(appointment_merge.refresh_weekly_summary(updates, workspace), "week", "restated")) == [
         ("2024-06-03/2024-06-09", False),
         ("2024-06-17/2024-06-23", True),

@@ -1,6 +1,8 @@
 """The live tables under shuffled arrival, restarts and a batch that is handed over twice."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -95,7 +97,7 @@ def test_a_late_confirmation_withdraws_an_issue_while_the_job_runs(spark, tmp_pa
 
 
 @pytest.mark.usefixtures("stop_once_after_second_batch")
-def test_each_landed_csv_file_is_taken_once(spark, tmp_path):
+def test_each_landed_csv_file_is_taken_once_however_old(spark, tmp_path):
     # The files, and the damage in them, are made up for the test.
     files = ["appointment_id,revenue\nA1,1.5\nA2,oops\n", "revenue,appointment_id\n3,A3\n4\n", "appointment_id\nA1\n"]
     landing, folder = tmp_path / "landing", str(tmp_path / "live")
@@ -103,6 +105,8 @@ def test_each_landed_csv_file_is_taken_once(spark, tmp_path):
 
     def deliver(number: int):
         (landing / f"{number}.csv").write_text(files[number])
+        months_late = time.time() - number * 30 * 86_400
+        os.utime(landing / f"{number}.csv", (months_late, months_late))
         return crm_feed.keep_ingesting(crm_feed.landing_lines(spark, str(landing), CRM), CRM, folder).final()
 
     deliver(0)
