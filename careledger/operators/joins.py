@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from careledger.functions.columns import filled
 from careledger.session import shuffle_partitions
 
+# A key is hot from this many rows. That is few, because a key that repeats on both sides yields their product.
+HOT_ROWS = 1000
+# A hot key gets one slice for this many rows, up to a few slices for each shuffle partition.
+ROWS_PER_SLICE = 200
 SLICES_PER_PARTITION = 4
-# With this many rows in every slice, copying a key's partner to each slice adds at most 2% to the key's rows.
-HOT_ROWS_PER_SLICE = 50
 # A hot key is frequent in every part of a table, so counting the keys in one of this many parts finds it.
 COUNTED_PARTS = 32
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and is joined unsliced.
@@ -66,19 +68,18 @@ def skew_join(
     if _is_small(right) or ((how == "inner" or not spread_right_by) and _is_small(left)):
         return join(left, right)
 
-    slices = SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    hot = _hot_keys(left, keys, spread_by, slices)
-    dealt = _deal(left, keys, hot, "_slice", spread_by, slices).drop("_hot")
-    copied = _copy(right, keys, hot, "_slice", slices).drop("_hot")
+    hot = _hot_keys(left, keys, spread_by)
+    dealt = _deal(left, keys, hot, "_slice", spread_by).drop("_slices")
+    copied = _copy(right, keys, hot, "_slice").drop("_slices")
     if not spread_right_by:
         return join(dealt, copied, "_slice").drop("_slice")
 
-    hot = _hot_keys(right if nulls_match else right.where(filled(*keys)), keys, spread_right_by, slices)
-    ours = _copy(dealt, keys, hot, "_share", slices)
-    theirs = _deal(copied, keys, hot, "_share", spread_right_by, slices).withColumnRenamed("_hot", "_partner_hot")
+    hot = _hot_keys(right if nulls_match else right.where(filled(*keys)), keys, spread_right_by)
+    ours = _copy(dealt, keys, hot, "_share")
+    theirs = _deal(copied, keys, hot, "_share", spread_right_by).withColumnRenamed("_slices", "_partner_slices")
     # A key that is hot on the right has a partner for certain. A copy that found none went to an empty share.
-    joined = join(ours, theirs, "_slice", "_share").where("_hot IS NULL OR _partner_hot")
-    return joined.drop("_slice", "_share", "_hot", "_partner_hot")
+    joined = join(ours, theirs, "_slice", "_share").where("_slices IS NULL OR _partner_slices IS NOT NULL")
+    return joined.drop("_slice", "_share", "_slices", "_partner_slices")
 
 
 def _is_small(df: DataFrame) -> bool:
@@ -87,29 +88,27 @@ def _is_small(df: DataFrame) -> bool:
     return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _part(spread_by: Sequence[str], parts: int) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int")
-
-
-def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], slices: int) -> DataFrame:
-    """The keys worth slicing, marked ``_hot``. They decide the balance of the join and never its rows."""
+def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The hot keys with their number of ``_slices``. They decide the balance of the join and never its rows."""
+    most_slices = SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     return F.broadcast(
-        df.where(_part(spread_by, COUNTED_PARTS) == 0)
+        df.where(F.pmod(F.xxhash64(*spread_by), F.lit(COUNTED_PARTS)) == 0)
         .groupBy(*keys)
-        .count()
-        .where(f"count * {COUNTED_PARTS} >= {HOT_ROWS_PER_SLICE * slices}")
-        .orderBy(F.desc("count"), *keys)
+        .agg(F.expr(f"count(*) * {COUNTED_PARTS} AS _rows"))
+        .where(f"_rows >= {HOT_ROWS}")
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, "true AS _hot")
+        .selectExpr(*keys, f"least(ceil(_rows / {ROWS_PER_SLICE}), {most_slices}) AS _slices")
     )
 
 
-def _deal(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, by: Sequence[str], slices: int) -> DataFrame:
-    """Put each row of a hot key in one of the slices, and all other rows in slice 0."""
-    return null_safe_join(df, hot, keys, "left").withColumn(name, F.when(F.col("_hot"), _part(by, slices)).otherwise(0))
+def _deal(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
+    """Put each row of a hot key in one of the key's slices, and all other rows in slice 0."""
+    one_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)"))
+    return null_safe_join(df, hot, keys, "left").withColumn(name, one_slice)
 
 
-def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, slices: int) -> DataFrame:
-    """Put each row of a hot key in every slice, and all other rows in slice 0."""
-    every_slice = F.expr(f"explode(sequence(0, IF(_hot, {slices - 1}, 0)))")
+def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Put each row of a hot key in all of the key's slices, and all other rows in slice 0."""
+    every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     return null_safe_join(df, hot, keys, "left").withColumn(name, every_slice)

@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions.columns import named
 from careledger.operators.joins import skew_join
 from careledger.sources.scratch import checkpointed
 
 
+def _variant(text: str, dropped: str) -> str:
+    """SQL for the text without the code point at a place from 1; place 0 leaves it whole."""
+    return f"IF({dropped} = 0, {text}, overlay({text}, '', {dropped}, 1))"
+
+
 def one_edit_pairs(rows: DataFrame) -> DataFrame:
     """For rows of ``id``, ``block`` and non-empty ``text``: every pair in a block whose texts are within one edit.
 
     Returns ``id_a`` < ``id_b``, ``block`` and ``edit_distance``. Two texts are one edit apart exactly if dropping a
     code point from one gives the other, or dropping the same place from both makes them equal. So each distinct text
-    is hashed whole and without each of its code points, and the hashes are joined. The work follows the length of
-    the texts and the number of true pairs, however large a block is.
+    is hashed whole and without each of its code points, the hashes are joined, and each match is confirmed on the
+    texts. The work follows the length of the texts and the number of true pairs, however large a block is.
     """
     members = checkpointed(rows.withColumn("spelling", F.xxhash64("block", "text")))
     spellings = members.groupBy("spelling", "block", "text").count()
     variants = spellings.selectExpr("*", "explode(sequence(0, length(text))) AS dropped").selectExpr(
-        "xxhash64(block, IF(dropped = 0, text, overlay(text, '', dropped, 1))) AS variant", "dropped", "spelling"
+        f"xxhash64(block, {_variant('text', 'dropped')}) AS variant", "dropped", "spelling"
     )
     # Spark's size estimate ignores the explode, so without the hint it might broadcast all variants.
     neighbours = (
         variants.toDF("variant", "dropped_a", "spelling_a")
         .join(variants.toDF("variant", "dropped_b", "spelling_b").hint("merge"), "variant")
         .where("spelling_a < spelling_b AND (dropped_a = dropped_b OR least(dropped_a, dropped_b) = 0)")
-        .select("spelling_a", "spelling_b")
-        .distinct()
+        .groupBy("spelling_a", "spelling_b")
+        .agg(*named(dropped_a=F.min("dropped_a"), dropped_b=F.min("dropped_b")))
     )
-    links = neighbours.union(spellings.where("count > 1").select("spelling", "spelling"))
+    links = neighbours.union(spellings.where("count > 1").selectExpr("spelling", "spelling", "0", "0"))
 
     ones = members.selectExpr("spelling AS spelling_a", "id", "block", "text")
     others = members.selectExpr("spelling AS spelling_b", "id AS other_id", "block AS other_block", "text AS other")
@@ -36,11 +42,11 @@ def one_edit_pairs(rows: DataFrame) -> DataFrame:
     return (
         skew_join(linked, others, ["spelling_b"], "inner", spread_by=["id"], spread_right_by=["other_id"])
         .where("block = other_block AND (spelling_a != spelling_b OR id < other_id)")
+        .where(f"{_variant('text', 'dropped_a')} = {_variant('other', 'dropped_b')}")
         .selectExpr(
             "least(id, other_id) AS id_a",
             "greatest(id, other_id) AS id_b",
             "block",
-            "levenshtein(text, other, 1) AS edit_distance",
+            "int(text != other) AS edit_distance",
         )
-        .where("edit_distance >= 0")
     )

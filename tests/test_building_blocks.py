@@ -82,6 +82,14 @@ def test_skew_join_spreads_exact_copies(cluster_like, from_one_file):
     assert largest_partition_share(joined) < 0.6
 
 
+def test_skew_join_spreads_the_pairs_of_a_key_that_repeats_on_both_sides(cluster_like):
+    left, right = (cluster_like.range(2000).selectExpr("id DIV 2000 AS key", f"id AS {name}") for name in "ab")
+    pairs = skew_join(left, right, ["key"], "inner", spread_by=["a"], spread_right_by=["b"])
+    sizes = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 2000**2
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_positions_run_through_all_partitions(cluster_like):
     dice = random.Random(0)
     rows = [(dice.choice([1, 1, 1, 2, 3]), n) for n in dice.sample(range(900), 900)]

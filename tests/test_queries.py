@@ -29,7 +29,8 @@ ORDERED = {
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, spark, cluster_like, small_dir, awkward_dir, empty_dir, monkeypatch):
     # The awkward tables are tiny, so their keys would otherwise never count as hot.
-    monkeypatch.setattr(joins, "HOT_ROWS_PER_SLICE", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 1)
     monkeypatch.setattr(joins, "COUNTED_PARTS", 3)
     query, sql = QUERIES[name], equivalent_sql(QUERIES[name])
     sessions = {small_dir: spark, awkward_dir: cluster_like, empty_dir: spark}
