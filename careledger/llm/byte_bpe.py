@@ -1,14 +1,15 @@
-"""Byte-level BPE as Spark expressions: ranked merges folded over each distinct word, and decoding by concatenation.
+"""Byte-level BPE as Spark expressions: ranked merges folded over distinct words, and decoding by concatenation.
 
-Nothing is shuffled. Each task gathers its documents into blocks of bounded size, and a word is merged once per block
-however often it occurs there. Python only numbers a block's distinct words; splitting, merging, putting documents
-together and decoding all run in the JVM.
+Words are counted over the whole corpus, and the commonest are merged once into a table of bounded size. Documents are
+then put together from that table where they lie, and their few remaining words are merged in place by the same
+expression. Only word counts are shuffled. Python does the table lookup and nothing else.
 """
 
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,75 +18,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import ColumnOrName, as_column, named
-from careledger.llm.texts import chunks, corpus, let, list_array, struct_array
+from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array
 from careledger.llm.vocabularies import RankedBytes
+from careledger.sources.scratch import staged
 
-# Text per block. A larger block repeats fewer words, and takes about ten times its size in memory.
-BLOCK_BYTES = 16 << 20
+# The table holds at most this many words of at most this many bytes: under 150 MB, and usually a quarter of that.
+TABLE_WORDS = 1_000_000
+TABLE_WORD_BYTES = 28
+_RANK_BUCKETS = 1 << 14
 
-Lookup = Callable[[Column], Column]
 
-
-def encode(docs: DataFrame, vocabulary: RankedBytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WORDS) -> DataFrame:
     """Each row's ``doc_id`` and the ``token_ids`` of its whole text, the same as ``tiktoken`` gives for ordinary text.
 
-    A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``block_bytes`` has no
-    effect on the result; a longer text makes its block larger.
+    A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``table_words`` decides
+    how often a word is merged, and has no effect on the result.
     """
     words = F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)
-    split = corpus(docs).select("doc_id", *named(size=F.octet_length("text"), words=words))
-    blocks = split.mapInArrow(
-        lambda batches: _blocks(batches, block_bytes),
-        "words array<binary>, documents array<struct<doc_id: long, words: array<int>>>",
+    split = corpus(docs).select("doc_id", words.alias("words"))
+    ranks = _rank_map(vocabulary)
+    merged = _commonest_words(split, table_words).select("word", _word_ids(F.col("word"), ranks).alias("ids"))
+    table = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in merged.toArrow().columns])
+    stretches = split.mapInArrow(
+        lambda batches: _looked_up(batches, *table.value),
+        "doc_id long, stretches array<struct<ids: array<int>, word: string>>",
     )
 
-    def merge_words(buckets: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.try_element_at(buckets[F.crc32(piece) % len(vocabulary.ranks)], piece)
-
-        return F.transform("words", lambda word: _word_ids(word, rank))
+    def ids_of(stretch: Column) -> Column:
+        return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(_word_ids(stretch["word"], ranks))
 
-    def join_words(merged: Column) -> Column:
-        def document(row: Column) -> Column:
-            ids = F.flatten(F.transform(row["words"], lambda word: merged[word]))
-            return F.struct(*named(doc_id=row["doc_id"], token_ids=ids))
-
-        return F.transform("documents", document)
-
-    return blocks.select(F.inline(let(let(_rank_map(vocabulary), merge_words), join_words)))
+    return stretches.select("doc_id", F.flatten(F.transform("stretches", ids_of)).alias("token_ids"))
 
 
 def decode(token_ids: ColumnOrName, vocabulary: RankedBytes) -> Column:
     """The bytes that the ids stand for, as binary, since part of a text's ids need not end on a whole character.
 
-    No ids give no bytes and a null array gives null. An id that is null or not in the vocabulary raises an error.
+    No ids give no bytes and a null array gives null. An id that is null or not in the vocabulary gives U+FFFD.
     """
     return concatenated(token_ids, vocabulary.pieces())
 
 
-def concatenated(ids: ColumnOrName, pieces: list[bytes | None]) -> Column:
+def concatenated(indexes: ColumnOrName, pieces: list[bytes | None]) -> Column:
     """The pieces at the given indexes, in a row."""
     # Spark joins arrays of strings but not of binaries. Casts between the two leave the bytes as they are.
     table = _literal(pieces, "array<binary>").cast("array<string>")
-    unknown = F.raise_error("a token id is null or not in the vocabulary")
-    found = F.transform(as_column(ids), lambda index: F.coalesce(F.get(table, index), unknown))
-    return F.array_join(found, "").cast("binary")
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row for each block: its distinct words, and each document as indexes into them."""
-    for batch in batches:
-        sizes = batch["size"].to_numpy()
-        total = int(sizes.sum(dtype=np.int64))
-        for rows in chunks(sizes, total // (total // block_bytes + 1) + 1):
-            words = batch["words"][rows]
-            numbered = words.flatten().dictionary_encode()
-            indexes = list_array(pc.list_value_length(words).to_numpy(), numbered.indices)
-            block = {
-                "words": numbered.dictionary.cast(pa.binary()),
-                "documents": struct_array(doc_id=batch["doc_id"][rows], words=indexes),
-            }
-            yield pa.record_batch({name: list_array([len(values)], values) for name, values in block.items()})
+    found = F.transform(as_column(indexes), lambda index: F.get(table, index))
+    return F.array_join(found, "", null_replacement="�").cast("binary")
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -95,67 +73,80 @@ def _literal(value: list, kind: str) -> Column:
 
 
 def _rank_map(vocabulary: RankedBytes) -> Column:
-    """The ranks by piece. Spark searches a map entry by entry, so it is cut by checksum into maps of about one."""
-    buckets = [[] for _ in vocabulary.ranks]
+    """The ranks by piece in hexadecimal. Spark searches a map entry by entry, so a checksum cuts it into small ones."""
+    buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(piece) % len(buckets)].append({"key": piece, "value": rank})
-    return F.transform(_literal(buckets, "array<array<struct<key: binary, value: int>>>"), F.map_from_entries)
+        key = piece.hex().upper()
+        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
+    return _literal(buckets, "array<map<string, int>>")
 
 
-def _word_ids(word: Column, rank: Lookup) -> Column:
-    """The ids of one word.
+def _word_ids(word: Column, rank_map: Column) -> Column:
+    """The ids of one word: a fold that starts from the array of its bytes and merges until no pair has a rank.
 
-    The fold's state is the ``cuts`` between pieces as byte positions from 1, both ends included, and the ``ranks`` of
-    the pieces that taking away each cut would make. A step merges all pairs of the least rank. That is the same as
-    merging them one by one, since in a trained vocabulary a merge only makes way for later ranks. So a long word
-    takes a pass for each different merge rather than for each byte.
+    A step merges all occurrences of the best pair. That is the same as merging them one by one, since in a trained
+    vocabulary a merge only makes way for later ranks. So a long word takes a pass per different merge, not per byte.
     """
-    length = F.length(word)
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return let(F.substring(word, start, end - start), rank)
 
-    def without_merged(state: Column, kept: Column) -> Column:
-        def rank_at(cut: Column, place: Column) -> Column:
-            before, after = F.get(kept, place - 1), F.get(kept, place + 1)
-            changed = rank_between(state["cuts"][before], state["cuts"][after])
-            return F.when(after - before > 2, changed).otherwise(state["ranks"][cut])
+    def with_map(buckets: Column) -> Column:
+        def rank(piece: Column) -> Column:
+            return F.get(buckets, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1))[piece]
 
-        cuts = F.transform(kept, lambda cut: state["cuts"][cut])
-        return F.struct(*named(cuts=cuts, ranks=F.transform(kept, rank_at)))
+        def step(state: Column, _: Column) -> Column:
+            pieces = state["pieces"]
+            pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda left, right: F.concat(left, right))
+            best = let(F.transform(pairs, rank), lambda ranks: F.array_position(ranks, F.array_min(ranks)).cast("int"))
+            after = let(best, lambda at: F.struct(*named(pieces=_merged(pieces, at), done=at.isNull())))
+            return F.when(state["done"], state).otherwise(after)
 
-    def step(state: Column, _: Column) -> Column:
-        merged = let(_surviving_cuts(state["ranks"]), lambda kept: without_merged(state, kept))
-        return F.when(F.array_min(state["ranks"]).isNull(), state).otherwise(merged)
+        def fold(start: Column) -> Column:
+            initial = F.struct(*named(pieces=start, done=F.lit(False)))
+            return F.aggregate(start, initial, step, lambda state: F.transform(state["pieces"], rank))
 
-    def piece_ids(state: Column) -> Column:
-        cuts = state["cuts"]
-        return F.transform(F.array_remove(cuts, 1), lambda end, place: rank_between(cuts[place], end))
+        spelt = F.hex(word)
+        single_bytes = F.regexp_extract_all(spelt, F.lit(".."), 0)
+        return let(F.when(rank(spelt).isNull(), single_bytes).otherwise(F.array(spelt)), fold)
 
-    everywhere = F.sequence(F.lit(1), length + 1)
-    pairs = F.transform(everywhere, lambda cut: F.when(cut.between(2, length), rank(F.substring(word, cut - 1, 2))))
-    folded = F.aggregate(everywhere, F.struct(*named(cuts=everywhere, ranks=pairs)), step, piece_ids)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+    return let(rank_map, with_map)
 
 
-def _surviving_cuts(ranks: Column) -> Column:
-    """The indexes of the cuts that stay when those of the least rank go.
+def _merged(pieces: Column, at: Column) -> Column:
+    """The pieces with every pair like that before index ``at`` joined; unchanged if it is null.
 
-    Neighbours of equal rank overlap, as in "aaaa", and the left one wins. So the first run of them loses every other
-    cut, and each later run loses its first.
+    Replacing in a string goes from the left and never overlaps, which is just what BPE does to a run like "aaaaa".
     """
+    left, right, comma = pieces[at - 1], pieces[at], F.lit(",")
+    listed = F.concat_ws("", comma, F.array_join(pieces, ",,"), comma)
+    apart = F.concat_ws("", comma, left, F.lit(",,"), right, comma)
+    joined = F.replace(listed, apart, F.concat_ws("", comma, left, right, comma))
+    return F.when(at.isNull(), pieces).otherwise(F.array_remove(F.split(joined, ","), ""))
 
-    def survivors(run: Column) -> Column:
-        def stays(cut: Column) -> Column:
-            overlapped = F.get(ranks, cut - 1).eqNullSafe(run["rank"])
-            in_step = (cut < run["end"]) & ((cut - run["start"]) % 2 == 0)
-            return F.when(ranks[cut] == run["rank"], overlapped & ~in_step).otherwise(True)
 
-        return F.filter(F.transform(ranks, lambda _, cut: cut), stays)
+def _commonest_words(split: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` words. They are cut off by a histogram of their counts, which takes no sort."""
+    words = split.select(F.explode_outer("words").alias("word")).where(F.octet_length("word") <= TABLE_WORD_BYTES)
+    counts = staged(words.groupBy("word").agg(F.expr("int(4 * log2(count(*))) AS level")))
+    levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
+    fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
+    return counts.where(F.col("level").isin(fitting)).repartition(split.sparkSession.sparkContext.defaultParallelism)
 
-    def first_run(start: Column) -> Column:
-        beyond = F.transform(ranks, lambda rank, cut: (cut > start) & ~rank.eqNullSafe(ranks[start]))
-        end = F.when(ranks[start + 1] == ranks[start], F.array_position(beyond, True) - 1).otherwise(start + 1)
-        return F.struct(*named(rank=ranks[start], start=start, end=end))
 
-    return let(let(F.array_position(ranks, F.array_min(ranks)).cast("int") - 1, first_run), survivors)
+def _looked_up(batches: Iterator[pa.RecordBatch], known: pa.Array, known_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, sizes = batch["words"].flatten(), pc.list_value_length(batch["words"]).to_numpy()
+        entries, offsets = pc.index_in(words, known), offsets_of(sizes)
+        for rows in chunks(sizes):
+            some = slice(offsets[rows.start], offsets[rows.stop])
+            stretches = _stretches(words[some], known_ids.take(entries[some]), offsets_of(sizes[rows]))
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "stretches": stretches})
+
+
+def _stretches(words: pa.Array, ids: pa.ListArray, documents: np.ndarray) -> pa.ListArray:
+    """Each document as a list of stretches: the ``ids`` of a run of known words, or one ``word`` still to be merged."""
+    unknown = ids.is_null().to_numpy(zero_copy_only=False)
+    gaps = np.flatnonzero(unknown)
+    cuts = np.unique(np.concatenate([documents, gaps, gaps + 1]))
+    tokens = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())[cuts]
+    pending = words.take(pa.array(cuts[:-1], mask=~unknown[cuts[:-1]]))
+    stretches = struct_array(ids=list_array(np.diff(tokens), ids.flatten()), word=pending)
+    return list_array(np.diff(np.searchsorted(cuts, documents)), stretches)
