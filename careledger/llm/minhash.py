@@ -38,8 +38,7 @@ class MinHash:
     def fingerprint(self, text: ColumnOrName) -> Column:
         """The fingerprint of the whole text, packed into an array of 64-bit integers."""
         words = F.array_remove(F.split(F.lower(whole_text(text)), r"\s+"), "")
-        hashes = let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
-        minima = let(F.sort_array(hashes), self._bin_minima)
+        minima = let(F.sort_array(let(words, self._shingle_hashes)), self._bin_minima)
         return let(let(minima, self._densified), self._packed)
 
     def similarity(self, left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -59,15 +58,16 @@ class MinHash:
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, words: Column) -> Column:
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
-        return F.transform(firsts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(self.shingle_words))))
+        shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
+        shifted = (F.slice(words, first + 1, shingles) for first in range(self.shingle_words))
+        return F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
 
     def _bin(self, value: Column) -> Column:
-        """A hash's leading bits, counted so that sorted hashes are sorted by bin."""
-        return F.shiftright(value, 65 - self.bins.bit_length()).cast("int") + self.bins // 2
+        """A hash's leading bits, so that sorting brings each bin's hashes together."""
+        return F.shiftrightunsigned(value, 65 - self.bins.bit_length())
 
     def _bin_minima(self, ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, at - 1))))
+        return F.filter(ordered, lambda value, at: ~self._bin(value.bitwiseXOR(F.get(ordered, at - 1))).eqNullSafe(0))
 
     def _densified(self, minima: Column) -> Column:
         """A value for every bin. An empty bin borrows from the first filled one among its probes."""
@@ -83,7 +83,7 @@ class MinHash:
 
             return F.transform(probes, value)
 
-        return let(F.transform(minima, lambda value: self._bin(value)), fill)
+        return let(F.transform(minima, lambda value: self._bin(value).cast("int")), fill)
 
     def _probes(self, own: int) -> list[int]:
         """The bins that a hash of (bin, attempt) names in attempt after attempt, each once, until all are named."""

@@ -29,7 +29,7 @@ def corpus(docs: DataFrame) -> DataFrame:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would compute it anew at each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
