@@ -100,8 +100,15 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
             return F.when(state["done"], state).otherwise(after)
 
         def fold(start: Column) -> Column:
+            # Spark cannot leave a fold early and copies its state at every step. Folding in rounds, a finished word
+            # sits out about twice the root of its length rather than all of it.
+            steps = F.array_repeat(F.lit(0), F.sqrt(F.size(start)).cast("int") + 1)
+
+            def one_round(state: Column, _: Column) -> Column:
+                return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
+
             initial = F.struct(*named(pieces=start, done=F.lit(False)))
-            return F.aggregate(start, initial, step, lambda state: F.transform(state["pieces"], rank))
+            return F.aggregate(steps, initial, one_round, lambda state: F.transform(state["pieces"], rank))
 
         spelt = F.hex(word)
         single_bytes = F.regexp_extract_all(spelt, F.lit(".."), 0)
