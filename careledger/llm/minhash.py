@@ -60,7 +60,8 @@ class MinHash:
     def _shingle_hashes(self, words: Column) -> Column:
         shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
         shifted = (F.slice(words, first + 1, shingles) for first in range(self.shingle_words))
-        return F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
+        hashes = F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.xxhash64(F.lit(""))))
 
     def _bin(self, value: Column) -> Column:
         """A hash's leading bits, so that sorting brings each bin's hashes together."""
