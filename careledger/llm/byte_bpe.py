@@ -2,13 +2,14 @@
 
 Words are counted over the whole corpus, and the commonest are merged once into a table of bounded size. Documents are
 then put together from that table where they lie, and their few remaining words are merged in place by the same
-expression. Only word counts are shuffled. Python does the table lookup and nothing else.
+expression. Only word counts are shuffled. Python cuts texts into words and looks them up, and merges nothing.
 """
 
 import base64
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -18,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import ColumnOrName, as_column, named
-from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array
+from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array, text_chunks
 from careledger.llm.vocabularies import RankedBytes
+from careledger.llm.word_split import split_by_pattern
 from careledger.sources.scratch import staged
 
 # The table holds at most this many words of at most this many bytes: under 150 MB, and usually a quarter of that.
 TABLE_WORDS = 1_000_000
 TABLE_WORD_BYTES = 28
-_RANK_BUCKETS = 1 << 14
+_RANK_BUCKETS = 1 << 15
+_LOOKUP_BYTES = 16 << 20
+
+# While a word is merged, each piece is five hexadecimal digits and a comma: the value of a byte, or 256 plus a rank.
+_PIECE_BYTES = 6
 
 
 def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -34,18 +40,19 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``table_words`` decides
     how often a word is merged, and has no effect on the result.
     """
-    words = F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)
-    split = corpus(docs).select("doc_id", words.alias("words"))
-    ranks = _rank_map(vocabulary)
-    merged = _commonest_words(split, table_words).select("word", _word_ids(F.col("word"), ranks).alias("ids"))
-    table = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in merged.toArrow().columns])
-    stretches = split.mapInArrow(
-        lambda batches: _looked_up(batches, *table.value),
-        "doc_id long, stretches array<struct<ids: array<int>, word: string>>",
+    texts, pattern, word_ids = corpus(docs), vocabulary.pattern, _word_encoder(vocabulary)
+    merged = _commonest_words(texts, pattern, table_words).select("word", word_ids(F.col("word")).alias("ids")).toArrow()
+    # A word that is in the vocabulary as a whole is that one token, so those entries come first.
+    whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=merged.schema)
+    columns = [column.combine_chunks() for column in pa.concat_tables([whole, merged]).columns]
+    table = docs.sparkSession.sparkContext.broadcast(columns)
+    stretches = texts.mapInArrow(
+        lambda batches: _looked_up(batches, pattern, *table.value),
+        "doc_id long, stretches array<struct<ids: array<int>, word: binary>>",
     )
 
     def ids_of(stretch: Column) -> Column:
-        return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(_word_ids(stretch["word"], ranks))
+        return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(word_ids(stretch["word"]))
 
     return stretches.select("doc_id", F.flatten(F.transform("stretches", ids_of)).alias("token_ids"))
 
@@ -60,9 +67,9 @@ def decode(token_ids: ColumnOrName, vocabulary: RankedBytes) -> Column:
 
 def concatenated(indexes: ColumnOrName, pieces: list[bytes | None]) -> Column:
     """The pieces at the given indexes, in a row."""
+    table = _literal(pieces, "array<binary>")
     # Spark joins arrays of strings but not of binaries. Casts between the two leave the bytes as they are.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    found = F.transform(as_column(indexes), lambda index: F.get(table, index))
+    found = F.transform(as_column(indexes), lambda index: F.get(table, index)).cast("array<string>")
     return F.array_join(found, "", null_replacement="�").cast("binary")
 
 
@@ -73,79 +80,102 @@ def _literal(value: list, kind: str) -> Column:
 
 
 def _rank_map(vocabulary: RankedBytes) -> Column:
-    """The ranks by piece in hexadecimal. Spark searches a map entry by entry, so a checksum cuts it into small ones."""
+    """The piece that each pair makes. Spark searches a map entry by entry, so a checksum cuts it into small ones."""
+    codes = {piece: piece[0] if len(piece) == 1 else 256 + rank for piece, rank in vocabulary.ranks.items()}
+    if max(codes.values()) >= 16 ** (_PIECE_BYTES - 1):
+        raise ValueError("the vocabulary has over a million ranks")
     buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
+    for piece, code in codes.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in codes and piece[cut:] in codes:
+                pair = f"{codes[piece[:cut]]:05X},{codes[piece[cut:]]:05X}"
+                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = code
     return _literal(buckets, "array<map<string, int>>")
 
 
-def _word_ids(word: Column, rank_map: Column) -> Column:
-    """The ids of one word: a fold that starts from the array of its bytes and merges until no pair has a rank.
+def _word_encoder(vocabulary: RankedBytes) -> Callable[[Column], Column]:
+    """An expression for the ids of a word: a fold that starts from its bytes and merges until no pair has a rank.
 
-    A step merges all occurrences of the best pair. That is the same as merging them one by one, since in a trained
-    vocabulary a merge only makes way for later ranks. So a long word takes a pass per different merge, not per byte.
+    A step merges all occurrences of the best pair, from the left. That is the same as merging them one by one, since in
+    a trained vocabulary a merge only makes way for later ranks. So a long word takes a pass per different merge.
     """
+    rank_map = _rank_map(vocabulary)
+    byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
-    def with_map(buckets: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.get(buckets, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1))[piece]
+    def starts(pieces: Column) -> Column:
+        return F.sequence(F.lit(1), F.length(pieces), F.lit(_PIECE_BYTES))
 
-        def step(state: Column, _: Column) -> Column:
-            pieces = state["pieces"]
-            pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda left, right: F.concat(left, right))
-            best = let(F.transform(pairs, rank), lambda ranks: F.array_position(ranks, F.array_min(ranks)).cast("int"))
-            after = let(best, lambda at: F.struct(*named(pieces=_merged(pieces, at), done=at.isNull())))
-            return F.when(state["done"], state).otherwise(after)
+    def step(buckets: Column, pieces: Column) -> Column:
+        def pair(start: Column) -> Column:
+            return F.substring(pieces, start, 2 * _PIECE_BYTES - 1)
 
-        def fold(start: Column) -> Column:
-            # Spark cannot leave a fold early and copies its state at every step. Folding in rounds, a finished word
-            # sits out about twice the root of its length rather than all of it.
-            steps = F.array_repeat(F.lit(0), F.sqrt(F.size(start)).cast("int") + 1)
+        def rank(start: Column) -> Column:
+            return F.get(buckets, F.crc32(pair(start)).bitwiseAND(_RANK_BUCKETS - 1))[pair(start).cast("string")]
 
-            def one_round(state: Column, _: Column) -> Column:
-                return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
+        def merge(ranks: Column, best: Column) -> Column:
+            apart = pair((F.array_position(ranks, best) * _PIECE_BYTES - (_PIECE_BYTES - 1)).cast("int"))
+            merged = F.replace(pieces.cast("string"), apart.cast("string"), F.lpad(F.hex(best), _PIECE_BYTES - 1, "0"))
+            return F.struct(*named(pieces=F.coalesce(merged.cast("binary"), pieces), done=best.isNull()))
 
-            initial = F.struct(*named(pieces=start, done=F.lit(False)))
-            return F.aggregate(steps, initial, one_round, lambda state: F.transform(state["pieces"], rank))
+        return let(F.transform(starts(pieces), rank), lambda ranks: let(F.array_min(ranks), partial(merge, ranks)))
 
-        spelt = F.hex(word)
-        single_bytes = F.regexp_extract_all(spelt, F.lit(".."), 0)
-        return let(F.when(rank(spelt).isNull(), single_bytes).otherwise(F.array(spelt)), fold)
+    def ids(state: Column) -> Column:
+        def piece_id(start: Column) -> Column:
+            code = F.conv(F.substring(state["pieces"], start, _PIECE_BYTES - 1).cast("string"), 16, 10).cast("int")
+            return let(code, lambda code: F.coalesce(F.get(byte_ids, code), code - 256))
 
-    return let(rank_map, with_map)
+        return F.transform(starts(state["pieces"]), piece_id)
 
+    def fold(word: Column, buckets: Column) -> Column:
+        # Spark cannot leave a fold early and copies its state at every step. Folding in rounds, a finished word sits
+        # out about twice the root of its length rather than all of it.
+        steps = F.array_repeat(F.lit(0), F.sqrt(F.length(word)).cast("int") + 1)
 
-def _merged(pieces: Column, at: Column) -> Column:
-    """The pieces with every pair like that before index ``at`` joined; unchanged if it is null.
+        def one_step(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(let(state["pieces"], partial(step, buckets)))
 
-    Replacing in a string goes from the left and never overlaps, which is just what BPE does to a run like "aaaaa".
-    """
-    left, right, comma = pieces[at - 1], pieces[at], F.lit(",")
-    listed = F.concat_ws("", comma, F.array_join(pieces, ",,"), comma)
-    apart = F.concat_ws("", comma, left, F.lit(",,"), right, comma)
-    joined = F.replace(listed, apart, F.concat_ws("", comma, left, right, comma))
-    return F.when(at.isNull(), pieces).otherwise(F.array_remove(F.split(joined, ","), ""))
+        def one_round(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(F.aggregate(steps, state, one_step))
+
+        single_bytes = F.regexp_replace(F.hex(word), "..", "000$0,").cast("binary")
+        return F.aggregate(steps, F.struct(*named(pieces=single_bytes, done=F.lit(False))), one_round, ids)
+
+    return lambda word: let(rank_map, partial(fold, word))
 
 
-def _commonest_words(split: DataFrame, limit: int) -> DataFrame:
+def _commonest_words(texts: DataFrame, pattern: str, limit: int) -> DataFrame:
     """At most ``limit`` words. They are cut off by a histogram of their counts, which takes no sort."""
-    words = split.select(F.explode_outer("words").alias("word")).where(F.octet_length("word") <= TABLE_WORD_BYTES)
-    counts = staged(words.groupBy("word").agg(F.expr("int(4 * log2(count(*))) AS level")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.chunked_array([some.flatten() for _, some in _split(batch, pattern)], pa.binary())
+            yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
+
+    words = texts.mapInArrow(count, "word binary, count long").where(F.length("word") <= TABLE_WORD_BYTES)
+    counts = staged(words.groupBy("word").agg(F.expr("int(4 * log2(sum(count))) AS level")))
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
-    return counts.where(F.col("level").isin(fitting)).repartition(split.sparkSession.sparkContext.defaultParallelism)
+    return counts.where(F.col("level").isin(fitting)).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _split(batch: pa.RecordBatch, pattern: str) -> list[tuple[pa.Array, pa.ListArray]]:
+    """The ids and the words of a batch's documents, chunk by chunk."""
+    texts = batch["text"]
+    return [(batch["doc_id"][rows], split_by_pattern(texts[rows].to_pylist(), pattern)) for rows in text_chunks(texts)]
 
 
-def _looked_up(batches: Iterator[pa.RecordBatch], known: pa.Array, known_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+def _looked_up(
+    batches: Iterator[pa.RecordBatch], pattern: str, known: pa.Array, known_ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, sizes = batch["words"].flatten(), pc.list_value_length(batch["words"]).to_numpy()
-        entries, offsets = pc.index_in(words, known), offsets_of(sizes)
-        for rows in chunks(sizes):
-            some = slice(offsets[rows.start], offsets[rows.stop])
-            stretches = _stretches(words[some], known_ids.take(entries[some]), offsets_of(sizes[rows]))
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "stretches": stretches})
+        # Arrow hashes the whole table anew for every lookup, so one lookup covers many chunks.
+        for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), _LOOKUP_BYTES):
+            split = _split(batch[rows], pattern)
+            entries = pc.index_in(pa.chunked_array([words.flatten() for _, words in split]), known).combine_chunks()
+            for doc_ids, words in split:
+                ids, entries = known_ids.take(entries[: len(words.values)]), entries[len(words.values) :]
+                stretches = _stretches(words.values, ids, words.offsets.to_numpy())
+                yield pa.record_batch({"doc_id": doc_ids, "stretches": stretches})
 
 
 def _stretches(words: pa.Array, ids: pa.ListArray, documents: np.ndarray) -> pa.ListArray:
