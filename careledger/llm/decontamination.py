@@ -30,8 +30,8 @@ from careledger.sources.scratch import staged
 class LeakRules:
     """What counts as a leak. Case, punctuation and spacing never matter.
 
-    Seeds are ``seed_words`` long, and the commonest ``common_share`` of an item's n-grams are not seeds. So a passage
-    is sure to be aligned if it keeps more than that share of them. An item shorter than a seed is never found.
+    Seeds are ``seed_words`` long. The commonest ``common_share`` of an item's n-grams, up to ``most_common`` of them,
+    are not seeds, so a passage that keeps more than that is sure to be aligned. An item shorter than a seed is not sought.
 
     An alignment is a leak if it scores like an exact copy of ``min_share`` of the item. It must be worth at least
     ``min_words`` words, or the whole of a shorter item, and ``enough_words`` suffice however long the item is.
@@ -39,6 +39,7 @@ class LeakRules:
 
     seed_words: int = 3
     common_share: float = 0.2
+    most_common: int = 12
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 30
@@ -100,7 +101,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Da
     sought = _grams(rules.seed_words, BloomFilter.of(item_grams, "gram"))
     rows = staged(docs.select("doc_id", *named(text_key=_text_key(), grams=sought)))
     hits = rows.select("text_key", F.inline("grams")).distinct()
-    passages = staged(_passages(hits, _seeds(item_grams, hits, rules.common_share)))
+    passages = staged(_passages(hits, _seeds(item_grams, hits, rules)))
 
     suspects = docs.select(_text_key().alias("text_key"), "text")
     suspects = suspects.where(BloomFilter.of(passages, "text_key").admits("text_key")).dropDuplicates(["text_key"])
@@ -142,16 +143,17 @@ def _grams(length: int, only: BloomFilter | None = None) -> Column:
     return map_texts(grams, "array<struct<gram: long, place: int>>")
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, common_share: float) -> DataFrame:
+def _seeds(item_grams: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
     """Each item's rare n-grams. How common one is counts the pairs it would make: occurrences times items."""
     places = named(earliest=F.min("place"), latest=F.max("place"))
     grams = item_grams.groupBy("item_key", "item_words", "gram").agg(*places)
     sides = grams.selectExpr("gram", "1 AS items", "0 AS texts").union(hits.selectExpr("gram", "0", "1"))
     counts = staged(sides.groupBy("gram").agg(F.expr("sum(items) * sum(texts) AS pairs")))
     item = Window.partitionBy("item_key")
-    position = F.row_number().over(item.orderBy(F.desc("pairs"), "gram")) / F.count("*").over(item)
-    ranked = skew_join(grams, counts, ["gram"], "inner", spread_by=["item_key"]).withColumn("position", position)
-    return staged(ranked.where((F.col("position") > common_share) & (F.col("pairs") > 0)).drop("pairs", "position"))
+    set_aside = F.least(F.count("*").over(item) * rules.common_share, F.lit(rules.most_common))
+    is_rare = F.row_number().over(item.orderBy(F.desc("pairs"), "gram")) > set_aside
+    ranked = skew_join(grams, counts, ["gram"], "inner", spread_by=["item_key"]).withColumn("is_rare", is_rare)
+    return staged(ranked.where("is_rare AND pairs > 0").drop("is_rare", "pairs"))
 
 
 def _passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:

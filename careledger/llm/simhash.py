@@ -67,7 +67,7 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int =
     like any other, and a component of only such rows has a null id.
     """
     marks = staged(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    return with_components(marks, radius).select("doc_id", "fingerprint", "component_id")
+    return with_components(marks, radius)
 
 
 def drop_near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -91,7 +91,7 @@ def with_components(marks: DataFrame, radius: int = RADIUS) -> DataFrame:
     points = staged(_with_roots(staged(firsts), radius))
     least = points.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = skew_join(points, least, ["root"], "inner", spread_by=["fingerprint"]).drop("root", "first")
-    return skew_join(marks, labels, ["fingerprint"], "left", spread_by=["doc_id"])
+    return skew_join(marks, labels, ["fingerprint"], "left", spread_by=["doc_id"]).select(*marks.columns, "component_id")
 
 
 def _with_roots(points: DataFrame, radius: int) -> DataFrame:
