@@ -5,6 +5,9 @@ This is the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969). E
 between two records of one person than between strangers. The rate among strangers is measured, for an equal name or
 birth date by how common that very value is, so placeholders prove little. The rate among true duplicates, and their
 number, are learnt by expectation maximisation without any labels.
+
+Two records are compared if they share a block. The values that make up a block cap the evidence that any pair in it can
+have, so a block is passed over exactly when that cap is too low. That holds for blocks of every size and loses no pair.
 """
 
 import math
@@ -17,9 +20,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators.identity import IDENTITY
 from careledger.operators.joins import skew_join
-from careledger.operators.similarity import one_edit_pairs
-from careledger.operators.unions import stack
-from careledger.sources.scratch import checkpointed, staged
+from careledger.sources.scratch import staged
 
 LEVELS = ("equal", "close", "different")
 _SWAPPED_NAMES = "a.first_name = b.last_name AND a.last_name = b.first_name"
@@ -32,29 +33,36 @@ CLOSE = {
     "channel": "false",
 }
 _INITIALS = "left(first_name, 1), left(last_name, 1)"
-_NAMES_IN_ANY_ORDER = "concat_ws(' ', sort_array(array(first_name, last_name)))"
-# What two records must share to be compared, each with the part of the identity that is left open.
-SHARED_DETAILS = {
-    "concat(dob, '/', first_name)": "last_name",
-    "concat(dob, '/', last_name)": "first_name",
-    "concat(first_name, '/', last_name)": "dob",
-    f"concat(dob, least({_INITIALS}), greatest({_INITIALS}))": _NAMES_IN_ANY_ORDER,
+# Each kind of block: the identity fields that are equal within it, and anything else that its records share.
+BLOCKS = {
+    ("first_name", "last_name", "dob"): (),
+    ("first_name", "last_name"): (),
+    ("first_name", "dob"): (),
+    ("last_name", "dob"): (),
+    ("dob",): (f"least({_INITIALS})", f"greatest({_INITIALS})"),
 }
-# Details that more identities than this share single out nobody by themselves.
-DISTINCTIVE = 20
-STRANGER_PAIRS = 1_000_000
+# Learning starts from these rates and one duplicate per patient, and sees every pair that then has this chance or more.
+STARTING_RATES = dict(zip(LEVELS, (0.8, 0.1, 0.1)))
+LEARNING_PROBABILITY = 0.1
 
 Rates = dict[str, dict[str, float]]
 
 
 class MatchModel(NamedTuple):
-    """What was learnt: each level's rate among true duplicates, and how many duplicate pairs there are."""
+    """Each level's rate among true duplicates and among strangers, and the numbers of duplicate pairs and patients."""
 
     rates: Rates
+    stranger_rates: Rates
     duplicates: float
+    population: int
+
+    @property
+    def prior_odds(self) -> float:
+        """The odds that two patients drawn at random are one person."""
+        return self.duplicates / math.comb(self.population, 2)
 
 
-def _people(patients: DataFrame) -> DataFrame:
+def compared_fields(patients: DataFrame) -> DataFrame:
     """The compared fields, and for each identity field how many patients hold the same value."""
     people = counted = staged(
         patients.where("patient_id != ''").selectExpr(
@@ -72,30 +80,30 @@ def _people(patients: DataFrame) -> DataFrame:
     return staged(counted)
 
 
-def candidate_pairs(people: DataFrame) -> DataFrame:
-    """The pairs ``id_a`` < ``id_b`` that share details and either those are distinctive or the rest is one slip apart.
+def candidate_pairs(people: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
+    """The pairs ``id_a`` < ``id_b`` of every block in which the model allows a pair to reach ``min_probability``.
 
-    The second kind is found exactly by ``one_edit_pairs``, however common the details. Ids with the same names and
-    birth date are represented by the least of them and paired only with that one.
+    A pair with a further equal field also lies in the block of all its equal fields, so the cap of a block need only
+    allow for unequal ones. The commoner a block's values, the lower its cap, which is what keeps large blocks out.
     """
-    named_people = people.where(" + ".join(f"int({field} IS NOT NULL)" for field in IDENTITY) + " >= 2")
-    identities = named_people.groupBy(*IDENTITY).agg(F.min("patient_id").alias("id"), F.count("*").alias("ids"))
-    identities = checkpointed(identities)
-    twins = skew_join(
-        named_people, identities.where("ids > 1"), IDENTITY, "inner", spread_by=["patient_id"], nulls_match=True
-    )
 
-    entries = ", ".join(f"concat('{n}', {shared}), {rest}" for n, (shared, rest) in enumerate(SHARED_DETAILS.items()))
-    filed = identities.selectExpr("id", f"stack({len(SHARED_DETAILS)}, {entries}) AS (block, text)")
-    sizes = filed.where("block IS NOT NULL").groupBy("block").count().where("count > 1")
-    members = staged(skew_join(filed, sizes, ["block"], "inner", spread_by=["id"]))
-    few = members.where(f"count <= {DISTINCTIVE}").select("block", "id")
-    pairs = [
-        twins.selectExpr("id AS id_a", "patient_id AS id_b"),
-        few.toDF("block", "id_a").join(few.toDF("block", "id_b"), "block"),
-        one_edit_pairs(members.where(f"count > {DISTINCTIVE} AND text != ''").drop("count")),
-    ]
-    return stack(pairs).where("id_a < id_b").select("id_a", "id_b").distinct()
+    def most_bits(field: str) -> float:
+        levels = LEVELS[1:] if field in IDENTITY else LEVELS
+        return max(0, *(math.log2(model.rates[field][level] / model.stranger_rates[field][level]) for level in levels))
+
+    # The margins cover the rounding of the reported weight and probability.
+    least = max(min_probability - 0.0001, 1e-300)
+    needed = math.log2(least / (1 - least) / model.prior_odds) - 0.01
+    blocks = []
+    for number, (equal, also_shared) in enumerate(BLOCKS.items()):
+        earned = (f"log2({model.rates[field]['equal'] * model.population} / {field}_holders)" for field in equal)
+        cap = f"{' + '.join(earned)} + {sum(most_bits(field) for field in CLOSE if field not in equal)}"
+        name = ", '/', ".join([f"'{number}'", *equal, *also_shared])
+        blocks.append(f"IF({cap} >= {needed}, concat({name}), NULL)")
+    filed = people.selectExpr("patient_id", f"stack({len(blocks)}, {', '.join(blocks)}) AS block").dropna()
+    sides = filed.toDF("id_a", "block"), filed.toDF("id_b", "block")
+    pairs = skew_join(*sides, ["block"], "inner", spread_by=["id_a"], spread_right_by=["id_b"])
+    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
 
 
 def _levels() -> list[str]:
@@ -120,10 +128,9 @@ def _level_rates(patterns: Sequence[Row], weights: Sequence[float]) -> Rates:
 
 def _stranger_rates(people: DataFrame, population: int) -> Rates:
     """Each level's rate among pairs drawn at random: one pair from each of many hash buckets."""
-    buckets = max(min(population // 2, STRANGER_PAIRS), 1)
     person, draw = F.struct("patient_id", *CLOSE), F.hash("patient_id")
     patterns = (
-        people.groupBy(F.pmod(F.xxhash64("patient_id"), F.lit(buckets)))
+        people.groupBy(F.pmod(F.xxhash64("patient_id"), F.lit(population // 2)))
         .agg(F.min_by(person, draw).alias("a"), F.max_by(person, draw).alias("b"))
         .where("a.patient_id != b.patient_id")
         .selectExpr(*_levels())
@@ -143,59 +150,63 @@ def _bits(rates: Mapping[str, Mapping[str, float | str]]) -> str:
     return " + ".join(f"CASE {field} {whens} ELSE 0 END" for field, whens in cases.items())
 
 
-def learn_model(compared: DataFrame, all_pairs: float) -> MatchModel:
+def compare_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
+    """For rows of ``id_a`` and ``id_b``: each field's level, and the bits of their chance between strangers."""
+    for side, other in (("a", "b"), ("b", "a")):
+        details = people.selectExpr(f"patient_id AS id_{side}", f"struct(*) AS {side}")
+        pairs = skew_join(pairs, details, [f"id_{side}"], "inner", spread_by=[f"id_{other}"])
+    strangers = model.stranger_rates
+    by_value = {field: {**strangers[field], "equal": f"a.{field}_holders / {model.population}"} for field in IDENTITY}
+    name_a, name_b = (f"concat({side}.first_name, ' ', {side}.last_name)" for side in "ab")
+    return pairs.selectExpr("*", *_levels()).selectExpr(
+        "id_a AS patient_id_a",
+        "id_b AS patient_id_b",
+        *CLOSE,
+        f"(a.dob = b.dob AND levenshtein({name_a}, {name_b}, 1) >= 0) IS NOT TRUE AS missed_by_rules",
+        f"{_bits({**strangers, **by_value})} AS stranger_bits",
+    )
+
+
+def learn_model(people: DataFrame) -> MatchModel:
     """Expectation maximisation over the counts of each combination of levels and whole ``stranger_bits``.
 
     There are a few thousand combinations at most, whatever the number of pairs.
     """
+    population = max(people.count(), 2)
+    model = MatchModel(dict.fromkeys(CLOSE, STARTING_RATES), _stranger_rates(people, population), population, population)
+    compared = compare_pairs(staged(candidate_pairs(people, model, LEARNING_PROBABILITY)), people, model)
     counts = compared.groupBy(*CLOSE, F.round("stranger_bits").alias("bits")).count()
     patterns = sorted((pattern.asDict() for pattern in counts.collect()), key=str)
-    start = {field: dict(zip(LEVELS, (0.8, 0.1, 0.1))) for field in CLOSE}
-    model = MatchModel(start, 1 + sum(pattern["count"] for pattern in patterns) / 2)
     for _ in range(200):
         expected = []
         for pattern in patterns:
             chance = math.prod(model.rates[field].get(pattern[field], 1) for field in CLOSE)
-            odds = model.duplicates / all_pairs * chance / 2 ** pattern["bits"]
+            odds = model.prior_odds * chance / 2 ** pattern["bits"]
             expected.append(pattern["count"] * odds / (1 + odds))
-        before, model = model, MatchModel(_level_rates(patterns, expected), 0.5 + sum(expected))
+        before, model = model, model._replace(rates=_level_rates(patterns, expected), duplicates=0.5 + sum(expected))
         if math.isclose(before.duplicates, model.duplicates, rel_tol=1e-7):
             break
     return model
 
 
-def likely_duplicates(patients: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Pairs of cleaned patients that are probably one person, with each field's level and the evidence in bits.
-
-    ``missed_by_rules`` marks the pairs that an equal birth date and a name within one slip would not have found.
-    """
-    people = _people(patients)
-    population = max(people.count(), 2)
-    all_pairs = population * (population - 1) / 2
-
-    pairs = candidate_pairs(people)
-    for side, other in (("a", "b"), ("b", "a")):
-        details = people.selectExpr(f"patient_id AS id_{side}", f"struct(*) AS {side}")
-        pairs = skew_join(pairs, details, [f"id_{side}"], "inner", spread_by=[f"id_{other}"])
-
-    strangers = _stranger_rates(people, population)
-    by_value = {field: {**strangers[field], "equal": f"a.{field}_holders / {population}"} for field in IDENTITY}
-    name_a, name_b = (f"concat({side}.first_name, ' ', {side}.last_name)" for side in "ab")
-    compared = checkpointed(
-        pairs.selectExpr("*", *_levels()).selectExpr(
-            "id_a AS patient_id_a",
-            "id_b AS patient_id_b",
-            *CLOSE,
-            f"(a.dob = b.dob AND levenshtein({name_a}, {name_b}, 1) >= 0) IS NOT TRUE AS missed_by_rules",
-            f"{_bits({**strangers, **by_value})} AS stranger_bits",
-        )
-    )
-
-    model = learn_model(compared, all_pairs)
-    probability = f"round(1 / (1 + {all_pairs / model.duplicates}D * pow(2, -match_weight)), 4) AS match_probability"
+def score_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
+    """For rows of ``id_a`` and ``id_b``: each field's level, the evidence in bits, and the chance of being one person."""
+    probability = f"round(1 / (1 + {1 / model.prior_odds}D * pow(2, -match_weight)), 4) AS match_probability"
     return (
-        compared.selectExpr("*", f"round({_bits(model.rates)} - stranger_bits, 2) AS match_weight")
+        compare_pairs(pairs, people, model)
+        .selectExpr("*", f"round({_bits(model.rates)} - stranger_bits, 2) AS match_weight")
         .selectExpr("* EXCEPT (stranger_bits)", probability)
-        .where(F.col("match_probability") >= min_probability)
         .withColumnsRenamed({field: f"{field}_level" for field in CLOSE})
     )
+
+
+def likely_duplicates(patients: DataFrame, min_probability: float = 0.5) -> DataFrame:
+    """All pairs of cleaned patients that share a block and are probably one person, as ``score_pairs`` gives them.
+
+    ``missed_by_rules`` marks the pairs that an equal birth date and a name within one slip would not have found.
+    """
+    people = compared_fields(patients)
+    model = learn_model(people)
+    # Stored first, or Spark would push the filter into the join and work out every level many times over.
+    scored = staged(score_pairs(staged(candidate_pairs(people, model, min_probability)), people, model))
+    return scored.where(F.col("match_probability") >= min_probability)

@@ -21,6 +21,7 @@ from careledger.functions.dates import lead_time
 from careledger.functions.numbers import clip, indicator
 from careledger.operators.joins import skew_join
 from careledger.operators.unions import stack
+from careledger.sources import files
 from careledger.sources.scratch import checkpointed, staged
 from careledger.sources.store import StoredTable, store_table, store_tables
 
@@ -75,6 +76,8 @@ def _features(bookings: DataFrame, *kept: str) -> DataFrame:
 
 def train(appointments: DataFrame, patients: DataFrame, cutoff: date, folder: str) -> None:
     """Learn from all attended and missed appointments before ``cutoff``, and store the model in a new ``folder``."""
+    if files.list_names(appointments.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty, and the parts of two models must not be mixed")
     examples = _labelled(appointments).where(filled("label") & (F.col("appointment_date") < F.lit(cutoff)))
     records = examples.groupBy("patient_id").agg(*named(seen=F.count("*"), missed=F.sum("label")))
     attendance = store_table(records, f"{folder}/attendance")

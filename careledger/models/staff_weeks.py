@@ -27,6 +27,7 @@ WEEKLY_KPIS = {
     "sla_met_rate": 0.01,
     "escalations": 1.0,
     "followups_due": 1.0,
+    "followups_completed": 1.0,
     "followup_rate": 0.01,
     "avg_handle_time_min": 0.1,
 }
@@ -123,7 +124,7 @@ def staff_week_anomalies(staff: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The staff weeks that depart from the person's normal pattern, strangest first, each with its main cause.
 
     ``anomaly_score`` is the distance from the expected week over all KPIs, in spreads. By chance alone about one
-    week in three thousand would pass the default threshold.
+    week in a thousand would pass the default threshold.
     """
     person = ["staff_id", "role"]
     weeks = staff.where(filled("staff_id")).selectExpr(

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from careledger.models import demand, matching, no_show, odds_ratios, staff_weeks
 from careledger.operators.cleaning import clean_patients, first_copies
+from careledger.operators.identity import IDENTITY
 from careledger.queries import models
 from careledger.queries.shared_sql import FIRST_COPIES, PATIENTS, monday
 from careledger.sources.extracts import read_table
@@ -44,6 +46,9 @@ def test_the_no_show_model_beats_lead_time_and_ignores_later_outcomes(spark, med
     reported = StoredTable(spark, str(tmp_path / "model" / "ranking")).read().first()
     assert reported.auc == pytest.approx(auc, abs=1e-3)
 
+    with pytest.raises(FileExistsError):
+        no_show.train(bookings, patients, models.SCORED_FROM, str(tmp_path / "model"))
+
     all_missed = F.expr("IF(appointment_date >= '2024-10-01', 'No-Show', status)")
     assert scores(bookings.withColumn("status", all_missed), "altered") == pytest.approx(found, abs=1e-9)
 
@@ -178,6 +183,24 @@ def test_anomalies_are_judged_by_each_persons_own_pattern(spark):
     assert len(found) <= 6
 
 
+def test_an_unusual_week_is_found_in_every_kpi(spark):
+    # Each KPI's usual value and an unusual one. The stored rate stays as it is when the follow-ups change.
+    kpis = {
+        "appointments_handled": (50, 400),
+        "sla_met_rate": (0.9, 0.3),
+        "escalations": (1, 30),
+        "followups_due": (20, 200),
+        "followups_completed": (18, 0),
+        "followup_rate": (0.9, 0.1),
+        "avg_handle_time_min": (10, 90),
+    }
+    usual = {"staff_id": "S1", "role": "Desk", **{kpi: value for kpi, (value, _) in kpis.items()}}
+    weeks = [{**usual, kpi: value} for kpi, (_, value) in kpis.items()] + [usual] * 40
+    rows = [{**week, "week_start": date(2024, 1, 1) + timedelta(weeks=n)} for n, week in enumerate(weeks)]
+    found = staff_weeks.staff_week_anomalies(raw(spark, "staff_performance", *rows)).orderBy("week_start")
+    assert values(found, "main_kpi", "observed") == [(kpi, value) for kpi, (_, value) in kpis.items()]
+
+
 def test_matching_finds_planted_duplicates_that_the_rules_miss(spark):
     dice = random.Random(0)
 
@@ -213,12 +236,47 @@ def test_matching_finds_planted_duplicates_that_the_rules_miss(spark):
     assert agreed >= 0.95 * len(found)
 
 
+def test_matching_equals_scoring_every_pair_of_every_block(spark):
+    dice = random.Random(0)
+
+    def name() -> str:
+        return "".join(dice.choices("abcdefgh", k=5))
+
+    def day() -> date:
+        return date(1940, 1, 1) + timedelta(days=dice.randrange(30_000))
+
+    people = [(name(), name(), day()) for _ in range(1500)]
+    people += [(first, name(), dob) for first, _, dob in people[:60]] + people[60:120] + [people[200]] * 2
+    for size in (5, 21, 200):
+        first, last, dob = name(), name(), day()
+        people += [(first, last + "x" * n if n < 3 else name(), dob) for n in range(size)]
+    details = [{"gender": dice.choice(["F", "M", None]), "preferred_channel": dice.choice("ABC")} for _ in people]
+    rows = [{"patient_id": f"P{n:04}", **dict(zip(IDENTITY, people[n])), **details[n]} for n in range(len(people))]
+
+    blocks = defaultdict(list)
+    for row, (first, last, dob) in zip(rows, people):
+        for block in ((0, first, last), (1, first, dob), (2, last, dob), (3, frozenset((first[0], last[0])), dob)):
+            blocks[block].append(row["patient_id"])
+    all_pairs = sorted({pair for ids in blocks.values() for pair in itertools.combinations(ids, 2)})
+
+    compared = matching.compared_fields(raw(spark, "patient_records", *rows))
+    model = matching.learn_model(compared)
+    scored = matching.score_pairs(frame(spark, "id_a string, id_b string", all_pairs), compared, model)
+    chances = {(a, b): chance for a, b, chance in values(scored, "patient_id_a", "patient_id_b", "match_probability")}
+    for least in (0.001, 0.05, 0.5):
+        candidates = set(values(matching.candidate_pairs(compared, model, least)))
+        assert {pair for pair, chance in chances.items() if chance >= least} <= candidates <= chances.keys()
+    assert all(chances[pair] >= 0.5 for pair in itertools.combinations(["P0200", "P1620", "P1621"], 2))
+    # The block of 200, which alone has 19,900 pairs, is never listed.
+    assert len(candidates) < 5000
+
+
 def test_a_placeholder_name_does_not_pair_everyone(spark):
     dice = random.Random(0)
-    surnames = ["".join(dice.choices("abcdefgh", k=9)) for _ in range(1500)] + ["aaaaaaaaaz", "aaaaaaaaay"]
-    rows = [(f"P{n:04}", "unknown", surname, "1900-01-01") for n, surname in enumerate(surnames)]
-    rows += [(f"Q{n:04}", "unknown", "unknown", None) for n in range(1500)]
-    people = frame(spark, "patient_id string, first_name string, last_name string, dob string", rows)
-    pairs = values(matching.candidate_pairs(people))
-    assert ("P1500", "P1501") in pairs
-    assert len(pairs) < 1600
+    surnames = ["".join(dice.choices("abcdefgh", k=9)) for _ in range(1500)]
+    rows = [{"patient_id": f"P{n}", "last_name": surname, "dob": "1900-01-01"} for n, surname in enumerate(surnames)]
+    rows += [{"patient_id": f"Q{n}", "last_name": "unknown"} for n in range(1500)]
+    people = matching.compared_fields(raw(spark, "patient_records", *({**row, "first_name": "unknown"} for row in rows)))
+    strangers = dict(zip(matching.LEVELS, (0.2, 0.01, 0.79)))
+    rates = (dict.fromkeys(matching.CLOSE, levels) for levels in (matching.STARTING_RATES, strangers))
+    assert matching.candidate_pairs(people, matching.MatchModel(*rates, 100, len(rows)), 0.5).isEmpty()
