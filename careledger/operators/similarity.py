@@ -7,30 +7,60 @@ from careledger.functions.columns import named
 from careledger.operators.joins import skew_join
 from careledger.sources.scratch import checkpointed
 
+# Long texts are handled in chunks of this many code points.
+CHUNK = 512
+
 
 def _variant(text: str, dropped: str) -> str:
     """SQL for the text without the code point at a place from 1; place 0 leaves it whole."""
     return f"IF({dropped} = 0, {text}, overlay({text}, '', {dropped}, 1))"
 
 
+def _hashed_variants(spellings: DataFrame) -> DataFrame:
+    """The hash of each text as it is, and without a code point from the run between ``dropped`` and ``run_end``.
+
+    A variant is hashed as the chunk in which it differs, with the hashes of what precedes and follows that chunk. So
+    a long text is read once for each chunk rather than for each code point, and the whole text gets a hash for each.
+    """
+    chunks = spellings.selectExpr("*", f"explode(sequence(0, length(text), {CHUNK})) AS skipped").selectExpr(
+        "spelling",
+        "skipped",
+        "xxhash64(block, left(text, skipped)) AS prefix",
+        f"substr(text, skipped + 1, {CHUNK + 1}) AS chunk",
+        f"xxhash64(substr(text, skipped + {CHUNK + 1})) AS whole_suffix",
+        f"xxhash64(substr(text, skipped + {CHUNK + 2})) AS suffix",
+    )
+    whole = f"xxhash64(prefix, left(chunk, {CHUNK}), whole_suffix)"
+    after_run = "length(trim(LEADING substr(chunk, place, 1) FROM substr(chunk, place)))"
+    return (
+        chunks.selectExpr("*", f"explode(sequence(0, least(length(chunk), {CHUNK}))) AS place")
+        .where("place <= 1 OR substr(chunk, place, 1) != substr(chunk, place - 1, 1)")
+        .selectExpr(
+            f"IF(place = 0, {whole}, xxhash64(prefix, {_variant('chunk', 'place')}, suffix)) AS variant",
+            "IF(place = 0, 0, skipped + place) AS dropped",
+            f"skipped + length(chunk) - {after_run} AS run_end",
+            "spelling",
+        )
+    )
+
+
 def one_edit_pairs(rows: DataFrame) -> DataFrame:
     """For rows of ``id``, ``block`` and non-empty ``text``: every pair in a block whose texts are within one edit.
 
     Returns ``id_a`` < ``id_b``, ``block`` and ``edit_distance``. Two texts are one edit apart exactly if dropping a
     code point from one gives the other, or dropping the same place from both makes them equal. So each distinct text
-    is hashed whole and without each of its code points, the hashes are joined, and each match is confirmed on the
-    texts. The work follows the length of the texts and the number of true pairs, however large a block is.
+    is hashed whole and without one of each run of equal code points, the hashes are joined, and each match is confirmed
+    on the texts. The work follows the length of the texts and the number of true pairs, however large a block is.
     """
     members = checkpointed(rows.withColumn("spelling", F.xxhash64("block", "text")))
     spellings = members.groupBy("spelling", "block", "text").count()
-    variants = spellings.selectExpr("*", "explode(sequence(0, length(text))) AS dropped").selectExpr(
-        f"xxhash64(block, {_variant('text', 'dropped')}) AS variant", "dropped", "spelling"
-    )
+    variants = _hashed_variants(spellings)
+    same_place = "greatest(dropped_a, dropped_b) <= least(run_end_a, run_end_b)"
     # Spark's size estimate ignores the explode, so without the hint it might broadcast all variants.
     neighbours = (
-        variants.toDF("variant", "dropped_a", "spelling_a")
-        .join(variants.toDF("variant", "dropped_b", "spelling_b").hint("merge"), "variant")
-        .where("spelling_a < spelling_b AND (dropped_a = dropped_b OR least(dropped_a, dropped_b) = 0)")
+        variants.toDF("variant", "dropped_a", "run_end_a", "spelling_a")
+        .join(variants.toDF("variant", "dropped_b", "run_end_b", "spelling_b").hint("merge"), "variant")
+        .where(f"spelling_a < spelling_b AND ({same_place} OR least(dropped_a, dropped_b) = 0)")
         .groupBy("spelling_a", "spelling_b")
         .agg(*named(dropped_a=F.min("dropped_a"), dropped_b=F.min("dropped_b")))
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careledger.operators import similarity
 from careledger.operators.dedup import dedup_first, earliest_per_key, first_rows, latest_per_key
 from careledger.operators.graph import connected_components, follow_links
 from careledger.operators.joins import copy_spread, skew_join
@@ -132,7 +133,17 @@ def test_follow_links_through_long_paths_and_into_cycles(spark):
     assert sorted(found) == sorted((source, *end) for source, end in expected.items())
 
 
-def test_one_edit_pairs_miss_nothing(cluster_like):
+def test_very_long_texts_one_slip_apart_are_paired(spark):
+    varied = "".join(random.Random(0).choices("abcdé", k=100_000))
+    texts = ["a" * 100_000, "a" * 99_999, varied, varied[:51_200] + "x" + varied[51_201:], varied[2:]]
+    rows = frame(spark, "id int, block string, text string", [(n, "x", text) for n, text in enumerate(texts)])
+    assert sorted(values(one_edit_pairs(rows))) == [(0, 1, "x", 1), (2, 3, "x", 1)]
+
+
+@pytest.mark.parametrize("chunk", [2, similarity.CHUNK])
+def test_one_edit_pairs_miss_nothing(cluster_like, monkeypatch, chunk):
+    monkeypatch.setattr(similarity, "CHUNK", chunk)
+
     def within_one_edit(a: str, b: str) -> bool:
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
