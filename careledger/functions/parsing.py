@@ -28,6 +28,12 @@ def split_csv(line: ColumnOrName) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether the line's last field opens a quote that it never closes."""
+    opened = '"(?:[^"]++|"")*+'
+    return as_column(line).contains('"') & as_column(line).rlike(rf'\A(?:(?:{opened}"|(?!"))[^,]*+,)*+{opened}\z')
+
+
 def null_if_missing(text_sql: str) -> Column:
     """The value of a SQL text expression, such as a column's name, or null where it is one of ``NULL_TOKENS``."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)

@@ -1,5 +1,6 @@
 """Reading the raw tables of an input folder under their declared schemas."""
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -8,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from careledger.functions.parsing import null_if_missing, parse_value
-from careledger.operators.ordering import with_position
+from careledger.functions.columns import named
+from careledger.functions.parsing import ends_inside_quotes, null_if_missing, parse_value
 from careledger.schemas import FEEDS, TABLES
 from careledger.sources import files
+from careledger.sources.scratch import checkpointed
 from careledger.sources.store import CSV_DIALECT
 
+# The session setting which says that quoted fields of CSV extracts may hold line breaks.
+MULTI_LINE = "spark.careledger.csv.multiLine"
+_LINE_BREAK_FAULT = f"a quoted field runs over the end of a line; pass --multi-line or set {MULTI_LINE}=true: "
+
 
 def _require_columns(found: DataFrame, schema: StructType, path: str) -> None:
     missing = [name for name in schema.names if name not in found.columns]
@@ -27,9 +33,17 @@ def _conform(found: DataFrame, schema: StructType, path: str) -> DataFrame:
 
 
 def in_file_order(rows: DataFrame, kind: str = "int") -> DataFrame:
-    """Rows straight from a file reader, behind their ``position`` by file name and then by place in the file."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return with_position(rows.withColumn("_place", place), ["_place"], kind).drop("_place")
+    """Rows straight from a file reader, behind their ``position`` by file name and then by place in the file.
+
+    No row is shuffled. Each split numbers its own rows and adds the size of the splits before it. Only those sizes meet
+    in one place, and two numbers for each split are broadcast.
+    """
+    marks = named(_file="_metadata.file_path", _start="_metadata.file_block_start", _read=F.monotonically_increasing_id())
+    marked = checkpointed(rows.select("*", *marks)).withColumn("_split", F.xxhash64("_file", "_start"))
+    splits = marked.groupBy("_split", "_file", "_start").agg(*named(size=F.count("*"), last=F.max("_read")))
+    shifts = splits.selectExpr("_split", "sum(size) OVER (ORDER BY _file, _start) - last AS _shift")
+    position = F.expr(f"CAST(_read + _shift AS {kind}) AS position")
+    return marked.join(F.broadcast(shifts), "_split").select(position, *rows.columns)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,15 +64,40 @@ def read_extracts(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
     return {table: read_table(spark, folder, table) for table in tables}
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+def _read_in_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of CSV files with one record per line, as text.
+
+    Spark's reader would take the two halves of a broken line for records. So it is given no quote or separator, and
+    only drops and compares the headers, while each line is checked before it is parsed.
+    """
+    lines = spark.read.csv(path, sep="\x1e\x1f\x1e", quote="", header=True, enforceSchema=False, mode="FAILFAST")
+    if not lines.columns:
+        return lines
+    names = next(csv.reader(lines.columns))
+    fault = F.raise_error(F.concat(F.lit(_LINE_BREAK_FAULT), "line"))
+    checked = lines.toDF("line").select(F.when(ends_inside_quotes("line"), fault).otherwise(F.col("line")).alias("line"))
+    options = {name: str(value) for name, value in CSV_DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
+    fields = F.from_csv("line", ", ".join(f"field_{place} string" for place in range(len(names))), options)
+    # The filter keeps the check in the plan of a query that reads no column.
+    return checked.where("length(line) > 0").select(fields.alias("fields")).select("fields.*").toDF(*names)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool | None = None) -> DataFrame:
     """Read an extract from CSV files that share one header, binding columns by name. A bad line fails the job.
 
-    An extract with a ``row_no`` is parsed and numbered at once. Turn ``multi_line`` off when no field holds a line
-    break, so that Spark can split large files. For files of varying layout or doubtful quality, see
+    Large files are read in many tasks, and a line break inside a quoted field is an error. With ``multi_line``, which
+    defaults to the session's ``MULTI_LINE`` setting, such fields are read, but each file by a single task.
+
+    An extract with a ``row_no`` is parsed and numbered at once. For files of varying layout or doubtful quality, see
     ``careledger.sources.delivered``.
     """
     schema = FEEDS[table]
-    text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE, "false").lower() == "true"
+    if multi_line:
+        text = spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
+    else:
+        text = _read_in_splits(spark, path)
     _require_columns(text, schema, path)
     rows = text.select([parse_value(null_if_missing(field.name), field.dataType).alias(field.name) for field in schema])
     if "row_no" not in TABLES[table].names:

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from careledger.operators.cleaning import clean_patients
 from careledger.operators.quality import type_violations
 from careledger.plans.ingest import file_outcomes, run_ingest
 from careledger.schemas import FEEDS
 from careledger.sources.delivered import bind_fields, read_delivery
-from careledger.sources.extracts import read_csv_table, read_table, stream_table
+from careledger.sources.extracts import MULTI_LINE, read_table, stream_table
 from careledger.sources.store import StoredTable
 from tests.tables import arrow_table, raw, values
 
@@ -45,11 +46,23 @@ def test_a_missing_table_or_column_fails_at_once(spark, tmp_path, read):
         read(spark, str(tmp_path), "fee_schedule")
 
 
-def test_a_csv_extract_is_bound_by_header(spark, tmp_path):
-    header = "age,extra," + PATIENT_HEADER.replace("age,", "")
-    (tmp_path / "patient_records.csv").write_text(f'{header}\n3.0,x,P1,"An\na",NA,2021-05-06,,,,,\n')
-    table = read_table(spark, str(tmp_path), "patient_records")
-    assert values(table, "age", "first_name", "last_name", "dob") == [(3, "An\na", None, date(2021, 5, 6))]
+@pytest.mark.parametrize(("multi_line", "name"), [("true", "An\na"), ("false", 'An, "a" \\')])
+def test_a_csv_extract_is_bound_by_header(spark, tmp_path, multi_line, name):
+    session = spark.newSession()
+    session.conf.set(MULTI_LINE, multi_line)
+    header, quoted = '"age",extra,' + PATIENT_HEADER.replace("age,", ""), name.replace('"', '""')
+    text = f'{header}\n3.0,5" tall,P1,"{quoted}",NA,2021-05-06,,,,,\n'
+    (tmp_path / "patient_records.csv").write_text(text, "utf-8-sig")
+    table = read_table(session, str(tmp_path), "patient_records")
+    assert values(table, "age", "first_name", "last_name", "dob") == [(3, name, None, date(2021, 5, 6))]
+
+
+def test_an_unexpected_line_break_fails_and_names_the_option(spark, tmp_path):
+    # Each half of this record has the right number of fields.
+    (tmp_path / "crm_exports.csv").write_text(f'{",".join(FEEDS["crm_exports"].names)}\nA1,,,,,,"one\nA2,,,,,,two"\n')
+    for action in (lambda table: table.count(), lambda table: table.where("appointment_id = 'A2'").collect()):
+        with pytest.raises(Exception, match="--multi-line"):
+            action(read_table(spark, str(tmp_path), "crm_exports"))
 
 
 def test_a_bad_value_in_a_csv_extract_fails(spark, tmp_path):
@@ -62,8 +75,9 @@ def test_the_first_copy_in_a_split_csv_file_wins(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = [f"P{n % 100},,,,{n // 100},,,,," for n in range(1000)]
-    (tmp_path / "register.csv").write_text("\n".join([PATIENT_HEADER, *lines]))
-    table = read_csv_table(session, str(tmp_path / "register.csv"), "patient_records", multi_line=False)
+    (tmp_path / "patient_records.csv").write_text("\n".join([PATIENT_HEADER, *lines]))
+    table = read_table(session, str(tmp_path), "patient_records")
+    assert len(set(values(table, F.spark_partition_id()))) > 5
     assert values(table, "row_no", "patient_id", "age") == [(n + 1, f"P{n % 100}", n // 100) for n in range(1000)]
     assert values(clean_patients(table), "age") == [0] * 100
 
