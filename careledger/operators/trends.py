@@ -11,7 +11,7 @@ from careledger.functions.categories import earned, is_completed, is_no_show
 from careledger.functions.columns import filled, named
 from careledger.functions.dates import monday_of, mondays_between, month_of
 from careledger.functions.numbers import money_total, percent, total
-from careledger.operators.unions import stack
+from careledger.operators.unions import net_sums, stack
 from careledger.sources.scratch import checkpointed
 
 WEEKS_PER_YEAR = 52
@@ -60,6 +60,12 @@ def weekly_kpis(records: DataFrame) -> DataFrame:
     )
 
 
+def revised_weekly_kpis(kpis: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``weekly_kpis`` after some records were added and some that it counted were taken back."""
+    sums = net_sums(["week_start"], [kpis, weekly_kpis(added)], weekly_kpis(removed).drop("no_show_pct"))
+    return sums.where("total_appts > 0").withColumn("no_show_pct", percent("no_shows", "total_appts"))
+
+
 def specialty_weekly_trend(appointments: DataFrame) -> DataFrame:
     """An unbroken weekly series per specialty, with change on the week, last year's volume and a rolling rate."""
     counts = checkpointed(

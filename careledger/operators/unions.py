@@ -1,6 +1,6 @@
 """Stacking tables of the same columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,3 +15,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Stack tables behind a first column, ``label``, that tells which of them a row came from."""
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
+def net_sums(keys: Sequence[str], added: Sequence[DataFrame], removed: DataFrame) -> DataFrame:
+    """Per key, the sum of each other column of ``removed`` over the ``added`` tables, less its own. Types are kept."""
+    kinds = {name: kind for name, kind in removed.dtypes if name not in keys}
+    negated = removed.withColumns({name: -F.col(name) for name in kinds})
+    rows = stack(table.select(*keys, *kinds) for table in (*added, negated))
+    return rows.groupBy(*keys).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()))

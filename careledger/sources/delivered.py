@@ -32,7 +32,7 @@ _LAYOUT_FAULT = """
 
 
 def text_lines(text: DataFrame, feed: str) -> DataFrame:
-    """The lines of Spark's text reader, in batch or as a stream, ready for ``number_lines``.
+    """The lines of Spark's text reader, in batch or as a stream, ready to be numbered.
 
     A file's path serves as its ``file_id``.
     """
@@ -40,13 +40,14 @@ def text_lines(text: DataFrame, feed: str) -> DataFrame:
     return text.select(*origin, F.col("value").alias("line_text"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give ``text_lines`` their ``line_no``. Each split of a large file is numbered on its own, after those before.
+def with_read_order(lines: DataFrame) -> DataFrame:
+    """``text_lines`` in the order they were read. Store or cache them, since a second scan might split elsewhere."""
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
 
-    The lines are stored first, because a second scan might split the files at other places.
-    """
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``with_read_order`` into ``line_no``. Each split of a file is numbered on its own, after those before."""
     split = ["file_id", "split_start"]
-    lines = staged(lines.withColumn("read_order", F.monotonically_increasing_id()))
     sizes = lines.groupBy(split).agg(*named(size=F.count("*"), last=F.max("read_order")))
     shifts = sizes.selectExpr(*split, "sum(size) OVER (PARTITION BY file_id ORDER BY split_start) - last AS shift")
     return lines.join(shifts, split).selectExpr("file_id", "read_order + shift AS line_no", "feed", "line_text")
@@ -57,7 +58,8 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     feeds = [feed for feed in FEEDS if files.exists(spark, f"{folder}/{feed}")]
     if not feeds or files.exists(spark, f"{folder}/extract_lines.parquet"):
         return read_table(spark, folder, "extract_lines")
-    return stack(number_lines(text_lines(spark.read.text(f"{folder}/{feed}"), feed)) for feed in feeds)
+    lines = (text_lines(spark.read.text(f"{folder}/{feed}"), feed) for feed in feeds)
+    return stack(number_lines(staged(with_read_order(one_feed))) for one_feed in lines)
 
 
 def bind_fields(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:

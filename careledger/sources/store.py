@@ -37,20 +37,35 @@ CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # a bare empty field for ``nullValue``; making that a text which never occurs keeps the two apart. Files with line
 # breaks inside fields cannot be split, so their length is limited.
 _CSV = {**CSV_DIALECT, "lineSep": "\n"}
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 500_000}
 }
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": f"null-{uuid4()}", "mode": "FAILFAST"}}
 
 
 class _Commit(NamedTuple):
+    """A folder that holds write number ``version`` and, if it is a fold, the ``earlier`` writes just before it."""
+
     version: int
+    earlier: int
     kind: str
-    name: str
+    token: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        version, kind, token, *earlier = name.split("-")
+        return cls(int(version), int(*earlier), kind, token)
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:08d}-{self.kind}-{self.token}" + (f"-{self.earlier}" if self.earlier else "")
 
 
 class StoredTable:
-    """A table in a folder. With ``keys`` it holds one row per key and takes upserts; without, it takes appends."""
+    """A table in a folder. With ``keys`` it holds one row per key and takes upserts; without, it takes appends.
+
+    With ``ordered_by``, each file is sorted by that column, so that a filter on it skips most of the table.
+    """
 
     def __init__(
         self,
@@ -59,12 +74,14 @@ class StoredTable:
         keys: Sequence[str] = (),
         fmt: str = "parquet",
         schema: StructType | None = None,
+        ordered_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.fmt = fmt
         self.schema = schema
+        self.ordered_by = ordered_by
 
     def version(self) -> int:
         """The number of the last write, counted from 0; -1 before the first."""
@@ -76,41 +93,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. The frame keeps showing these rows after later writes."""
-        base, *deltas = self._current()
-        if not (self.keys and deltas):
-            return self._load(base, *deltas)
-        if len(deltas) == 1:
-            changes = self._load(*deltas)
-        else:
-            versions = stack_labelled({delta.version: self._load(delta) for delta in deltas}, "_version")
-            changes = latest_per_key(versions, self.keys, ["_version"]).drop("_version")
-        untouched = null_safe_join(self._load(base), changes.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes)
+        return self._combined(self._current())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, in a folder per value of ``partition_by``, and return them as stored."""
         return self._write(rows, _FULL, self.version() + 1, partition_by)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or replace rows by key, one row for each, and return them as stored.
-
-        Only these rows are written. They are folded into a full copy once ``MAX_DELTAS`` such writes have piled up.
-        """
+        """Add or replace rows by key, one row for each, and return them as stored. Only these rows are written."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        if not self.exists():
-            return self.replace(rows)
-        stored = self._write(rows, _DELTA, self.version() + 1)
-        if len(self._current()) > MAX_DELTAS:
-            self.replace(self.read())
-        return stored
+        return self._add(rows, self.version() + 1) if self.exists() else self.replace(rows)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a numbered batch, unless that batch was added before, and return them as stored."""
         if self.keys:
             raise ValueError(f"{self.path} has keys, so rows must be upserted")
-        added = [commit for commit in self._commits() if commit.version == batch_id]
-        return self._load(*added) if added else self._write(rows, _DELTA, batch_id)
+        added = [commit for commit in self._commits() if commit.version == batch_id and not commit.earlier]
+        return self._load(*added) if added else self._add(rows, batch_id)
 
     def location(self) -> str:
         """The folder that holds the whole current table, for readers outside this library."""
@@ -122,22 +122,51 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders of earlier versions, which the current table does not need."""
         current = self._current()
-        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit < current[0]]
+        earlier = (commit for commit in self._commits() if commit.version < current[-1].version)
+        return [f"{self.path}/{commit.name}" for commit in earlier if commit not in current]
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return sorted(_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
+        return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
     def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+        *older, newest = self._commits() or [None]
+        if not newest:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        last_full = max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
+        current = [newest]
+        for commit in reversed(older):
+            if current[0].kind != _FULL and commit.version < current[0].version - current[0].earlier:
+                current.insert(0, commit)
+        return current
+
+    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
+        base, *deltas = commits
+        if not (self.keys and deltas):
+            return self._load(base, *deltas)
+        if len(deltas) == 1:
+            changes = self._load(*deltas)
+        else:
+            versions = stack_labelled({delta.version: self._load(delta) for delta in deltas}, "_version")
+            changes = latest_per_key(versions, self.keys, ["_version"]).drop("_version")
+        untouched = null_safe_join(self._load(base), changes.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(changes)
+
+    def _add(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write a delta, and fold the newest folders into one while over ``MAX_DELTAS`` hold equally many writes.
+
+        Both the number of folders and the times a row is rewritten grow with the logarithm of the number of writes.
+        """
+        stored = self._write(rows, _DELTA, version)
+        while len(newest := self._current()[-MAX_DELTAS - 1 :]) > MAX_DELTAS and newest[0].earlier <= newest[-1].earlier:
+            first = newest[0].version - newest[0].earlier
+            self._write(self._combined(newest), newest[0].kind, version, earlier=version - first)
+        return stored
 
-    def _write(self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        commit = _Commit(version, kind, f"{version:08d}-{kind}-{uuid4().hex[:8]}")
-        writer = rows.write.format(self.fmt).options(**_WRITE_OPTIONS.get(self.fmt, {}))
+    def _write(
+        self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = (), earlier: int = 0
+    ) -> DataFrame:
+        commit = _Commit(version, earlier, kind, uuid4().hex[:8])
+        ordered = rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows
+        writer = ordered.write.format(self.fmt).options(**WRITE_OPTIONS.get(self.fmt, {}))
         writer.partitionBy(*partition_by).save(f"{self.path}/{commit.name}")
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         self.schema = rows.schema

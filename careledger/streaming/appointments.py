@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.functions.categories import earned, is_completed, is_no_show, needs_followup
 from careledger.functions.columns import filled, named
+from careledger.functions.dates import utc_date
 from careledger.operators.changes import KEY, winning_changes
-from careledger.operators.crm import latest_records
-from careledger.operators.dedup import first_rows
+from careledger.operators.dedup import first_rows, latest_per_key
 from careledger.operators.followups import attach_contacts
-from careledger.operators.trends import weekly_kpis
+from careledger.operators.joins import copy_spread
+from careledger.operators.trends import revised_weekly_kpis, weekly_kpis
+from careledger.session import shuffle_partitions
 from careledger.sources.scratch import cached, staged
 from careledger.sources.store import StoredTable
-from careledger.streaming.runner import LiveTable, start, with_history
+from careledger.streaming.runner import LiveTable, on_days, sharing_keys, start
 
 
 def keep_appointment_state(updates: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -34,18 +36,30 @@ def keep_appointment_state(updates: DataFrame, folder: str, every: str | None =
 def keep_weekly_kpis(ops: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the weekly KPIs, with an appointment's latest record replacing its earlier ones.
 
-    A correction may move an appointment to another week, which a running sum cannot take back. So the stream keeps
-    the latest records, and the small KPI table is summed from them after each batch.
+    The stream's state knows each appointment's latest record and the day of its first. A batch adds the latest records
+    of its appointments to the KPIs and takes back those counted before, which it finds among the days in between.
     """
-    records = StoredTable(ops.sparkSession, f"{folder}/latest_records", [KEY])
+    records = StoredTable(ops.sparkSession, f"{folder}/counted_records", ordered_by="logged_on")
     kpis = StoredTable(ops.sparkSession, f"{folder}/weekly_kpis")
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        records.upsert(changed)
-        kpis.replace(weekly_kpis(records.read()))
-
-    latest = latest_records(ops, "logged_at", ["status", "revenue", "appointment_date"])
-    return LiveTable(start(latest, folder, refresh, every), kpis.read)
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        if records.version() >= batch_id:
+            # The rows are stored already, but Spark saves its state only for a batch that was read.
+            changed.write.format("noop").mode("append").save()
+        fresh = records.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if kpis.version() >= batch_id:
+            return
+        if not kpis.exists():
+            kpis.replace(weekly_kpis(fresh))
+            return
+        earlier = on_days(records.read(), "logged_on", fresh.select("first_logged_on", "logged_on"))
+        counted = sharing_keys(earlier.where(F.col("batch_id") < batch_id), fresh, [KEY])
+        kpis.replace(revised_weekly_kpis(kpis.read(), fresh, latest_per_key(counted, [KEY], ["batch_id"])))
+
+    record = F.struct("logged_at", "status", "revenue", "appointment_date")
+    state = ops.where(filled(KEY)).groupBy(KEY).agg(*named(latest=F.max(record), first=F.min("logged_at")))
+    days = named(logged_on=utc_date("latest.logged_at"), first_logged_on=utc_date("first"))
+    return LiveTable(start(state.select(KEY, *days, "latest.*").drop("logged_at"), folder, refresh, every), kpis.read)
 
 
 def no_show_alerts(no_shows: DataFrame, threshold: int = rules.REPEAT_NO_SHOWS) -> DataFrame:
@@ -66,7 +80,8 @@ def keep_no_show_alerts(ops: DataFrame, folder: str, every: str | None = None) -
     alerts = StoredTable(ops.sparkSession, f"{folder}/alerts", ["patient_id"])
 
     def refresh(changed: DataFrame, _: int) -> None:
-        affected = with_history(no_shows.upsert(changed), no_shows, ["patient_id"])
+        fresh = no_shows.upsert(changed)
+        affected = sharing_keys(no_shows.read(), fresh, ["patient_id"]) if no_shows.version() else fresh
         alerts.upsert(no_show_alerts(affected))
 
     missed = ops.where(is_no_show() & filled(*no_shows.keys))
@@ -88,16 +103,14 @@ def keep_followup_queue(ops: DataFrame, patients: DataFrame, folder: str, every:
 
 
 def keep_scheduling_conflicts(ops: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Keep the days on which a patient has two or more different completed appointments."""
+    """Keep the days on which a patient has two or more different completed appointments. No history is read back."""
     patient_day = ["patient_id", "appointment_date"]
-    visits = StoredTable(ops.sparkSession, f"{folder}/visits", [*patient_day, KEY])
+    visit = [*patient_day, KEY]
     conflicts = StoredTable(ops.sparkSession, f"{folder}/conflicts", patient_day)
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        affected = with_history(visits.upsert(changed), visits, patient_day)
-        sizes = named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY))
-        conflicts.upsert(affected.groupBy(patient_day).agg(*sizes).where("same_day_visits > 1"))
-
-    # Counting merges a record's copies before the shuffle. A stream's ``dropDuplicates`` sends them all to one task.
-    distinct_visits = ops.where(is_completed() & filled(*visits.keys)).groupBy(visits.keys).count()
-    return LiveTable(start(distinct_visits, folder, refresh, every), conflicts.read)
+    # A stream sends all copies of a row to one task to drop them, so they are first thinned out in separate lanes.
+    lane = F.pmod(copy_spread(ops), F.lit(shuffle_partitions(ops.sparkSession)))
+    copies = ops.where(is_completed() & filled(*visit)).select(*visit, lane.alias("lane"))
+    sizes = named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY))
+    days = copies.dropDuplicates().dropDuplicates(visit).groupBy(patient_day).agg(*sizes).where("same_day_visits > 1")
+    return LiveTable(start(days, folder, lambda changed, _: conflicts.upsert(changed), every), conflicts.read)

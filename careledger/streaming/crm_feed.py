@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from careledger.functions.dates import utc_date
 from careledger.functions.numbers import percent
-from careledger.sources.delivered import loaded_rows, number_lines, parse_lines, rejected_lines, text_lines
+from careledger.sources.delivered import (
+    loaded_rows,
+    number_lines,
+    parse_lines,
+    rejected_lines,
+    text_lines,
+    with_read_order,
+)
 from careledger.sources.extracts import file_stream
 from careledger.sources.scratch import cached
 from careledger.sources.store import StoredTable
@@ -26,13 +33,17 @@ def keep_ingesting(lines: DataFrame, feed: str, folder: str, every: str | None =
     table = StoredTable(lines.sparkSession, f"{folder}/{feed}")
     quarantine = StoredTable(lines.sparkSession, f"{folder}/quarantine")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+    def load(numbered: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(numbered, [feed])) as parsed:
             table.append(loaded_rows(parsed, feed), batch_id)
             quarantine.append(rejected_lines(parsed), batch_id)
 
-    return LiveTable(start(lines.where(F.col("feed") == feed), folder, load, every), table.read)
+    def number_and_load(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_read_order(batch)) as ordered:
+            load(number_lines(ordered), batch_id)
+
+    on_batch = load if "line_no" in lines.columns else number_and_load
+    return LiveTable(start(lines.where(F.col("feed") == feed), folder, on_batch, every), table.read)
 
 
 def keep_feed_health(

@@ -1,8 +1,8 @@
 """Reconciling the two live feeds: the CRM should confirm each operations record within a day, and agree with it.
 
 Spark's outer join of two streams needs a watermark and would drop late rows. Instead both feeds are stored as they
-arrive, and the appointments that a batch names are checked again. An issue is raised at once, and a confirmation that
-arrives later withdraws it.
+arrive, and the appointments that a batch names are checked again on the days around its records. An issue is raised at
+once, and a confirmation that arrives later withdraws it.
 """
 
 from datetime import timedelta
@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from careledger import rules
 from careledger.functions.columns import filled
+from careledger.functions.dates import utc_date
 from careledger.functions.numbers import floor_div
 from careledger.operators.reconciliation import COMPARED, KEY, raised_issues
+from careledger.sources.scratch import cached
 from careledger.sources.store import StoredTable
-from careledger.streaming.runner import LiveTable, start, with_history
+from careledger.streaming.runner import LiveTable, on_days, sharing_keys, start
 
 CONFIRM_WITHIN = timedelta(days=1)
+# However many records an appointment has, a task sees those of one such part of a window, or one row for each part.
+SPAN_PARTS = 1024
 
-# All that the checks need to know about the CRM records in a window: a name, an aggregate and what it is taken of.
-_CRM_DIGEST = {
+# All that the checks need to know about a set of records: a name, an aggregate and what it is taken of.
+_DIGEST = {
     "any_blank": ("max", "status IS NULL"),
     "least_status": ("min", "status"),
     "greatest_status": ("max", "status"),
@@ -42,46 +46,68 @@ def check_records(
     """Flag each appointment and ``logged_at`` by all its CRM records that lie at most ``within`` from that time.
 
     No pairs are formed. Time is cut into spans as long as the confirmation window, so each window is the tail of one
-    span and the head of the next, and two running aggregates per span cover all windows that open in it.
+    span and the head of the next, and two running aggregates per span cover all windows that open in it. They run
+    within the parts of a span, and start from the digests of its other parts.
     """
     reach = within // timedelta(microseconds=1)
+    instants = records.groupBy(KEY, "is_ops", "recorded_at").agg(
+        *(F.expr(f"{aggregate}({value}) AS {name}") for name, (aggregate, value) in _DIGEST.items())
+    )
     placed = (
-        records.distinct()
-        .withColumn("instant", F.expr(f"unix_micros(recorded_at) - IF(is_ops, {reach}, 0)"))
-        .withColumn("is_head", F.expr("explode(IF(is_ops, array(NULL), array(false, true)))"))
-        .withColumn("span", floor_div("instant", 2 * reach) - F.expr("IF(is_head, 1, 0)"))
+        instants.withColumn("instant", F.expr(f"unix_micros(recorded_at) - IF(is_ops, {reach}, 0)"))
+        .withColumn("side", F.expr("explode(IF(is_ops, array('ops'), array('tail', 'head')))"))
+        .withColumn("span", floor_div("instant", 2 * reach) - F.expr("IF(side = 'head', 1, 0)"))
         .withColumn("into_span", F.pmod("instant", F.lit(2 * reach)))
+        .withColumn("part", F.expr(f"into_span DIV {2 * reach // SPAN_PARTS + 1}"))
     )
 
-    def over_window(name: str, aggregate: str, value: str) -> str:
-        tail, head = (
-            f"{aggregate}(IF({part}, {value}, NULL)) OVER (PARTITION BY {KEY}, span ORDER BY into_span {way})"
-            for part, way in (("NOT is_head", "DESC"), ("is_head", "ASC"))
-        )
-        return f"{'least' if aggregate == 'min' else 'greatest'}({tail}, {head}) AS {name}"
-
-    checks = {
-        "status_missing": "any_blank IS NOT FALSE",
-        "status_mismatch": "least_status IS NOT NULL AND NOT (status <=> least_status AND status <=> greatest_status)",
-        "revenue_discrepancy": f"greatest(greatest_revenue - revenue, revenue - least_revenue, 0) > {tolerance}",
-    }
+    # The tail of a window holds the CRM records from its start on, and its head those up to its end.
+    by_part, across_parts, in_window = [], [], []
+    for name, (aggregate, _) in _DIGEST.items():
+        pieces = []
+        for side, way in (("tail", "DESC"), ("head", "ASC")):
+            own, carried = f"{aggregate}(IF(side = '{side}', {name}, NULL))", f"{side}_{name}"
+            others = f"PARTITION BY {KEY}, span ORDER BY part {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            by_part.append(F.expr(f"{own} AS {carried}"))
+            across_parts.append(f"{aggregate}({carried}) OVER ({others}) AS {carried}")
+            pieces += [carried, f"{own} OVER (PARTITION BY {KEY}, span, part ORDER BY into_span {way})"]
+        in_window.append(f"{'least' if aggregate == 'min' else 'greatest'}({', '.join(pieces)}) AS crm_{name}")
+
+    part = [KEY, "span", "part"]
+    parts = placed.groupBy(part).agg(F.bool_or("is_ops").alias("has_ops"), *by_part)
+    starts = parts.selectExpr(*part, "has_ops", *across_parts).where("has_ops")
+    statuses = "least_status, greatest_status, crm_least_status, crm_greatest_status"
+    gaps = "crm_greatest_revenue - least_revenue, greatest_revenue - crm_least_revenue"
     return (
-        placed.selectExpr("*", *(over_window(name, *digest) for name, digest in _CRM_DIGEST.items()))
+        placed.join(starts, part)
+        .selectExpr("*", *in_window)
         .where("is_ops")
-        .groupBy(KEY, "span", F.col("recorded_at").alias("logged_at"))
-        .agg(*(F.expr(f"bool_or({test}) AS {flag}") for flag, test in checks.items()))
-        .drop("span")
+        .selectExpr(
+            KEY,
+            "recorded_at AS logged_at",
+            "crm_any_blank IS NOT FALSE AS status_missing",
+            f"crm_least_status IS NOT NULL AND (any_blank OR least({statuses}) < greatest({statuses})) AS status_mismatch",
+            f"greatest({gaps}, 0) > {tolerance} AS revenue_discrepancy",
+        )
     )
 
 
 def keep_reconciling(ops: DataFrame, crm: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the log of issues per operations record, read as ``appointment_id``, ``logged_at`` and ``issue_type``."""
-    seen = StoredTable(ops.sparkSession, f"{folder}/records")
+    seen = StoredTable(ops.sparkSession, f"{folder}/records", ordered_by="day")
     checked = StoredTable(ops.sparkSession, f"{folder}/checks", [KEY, "logged_at"])
 
     def recheck(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.append(batch, batch_id)
-        checked.upsert(check_records(with_history(fresh, seen, [KEY])))
+        affected = fresh = seen.append(batch.withColumn("day", utc_date("recorded_at")), batch_id)
+        if batch_id:
+            # A record bears on the operations records within a day of it, and those need the CRM's of a further day.
+            with cached(fresh.select("day").distinct()) as days:
+                ours, theirs = (
+                    on_days(seen.read(), "day", days.select(F.date_sub("day", reach), F.date_add("day", reach)))
+                    for reach in (CONFIRM_WITHIN.days, 2 * CONFIRM_WITHIN.days)
+                )
+            affected = sharing_keys(ours.where("is_ops").union(theirs.where("NOT is_ops")), fresh, [KEY])
+        checked.upsert(check_records(affected))
 
     query = start(both_feeds(ops, crm), folder, recheck, every)
     return LiveTable(query, lambda: checked.read().select(KEY, "logged_at", raised_issues()))

@@ -7,9 +7,11 @@ that can be repeated: an upsert by key, or an append under the batch's number.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careledger.operators.joins import copy_spread, skew_join
@@ -39,13 +41,25 @@ class LiveTable:
         return self.read()
 
 
-def with_history(fresh: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``table`` that share ``keys`` with the ``fresh`` rows that were just written to it."""
-    if table.version() == 0:
-        return fresh
-    stored = table.read()
-    history = stored.withColumn("_row", copy_spread(stored))
-    return skew_join(history, fresh.select(*keys).distinct(), keys, "inner", spread_by=["_row"]).drop("_row")
+def sharing_keys(history: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share ``keys`` with some ``fresh`` row."""
+    spread = history.withColumn("_row", copy_spread(history))
+    return skew_join(spread, fresh.select(*keys).distinct(), keys, "inner", spread_by=["_row"]).drop("_row")
+
+
+def on_days(history: DataFrame, day: str, spans: DataFrame) -> DataFrame:
+    """The stored rows whose ``day`` lies between the two dates of some row of ``spans``.
+
+    The spans are merged into a filter that Parquet applies as it reads. The calendar bounds their number.
+    """
+    merged: list[list[date]] = []
+    for first, last in sorted(spans.toDF("first", "last").groupBy("first").agg(F.max("last")).collect()):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    ranges = (f"{day} BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in merged)
+    return history.where(" OR ".join(ranges) or "false")
 
 
 def start(

@@ -52,6 +52,15 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert sorted(values(table.read())) == [0, 0, 1, 1]
 
 
+def test_appended_batches_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_DELTAS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in (*range(9), 8, 9):
+        assert values(table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)) == [batch_id]
+    assert sorted(values(table.read())) == list(range(10))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
