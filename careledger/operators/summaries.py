@@ -13,7 +13,16 @@ from careledger import rules
 from careledger.functions.categories import earned, is_completed, is_no_show
 from careledger.functions.columns import filled, named
 from careledger.functions.dates import monday_of, week_label
-from careledger.functions.numbers import clip, exact_mean, exact_percent, rate_as_percent, round_half_even, total
+from careledger.functions.numbers import (
+    clip,
+    exact_mean,
+    exact_percent,
+    exact_ratio,
+    money_total,
+    rate_as_percent,
+    round_half_even,
+    total,
+)
 from careledger.operators.ordering import ranked
 from careledger.operators.unions import stack_labelled
 
@@ -31,23 +40,40 @@ def _rate(count: str) -> Column:
     return round_half_even(exact_percent(count, "total_appts"), 1)
 
 
-def weekly_summary(appointments: DataFrame) -> DataFrame:
-    """Volume, outcomes, revenue and lead time per week, oldest first. New Year splits a week into two rows."""
+def weekly_sums(appointments: DataFrame) -> DataFrame:
+    """Per week, the exact counts and sums behind the weekly summary. Those of several sets of appointments add up."""
+    sums = named(
+        bookings=F.count("*"),
+        earned=money_total(earned()),
+        lead_days=total(clip("lead_days", 0)),
+        known_leads=F.count("lead_days"),
+    )
     return (
         appointments.where(filled("appointment_date"))
         .groupBy(named(year=F.year("appointment_date"), week=monday_of("appointment_date")))
-        .agg(
-            *_outcome_counts(),
-            round_half_even(total(earned())).alias("revenue_aed"),
-            round_half_even(exact_mean(clip("lead_days", 0)), 1).alias("avg_lead_days"),
-        )
-        .withColumns(
-            {"week": week_label("week"), "no_show_rate": _rate("no_shows"), "completion_rate": _rate("completed")}
-        )
-        .orderBy(*WEEK)
+        .agg(*_outcome_counts(), *sums)
+        .withColumn("week", week_label("week"))
     )
 
 
+def weekly_figures() -> list[Column]:
+    """The columns of the weekly summary, from a row of ``weekly_sums``."""
+    return [
+        *map(F.col, (*WEEK, "total_appts", "completed", "no_shows")),
+        *named(
+            revenue_aed=round_half_even("earned"),
+            avg_lead_days=round_half_even(exact_ratio("lead_days", "known_leads"), 1),
+            no_show_rate=_rate("no_shows"),
+            completion_rate=_rate("completed"),
+        ),
+    ]
+
+
+def weekly_summary(appointments: DataFrame) -> DataFrame:
+    """Volume, outcomes, revenue and lead time per week, oldest first. New Year splits a week into two rows."""
+    return weekly_sums(appointments).select(weekly_figures()).orderBy(*WEEK)
+
+
 def recent_weeks(weekly: DataFrame, n: int = rules.RECENT_WEEKS) -> DataFrame:
     """The last ``n`` rows of the weekly summary, oldest first. Partial weeks count as rows."""
     return ranked(weekly, [F.desc(key) for key in WEEK], n=n).orderBy(*WEEK)

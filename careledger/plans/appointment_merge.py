@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.columns import filled, named
-from careledger.functions.dates import week_label
+from careledger.functions.columns import named
 from careledger.operators.changes import KEY, live_appointments, newer_changes, status_history, unchanged_state
-from careledger.operators.summaries import WEEK, weekly_summary
+from careledger.operators.summaries import WEEK, weekly_figures, weekly_sums
+from careledger.operators.unions import net_sums, stack
 from careledger.plans.workspace import Workspace
-from careledger.sources.scratch import checkpointed, staged
+from careledger.sources.scratch import staged
 from careledger.sources.store import StoredTable, store_table
 
 
@@ -18,7 +18,7 @@ def appointment_table(workspace: Workspace) -> StoredTable:
 
 
 def weekly_table(workspace: Workspace) -> StoredTable:
-    """The stored weekly summary. A week that lost all its appointments keeps a row of nulls."""
+    """The stored weekly summary. A week that lost all its appointments keeps a row of zeros."""
     return StoredTable(workspace.spark, workspace.folder("merged/weekly_summary"), WEEK)
 
 
@@ -41,32 +41,44 @@ def merge_updates(updates: DataFrame, workspace: Workspace) -> DataFrame:
     return live_appointments(table.read())
 
 
+def _summary_rows(sums: DataFrame, restated: bool, version: int) -> DataFrame:
+    """Weekly sums as they are stored: the figures, the sums, and the version of the appointments that they count."""
+    kept = named(restated=F.lit(restated), sums=F.struct("*"), counted_version=F.lit(version))
+    return sums.select(*weekly_figures(), *kept)
+
+
 def store_weekly_summary(appointments: DataFrame, workspace: Workspace) -> None:
     """Start both the stored appointments and their weekly summary afresh."""
-    summary = weekly_summary(store_appointments(appointments, workspace))
-    weekly_table(workspace).replace(summary.withColumn("restated", F.lit(False)))
+    sums = weekly_sums(store_appointments(appointments, workspace))
+    weekly_table(workspace).replace(_summary_rows(sums, False, appointment_table(workspace).version()))
 
 
 def refresh_weekly_summary(updates: DataFrame, workspace: Workspace) -> DataFrame:
     """Apply a batch of the change feed, restate only the weeks that it touches, and return the summary.
 
-    The summary is written before the appointments. After a stop between the two, the appointments still tell which
-    weeks they are leaving, so running the batch again gives the same table.
+    The stored appointments are searched once, for the rows that the batch names. No week is counted again: its sums
+    gain the new rows and lose the old ones.
+
+    The summary is written before the appointments. If a run stopped between the two, the next one sees that the summary
+    is ahead and counts those weeks afresh, so that no change is applied twice.
     """
     appointments, summary = appointment_table(workspace), weekly_table(workspace)
-    before = appointments.read()
-    changes = staged(newer_changes(before, updates))
-
-    week = named(year=F.year("appointment_date"), week=week_label("appointment_date"))
-    moving = before.join(updates.select(KEY).distinct(), KEY, "left_semi").unionByName(changes)
-    touched = checkpointed(moving.where(filled("appointment_date")).select(week).distinct())
-    # At most two rows per calendar week are broadcast.
-    in_touched_weeks = before.select("*", *week).join(F.broadcast(touched), list(WEEK), "left_semi").drop(*WEEK)
-    recounted = weekly_summary(live_appointments(in_touched_weeks.join(changes, KEY, "left_anti").unionByName(changes)))
-
-    summary.upsert(touched.join(recounted, list(WEEK), "left").withColumn("restated", F.lit(True)))
+    before, version = appointments.read(), appointments.version()
+    named_rows = staged(before.join(updates.select(KEY).distinct(), KEY, "left_semi"))
+    changes = staged(newer_changes(named_rows, updates))
+    old = weekly_sums(live_appointments(named_rows))
+    new = weekly_sums(live_appointments(named_rows.join(changes, KEY, "left_anti").unionByName(changes)))
+
+    # These tables have at most two rows per calendar week.
+    ahead = summary.read().where(F.col("counted_version") > version).select("sums.*")
+    touched = F.broadcast(stack([old, new, ahead]).select(*WEEK))
+    so_far = summary.read().select("sums.*") if ahead.isEmpty() else weekly_sums(live_appointments(before))
+    # Adding and removing the weeks that are ahead gives a row of zeros to any that has no appointment after all.
+    sums = net_sums(WEEK, [so_far.join(touched, list(WEEK), "left_semi"), new, ahead], stack([old, ahead]))
+
+    summary.upsert(_summary_rows(sums, True, version + 1))
     appointments.upsert(changes)
-    return summary.read().where(filled("total_appts"))
+    return summary.read().where("sums.bookings > 0").drop("sums", "counted_version")
 
 
 def store_status_history(appointments: DataFrame, updates: DataFrame, workspace: Workspace) -> DataFrame:
