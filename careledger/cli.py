@@ -10,17 +10,20 @@ from pyspark.sql import SparkSession
 
 from careledger.operators.changes import DETAILS
 from careledger.operators.cleaning import clean_patients, first_copies
+from careledger.operators.summaries import stage_counts
 from careledger.plans import appointment_merge, crm_upkeep
-from careledger.plans.database import load_tables
+from careledger.plans.database import load_tables, run_sql_reporting
+from careledger.plans.handover import closing_note
 from careledger.plans.ingest import file_outcomes, run_ingest
-from careledger.plans.reporting_run import STEPS, StepFailed, output_counts, run_reporting
+from careledger.plans.patient_merge import merge_patients
+from careledger.plans.reporting_run import DELIVERY, STEPS, StepFailed, output_counts, run_reporting
 from careledger.plans.workspace import Workspace
 from careledger.queries import all_queries
 from careledger.schemas import DATABASE_TABLES
-from careledger.session import build_session
+from careledger.session import build_session, preferring
 from careledger.sources.catalog import DEFAULT_DATABASE
 from careledger.sources.delivered import read_delivery
-from careledger.sources.extracts import read_extracts, read_table, stream_table
+from careledger.sources.extracts import MULTI_LINE, read_extracts, read_table, stream_table
 from careledger.sources.store import StoredTable
 from careledger.streaming import appointments, crm_feed, reconciliation
 
@@ -42,7 +45,10 @@ STREAMS = {
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.output, args.database, args.clean_format, args.by_month)
     outputs = run_reporting(args.input, workspace, args.as_of, delivered=args.delivered, steps=args.steps)
-    output_counts(outputs).show(truncate=False)
+    if outputs:
+        output_counts(outputs).show(truncate=False)
+    if DELIVERY in args.steps:
+        print(closing_note(workspace))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,6 +62,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_tables(extracts, Workspace(spark, args.output, args.database)).show(truncate=False)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name, rows in run_sql_reporting(args.input, Workspace(spark, args.output, args.database), args.as_of).items():
+        table = StoredTable(spark, f"{args.output}/standing_reports/{name}", fmt="csv")
+        table.replace(rows.orderBy("position").drop("position"))
+        print(table.location())
+        rows.orderBy("position").show(truncate=False)
+
+
+def _merge_patients(spark: SparkSession, args: argparse.Namespace) -> None:
+    register, logged = (read_table(spark, args.input, table) for table in ("patient_records", "appointment_logs"))
+    stage_counts(merge_patients(register, logged, Workspace(spark, args.output))).drop("control_total").show()
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.output)
     logged, updates = (read_table(spark, args.input, table) for table in ("appointment_logs", "appointment_updates"))
@@ -110,20 +129,25 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("name", choices=names, metavar="NAME")
         command.add_argument("--input", required=True, help="folder to read from")
         command.add_argument("--output", required=action is not _query, help="folder to store the results in")
+        command.add_argument("--multi-line", action="store_true", help="allow line breaks in fields of CSV extracts")
         return command
 
-    run = add("run", _run, "clean, reconcile, build the weekly report and publish it")
-    run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="reporting date (default: today)")
+    run = add("run", _run, "clean, reconcile, build the weekly report, publish it and deliver the files")
     run.add_argument("--delivered", action="store_true", help="start from a branch's unparsed CSV files")
     run.add_argument("--clean-format", choices=("csv", "parquet"), default="csv", help="format of the clean layer")
     run.add_argument("--by-month", action="store_true", help="store the cleaned appointments in monthly folders")
-    run.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="steps to run (default: all)")
+    steps = (*STEPS, DELIVERY)
+    run.add_argument("--steps", nargs="+", choices=steps, default=steps, help="steps to run (default: all)")
     load = add("load", _load, "load the reporting database under its constraints")
-    for command in (run, load):
+    reports = add("reports", _reports, "load the reporting database and answer the seven standing reports from it")
+    for command in (run, reports):
+        command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="reporting date")
+    for command in (run, load, reports):
         command.add_argument("--database", default=DEFAULT_DATABASE, help="database for the named tables")
     ingest = add("ingest", _ingest, "turn a branch's CSV files into typed tables and a quarantine")
     ingest.add_argument("--strict-dates", action="store_true", help="fail on a malformed date")
     add("merge", _merge, "apply the change feed to the stored appointments, weekly summary and status history")
+    add("merge-patients", _merge_patients, "merge each person's registrations and appointments under one id")
     track = add("track", _track, "mark the CRM issues as new, open or resolved since the last such run")
     track.add_argument("--before", type=date.fromisoformat, required=True, help="count records before this UTC day")
     repair = add("repair", _repair, "repair a stored copy of the CRM from the operations log")
@@ -145,8 +169,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.action(build_session(), args)
+        with preferring(spark, {MULTI_LINE: "true"} if args.multi_line else {}):
+            args.action(spark, args)
     except (StepFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1

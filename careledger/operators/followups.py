@@ -59,11 +59,12 @@ def followup_gap_contacts(appointments: DataFrame, patients: DataFrame, as_of: d
 def followup_actions(appointments: DataFrame, patients: DataFrame, as_of: date | Column, n: int = 100) -> DataFrame:
     """The ``n`` oldest visits that need a follow-up, with contact details and an urgency mark.
 
-    The visits are chosen first, so only their ``n`` ids and the matching cleaned patients are broadcast.
+    The visits are chosen first. Their ``n`` ids become a filter, which Spark applies before it cleans the patients.
     """
     oldest_first = [F.asc_nulls_last("appointment_date"), F.asc_nulls_last("appointment_id")]
     visits = checkpointed(top_with_position(followups_due(appointments).select(*VISIT), oldest_first, n))
-    wanted = null_safe_join(patients, F.broadcast(visits.select("patient_id")), ["patient_id"], "left_semi")
+    ids = [row.patient_id for row in visits.collect()]
+    wanted = patients.where(F.col("patient_id").isin(ids) | F.isnull("patient_id"))
     waited = days_since("appointment_date", as_of)
     return null_safe_join(visits, F.broadcast(contact_details(wanted)), ["patient_id"], "left").select(
         "position",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
-from careledger.functions.text import full_name
-from careledger.operators.cleaning import normalize_strings
+from careledger.functions.text import full_name, tidy_text
+from careledger.operators.cleaning import clean_patients, normalize_strings
 from careledger.operators.graph import connected_components
 from careledger.operators.joins import skew_join
 from careledger.operators.similarity import one_edit_pairs
@@ -42,3 +42,31 @@ def patient_identity_clusters(register: DataFrame) -> DataFrame:
     return ids.join(clustered, "patient_id", "left").selectExpr(
         "patient_id", "coalesce(master_id, patient_id) AS master_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
+
+
+def merged_register(register: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record for each of the ``patient_identity_clusters``, under its master id and with its ``merged_ids``.
+
+    Every column takes the first value that is neither null nor empty among the cleaned records of the person's ids.
+    """
+    records = clean_patients(register, "row_no")
+    details = [name for name in records.columns if name not in ("patient_id", "row_no")]
+    firsts = (F.expr(f"min_by({name}, row_no) FILTER (WHERE string({name}) != '') AS {name}") for name in details)
+    people = records.join(clusters, "patient_id").groupBy(F.col("master_id").alias("patient_id"))
+    return people.agg(*firsts, F.count("*").alias("merged_ids"))
+
+
+def moved_appointments(appointments: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Appointments, one row each, under the master id of their tidied patient id. Unknown patients keep their ids.
+
+    ``booked_as`` is the id as it was, and ``is_registered`` says whether it belongs to a person.
+    """
+    masters = clusters.selectExpr("patient_id AS tidy_id", "master_id")
+    tidied = appointments.withColumn("tidy_id", tidy_text("patient_id"))
+    changed = {
+        "patient_id": F.coalesce("master_id", "patient_id"),
+        "booked_as": F.col("patient_id"),
+        "is_registered": F.isnotnull("master_id"),
+    }
+    joined = skew_join(tidied, masters, ["tidy_id"], "left", spread_by=["appointment_id"])
+    return joined.withColumns(changed).drop(*masters.columns)

@@ -87,9 +87,13 @@ def sheet_cells(sheet: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     )
 
 
+def record_lines(table: DataFrame) -> DataFrame:
+    """The ``position`` and ``csv_line`` of each record of a positioned table."""
+    kinds = {name: "decimal" if kind == "double" else "plain" for name, kind in table.drop("position").dtypes}
+    return table.select("position", csv_line(display_value(*column) for column in kinds.items()).alias("csv_line"))
+
+
 def tab_lines(tab: DataFrame) -> DataFrame:
-    """A positioned table as CSV text, one row per record, with the header at ``position`` 0."""
-    kinds = {name: "decimal" if kind == "double" else "plain" for name, kind in tab.drop("position").dtypes}
-    header = tab.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(",".join(kinds)))
-    records = tab.select("position", csv_line(display_value(name, kind) for name, kind in kinds.items()))
-    return header.union(records).toDF("position", "csv_line")
+    """The ``record_lines`` of a table, with its header at ``position`` 0."""
+    header = tab.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(",".join(tab.drop("position").columns)))
+    return header.union(record_lines(tab)).toDF("position", "csv_line")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,9 @@ from careledger.operators.summaries import (
 from careledger.operators.unions import stack_labelled
 from careledger.plans.workspace import Workspace
 from careledger.schemas import CLEAN_LAYER
+from careledger.session import run_together
 from careledger.sources.extracts import in_file_order
-from careledger.sources.scratch import cached
+from careledger.sources.scratch import staged
 from careledger.sources.store import StoredTable, store_tables
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,12 @@ CONTROL_COLUMNS = {
     "specialty_summary": "total_revenue",
     "staff_summary": "total_escalations",
 }
+# All that the summaries and the later steps need of the two large tables.
+BOOKING_COLUMNS = (
+    *("appointment_id", "patient_id", "specialty", "appointment_date", "lead_days"),
+    *("status", "consultation_fee", "follow_up_needed", "reminder_sent"),
+)
+CONTACT_COLUMNS = ("patient_id", "first_name", "last_name", "preferred_channel")
 
 
 def build_summaries(appointments: DataFrame, staff: DataFrame) -> dict[str, DataFrame]:
@@ -62,20 +70,57 @@ def read_ranked_stage(workspace: Workspace, name: str) -> DataFrame:
     return in_file_order(read_stage(workspace, name))
 
 
-def run_clean_transform(extracts: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:
-    """Store the clean layer and its quality snapshot, log the snapshot, and return the six tables as stored."""
-    staff = clean_staff(extracts["staff_performance"])
-    with cached(clean_appointments(extracts["appointment_logs"])) as appointments:
-        tables = {
-            "patients_clean": clean_patients(extracts["patient_records"]),
-            "appointments_clean": appointments,
-            "staff_clean": staff,
-            **build_summaries(appointments, staff),
-            "quality_snapshot": quality_snapshot(appointments),
+class CleanLayer:
+    """The stored clean layer as the steps of one run share it.
+
+    CSV has to be parsed whole at every read, so each large table is parsed once and its useful columns are kept.
+    """
+
+    def __init__(self, workspace: Workspace):
+        self.workspace = workspace
+
+    @cached_property
+    def bookings(self) -> DataFrame:
+        """The ``BOOKING_COLUMNS`` of every stored appointment."""
+        return self._parsed("appointments_clean", BOOKING_COLUMNS)
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        """The ``CONTACT_COLUMNS`` of every stored patient."""
+        return self._parsed("patients_clean", CONTACT_COLUMNS)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The six tables as stored."""
+        return {name: read_stage(self.workspace, name) for name in CONTROL_COLUMNS}
+
+    def _parsed(self, name: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = read_stage(self.workspace, name).select(*columns)
+        return staged(rows) if self.workspace.clean_format == "csv" else rows
+
+
+def run_clean_transform(extracts: Mapping[str, DataFrame], workspace: Workspace) -> CleanLayer:
+    """Store the clean layer and its quality snapshot, and log the snapshot."""
+    layer = CleanLayer(workspace)
+
+    def patients() -> None:
+        write_clean_layer({"patients_clean": clean_patients(extracts["patient_records"])}, workspace)
+
+    def staff() -> None:
+        weeks = clean_staff(extracts["staff_performance"])
+        write_clean_layer({"staff_clean": weeks, "staff_summary": staff_summary(weeks)}, workspace)
+
+    def appointments() -> None:
+        write_clean_layer({"appointments_clean": clean_appointments(extracts["appointment_logs"])}, workspace)
+        summaries = {
+            "weekly_summary": weekly_summary(layer.bookings),
+            "specialty_summary": specialty_summary(layer.bookings),
+            "quality_snapshot": quality_snapshot(layer.bookings),
         }
-        stored = write_clean_layer(tables, workspace)
-    log.info("quality snapshot: %s", stored.pop("quality_snapshot").first().asDict())
-    return stored
+        log.info("quality snapshot: %s", write_clean_layer(summaries, workspace)["quality_snapshot"].first().asDict())
+
+    parts = {"appointments": appointments, "patients": patients, "staff": staff}
+    run_together(workspace.spark, lambda name: parts[name](), parts)
+    return layer
 
 
 def size_report(extracts: Mapping[str, DataFrame], clean_layer: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,15 +4,22 @@ Parquet tables enforce no keys, so rows are checked as they are loaded and those
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators import analytics
+from careledger.operators.followups import oldest_followup_gaps
+from careledger.operators.ordering import with_position
 from careledger.operators.quality import LOADED, constraint_outcomes
+from careledger.operators.sheets import record_lines
 from careledger.operators.unions import stack_labelled
 from careledger.plans.workspace import Workspace
 from careledger.schemas import BUSINESS_KEYS, DATABASE_TABLES, FEEDS, FOREIGN_KEYS, TEXT_WIDTHS
+from careledger.session import run_together
 from careledger.sources.catalog import create_database, create_table, named_table, publish_table
+from careledger.sources.extracts import read_extracts
 from careledger.sources.scratch import cached
 from careledger.sources.store import store_table
 
@@ -44,3 +51,41 @@ def load_tables(extracts: Mapping[str, DataFrame], workspace: Workspace) -> Data
         checked = constraint_outcomes(extracts[name], BUSINESS_KEYS.get(name), foreign_key, parent)
         outcomes[name] = _load(name, checked, workspace)
     return stack_labelled(outcomes, "table_name").groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+
+
+def standing_reports(workspace: Workspace, as_of: date) -> dict[str, DataFrame]:
+    """The seven standing reports on the loaded tables, each row behind its ``position``.
+
+    Ties go by a report's first column, and nulls come last.
+    """
+    patients, appointments, staff = (
+        named_table(workspace.spark, workspace.database, name)
+        for name in ("patient_records", "appointment_logs", "staff_performance")
+    )
+    up, down = F.asc_nulls_last, F.desc_nulls_last
+    reports = {
+        "iso_weekly_kpis": (analytics.iso_weekly_kpis(appointments), down("year_week")),
+        "specialty_performance": (analytics.specialty_performance(appointments), down("total_revenue_aed")),
+        "staff_sla_league": (analytics.staff_sla_league(staff), down("avg_sla_pct")),
+        "oldest_followup_gaps": (oldest_followup_gaps(appointments, patients, as_of), up("appointment_date")),
+        "no_show_by_lead_bucket": (analytics.no_show_by_lead_bucket(appointments), down("no_show_rate_pct")),
+        "monthly_revenue": (analytics.monthly_revenue(appointments), up("year")),
+        "repeat_no_shows": (analytics.repeat_no_shows(appointments), down("total_noshows")),
+    }
+
+    def number(name: str) -> DataFrame:
+        rows, order = reports[name]
+        return with_position(rows, [order, *map(up, rows.columns)])
+
+    return run_together(workspace.spark, number, reports)
+
+
+def run_sql_reporting(input_dir: str, workspace: Workspace, as_of: date) -> dict[str, DataFrame]:
+    """Load the workspace's database from the extracts, and answer the standing reports from what was stored."""
+    load_tables(read_extracts(workspace.spark, input_dir, DATABASE_TABLES), workspace)
+    return standing_reports(workspace, as_of)
+
+
+def report_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The reports under their names, as one row of CSV text per record."""
+    return stack_labelled({name: record_lines(rows) for name, rows in reports.items()}, "report")

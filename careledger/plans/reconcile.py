@@ -1,16 +1,15 @@
 """The second step of a reporting run: store the issue log and management's summary of it."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.categories import is_completed
-from careledger.operators.followups import VISIT
 from careledger.operators.reconciliation import issue_breakdown, issue_log, recon_totals, summary_line
-from careledger.plans.clean_layer import read_stage
+from careledger.plans.clean_layer import CleanLayer
 from careledger.plans.workspace import Workspace
-from careledger.sources.scratch import cached, checkpointed
+from careledger.sources.scratch import checkpointed
 from careledger.sources.store import store_table
 
 ISSUE_LOG = "reconciliation/reconciliation_report"
@@ -63,11 +62,14 @@ def summarise_issues(ops: DataFrame, issues: DataFrame, workspace: Workspace, ge
     return breakdown.withColumns({"records_compared": compared, "summary_line": summary_line()})
 
 
-def run_reconciliation(ops: DataFrame, crm: DataFrame, workspace: Workspace, generated_at: datetime) -> DataFrame:
-    """Check the raw sources and the clean layer's appointments, store both outputs, and return the log as stored."""
-    appointments = read_stage(workspace, "appointments_clean")
-    checked = appointments.where(is_completed()).select(*VISIT, "status", "follow_up_needed", "reminder_sent")
-    with cached(checked) as visits:
-        issues = write_issue_log(issue_log(ops, crm, visits), workspace)
-    summarise_issues(ops, issues, workspace, generated_at)
-    return issues
+class Reconciliation(NamedTuple):
+    """The issue log as stored, and the figures of the summary that was made from it."""
+
+    issues: DataFrame
+    breakdown: DataFrame
+
+
+def run_reconciliation(ops: DataFrame, crm: DataFrame, layer: CleanLayer, generated_at: datetime) -> Reconciliation:
+    """Check the raw sources and the clean layer's appointments, and store the log and its summary."""
+    issues = write_issue_log(issue_log(ops, crm, layer.bookings), layer.workspace)
+    return Reconciliation(issues, summarise_issues(ops, issues, layer.workspace, generated_at))

@@ -10,13 +10,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from careledger.functions.numbers import total
 from careledger.operators import sheets
 from careledger.operators.cleaning import clean_appointments, clean_patients, clean_staff
 from careledger.operators.followups import followup_actions
 from careledger.operators.reconciliation import issue_breakdown, issue_counts, issue_log
 from careledger.operators.summaries import specialty_totals, staff_summary, weekly_summary
 from careledger.operators.unions import stack
-from careledger.plans.clean_layer import run_clean_transform
+from careledger.plans.clean_layer import CleanLayer, run_clean_transform
+from careledger.plans.handover import deliver_files
 from careledger.plans.ingest import run_ingest
 from careledger.plans.publish import run_publication
 from careledger.plans.reconcile import run_reconciliation
@@ -28,6 +30,7 @@ from careledger.sources.extracts import read_extracts
 log = logging.getLogger(__name__)
 
 STEPS = ("clean", "reconcile", "workbook", "publish")
+DELIVERY = "deliver"
 
 Outputs = dict[int, dict[str, DataFrame]]
 
@@ -57,13 +60,14 @@ def run_reporting(
     delivered: bool = False,
     steps: Collection[str] = STEPS,
 ) -> Outputs:
-    """Run the steps in their order, and return the stored outputs by step number and name.
+    """Run the steps in their order, and return the ``row_count`` of each stored output by step number and name.
 
     ``input_dir`` holds the five extracts or, if ``delivered``, a branch's unparsed files (see ``read_delivery``).
-    Leave out finished ``steps`` to go on from the clean layer that is already stored.
+    Leave out finished ``steps`` to go on from the clean layer that is already stored. Add ``DELIVERY`` to finish by
+    copying the files to the fixed places of ``careledger.plans.handover``.
     """
-    if unknown := set(steps) - set(STEPS):
-        raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {', '.join(STEPS)}")
+    if unknown := set(steps) - {*STEPS, DELIVERY}:
+        raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {', '.join(STEPS)} and {DELIVERY}")
     spark, extracts = workspace.spark, {}
     if "clean" in steps or "reconcile" in steps:
         with _step("load"):
@@ -72,30 +76,45 @@ def run_reporting(
             else:
                 extracts = read_extracts(spark, input_dir)
 
+    layer = CleanLayer(workspace)
+
+    def clean() -> dict[str, DataFrame]:
+        nonlocal layer
+        layer = run_clean_transform(extracts, workspace)
+        return _sizes(layer.tables() | {"appointments_clean": layer.bookings, "patients_clean": layer.contacts})
+
     def reconcile() -> dict[str, DataFrame]:
         ops, crm = extracts["operational_logs"], extracts["crm_exports"]
-        return {"reconciliation_report": run_reconciliation(ops, crm, workspace, generated_at or datetime.now())}
+        breakdown = run_reconciliation(ops, crm, layer, generated_at or datetime.now()).breakdown
+        return {"reconciliation_report": breakdown.select(total("issue_count").alias("row_count"))}
 
     actions = {
-        "clean": lambda: run_clean_transform(extracts, workspace),
+        "clean": clean,
         "reconcile": reconcile,
-        "workbook": lambda: run_workbook(workspace, as_of).sheets,
-        "publish": lambda: run_publication(workspace),
+        "workbook": lambda: _sizes(run_workbook(layer, as_of).sheets),
+        "publish": lambda: _sizes(run_publication(workspace)),
     }
     outputs = {}
     for step_no, name in enumerate(STEPS, 1):
         if name in steps:
             with _step(name):
                 outputs[step_no] = actions[name]()
+    if DELIVERY in steps:
+        with _step(DELIVERY):
+            deliver_files(workspace)
     return outputs
 
 
+def _sizes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+
+
 def output_counts(outputs: Outputs) -> DataFrame:
     """The number of rows in each stored output of a run."""
     return stack(
-        rows.selectExpr(f"{step_no} AS step_no", f"'{name}' AS output_name", "count(*) AS row_count")
-        for step_no, tables in outputs.items()
-        for name, rows in tables.items()
+        size.selectExpr(f"{step_no} AS step_no", f"'{name}' AS output_name", "row_count")
+        for step_no, sizes in outputs.items()
+        for name, size in sizes.items()
     )
 
 

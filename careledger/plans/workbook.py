@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from careledger.operators.followups import followup_actions
 from careledger.operators.sheets import revenue_bar, sheet_cells, staff_sheet, weekly_kpi_sheet, weekly_volume_series
 from careledger.operators.unions import stack_labelled
-from careledger.plans.clean_layer import read_ranked_stage, read_stage
-from careledger.plans.workspace import Workspace
+from careledger.plans.clean_layer import CleanLayer, read_ranked_stage, read_stage
 from careledger.session import run_together
 from careledger.sources.catalog import create_database, publish_table
 
@@ -86,14 +85,15 @@ class Workbook(NamedTuple):
     cells: DataFrame
 
 
-def run_workbook(workspace: Workspace, as_of: date) -> Workbook:
+def run_workbook(layer: CleanLayer, as_of: date) -> Workbook:
     """Build the report from the clean layer, and create or replace its ``sheet_`` tables."""
+    workspace = layer.workspace
     read = partial(read_stage, workspace)
     builders = {
         "weekly_kpis": lambda: weekly_kpi_sheet(read("weekly_summary")),
         "specialty_summary": lambda: revenue_bar(read_ranked_stage(workspace, "specialty_summary")),
         "staff_summary": lambda: staff_sheet(read("staff_summary")),
-        "followup_actions": lambda: followup_actions(read("appointments_clean"), read("patients_clean"), as_of),
+        "followup_actions": lambda: followup_actions(layer.bookings, layer.contacts, as_of),
         "volume_chart": lambda: weekly_volume_series(read("weekly_summary")),
     }
 

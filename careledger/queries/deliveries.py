@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import quality
+from careledger.plans.clean_layer import read_stage
 from careledger.plans.ingest import file_outcomes, run_ingest
 from careledger.plans.reporting_run import run_reporting
 from careledger.plans.workspace import Workspace
@@ -36,8 +37,9 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole reporting flow on the delivered files, and return the weekly summary as stored."""
-    outputs = run_reporting(data_dir, Workspace.scratch(spark, "branch_run"), REPORTING_DATE, delivered=True)
-    return outputs[1]["weekly_summary"]
+    workspace = Workspace.scratch(spark, "branch_run")
+    run_reporting(data_dir, workspace, REPORTING_DATE, delivered=True)
+    return read_stage(workspace, "weekly_summary")
 
 
 def stream_crm_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

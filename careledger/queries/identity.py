@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.models.matching import likely_duplicates
 from careledger.operators import identity
-from careledger.queries._inputs import patients, register
+from careledger.plans.patient_merge import merge_patients, merge_report
+from careledger.plans.workspace import Workspace
+from careledger.queries._inputs import patients, raw_appointments, register
 
 
 def near_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,10 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def probabilistic_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate patients by learnt match weights, marking those that the fixed rules miss."""
     return likely_duplicates(patients(spark, data_dir))
+
+
+def merge_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each person's registrations and appointments under one id, and return the stored people with counts."""
+    workspace = Workspace.scratch(spark, "people")
+    stored = merge_patients(register(spark, data_dir), raw_appointments(spark, data_dir), workspace)
+    return merge_report(stored["patients"], stored["appointments"])

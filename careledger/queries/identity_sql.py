@@ -1,6 +1,7 @@
 """The rule-based duplicate searches in DuckDB SQL."""
 
-from careledger.queries.shared_sql import PATIENT_NAME, PATIENTS, TIDY_REGISTER
+from careledger.queries.shared_sql import FIRST_COPIES, NO_SHOW, PATIENT_NAME, PATIENTS, TIDY_REGISTER, tidied
+from careledger.schemas import FEEDS
 
 _IDENTIFIED = "patient_id != '' AND first_name != '' AND last_name != '' AND dob IS NOT NULL"
 
@@ -24,3 +25,21 @@ reach (patient_id, reached) AS (
     SELECT DISTINCT patient_id, patient_id FROM {TIDY_REGISTER} WHERE patient_id != ''
     UNION SELECT patient_id, there FROM reach JOIN links ON here = reached)
 SELECT patient_id, min(reached) AS master_id, count(*) AS cluster_size FROM reach GROUP BY 1"""
+
+_FIRST_VALUES = ", ".join(
+    f"first({name} ORDER BY row_no) FILTER ({name}::VARCHAR != '') AS {name}" for name in FEEDS["patient_records"].names[1:]
+)
+MERGE_DUPLICATE_PATIENTS = f"""
+WITH clusters AS ({PATIENT_IDENTITY_CLUSTERS}),
+places AS (SELECT patient_id, min(row_no) AS row_no FROM {TIDY_REGISTER} GROUP BY 1),
+merged AS (
+    SELECT master_id, {_FIRST_VALUES}, max(cluster_size) AS merged_ids
+    FROM {PATIENTS} JOIN places USING (patient_id) JOIN clusters USING (patient_id) GROUP BY 1),
+visits AS (
+    SELECT master_id, count(*) AS total, count(*) FILTER (a.patient_id != master_id) AS moved,
+           count(*) FILTER ({NO_SHOW}) AS missed
+    FROM (SELECT *, {tidied("patient_id")} AS tidy_id FROM {FIRST_COPIES}) a JOIN clusters c ON tidy_id = c.patient_id
+    GROUP BY 1)
+SELECT master_id AS patient_id, merged.* EXCLUDE (master_id),
+       coalesce(total, 0) AS total_appts, coalesce(moved, 0) AS moved_appts, coalesce(missed, 0) AS no_shows
+FROM merged LEFT JOIN visits USING (master_id)"""

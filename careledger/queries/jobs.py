@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.plans import clean_layer, database, publish, reporting_run, workbook
+from careledger.plans import clean_layer, database, handover, publish, reporting_run, workbook
 from careledger.plans.workspace import Workspace
 from careledger.queries._inputs import WEEKLY_COLUMNS, appointments, staff
 from careledger.rules import REPORTING_DATE
@@ -21,14 +21,14 @@ def clean_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean layer, and return the size of every table that went in and came out."""
     extracts = read_extracts(spark, data_dir)
     stored = clean_layer.run_clean_transform(extracts, Workspace.scratch(spark, "clean"))
-    return clean_layer.size_report(extracts, stored)
+    return clean_layer.size_report(extracts, stored.tables())
 
 
 def workbook_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean layer, build the four-sheet report from it, and return every cell as it is displayed."""
     workspace = Workspace.scratch(spark, "workbook", "parquet")
-    clean_layer.run_clean_transform(read_extracts(spark, data_dir, DATABASE_TABLES), workspace)
-    return workbook.run_workbook(workspace, REPORTING_DATE).cells
+    layer = clean_layer.run_clean_transform(read_extracts(spark, data_dir, DATABASE_TABLES), workspace)
+    return workbook.run_workbook(layer, REPORTING_DATE).cells
 
 
 def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,16 @@ def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reporting database under its constraints, and return the rows of each table by outcome."""
     return database.load_tables(read_extracts(spark, data_dir, DATABASE_TABLES), Workspace.scratch(spark, "database"))
+
+
+def sql_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reporting database, and return the seven standing reports on what it holds as lines of CSV."""
+    return database.report_lines(database.run_sql_reporting(data_dir, Workspace.scratch(spark, "sql"), REPORTING_DATE))
+
+
+def deliver_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow, leave its files at fixed places, print those, and return what a plain reader finds there."""
+    workspace = Workspace.scratch(spark, "handover", "parquet")
+    reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, steps=(*reporting_run.STEPS, reporting_run.DELIVERY))
+    print(handover.closing_note(workspace))
+    return handover.delivered_files(workspace)

@@ -1,7 +1,7 @@
 """What the batch jobs report, in DuckDB SQL."""
 
-from careledger.queries import cleaning_sql, followups_sql, quality_sql, reconciliation_sql, reports_sql
-from careledger.schemas import FEEDS, TEXT_WIDTHS
+from careledger.queries import analytics_sql, cleaning_sql, followups_sql, quality_sql, reconciliation_sql, reports_sql
+from careledger.schemas import CLEAN_LAYER, FEEDS, TEXT_WIDTHS
 
 # Each table of the clean layer: its rows, its number of columns and its control column.
 _CLEAN_LAYER = {
@@ -78,12 +78,14 @@ WORKBOOK_REPORT_JOB = " UNION ALL ".join(
 )
 
 
+_QUOTED = r"""lambda text: if(regexp_matches(text, '[,"\r\n]'), '"' || replace(text, '"', '""') || '"', text)"""
+
+
 def _lines(tab: str, rows: str, columns: str) -> str:
     texts = ", ".join(f"coalesce({column}::VARCHAR, '')" for column in columns.split())
-    quoted = r"""lambda text: if(regexp_matches(text, '[,"\r\n]'), '"' || replace(text, '"', '""') || '"', text)"""
     return f"""
         SELECT '{tab}' AS tab, 0 AS position, '{",".join(columns.split())}' AS csv_line
-        UNION ALL SELECT '{tab}', position, array_to_string(list_transform([{texts}], {quoted}), ',') FROM ({rows})"""
+        UNION ALL SELECT '{tab}', position, array_to_string(list_transform([{texts}], {_QUOTED}), ',') FROM ({rows})"""
 
 
 PUBLISH_REPORTS_JOB = " UNION ALL ".join(
@@ -111,22 +113,60 @@ def _outcome(key: str) -> str:
     return f"coalesce(fault, if(row_no = min(row_no) OVER (PARTITION BY {key}, fault), 'loaded', 'duplicate_key'))"
 
 
-LOAD_SQL_TABLES = f"""
+_CHECKED = f"""
 WITH patients AS (
-    SELECT patient_id, {_outcome("patient_id")} AS outcome FROM (
+    SELECT *, {_outcome("patient_id")} AS outcome FROM (
         SELECT *, CASE WHEN {_too_long("patient_records")} THEN 'too_long' WHEN patient_id IS NULL THEN 'null_key'
                   END AS fault
         FROM patient_records)),
 appointments AS (
-    SELECT {_outcome("appointment_id")} AS outcome FROM (
+    SELECT *, {_outcome("appointment_id")} AS outcome FROM (
         SELECT *, CASE WHEN {_too_long("appointment_logs")} THEN 'too_long' WHEN appointment_id IS NULL THEN 'null_key'
                        WHEN patient_id IS NOT NULL
                         AND patient_id NOT IN (SELECT patient_id FROM patients WHERE outcome = 'loaded') THEN 'orphan'
                   END AS fault
-        FROM appointment_logs))
+        FROM appointment_logs))"""
+
+LOAD_SQL_TABLES = f"""{_CHECKED}
 SELECT table_name, outcome, count(*) AS row_count FROM (
     SELECT 'patient_records' AS table_name, outcome FROM patients
     UNION ALL SELECT 'appointment_logs', outcome FROM appointments
     UNION ALL SELECT 'staff_performance', if({_too_long("staff_performance")}, 'too_long', 'loaded')
     FROM staff_performance)
 GROUP BY 1, 2"""
+
+# Each standing report and its order. DuckDB sorts nulls last.
+_STANDING_REPORTS = {
+    "iso_weekly_kpis": (analytics_sql.ISO_WEEKLY_KPIS, "year_week DESC"),
+    "specialty_performance": (analytics_sql.SPECIALTY_PERFORMANCE, "total_revenue_aed DESC, specialty"),
+    "staff_sla_league": (analytics_sql.STAFF_SLA_LEAGUE, "avg_sla_pct DESC, staff_id, staff_name, role"),
+    "oldest_followup_gaps": (followups_sql.OLDEST_FOLLOWUP_GAPS, "appointment_date, appointment_id"),
+    "no_show_by_lead_bucket": (analytics_sql.NO_SHOW_BY_LEAD_BUCKET, "no_show_rate_pct DESC, lead_bucket"),
+    "monthly_revenue": (analytics_sql.MONTHLY_REVENUE, "year, month"),
+    "repeat_no_shows": (analytics_sql.REPEAT_NO_SHOWS, "total_noshows DESC, patient_id"),
+}
+_REPORT_LINES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, (row_number() OVER (ORDER BY {order}))::INT AS position, array_to_string(
+            list_transform([unpack(coalesce(COLUMNS(*)::VARCHAR, ''))], {_QUOTED}), ',') AS csv_line FROM ({rows})"""
+    for name, (rows, order) in _STANDING_REPORTS.items()
+)
+SQL_REPORTING_RUN = f"""{_CHECKED},
+weeks AS (FROM staff_performance WHERE ({_too_long("staff_performance")}) IS NOT TRUE)
+FROM (
+    WITH patient_records AS (FROM patients WHERE outcome = 'loaded'),
+         appointment_logs AS (FROM appointments WHERE outcome = 'loaded'),
+         staff_performance AS (FROM weeks)
+    {_REPORT_LINES})"""
+
+_DELIVERED = {
+    **{f"data/cleaned/{name}": (rows, CLEAN_LAYER[name].names) for name, rows in _OUTPUTS[1].items()},
+    **{f"reports/{name}": (rows, CLEAN_LAYER[name.replace("kpis", "summary")].names) for name, rows in _TABS.items()},
+    "reports/reconciliation_report": (reconciliation_sql.ISSUE_LOG, ["appointment_id", "issue_type", "detail"]),
+}
+DELIVER_REPORT_FILES = f"""
+SELECT 'reports/reconciliation_summary.txt' AS location, NULL::VARCHAR AS header, NULL::BIGINT AS row_count,
+       coalesce(string_agg(summary_line, chr(10) ORDER BY position), '') AS breakdown
+FROM ({reconciliation_sql.RECONCILIATION_SUMMARY})""" + "".join(
+    f" UNION ALL SELECT '{place}.csv', '{','.join(header)}', count(*), NULL FROM ({rows})"
+    for place, (rows, header) in _DELIVERED.items()
+)

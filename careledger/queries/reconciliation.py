@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import reconciliation
 from careledger.operators.cleaning import clean_appointments
-from careledger.plans.clean_layer import write_clean_layer
+from careledger.plans.clean_layer import CleanLayer, write_clean_layer
 from careledger.plans.reconcile import run_reconciliation, summarise_issues
 from careledger.plans.workspace import Workspace
 from careledger.queries._inputs import GAP_COLUMNS, appointments, ops_and_crm, raw_appointments
@@ -67,4 +67,4 @@ def reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reconciliation step on freshly cleaned appointments, and return the issue log as stored."""
     workspace = Workspace.scratch(spark, "reconcile", "parquet")
     write_clean_layer({"appointments_clean": clean_appointments(raw_appointments(spark, data_dir))}, workspace)
-    return run_reconciliation(*ops_and_crm(spark, data_dir), workspace, datetime.now())
+    return run_reconciliation(*ops_and_crm(spark, data_dir), CleanLayer(workspace), datetime.now()).issues

@@ -32,3 +32,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the whole content of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def move_onto(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file the name of another, whose place it takes if there is one. The folder is made as needed."""
+    (_, origin), (file_system, location) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(origin, location, options)

@@ -36,6 +36,11 @@ def test_a_run_on_five_csv_extracts(spark, tmp_path, capsys):
     assert values(spark.table("from_csv.sheet_followup_actions"), "patient_name", "days_since") == [("Ana Bo", 10)]
 
 
+def test_the_standing_reports_are_stored_and_shown(small_dir, tmp_path, capsys):
+    assert main(["reports", "--input", small_dir, "--output", str(tmp_path), "--database", "standing"]) == 0
+    assert sum(line.startswith(str(tmp_path)) for line in capsys.readouterr().out.splitlines()) == 7
+
+
 def test_a_failed_step_is_named_and_signalled(tmp_path, caplog):
     assert main(["run", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "step 'load' failed" in caplog.text
@@ -51,6 +56,7 @@ def test_a_query_is_stored(small_dir, tmp_path, capsys):
     ("command", "table"),
     [
         (["load"], "database/staff_performance"),
+        (["merge-patients"], "people/appointments"),
         (["merge"], "merged/status_history"),
         (["track", "--before", "2024-12-01"], "crm/issues"),
         (["repair"], "crm/repairs"),

@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when they are repeated or stopped midway."""
 
 import csv
+import io
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from careledger.operators import analytics
 from careledger.operators.changes import DETAILS
 from careledger.operators.cleaning import clean_appointments, first_copies
 from careledger.operators.followups import oldest_followup_gaps
-from careledger.plans import appointment_merge, clean_layer, crm_upkeep, database, reconcile, reporting_run
+from careledger.plans import appointment_merge, clean_layer, crm_upkeep, database, handover, reconcile, reporting_run
 from careledger.plans.source_extracts import write_source_extracts
 from careledger.queries import changes_sql, cleaning_sql, crm_sql, followups_sql, jobs_sql, reports_sql
 from careledger.queries.crm import MONTH_ENDS
@@ -21,7 +22,7 @@ from careledger.rules import REPORTING_DATE
 from careledger.sources.extracts import read_extracts, read_table
 from careledger.sources.store import StoredTable
 from tests.compare import assert_matches_sql, physical_plan
-from tests.tables import frame, raw, values
+from tests.tables import frame, raw, values, write_tables
 
 GENERATED_AT = datetime(2025, 1, 2, 8, 30)
 
@@ -71,6 +72,27 @@ def test_a_stopped_run_names_its_step_and_can_be_started_again(spark, workspace,
     assert "Generated: 2025-01-02 08:30" in stored_text(workspace, reconcile.SUMMARY)
 
 
+def test_a_second_delivery_leaves_only_its_own_rows_for_a_plain_reader(spark, workspace, tmp_path):
+    def found(place: str) -> list[dict]:
+        parts = [file for file in sorted(Path(workspace.folder(place)).iterdir()) if file.name[0] not in "._"]
+        return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+
+    steps = (*reporting_run.STEPS, reporting_run.DELIVERY)
+    stale = Path(workspace.folder("data/cleaned/patients_clean.csv"))
+    stale.mkdir(parents=True)
+    for number in (0, 1):
+        (stale / f"part-0000{number}.csv").write_text("patient_id\nfrom an earlier run\n")
+    data_dir = write_tables(tmp_path / "in", {"patient_records": [{"patient_id": "p1", "last_name": 'a,"b"\nc'}]})
+    reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, GENERATED_AT, steps=steps)
+    reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, steps=steps[-1:])
+    rows = [row for place in handover.CSV_PLACES for row in found(place)]
+    assert [(row["patient_id"], row["last_name"]) for row in rows] == [("P1", 'A,"B"\nC')]
+    summary, note = Path(workspace.folder(handover.SUMMARY_PLACE)).read_text(), handover.closing_note(workspace)
+    assert summary == stored_text(workspace, reconcile.SUMMARY)
+    assert summary in note
+    assert all(workspace.folder(place) in note for place in handover.CSV_PLACES)
+
+
 def test_reports_can_be_built_without_an_output_folder(spark, small_dir):
     reports = reporting_run.build_reports(read_extracts(spark, small_dir), REPORTING_DATE)
     assert_matches_sql(reports["weekly_kpis"], reports_sql.WEEKLY_KPI_SHEET, small_dir)
