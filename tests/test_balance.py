@@ -1,17 +1,20 @@
-"""No task gets the rows of a hot key: measured from the event log of queries on heavily skewed tables."""
+"""No task gets the rows of a hot key, and no job reads more than it must: measured from Spark's event log."""
 
 import json
 import multiprocessing
-from collections import defaultdict
+import os
+from collections import Counter
 from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from careledger.queries import all_queries
 from careledger.session import build_session
-from careledger.sources.extracts import read_table
+from careledger.sources.extracts import read_table, stream_table
+from careledger.streaming import appointments, reconciliation
 
 PARTITIONS = 16
 HOT_ROWS = 9_000
@@ -55,6 +58,36 @@ QUERIES = (
     "ingest_csv_extracts",
 )
 UNPROTECTED = "an ordinary join"
+MANY_TIMES = "one appointment at thousands of times on both feeds"
+COUNTED = ("followup_actions", "refresh_weekly_summary", "align_sources")
+
+BATCHES = 20
+FEED_TIMES = {"operational_logs": "logged_at", "crm_exports": "synced_at"}
+STREAMS = {
+    appointments.keep_weekly_kpis: ["operational_logs"],
+    appointments.keep_scheduling_conflicts: ["operational_logs"],
+    reconciliation.keep_reconciling: list(FEED_TIMES),
+}
+
+
+def run_streams_in_batches(spark, data_dir: str, folder: Path) -> None:
+    """The feeds arrive in the order of their times, in equal files."""
+    for table, time in FEED_TIMES.items():
+        rows = pq.read_table(f"{data_dir}/{table}.parquet").sort_by(time)
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        for batch in range(BATCHES):
+            file = folder / f"{table}.parquet" / f"{batch}.parquet"
+            pq.write_table(rows.slice(batch * (len(rows) // BATCHES), len(rows) // BATCHES), file)
+            os.utime(file, (batch + 1, batch + 1))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    started = []
+    for job, tables in STREAMS.items():
+        spark.sparkContext.setLocalProperty("query", job.__name__)
+        feeds = [stream_table(spark, str(folder), table, files_per_batch=1) for table in tables]
+        started.append(job(*feeds, str(folder / job.__name__)))
+    for live in started:
+        live.query.awaitTermination()
 
 
 def run_on_skewed_tables(data_dir: str, folder: Path) -> None:
@@ -83,35 +116,71 @@ def run_on_skewed_tables(data_dir: str, folder: Path) -> None:
         patients = read_table(*source, "patient_records")
         return read_table(*source, "appointment_logs").join(patients, "patient_id", "left")
 
-    queries = {**all_queries(), UNPROTECTED: ordinary_join}
-    for name in (*QUERIES, UNPROTECTED):
+    def many_times(*_):
+        day = "timestamp_seconds(1717372800 + id * 86400 DIV 9000) AS recorded_at"
+        shared = ["'A1' AS appointment_id", "'Completed' AS status", "decimal(id % 7) AS revenue"]
+        return reconciliation.check_records(spark.range(HOT_ROWS).selectExpr("id % 2 = 0 AS is_ops", day, *shared))
+
+    queries = {**all_queries(), UNPROTECTED: ordinary_join, MANY_TIMES: many_times}
+    for name in dict.fromkeys((*QUERIES, *COUNTED, UNPROTECTED, MANY_TIMES)):
         spark.sparkContext.setLocalProperty("query", name)
         queries[name](spark, str(folder)).write.format("noop").mode("append").save()
+    run_streams_in_batches(spark, data_dir, folder / "streams")
     spark.stop()
 
 
 @pytest.fixture(scope="module")
-def largest_task(medium_dir, tmp_path_factory) -> dict[str, int]:
-    """Per query, the most shuffled records that any one task read."""
-    folder = tmp_path_factory.mktemp("skewed")
+def folder(medium_dir, tmp_path_factory) -> Path:
+    skewed = tmp_path_factory.mktemp("skewed")
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
-        pool.submit(run_on_skewed_tables, medium_dir, folder).result()
-    query_of_stage, largest = {}, defaultdict(int)
+        pool.submit(run_on_skewed_tables, medium_dir, skewed).result()
+    return skewed
+
+
+@pytest.fixture(scope="module")
+def records(folder) -> dict[str, Counter]:
+    """Per query, the most shuffled records in one task and all of them. Per query and batch, those read from files."""
+    properties, found = {}, {"largest_task": Counter(), "shuffled": Counter(), "read": Counter()}
     with next(folder.glob("local-*")).open() as log:
         for event in map(json.loads, log):
             if event["Event"] == "SparkListenerStageSubmitted":
-                query_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"].get("query")
+                properties[event["Stage Info"]["Stage ID"]] = event["Properties"]
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                query = query_of_stage[event["Stage ID"]]
-                records = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest[query] = max(largest[query], records)
-    return largest
+                query, batch = map(properties[event["Stage ID"]].get, ("query", "streaming.sql.batchId"))
+                shuffled = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                found["largest_task"][query] = max(found["largest_task"][query], shuffled)
+                found["shuffled"][query] += shuffled
+                found["read"][query, int(batch or 0)] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+    return found
+
+
+def table_rows(folder: Path, *tables: str) -> int:
+    return sum(pq.read_table(folder / f"{table}.parquet").num_rows for table in tables)
+
+
+def test_an_ordinary_join_does_send_the_hot_key_to_one_task(records):
+    assert records["largest_task"][UNPROTECTED] >= HOT_ROWS
+
+
+@pytest.mark.parametrize("name", [*QUERIES, MANY_TIMES])
+def test_no_task_reads_a_whole_hot_key(records, name):
+    assert 0 < records["largest_task"][name] < 0.7 * HOT_ROWS
+
+
+@pytest.mark.parametrize("job", [job.__name__ for job in STREAMS])
+def test_a_late_batch_reads_about_as_much_as_an_early_one(records, job):
+    assert 0 < records["read"][job, BATCHES - 1] <= 2 * records["read"][job, 1]
+
+
+def test_a_large_join_reads_its_tables_once_for_the_rows_and_once_for_the_hot_keys(records, folder):
+    assert records["read"]["align_sources", 0] <= 2 * table_rows(folder, "operational_logs", "crm_exports")
 
 
-def test_an_ordinary_join_does_send_the_hot_key_to_one_task(largest_task):
-    assert largest_task[UNPROTECTED] >= HOT_ROWS
+def test_the_action_list_shuffles_only_the_patients_on_it(records, folder):
+    assert records["shuffled"]["followup_actions"] < table_rows(folder, "appointment_logs") + 100 * (PARTITIONS + 2)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_task_reads_a_whole_hot_key(largest_task, name):
-    assert 0 < largest_task[name] < 0.7 * HOT_ROWS
+def test_a_refresh_reads_the_stored_appointments_once(records, folder):
+    """The query also reads them once to store them, and once for the starting summary."""
+    logged, changes = table_rows(folder, "appointment_logs"), table_rows(folder, "appointment_updates")
+    assert records["read"]["refresh_weekly_summary", 0] < 3.6 * logged + 2 * changes

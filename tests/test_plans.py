@@ -49,5 +49,5 @@ def test_top_lists_need_no_full_sort(plan_of, name):
         ("column_profile", 5),
     ],
 )
-def test_branches_share_one_scan_of_each_table(plan_of, name, scans):
+def test_branches_share_one_scan_of_each_small_table(plan_of, name, scans):
     assert plan_of(name).count("FileScan") == scans
