@@ -41,7 +41,8 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     how often a word is merged, and has no effect on the result.
     """
     texts, pattern, word_ids = corpus(docs), vocabulary.pattern, _word_encoder(vocabulary)
-    merged = _commonest_words(texts, pattern, table_words).select("word", word_ids(F.col("word")).alias("ids")).toArrow()
+    common = _commonest_words(texts, pattern, table_words)
+    merged = common.select("word", word_ids(F.col("word")).alias("ids")).toArrow()
     # A word that is in the vocabulary as a whole is that one token, so those entries come first.
     whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=merged.schema)
     columns = [column.combine_chunks() for column in pa.concat_tables([whole, merged]).columns]

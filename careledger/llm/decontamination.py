@@ -31,7 +31,7 @@ class LeakRules:
     """What counts as a leak. Case, punctuation and spacing never matter.
 
     Seeds are ``seed_words`` long. The commonest ``common_share`` of an item's n-grams, up to ``most_common`` of them,
-    are not seeds, so a passage that keeps more than that is sure to be aligned. An item shorter than a seed is not sought.
+    are not seeds, so a passage that keeps more than that is sure to be aligned. Shorter items are not sought.
 
     An alignment is a leak if it scores like an exact copy of ``min_share`` of the item. It must be worth at least
     ``min_words`` words, or the whole of a shorter item, and ``enough_words`` suffice however long the item is.

@@ -1,4 +1,4 @@
-"""Ready-made queries on a corpus folder. Those that write files do so in a new folder under ``spark.checkpoint.dir``."""
+"""Ready-made queries on a corpus folder. Any files they write go to a new folder under ``spark.checkpoint.dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

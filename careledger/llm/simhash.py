@@ -91,7 +91,8 @@ def with_components(marks: DataFrame, radius: int = RADIUS) -> DataFrame:
     points = staged(_with_roots(staged(firsts), radius))
     least = points.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = skew_join(points, least, ["root"], "inner", spread_by=["fingerprint"]).drop("root", "first")
-    return skew_join(marks, labels, ["fingerprint"], "left", spread_by=["doc_id"]).select(*marks.columns, "component_id")
+    labelled = skew_join(marks, labels, ["fingerprint"], "left", spread_by=["doc_id"])
+    return labelled.select(*marks.columns, "component_id")
 
 
 def _with_roots(points: DataFrame, radius: int) -> DataFrame:

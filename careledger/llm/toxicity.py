@@ -23,7 +23,7 @@ from careledger.functions.columns import named
 from careledger.llm.examples import known_labels, sample_labels, with_texts
 from careledger.llm.ordinal import SparseRows, fit_cumulative_link, tail_probability
 from careledger.llm.texts import let, list_array, map_texts, struct_array
-from careledger.llm.words import places_within, split_words
+from careledger.llm.words import mix, places_within, split_words
 from careledger.sources.scratch import staged
 
 MAX_EXAMPLES = 15_000
@@ -103,12 +103,13 @@ def train_dictionaries(
     or without a document are ignored, and repeats count once. Unless both classes occur, the dictionaries are empty.
 
     The toxic dictionary gets the words that are significantly commoner in toxic documents. The ordinary one gets the
-    words of ordinary documents that resemble those, since only they could be mistaken for them.
+    words of ordinary documents that resemble those, since only they could be mistaken for them. A word counts once for
+    each different pair of neighbours, so that the copies of one toxic document do not taint all its words.
     """
     known = known_labels(labels, label)
     toxic, ordinary = (sample_labels(known.where(F.col("label") == value), max_examples) for value in (1, 0))
-    words = F.explode(map_texts(_distinct_words, "array<string>")).alias("word")
-    occurrences = with_texts(toxic.union(ordinary), docs).select("label", words)
+    uses = F.inline(map_texts(_word_uses, "array<struct<word: string, neighbours: int>>"))
+    occurrences = with_texts(toxic.union(ordinary), docs).select("label", uses).distinct()
     by_class = named(toxic=F.sum("label"), ordinary=F.sum(1 - F.col("label")))
     counts = staged(occurrences.where(F.length("word") <= MAX_ENTRY_LENGTH).groupBy("word").agg(*by_class))
     totals = counts.select(F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0)).first()
@@ -143,11 +144,12 @@ def _levels(figures: Column) -> list[Column]:
     return [*saturated, F.ceil(F.log2(F.greatest(figures["words"], F.lit(WINDOW_WORDS // 8))))]
 
 
-def _distinct_words(texts: list[str]) -> pa.Array:
+def _word_uses(texts: list[str]) -> pa.Array:
     words = split_words(texts)
-    rows = words.rows()
-    firsts = np.sort(np.unique(words.hashes + rows.view(np.uint64), return_index=True)[1])
-    return list_array(np.bincount(rows[firsts], minlength=len(texts)), pa.array(words.spelling(firsts), pa.string()))
+    places = places_within(words.counts)
+    before, after = np.roll(words.hashes, 1) * (places > 0), np.roll(words.hashes * (places > 0), -1)
+    spelt = pa.array(words.spelling(np.arange(len(places))), pa.string())
+    return list_array(words.counts, struct_array(word=spelt, neighbours=(mix(before) + after).astype(np.int32)))
 
 
 def _telling_words(counts: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:

@@ -47,7 +47,8 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record with the given header fields, to which the block's digest and length are added."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{base32(hashlib.sha1(block).digest())}", "Content-Length": len(block)}
+    digest = base32(hashlib.sha1(block).digest())
+    fields = {**fields, "WARC-Block-Digest": f"sha1:{digest}", "Content-Length": len(block)}
     header = "\r\n".join([VERSIONS[-1], *(f"{name}: {value}" for name, value in fields.items())])
     return b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
 

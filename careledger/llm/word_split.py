@@ -27,7 +27,7 @@ _CLASSES = _character_classes()
 
 
 def split_by_pattern(texts: list[str], pattern: str) -> pa.ListArray:
-    """Each text's matches of the pattern, as bytes. For ``SPLIT_PATTERN`` they are found without a regular expression."""
+    """Each text's matches of the pattern, as bytes. For ``SPLIT_PATTERN`` array operations find them faster."""
     if pattern != SPLIT_PATTERN:
         return pa.array([[word[0] for word in regex.finditer(pattern, text)] for text in texts], pa.list_(pa.binary()))
     joined, ends = "".join(texts), offsets_of([len(text) for text in texts])

@@ -56,5 +56,6 @@ def test_the_given_documents_are_encoded_without_a_shuffle(spark, small_dir, enc
         return doc_id, len(ids), sha256(ids.tobytes()).hexdigest(), sha256(text.encode()).hexdigest()
 
     result = queries.byte_bpe_digests(spark, small_dir)
-    assert sorted(values(result)) == sorted(digests(*row) for row in stored_rows(small_dir, "documents", "doc_id", "text"))
+    given_rows = stored_rows(small_dir, "documents", "doc_id", "text")
+    assert sorted(values(result)) == sorted(digests(*row) for row in given_rows)
     assert "Exchange" not in physical_plan(result)

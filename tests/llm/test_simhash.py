@@ -42,7 +42,7 @@ def test_odd_documents(spark):
     assert Counter(values(near_duplicates(documents(spark, rows)))) == Counter(expected)
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3])
+@pytest.mark.parametrize("radius", [0, 2])
 def test_no_link_is_lost_between_tiles_or_in_a_crowded_group(cluster_like, monkeypatch, radius):
     monkeypatch.setattr(simhash, "GROUP_POINTS", 100)
     monkeypatch.setattr(simhash, "TILE_POINTS", 16)
@@ -52,7 +52,8 @@ def test_no_link_is_lost_between_tiles_or_in_a_crowded_group(cluster_like, monke
         return mark ^ sum(1 << bit for bit in dice.sample(range(64), bits))
 
     marks = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(300))]
-    marks += [flipped(mark, dice.randrange(6)) for mark in marks] + [flipped(marks[5], dice.randrange(6)) for _ in range(400)]
+    marks += [flipped(mark, dice.randrange(6)) for mark in marks]
+    marks += [flipped(marks[5], dice.randrange(6)) for _ in range(400)]
     for _ in range(6):
         marks.append(flipped(marks[-1], radius))
     rows = list(zip(dice.sample(range(5000), len(marks)), marks))

@@ -37,7 +37,8 @@ def lines_of(text: str | None) -> list[str]:
 @pytest.mark.parametrize("rule", RULES)
 def test_tokens_across_fields_are_allocated_by_the_rule(spark, vocabulary, encoding, rule):
     texts = [*ODD_TEXTS[1:], "international understanding", "them"]
-    records = [(n, text[:cut], None, text[cut : cut + 2], text[cut + 2 :]) for n, text in enumerate(texts) for cut in (1, 2, 7)]
+    cuts = [(n, text, cut) for n, text in enumerate(texts) for cut in (1, 2, 7)]
+    records = [(n, text[:cut], None, text[cut : cut + 2], text[cut + 2 :]) for n, text, cut in cuts]
     fields = ["title", "note", "start", "body"]
     table = with_clashes(frame(spark, f"doc_id long, {', '.join(f'{field} string' for field in fields)}", records))
     counts = count_field_tokens(table, fields, vocabulary, separator="", rule=rule)
@@ -61,9 +62,8 @@ def test_paragraphs_keep_their_blank_lines(spark, vocabulary):
 
 
 def test_a_run_of_over_a_million_blanks_is_counted(spark, vocabulary):
-    ((end, tokens, total),) = values(
-        count_section_tokens(documents(spark, [(1, " " * 1_100_000 + "x")]), vocabulary), "end", "n_tokens", "doc_tokens"
-    )
+    counts = count_section_tokens(documents(spark, [(1, " " * 1_100_000 + "x")]), vocabulary)
+    ((end, tokens, total),) = values(counts, "end", "n_tokens", "doc_tokens")
     assert (end, tokens) == (1_100_001, total)
 
 

@@ -34,7 +34,8 @@ def test_odd_documents_come_back_whole_and_in_order(cluster_like, tmp_path, monk
     monkeypatch.setattr(token_files, "TOKENS_PER_BATCH", 640)
     # The last text holds the end id as an ordinary token.
     rows = [*odd_rows(), (99, "#$#%#&")]
-    write_token_files(documents(cluster_like, rows), str(tmp_path), kind(tokenizer_file(name)), end_id=2, sequence_length=64)
+    docs = documents(cluster_like, rows)
+    write_token_files(docs, str(tmp_path), kind(tokenizer_file(name)), end_id=2, sequence_length=64)
     doc_ids, starts, ids = zip(*values(read_documents(cluster_like, str(tmp_path)).orderBy("start")))
     expected = zip((doc_id for doc_id, _ in rows), map(tuple, expected_ids(name, (text for _, text in rows))))
     assert Counter(zip(doc_ids, map(tuple, ids))) == Counter(expected)
@@ -63,8 +64,9 @@ def test_sequences_have_one_length_and_are_read_without_copying(spark, tmp_path,
 
 def test_a_full_word_cache_changes_no_id():
     small = WordEncoder(tokenizer_file(queries.WORD_VOCABULARY), cached_words=5)
-    for text in [*ODD_TEXTS[1:], prose(random.Random(0), 900)] * 2:
-        assert [*np.frombuffer(small.encode([text])[0], small.dtype), 2] == expected_ids(queries.WORD_VOCABULARY, [text])[0]
+    texts = [*ODD_TEXTS[1:], prose(random.Random(0), 900)] * 2
+    found = [[*np.frombuffer(small.encode([text])[0], small.dtype), 2] for text in texts]
+    assert found == expected_ids(queries.WORD_VOCABULARY, texts)
 
 
 def test_a_tokenizer_that_keeps_spaces_is_not_cached_by_word():

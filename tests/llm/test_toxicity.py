@@ -44,6 +44,15 @@ def test_each_dictionary_holds_what_sets_its_class_apart(trained):
     assert b" grubwitness " in dictionaries.ordinary
 
 
+def test_near_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
+    dice = random.Random(3)
+    copied = f"{text(dice, True, 200)} harmlessly rare wording"
+    texts = [text(dice, n % 4 == 0, 200) for n in range(200)] + [copied[n:] for n in range(300)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0 or n >= 200)) for n in range(len(texts))])
+    toxic = train_dictionaries(documents(spark, enumerate(texts)), labels).toxic
+    assert set(toxic.replace(b"\0", b" ").decode().split()) == set(INSULTS)
+
+
 def test_held_out_documents_are_told_apart(spark, trained):
     dice = random.Random(1)
     docs = documents(spark, [(n, text(dice, n % 2 == 0, dice.randrange(10, 900))) for n in range(200)])

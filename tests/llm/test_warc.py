@@ -54,7 +54,8 @@ def test_equal_payloads_of_enough_bytes_revisit_the_last_page(spark, tmp_path):
     rows = [(n, "http://example.org/", html) for n, html in enumerate(["long", "no", "long", "no", "long", "other"])]
     write_warc(pages(spark, rows), str(tmp_path), min_revisit_bytes=3)
     records = read_warc(spark, str(tmp_path)).selectExpr("*", "int(headers['page-id']) AS page_id")
-    found = values(resolve_revisits(records, "page_id").orderBy("page_id"), "record_type", "original.page_id", "payload")
+    resolved = resolve_revisits(records, "page_id").orderBy("page_id")
+    found = values(resolved, "record_type", "original.page_id", "payload")
     revisit, short = ("revisit", 4, b""), ("response", None, b"no")
     assert found == [revisit, short, revisit, short, ("response", None, b"long"), ("response", None, b"other")]
 
@@ -70,7 +71,8 @@ def test_the_dictionary_may_be_plain_or_compressed_and_other_frames_are_skipped(
 
 
 def test_header_names_ignore_case_and_values_may_be_folded():
-    (record,) = read_archive(io.BytesIO(packed(RECORD.replace(b"WARC-Type", b"Note: a\r\n\tb\r\nNOTE: c\r\nwarc-type"))))
+    folded = RECORD.replace(b"WARC-Type", b"Note: a\r\n\tb\r\nNOTE: c\r\nwarc-type")
+    (record,) = read_archive(io.BytesIO(packed(folded)))
     assert (record["headers"]["note"], record["headers"]["warc-type"]) == ("a b, c", "resource")
 
 
