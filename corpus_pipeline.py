@@ -8,6 +8,8 @@ A null text is judged and encoded as the empty one, and every row is judged by i
 rows pass the filters together and are reduced to one with the near-duplicates. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from careledger.llm.simhash import drop_near_duplicates
 from careledger.llm.tables import read_corpus_table, training_labels
 from careledger.llm.toxicity import calibrate, drop_toxic, train_dictionaries
 from careledger.llm.vocabularies import RankedBytes, tokenizer_file
+from careledger.session import build_session
 from careledger.sources.scratch import staged
 
 
@@ -66,8 +69,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir`` and reread."""
+    """Apply all stages to ``documents``. Each result goes through Parquet under ``spark.checkpoint.dir``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
