@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from careledger.functions.columns import filled
 from careledger.session import shuffle_partitions
 
-# A key is hot from this many rows. That is few, because a key that repeats on both sides yields their product.
+# No key is hot with fewer rows. That is few, because a key that repeats on both sides yields their product.
 HOT_ROWS = 1000
-# A hot key gets one slice for this many rows, up to a few slices for each shuffle partition.
+# A slice has at least this many rows, and a key at most a few slices for each shuffle partition.
 ROWS_PER_SLICE = 200
 SLICES_PER_PARTITION = 4
 # A hot key is frequent in every part of a table, so counting the keys in one of this many parts finds it.
@@ -68,13 +68,13 @@ def skew_join(
     if _is_small(right) or ((how == "inner" or not spread_right_by) and _is_small(left)):
         return join(left, right)
 
-    hot = _hot_keys(left, keys, spread_by)
+    hot = _hot_keys(left, keys, spread_by, multiplies=bool(spread_right_by))
     dealt = _deal(left, keys, hot, "_slice", spread_by).drop("_slices")
     copied = _copy(right, keys, hot, "_slice").drop("_slices")
     if not spread_right_by:
         return join(dealt, copied, "_slice").drop("_slice")
 
-    hot = _hot_keys(right if nulls_match else right.where(filled(*keys)), keys, spread_right_by)
+    hot = _hot_keys(right if nulls_match else right.where(filled(*keys)), keys, spread_right_by, multiplies=True)
     ours = _copy(dealt, keys, hot, "_share")
     theirs = _deal(copied, keys, hot, "_share", spread_right_by).withColumnRenamed("_slices", "_partner_slices")
     # A key that is hot on the right has a partner for certain. A copy that found none went to an empty share.
@@ -88,17 +88,27 @@ def _is_small(df: DataFrame) -> bool:
     return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """The hot keys with their number of ``_slices``. They decide the balance of the join and never its rows."""
-    most_slices = SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], multiplies: bool) -> DataFrame:
+    """The hot keys with their number of ``_slices``. They decide the balance of the join and never its rows.
+
+    A slice is a share of the mean task's rows, or the root of them if the join ``multiplies`` it by another slice. So
+    the larger the table, the more rows it takes to be hot.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    # The count of all rows is the greatest, and the window sees only the bounded list.
+    task_rows = f"max(_rows) OVER () / {partitions}"
+    slice_rows = f"sqrt({task_rows})" if multiplies else f"{task_rows} / {SLICES_PER_PARTITION}"
+    slices = f"least(ceil(_rows / greatest({slice_rows}, {ROWS_PER_SLICE})), {SLICES_PER_PARTITION * partitions})"
     return F.broadcast(
         df.where(F.pmod(F.xxhash64(*spread_by), F.lit(COUNTED_PARTS)) == 0)
-        .groupBy(*keys)
-        .agg(F.expr(f"count(*) * {COUNTED_PARTS} AS _rows"))
+        .groupingSets([keys, []], *keys)
+        .agg(F.expr(f"count(*) * {COUNTED_PARTS} AS _rows"), F.grouping_id().alias("_totalled"))
         .where(f"_rows >= {HOT_ROWS}")
         .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {ROWS_PER_SLICE}), {most_slices}) AS _slices")
+        .limit(MAX_HOT_KEYS + 1)
+        .selectExpr(*keys, "_totalled", f"{slices} AS _slices")
+        .where("_totalled = 0 AND _slices > 1")
+        .drop("_totalled")
     )
 
 
