@@ -173,7 +173,8 @@ def learn_model(people: DataFrame) -> MatchModel:
     There are a few thousand combinations at most, whatever the number of pairs.
     """
     population = max(people.count(), 2)
-    model = MatchModel(dict.fromkeys(CLOSE, STARTING_RATES), _stranger_rates(people, population), population, population)
+    strangers = _stranger_rates(people, population)
+    model = MatchModel(dict.fromkeys(CLOSE, STARTING_RATES), strangers, population, population)
     compared = compare_pairs(staged(candidate_pairs(people, model, LEARNING_PROBABILITY)), people, model)
     counts = compared.groupBy(*CLOSE, F.round("stranger_bits").alias("bits")).count()
     patterns = sorted((pattern.asDict() for pattern in counts.collect()), key=str)
@@ -190,7 +191,7 @@ def learn_model(people: DataFrame) -> MatchModel:
 
 
 def score_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
-    """For rows of ``id_a`` and ``id_b``: each field's level, the evidence in bits, and the chance of being one person."""
+    """For rows of ``id_a`` and ``id_b``: each field's level, the evidence in bits, and the chance of a match."""
     probability = f"round(1 / (1 + {1 / model.prior_odds}D * pow(2, -match_weight)), 4) AS match_probability"
     return (
         compare_pairs(pairs, people, model)

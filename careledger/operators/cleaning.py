@@ -43,8 +43,8 @@ def status_flags(appointments: DataFrame) -> DataFrame:
 def clean_patients(patients: DataFrame, *kept: str) -> DataFrame:
     """One row per patient, the first in the register, with tidy text and an age within bounds.
 
-    Ids are tidied before the copies are compared, so that variants in case or white space are one patient. Further
-    columns of the register, such as ``row_no``, stay if they are named in ``kept``.
+    Ids are tidied before the copies are compared, so that variants in case or white space are one patient.
+    Further columns of the register, such as ``row_no``, stay if they are named in ``kept``.
     """
     columns = CLEAN_LAYER["patients_clean"].names
     firsts = dedup_first(normalize_strings(patients, ["patient_id"]), ["patient_id"], ["row_no"]).select(*columns, *kept)

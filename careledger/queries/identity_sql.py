@@ -27,7 +27,8 @@ reach (patient_id, reached) AS (
 SELECT patient_id, min(reached) AS master_id, count(*) AS cluster_size FROM reach GROUP BY 1"""
 
 _FIRST_VALUES = ", ".join(
-    f"first({name} ORDER BY row_no) FILTER ({name}::VARCHAR != '') AS {name}" for name in FEEDS["patient_records"].names[1:]
+    f"first({name} ORDER BY row_no) FILTER ({name}::VARCHAR != '') AS {name}"
+    for name in FEEDS["patient_records"].names[1:]
 )
 MERGE_DUPLICATE_PATIENTS = f"""
 WITH clusters AS ({PATIENT_IDENTITY_CLUSTERS}),

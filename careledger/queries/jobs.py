@@ -52,6 +52,7 @@ def sql_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow, leave its files at fixed places, print those, and return what a plain reader finds there."""
     workspace = Workspace.scratch(spark, "handover", "parquet")
-    reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, steps=(*reporting_run.STEPS, reporting_run.DELIVERY))
+    steps = (*reporting_run.STEPS, reporting_run.DELIVERY)
+    reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, steps=steps)
     print(handover.closing_note(workspace))
     return handover.delivered_files(workspace)

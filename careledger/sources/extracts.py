@@ -38,7 +38,9 @@ def in_file_order(rows: DataFrame, kind: str = "int") -> DataFrame:
     No row is shuffled. Each split numbers its own rows and adds the size of the splits before it. Only those sizes meet
     in one place, and two numbers for each split are broadcast.
     """
-    marks = named(_file="_metadata.file_path", _start="_metadata.file_block_start", _read=F.monotonically_increasing_id())
+    marks = named(
+        _file="_metadata.file_path", _start="_metadata.file_block_start", _read=F.monotonically_increasing_id()
+    )
     marked = checkpointed(rows.select("*", *marks)).withColumn("_split", F.xxhash64("_file", "_start"))
     splits = marked.groupBy("_split", "_file", "_start").agg(*named(size=F.count("*"), last=F.max("_read")))
     shifts = splits.selectExpr("_split", "sum(size) OVER (ORDER BY _file, _start) - last AS _shift")
@@ -75,7 +77,7 @@ def _read_in_splits(spark: SparkSession, path: str) -> DataFrame:
         return lines
     names = next(csv.reader(lines.columns))
     fault = F.raise_error(F.concat(F.lit(_LINE_BREAK_FAULT), "line"))
-    checked = lines.toDF("line").select(F.when(ends_inside_quotes("line"), fault).otherwise(F.col("line")).alias("line"))
+    checked = lines.toDF("line").withColumn("line", F.when(ends_inside_quotes("line"), fault).otherwise(F.col("line")))
     options = {name: str(value) for name, value in CSV_DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
     fields = F.from_csv("line", ", ".join(f"field_{place} string" for place in range(len(names))), options)
     # The filter keeps the check in the plan of a query that reads no column.

@@ -156,9 +156,9 @@ class StoredTable:
         Both the number of folders and the times a row is rewritten grow with the logarithm of the number of writes.
         """
         stored = self._write(rows, _DELTA, version)
-        while len(newest := self._current()[-MAX_DELTAS - 1 :]) > MAX_DELTAS and newest[0].earlier <= newest[-1].earlier:
-            first = newest[0].version - newest[0].earlier
-            self._write(self._combined(newest), newest[0].kind, version, earlier=version - first)
+        while len(pile := self._current()[-MAX_DELTAS - 1 :]) > MAX_DELTAS and pile[0].earlier <= pile[-1].earlier:
+            first = pile[0].version - pile[0].earlier
+            self._write(self._combined(pile), pile[0].kind, version, earlier=version - first)
         return stored
 
     def _write(

@@ -77,6 +77,7 @@ def check_records(
     parts = placed.groupBy(part).agg(F.bool_or("is_ops").alias("has_ops"), *by_part)
     starts = parts.selectExpr(*part, "has_ops", *across_parts).where("has_ops")
     statuses = "least_status, greatest_status, crm_least_status, crm_greatest_status"
+    not_all_equal = f"any_blank OR least({statuses}) < greatest({statuses})"
     gaps = "crm_greatest_revenue - least_revenue, greatest_revenue - crm_least_revenue"
     return (
         placed.join(starts, part)
@@ -86,7 +87,7 @@ def check_records(
             KEY,
             "recorded_at AS logged_at",
             "crm_any_blank IS NOT FALSE AS status_missing",
-            f"crm_least_status IS NOT NULL AND (any_blank OR least({statuses}) < greatest({statuses})) AS status_mismatch",
+            f"crm_least_status IS NOT NULL AND ({not_all_equal}) AS status_mismatch",
             f"greatest({gaps}, 0) > {tolerance} AS revenue_discrepancy",
         )
     )

@@ -276,7 +276,8 @@ def test_a_placeholder_name_does_not_pair_everyone(spark):
     surnames = ["".join(dice.choices("abcdefgh", k=9)) for _ in range(1500)]
     rows = [{"patient_id": f"P{n}", "last_name": surname, "dob": "1900-01-01"} for n, surname in enumerate(surnames)]
     rows += [{"patient_id": f"Q{n}", "last_name": "unknown"} for n in range(1500)]
-    people = matching.compared_fields(raw(spark, "patient_records", *({**row, "first_name": "unknown"} for row in rows)))
+    rows = [{**row, "first_name": "unknown"} for row in rows]
+    people = matching.compared_fields(raw(spark, "patient_records", *rows))
     strangers = dict(zip(matching.LEVELS, (0.2, 0.01, 0.79)))
     rates = (dict.fromkeys(matching.CLOSE, levels) for levels in (matching.STARTING_RATES, strangers))
     assert matching.candidate_pairs(people, matching.MatchModel(*rates, 100, len(rows)), 0.5).isEmpty()

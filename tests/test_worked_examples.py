@@ -106,11 +106,12 @@ def test_no_show_by_lead_bucket(check):
 
 def test_two_way_reconciliation(check):
     columns = "appointment_id status revenue"
-    ours = [("A1", DONE, 100), ("A1", MISSED, 10), ("A2", None, 100), ("A3", DONE, None), ("A4", DONE, 1), (None, DONE, 1)]
+    ours = [("A1", DONE, 100), ("A1", MISSED, 10), ("A2", None, 100), ("A3", DONE, None), ("A4", DONE, 1)]
     theirs = [("A1", MISSED, 11), ("A2", None, 101.01), ("A3", None, 0), ("A5", DONE, 1), (None, DONE, 1)]
     check(
-        operational_logs=rows(columns, *ours, logged_at="2024-06-03"),
-        crm_exports=rows(columns, *theirs, synced_at="2024-06-04") + rows(columns, ("A1", "Z", 0), synced_at="2024-06-03"),
+        operational_logs=rows(columns, *ours, (None, DONE, 1), logged_at="2024-06-03"),
+        crm_exports=rows(columns, *theirs, synced_at="2024-06-04")
+        + rows(columns, ("A1", "Z", 0), synced_at="2024-06-03"),
         expected=[
             ("A1", "equal", None),
             ("A2", "different", "revenue"),
@@ -126,7 +127,12 @@ def test_status_agreement_matrix(check):
     check(
         operational_logs=rows("appointment_id status revenue", *ours),
         crm_exports=rows("appointment_id status", ("A1", DONE), ("A1", DONE), (None, "completed"), ("A9", MISSED)),
-        expected=[(DONE, DONE, 2, 0.5, 20), (DONE, None, 1, 0.25, 0), (DONE, "completed", 1, 0.25, 5), (None, None, 1, 1, 7)],
+        expected=[
+            (DONE, DONE, 2, 0.5, 20),
+            (DONE, None, 1, 0.25, 0),
+            (DONE, "completed", 1, 0.25, 5),
+            (None, None, 1, 1, 7),
+        ],
     )
 
 
@@ -174,7 +180,7 @@ def test_patient_profile(check):
 def test_cohort_retention(check):
     visits = [("P1", "2024-11-30", 10), ("P2", "2024-11-01", None), ("P1", "2025-01-01", 5), ("P1", "2025-01-02", 6)]
     check(
-        appointment_logs=bookings("patient_id appointment_date consultation_fee", *visits, (None, "2024-01-01", 1), status=DONE)
+        appointment_logs=bookings("patient_id appointment_date consultation_fee", *visits, status=DONE)
         + rows("patient_id appointment_date status", ("P2", "2024-10-01", MISSED)),
         expected=[("2024-11-01", 0, 2, 2, 1, 10), ("2024-11-01", 2, 2, 1, 0.5, 11)],
     )
@@ -220,7 +226,9 @@ def test_followup_gap_contacts(check):
     people = [("P1", "ana", "BO ", "sms"), ("P2", "Vel", None, None), (None, "No", "Id", "Phone")]
     check(
         patient_records=rows("patient_id first_name last_name preferred_channel", *people),
-        appointment_logs=bookings("patient_id appointment_date reminder_sent", *gaps, status=DONE, follow_up_needed="Yes"),
+        appointment_logs=bookings(
+            "patient_id appointment_date reminder_sent", *gaps, status=DONE, follow_up_needed="Yes"
+        ),
         expected=[
             ("A1", "P1", None, "2024-12-30", True, "Ana Bo", "Sms", 1),
             ("A2", "P2", None, "2025-01-02", True, None, None, -2),
@@ -267,7 +275,7 @@ def test_specialty_weekly_trend(check):
     visits = [("2024-01-01", MISSED), ("2024-01-07", DONE), ("2024-12-30", DONE), (None, MISSED)]
     check(
         appointment_logs=bookings("appointment_date status", *visits, specialty="Eyes"),
-        where="week_start NOT BETWEEN '2024-01-09' AND '2024-12-22' OR week_start BETWEEN '2024-03-18' AND '2024-03-25'",
+        where="week_start NOT BETWEEN '2024-01-09' AND '2024-12-22' OR week_start IN ('2024-03-18', '2024-03-25')",
         expected=[
             ("Eyes", "2024-01-01", 2, 1, None, None, 50),
             ("Eyes", "2024-01-08", 0, 0, -2, None, 50),
@@ -284,7 +292,7 @@ def test_booking_backlog(check):
     dated = [(date(2024, 6, booked), date(2024, 6, held), fee) for booked, held, fee in visits]
     check(
         appointment_logs=bookings("booking_date appointment_date consultation_fee", *dated, specialty="Eyes"),
-        expected=[("Eyes", f"2024-06-0{day}", *backlog) for day, *backlog in [(1, 1, 0), (2, 2, 7), (3, 1, 0), (6, 1, 1)]],
+        expected=[("Eyes", f"2024-06-0{day}", *rest) for day, *rest in [(1, 1, 0), (2, 2, 7), (3, 1, 0), (6, 1, 1)]],
     )
 
 
@@ -365,5 +373,8 @@ def test_merge_duplicate_patients(check):
         patient_records=rows("patient_id last_name gender age", *people, first_name="Ana", dob="1994-02-03")
         + rows("patient_id", ["P4"], [None]),
         appointment_logs=bookings("patient_id status", *visits) * 2,
-        expected=[("P1", "Ana", "Bo", "1994-02-03", 30, "Female", *[None] * 4, 3, 3, 2, 2), ("P4", *[None] * 9, 1, 0, 0, 0)],
+        expected=[
+            ("P1", "Ana", "Bo", "1994-02-03", 30, "Female", *[None] * 4, 3, 3, 2, 2),
+            ("P4", *[None] * 9, 1, 0, 0, 0),
+        ],
     )
