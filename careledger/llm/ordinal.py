@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-6
-_REMEMBERED_STEPS = 8
+_REMEMBERED_STEPS = 6
+_BLOCK_ENTRIES = 1 << 19
 
 
 class SparseRows(NamedTuple):
@@ -28,8 +29,16 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray, height: int) -> np.ndarray:
-        """The product with a vector."""
-        return np.bincount(self.rows, self.values * weights[self.columns], height).astype(np.float64)
+        """The product with a vector, worked out a block at a time so that it takes little more memory."""
+        product = np.zeros(height)
+        for first in range(0, len(self.values), _BLOCK_ENTRIES):
+            rows, columns, values = (part[first : first + _BLOCK_ENTRIES] for part in self)
+            product += np.bincount(rows, values * weights[columns], height)
+        return product
+
+    def transposed(self) -> "SparseRows":
+        """The same entries with rows and columns swapped."""
+        return SparseRows(self.columns, self.rows, self.values)
 
 
 def tail_probability(score: Column, threshold: float) -> Column:
@@ -62,7 +71,7 @@ def fit_cumulative_link(
         loss = counts @ (over + under - np.log(-np.expm1(-gaps))) + penalty / 2 * weights @ weights
         too_high, too_low, squeeze = -np.expm1(-over), -np.expm1(-under), np.exp(-gaps) / -np.expm1(-gaps)
         by_score = counts * (too_high - too_low)
-        by_weight = np.bincount(features.columns, features.values * by_score[features.rows], width) + penalty * weights
+        by_weight = features.transposed().times(by_score, width) + penalty * weights
         by_edge = np.bincount(grades, counts * (too_low + squeeze), len(edges))
         by_edge -= np.bincount(grades + 1, counts * (too_high + squeeze), len(edges))
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * [1, *np.exp(point[width + 1 :])]

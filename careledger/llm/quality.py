@@ -21,8 +21,8 @@ from careledger.sources.scratch import staged
 
 FEATURE_BITS = 18
 SHAPE_LENGTH = 4
-MAX_EXAMPLES = 10_000
-MAX_ENTRIES = 5_000_000
+MAX_EXAMPLES = 8_000
+MAX_ENTRIES = 3_000_000
 PENALTY = 0.03
 
 
