@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 _REMEMBERED_STEPS = 6
 _BLOCK_ENTRIES = 1 << 19
 

@@ -101,10 +101,13 @@ def train_quality_model(
 
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    matrix = SparseRows(lists.value_parent_indices().to_numpy(), columns, values)
+    # A feature that no example has keeps the weight 0, and is left out of the search.
+    occurs, weights = np.zeros(1 << FEATURE_BITS, bool), np.zeros(1 << FEATURE_BITS, np.float32)
+    occurs[columns] = True
+    matrix = SparseRows(lists.value_parent_indices().to_numpy(), np.cumsum(occurs, dtype=np.int32)[columns] - 1, values)
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
-    weights, thresholds = fit_cumulative_link(matrix, 1 << FEATURE_BITS, ranks, penalty)
-    return QualityModel(weights.astype(np.float32), tuple(grades.tolist()), tuple(thresholds.tolist()))
+    weights[occurs], thresholds = fit_cumulative_link(matrix, occurs.sum(), ranks, penalty)
+    return QualityModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
 
 def hashed_features(texts: list[str]) -> SparseRows:
