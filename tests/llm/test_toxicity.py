@@ -46,8 +46,8 @@ def test_each_dictionary_holds_what_sets_its_class_apart(trained):
 
 def test_near_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
     dice = random.Random(3)
-    copied = f"{text(dice, True, 200)} harmlessly rare wording"
-    texts = [text(dice, n % 4 == 0, 200) for n in range(200)] + [copied[n:] for n in range(300)]
+    copied = f"{text(dice, True, 200)} harmlessly rare wording".split()
+    texts = [text(dice, n % 4 == 0, 200) for n in range(200)] + [" ".join(copied[n:]) for n in range(100)]
     labels = frame(spark, LABELS, [(n, int(n % 4 == 0 or n >= 200)) for n in range(len(texts))])
     toxic = train_dictionaries(documents(spark, enumerate(texts)), labels).toxic
     assert set(toxic.replace(b"\0", b" ").decode().split()) == set(INSULTS)
