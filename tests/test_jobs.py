@@ -87,6 +87,7 @@ def test_a_second_delivery_leaves_only_its_own_rows_for_a_plain_reader(spark, wo
     reporting_run.run_reporting(data_dir, workspace, REPORTING_DATE, steps=steps[-1:])
     rows = [row for place in handover.CSV_PLACES for row in found(place)]
     assert [(row["patient_id"], row["last_name"]) for row in rows] == [("P1", 'A,"B"\nC')]
+    assert sum(count or 0 for count in values(handover.delivered_files(workspace), "row_count")) == 1
     summary, note = Path(workspace.folder(handover.SUMMARY_PLACE)).read_text(), handover.closing_note(workspace)
     assert summary == stored_text(workspace, reconcile.SUMMARY)
     assert summary in note
