@@ -47,7 +47,8 @@ def clean_patients(patients: DataFrame, *kept: str) -> DataFrame:
     Further columns of the register, such as ``row_no``, stay if they are named in ``kept``.
     """
     columns = CLEAN_LAYER["patients_clean"].names
-    firsts = dedup_first(normalize_strings(patients, ["patient_id"]), ["patient_id"], ["row_no"]).select(*columns, *kept)
+    tidied = normalize_strings(patients, ["patient_id"])
+    firsts = dedup_first(tidied, ["patient_id"], ["row_no"]).select(*columns, *kept)
     details = [name for name in columns if name != "patient_id"]
     return normalize_strings(firsts, details).withColumn("age", clip("age", 0, MAX_AGE))
 

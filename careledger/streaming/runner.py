@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careledger.operators.joins import copy_spread, skew_join
 from careledger.session import preferring
-from careledger.sources.store import StoredTable
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
