@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from careledger.functions.columns import ColumnOrName, as_column, named
 from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array, text_chunks
 from careledger.llm.vocabularies import RankedBytes
-from careledger.llm.word_split import split_by_pattern
+from careledger.llm.word_split import Seams, split_by_pattern
 from careledger.sources.scratch import staged
 
 # The table holds at most this many words of at most this many bytes: under 150 MB, and usually a quarter of that.
@@ -38,7 +38,7 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     """Each row's ``doc_id`` and the ``token_ids`` of its whole text, the same as ``tiktoken`` gives for ordinary text.
 
     A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``table_words`` decides
-    how often a word is merged, and has no effect on the result.
+    how often a word is merged, and has no effect on the result. The documents are read twice.
     """
     texts, pattern, word_ids = corpus(docs), vocabulary.pattern, _word_encoder(vocabulary)
     common = _commonest_words(texts, pattern, table_words)
@@ -46,14 +46,14 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     # A word that is in the vocabulary as a whole is that one token, so those entries come first.
     whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=merged.schema)
     columns = [column.combine_chunks() for column in pa.concat_tables([whole, merged]).columns]
-    table = docs.sparkSession.sparkContext.broadcast(columns)
+    table, seams = docs.sparkSession.sparkContext.broadcast(columns), Seams(vocabulary.ranks)
     stretches = texts.mapInArrow(
-        lambda batches: _looked_up(batches, pattern, *table.value),
-        "doc_id long, stretches array<struct<ids: array<int>, word: binary>>",
+        lambda batches: _looked_up(batches, pattern, seams, *table.value),
+        "doc_id long, stretches array<struct<ids: array<int>, parts: array<binary>>>",
     )
 
     def ids_of(stretch: Column) -> Column:
-        return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(word_ids(stretch["word"]))
+        return F.coalesce(F.flatten(F.transform(stretch["parts"], word_ids)), stretch["ids"])
 
     return stretches.select("doc_id", F.flatten(F.transform("stretches", ids_of)).alias("token_ids"))
 
@@ -71,7 +71,7 @@ def concatenated(indexes: ColumnOrName, pieces: list[bytes | None]) -> Column:
     table = _literal(pieces, "array<binary>")
     # Spark joins arrays of strings but not of binaries. Casts between the two leave the bytes as they are.
     found = F.transform(as_column(indexes), lambda index: F.get(table, index)).cast("array<string>")
-    return F.array_join(found, "", null_replacement="�").cast("binary")
+    return F.array_join(found, "", null_replacement="\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -166,7 +166,7 @@ def _split(batch: pa.RecordBatch, pattern: str) -> list[tuple[pa.Array, pa.ListA
 
 
 def _looked_up(
-    batches: Iterator[pa.RecordBatch], pattern: str, known: pa.Array, known_ids: pa.Array
+    batches: Iterator[pa.RecordBatch], pattern: str, seams: Seams, known: pa.Array, known_ids: pa.Array
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Arrow hashes the whole table anew for every lookup, so one lookup covers many chunks.
@@ -175,16 +175,17 @@ def _looked_up(
             entries = pc.index_in(pa.chunked_array([words.flatten() for _, words in split]), known).combine_chunks()
             for doc_ids, words in split:
                 ids, entries = known_ids.take(entries[: len(words.values)]), entries[len(words.values) :]
-                stretches = _stretches(words.values, ids, words.offsets.to_numpy())
+                stretches = _stretches(words.values, ids, words.offsets.to_numpy(), seams)
                 yield pa.record_batch({"doc_id": doc_ids, "stretches": stretches})
 
 
-def _stretches(words: pa.Array, ids: pa.ListArray, documents: np.ndarray) -> pa.ListArray:
-    """Each document as a list of stretches: the ``ids`` of a run of known words, or one ``word`` still to be merged."""
+def _stretches(words: pa.Array, ids: pa.ListArray, documents: np.ndarray, seams: Seams) -> pa.ListArray:
+    """Each document as a list of stretches: the ``ids`` of a run of known words, or the ``parts`` of another word."""
     unknown = ids.is_null().to_numpy(zero_copy_only=False)
     gaps = np.flatnonzero(unknown)
     cuts = np.unique(np.concatenate([documents, gaps, gaps + 1]))
     tokens = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())[cuts]
-    pending = words.take(pa.array(cuts[:-1], mask=~unknown[cuts[:-1]]))
-    stretches = struct_array(ids=list_array(np.diff(tokens), ids.flatten()), word=pending)
+    parts = seams.cut(words.take(gaps).to_pylist())
+    pending = parts.take(pa.array(np.searchsorted(gaps, cuts[:-1]), mask=~unknown[cuts[:-1]]))
+    stretches = struct_array(ids=list_array(np.diff(tokens), ids.flatten()), parts=pending)
     return list_array(np.diff(np.searchsorted(cuts, documents)), stretches)

@@ -22,7 +22,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # Stands for a line feed inside a role, since the first real one ends the role.
 ROLE_BREAK = "<|lf|>"
-TURNS_PER_ROW = 10_000
+TURNS_PER_ROW = 2000
 
 
 def best_branches(messages: DataFrame, branches: int = 1, rank_by: str = "mean") -> DataFrame:

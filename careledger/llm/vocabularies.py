@@ -12,8 +12,9 @@ from tokenizers import AddedToken, Tokenizer
 # The customary way to cut a text into the words within which byte-level BPE merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# At about 130 bytes a word, this bounds the memory of a worker's word cache.
+# At about 130 bytes a word, these bound the memory of a worker's word cache.
 CACHED_WORDS = 1_300_000
+CACHED_WORD_BYTES = 48
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word,\tthen two more .\n\nIt's 42 ! "
 
@@ -47,7 +48,10 @@ class RankedBytes:
 
 
 class TextEncoder:
-    """Encodes whole texts with a file of the ``tokenizers`` library, without special tokens, padding or truncation."""
+    """Encodes whole texts with a file of the ``tokenizers`` library. It adds no token, and never pads or truncates.
+
+    As in that library, the string of a special token gets the token's id where it occurs in a text.
+    """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
@@ -85,8 +89,12 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
-        self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(split)))))
+        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
+        self._learn(new)
         encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_WORD_BYTES:
+                del self._known[word]
         # The later a word first turns up, the rarer it is, so the latest make way.
         while len(self._known) > self._cached_words:
             self._known.popitem()

@@ -1,6 +1,8 @@
 """Cutting many texts at once into the words within which byte-level BPE merges."""
 
 import re
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ from careledger.llm.vocabularies import SPLIT_PATTERN
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_LONG_WORD = 256
+_WORD_LISTS = pa.list_(pa.binary())
 
 
 def _character_classes() -> np.ndarray:
@@ -29,7 +33,7 @@ _CLASSES = _character_classes()
 def split_by_pattern(texts: list[str], pattern: str) -> pa.ListArray:
     """Each text's matches of the pattern, as bytes. For ``SPLIT_PATTERN`` array operations find them faster."""
     if pattern != SPLIT_PATTERN:
-        return pa.array([[word[0] for word in regex.finditer(pattern, text)] for text in texts], pa.list_(pa.binary()))
+        return pa.array([[word[0] for word in regex.finditer(pattern, text)] for text in texts], _WORD_LISTS)
     joined, ends = "".join(texts), offsets_of([len(text) for text in texts])
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     classes = _CLASSES.take(points, mode="clip")
@@ -51,3 +55,28 @@ def split_by_pattern(texts: list[str], pattern: str) -> pa.ListArray:
     byte_of = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
     buffers = [None, pa.py_buffer(byte_of[cuts].astype(np.int32)), pa.py_buffer(data)]
     return list_array(np.diff(np.searchsorted(cuts, ends)), pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+
+
+class Seams:
+    """Finds the places in a word that no token can span. The parts between them merge just as they would together.
+
+    A token across a place would be the two bytes around it, or would hold one of the two triples around it.
+    """
+
+    def __init__(self, tokens: Iterable[bytes]) -> None:
+        stretches = {token[first : first + 3] for token in tokens for first in range(max(len(token) - 2, 1))}
+        self._pairs, self._triples = (
+            np.array([int.from_bytes(stretch) for stretch in stretches if len(stretch) == size], np.int32)
+            for size in (2, 3)
+        )
+
+    def cut(self, words: list[bytes]) -> pa.ListArray:
+        """The parts of each word. Only long words are cut, which keeps the cost of merging them near their length."""
+        return pa.array([self._parts(word) if len(word) > _LONG_WORD else [word] for word in words], _WORD_LISTS)
+
+    def _parts(self, word: bytes) -> list[bytes]:
+        data = np.frombuffer(word, np.uint8).astype(np.int32)
+        pairs = data[:-1] << 8 | data[1:]
+        in_token = np.pad(np.isin(pairs[:-1] << 8 | data[2:], self._triples), 1)
+        seams = np.flatnonzero(~(np.isin(pairs, self._pairs) | in_token[:-1] | in_token[1:])) + 1
+        return [word[start:end] for start, end in pairwise([0, *seams.tolist(), len(word)])]

@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and as an exact round trip."""
 
 import random
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -21,6 +22,7 @@ from tests.tables import frame, values
 def test_any_text_gets_the_library_s_ids_and_decodes_to_itself(spark, vocabulary, encoding, table_words):
     dice = random.Random(0)
     noise = ["".join(dice.choices(letters, k=300)) for letters in ("aab  ", "=-=. \n", "01 ", "éя漢 ", "ACGT") * 4]
+    noise += ["".join(dice.choices(letters, k=100_000)) for letters in (string.ascii_lowercase, "的一是不了人我在有他")]
     rows = [*odd_rows(5000), *enumerate([*noise, "a" * 100_001, " " * 20_000 + "x", "ha" * 30_000], 100)]
     encoded = byte_bpe.encode(documents(spark, rows), vocabulary, table_words)
     found = values(encoded.withColumn("decoded", byte_bpe.decode("token_ids", vocabulary)))
