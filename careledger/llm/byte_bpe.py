@@ -15,6 +15,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from careledger.sources.scratch import staged
 # The table holds at most this many words of at most this many bytes: under 150 MB, and usually a quarter of that.
 TABLE_WORDS = 1_000_000
 TABLE_WORD_BYTES = 28
-_RANK_BUCKETS = 1 << 15
+_RANK_BUCKETS = 1 << 14
 _LOOKUP_BYTES = 16 << 20
 
 # While a word is merged, each piece is five hexadecimal digits and a comma: the value of a byte, or 256 plus a rank.
@@ -40,15 +42,11 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``table_words`` decides
     how often a word is merged, and has no effect on the result. The documents are read twice.
     """
-    texts, pattern, word_ids = corpus(docs), vocabulary.pattern, _word_encoder(vocabulary)
-    common = _commonest_words(texts, pattern, table_words)
-    merged = common.select("word", word_ids(F.col("word")).alias("ids")).toArrow()
-    # A word that is in the vocabulary as a whole is that one token, so those entries come first.
-    whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=merged.schema)
-    columns = [column.combine_chunks() for column in pa.concat_tables([whole, merged]).columns]
-    table, seams = docs.sparkSession.sparkContext.broadcast(columns), Seams(vocabulary.ranks)
+    texts, word_ids = corpus(docs), _word_encoder(vocabulary)
+    common = _commonest_words(texts, vocabulary.pattern, table_words)
+    table = _broadcast_as_parquet(common.select("word", word_ids(F.col("word")).alias("ids")))
     stretches = texts.mapInArrow(
-        lambda batches: _looked_up(batches, pattern, seams, *table.value),
+        lambda batches: _looked_up(batches, vocabulary, table.value),
         "doc_id long, stretches array<struct<ids: array<int>, parts: array<binary>>>",
     )
 
@@ -87,10 +85,9 @@ def _rank_map(vocabulary: RankedBytes) -> Column:
         raise ValueError("the vocabulary has over a million ranks")
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, code in codes.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in codes and piece[cut:] in codes:
-                pair = f"{codes[piece[:cut]]:05X},{codes[piece[cut:]]:05X}"
-                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = code
+        if halves := vocabulary.halves(piece):
+            pair = ",".join(f"{codes[half]:05X}" for half in halves)
+            buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = code
     return _literal(buckets, "array<map<string, int>>")
 
 
@@ -165,13 +162,28 @@ def _split(batch: pa.RecordBatch, pattern: str) -> list[tuple[pa.Array, pa.ListA
     return [(batch["doc_id"][rows], split_by_pattern(texts[rows].to_pylist(), pattern)) for rows in text_chunks(texts)]
 
 
+def _broadcast_as_parquet(table: DataFrame) -> Broadcast:
+    """A bounded table as the contents of its files, which are a third of its size and are unpacked only by tasks."""
+    files = table.sparkSession.read.format("binaryFile").load(staged(table).inputFiles())
+    return table.sparkSession.sparkContext.broadcast([row.content for row in files.select("content").collect()])
+
+
+def _known_words(vocabulary: RankedBytes, files: list[bytes]) -> list[pa.Array]:
+    """The table's words and their ids. A word that is in the vocabulary as a whole is that token, so those go first."""
+    schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=schema)
+    merged = (pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False).cast(schema) for file in files)
+    return [column.combine_chunks() for column in pa.concat_tables([whole, *merged]).columns]
+
+
 def _looked_up(
-    batches: Iterator[pa.RecordBatch], pattern: str, seams: Seams, known: pa.Array, known_ids: pa.Array
+    batches: Iterator[pa.RecordBatch], vocabulary: RankedBytes, files: list[bytes]
 ) -> Iterator[pa.RecordBatch]:
+    (known, known_ids), seams = _known_words(vocabulary, files), Seams(vocabulary.ranks)
     for batch in batches:
         # Arrow hashes the whole table anew for every lookup, so one lookup covers many chunks.
         for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), _LOOKUP_BYTES):
-            split = _split(batch[rows], pattern)
+            split = _split(batch[rows], vocabulary.pattern)
             entries = pc.index_in(pa.chunked_array([words.flatten() for _, words in split]), known).combine_chunks()
             for doc_ids, words in split:
                 ids, entries = known_ids.take(entries[: len(words.values)]), entries[len(words.values) :]

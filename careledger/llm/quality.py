@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
 from careledger.llm.examples import known_labels, sample_labels, with_texts
 from careledger.llm.ordinal import SparseRows, fit_cumulative_link, tail_probability
-from careledger.llm.texts import list_array, map_texts, struct_array
+from careledger.llm.texts import collected, list_array, map_texts, struct_array
 from careledger.llm.words import IDEOGRAPH, OTHER, mix, split_characters, split_words
 from careledger.sources.scratch import staged
 
@@ -80,7 +81,7 @@ def train_quality_model(
     """Learn from ``ratings``, which has a ``doc_id`` and an integer column ``grade`` on any scale, higher being better.
 
     The fit runs in one process on a repeatable sample of whole documents: at most ``max_examples`` ratings, with at
-    most ``max_entries`` feature values (16 bytes each) between them. Ratings that are null or name no document are
+    most ``max_entries`` feature values (12 bytes each) between them. Ratings that are null or name no document are
     ignored, a repeated rating counts once, and different ratings of one document all count.
     """
 
@@ -97,19 +98,24 @@ def train_quality_model(
     totals = examples.select(*order, F.size("entries").alias("size"))
     totals = totals.withColumn("total", F.sum("size").over(Window.orderBy(*order)))
     affordable = examples.join(F.broadcast(totals.where(F.col("total") <= max_entries)), order, "left_semi")
-    table = affordable.toArrow().sort_by([(name, "ascending") for name in order])
+    matrix, labels = collected(affordable.orderBy(*order), _as_matrix)
 
-    lists = table["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     # A feature that no example has keeps the weight 0, and is left out of the search.
     occurs, weights = np.zeros(1 << FEATURE_BITS, bool), np.zeros(1 << FEATURE_BITS, np.float32)
-    occurs[columns] = True
-    matrix = SparseRows(lists.value_parent_indices().to_numpy(), np.cumsum(occurs, dtype=np.int32)[columns] - 1, values)
-    grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
+    occurs[matrix.columns] = True
+    matrix.columns[:] = (np.cumsum(occurs, dtype=np.int32) - 1)[matrix.columns]
+    grades, ranks = np.unique(labels, return_inverse=True)
     weights[occurs], thresholds = fit_cumulative_link(matrix, occurs.sum(), ranks, penalty)
     return QualityModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
 
+def _as_matrix(examples: pa.Table) -> tuple[SparseRows, list[int]]:
+    entries, sizes = pc.list_flatten(examples["entries"]), pc.list_value_length(examples["entries"]).to_numpy()
+    columns, values = (np.require(field.to_numpy(), requirements="W") for field in entries.flatten())
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return SparseRows(rows, columns, values), examples["label"].to_pylist()
+
+
 def hashed_features(texts: list[str]) -> SparseRows:
     """The features of some texts, ordered by text."""
     words = split_words(texts)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from careledger.functions.columns import ColumnOrName, as_column
 # Small enough that the arrays made from one chunk stay in the processor's caches.
 CHUNK_BYTES = 1 << 18
 
+Result = TypeVar("Result")
 TextFunction = Callable[[list[str]], pa.Array]
 
 
@@ -58,6 +60,13 @@ def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def collected(table: DataFrame, convert: Callable[[pa.Table], Result]) -> Result:
+    """What ``convert`` makes of a bounded table. Arrow would otherwise keep the table's memory for itself."""
+    result = convert(table.toArrow())
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def map_texts(function: TextFunction, returns: str, text: ColumnOrName = "text") -> Column:
     """A column of type ``returns``, computed by a function that takes a chunk of texts and gives a value for each."""
 

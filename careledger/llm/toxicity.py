@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from careledger.functions.columns import named
 from careledger.llm.examples import known_labels, sample_labels, with_texts
 from careledger.llm.ordinal import SparseRows, fit_cumulative_link, tail_probability
-from careledger.llm.texts import let, list_array, map_texts, struct_array
+from careledger.llm.texts import collected, let, list_array, map_texts, struct_array
 from careledger.llm.words import mix, places_within, split_words
 from careledger.sources.scratch import staged
 
@@ -168,8 +168,7 @@ def _telling_words(counts: DataFrame, toxic_share: float, min_evidence: float) -
 
 def _commonest(counts: DataFrame, column: str) -> list[bytes]:
     best = counts.where(F.col(column) > 0).orderBy(F.desc(column), "word").limit(CANDIDATE_WORDS)
-    table = best.toArrow().sort_by([(column, "descending"), ("word", "ascending")])
-    return [_spaced(word) for word in table["word"].to_pylist()]
+    return collected(best.select("word"), lambda table: [_spaced(word.as_py()) for word in table["word"]])
 
 
 def _spaced(word: str) -> bytes:

@@ -1,6 +1,7 @@
 """Ready-made tokenizers. Their files are read once, where the application starts, and sent to the executors."""
 
 import base64
+import math
 import os
 from dataclasses import dataclass
 from itertools import chain, filterfalse, pairwise
@@ -41,6 +42,17 @@ class RankedBytes:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
 
+    def halves(self, piece: bytes) -> list[bytes]:
+        """The two pieces whose merge makes this one, which a file of ranks leaves implicit; none if no merge does."""
+        parts = [piece[place : place + 1] for place in range(len(piece))]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            if min(ranks) == math.inf:
+                return []
+            place = ranks.index(min(ranks))
+            parts[place] += parts.pop(place + 1)
+        return parts if len(parts) == 2 else []
+
     def pieces(self) -> list[bytes | None]:
         """The piece of each id, or None for an id that is not in use."""
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
