@@ -66,10 +66,10 @@ def decode(token_ids: ColumnOrName, vocabulary: RankedBytes) -> Column:
 
 def concatenated(indexes: ColumnOrName, pieces: list[bytes | None]) -> Column:
     """The pieces at the given indexes, in a row."""
-    table = _literal(pieces, "array<binary>")
+    table, unknown = _literal(pieces, "array<binary>"), F.lit("\N{REPLACEMENT CHARACTER}".encode())
+    found = F.transform(as_column(indexes), lambda index: F.coalesce(F.get(table, index), unknown))
     # Spark joins arrays of strings but not of binaries. Casts between the two leave the bytes as they are.
-    found = F.transform(as_column(indexes), lambda index: F.get(table, index)).cast("array<string>")
-    return F.array_join(found, "", null_replacement="\N{REPLACEMENT CHARACTER}").cast("binary")
+    return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -153,7 +153,9 @@ def _commonest_words(texts: DataFrame, pattern: str, limit: int) -> DataFrame:
     counts = staged(words.groupBy("word").agg(F.expr("int(4 * log2(sum(count))) AS level")))
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
-    return counts.where(F.col("level").isin(fitting)).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    chosen = counts.where(F.col("level").isin(fitting)).select("word")
+    # Stored, so that the plan with the rank map has no shuffle: Spark would print it anew whenever it adapts one.
+    return staged(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
 
 
 def _split(batch: pa.RecordBatch, pattern: str) -> list[tuple[pa.Array, pa.ListArray]]:
