@@ -5,8 +5,6 @@ then put together from that table where they lie, and their few remaining words
 expression. Only word counts are shuffled. Python cuts texts into words and looks them up, and merges nothing.
 """
 
-import base64
-import json
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -17,10 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import ColumnOrName, as_column, named
+from careledger.llm.literals import array_literal
 from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array, text_chunks
 from careledger.llm.vocabularies import RankedBytes
 from careledger.llm.word_split import Seams, split_by_pattern
@@ -42,7 +41,7 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     A null or empty text has no ids. Null and repeated ids are carried through, row for row. ``table_words`` decides
     how often a word is merged, and has no effect on the result. The documents are read twice.
     """
-    texts, word_ids = corpus(docs), _word_encoder(vocabulary)
+    texts, word_ids = corpus(docs), _word_encoder(docs.sparkSession, vocabulary)
     common = _commonest_words(texts, vocabulary.pattern, table_words)
     table = _broadcast_as_parquet(common.select("word", word_ids(F.col("word")).alias("ids")))
     stretches = texts.mapInArrow(
@@ -56,29 +55,24 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     return stretches.select("doc_id", F.flatten(F.transform("stretches", ids_of)).alias("token_ids"))
 
 
-def decode(token_ids: ColumnOrName, vocabulary: RankedBytes) -> Column:
+def decode(token_ids: ColumnOrName, vocabulary: RankedBytes, spark: SparkSession | None = None) -> Column:
     """The bytes that the ids stand for, as binary, since part of a text's ids need not end on a whole character.
 
-    No ids give no bytes and a null array gives null. An id that is null or not in the vocabulary gives U+FFFD.
+    No ids give no bytes and a null array gives null. An id that is null or not in the vocabulary gives U+FFFD. The
+    column is for the frames of ``spark``, by default the active session.
     """
-    return concatenated(token_ids, vocabulary.pieces())
+    return concatenated(token_ids, vocabulary.pieces(), spark or SparkSession.active())
 
 
-def concatenated(indexes: ColumnOrName, pieces: list[bytes | None]) -> Column:
+def concatenated(indexes: ColumnOrName, pieces: list[bytes | None], spark: SparkSession) -> Column:
     """The pieces at the given indexes, in a row."""
-    table, unknown = _literal(pieces, "array<binary>"), F.lit("\N{REPLACEMENT CHARACTER}".encode())
-    found = F.transform(as_column(indexes), lambda index: F.coalesce(F.get(table, index), unknown))
     # Spark joins arrays of strings but not of binaries. Casts between the two leave the bytes as they are.
-    return F.array_join(found.cast("array<string>"), "").cast("binary")
-
-
-def _literal(value: list, kind: str) -> Column:
-    """A large constant as one expression, which the optimizer folds into a literal. JSON holds bytes in base64."""
-    spelt = json.dumps(value, separators=(",", ":"), default=lambda piece: base64.b64encode(piece).decode())
-    return F.from_json(F.lit(spelt), kind)
+    table, unknown = array_literal(spark, pa.array(pieces, pa.binary()), "string"), F.lit("\N{REPLACEMENT CHARACTER}")
+    found = F.transform(as_column(indexes), lambda index: F.coalesce(F.get(table, index), unknown))
+    return F.array_join(found, "").cast("binary")
 
 
-def _rank_map(vocabulary: RankedBytes) -> Column:
+def _rank_map(spark: SparkSession, vocabulary: RankedBytes) -> Column:
     """The piece that each pair makes. Spark searches a map entry by entry, so a checksum cuts it into small ones."""
     codes = {piece: piece[0] if len(piece) == 1 else 256 + rank for piece, rank in vocabulary.ranks.items()}
     if max(codes.values()) >= 16 ** (_PIECE_BYTES - 1):
@@ -88,17 +82,17 @@ def _rank_map(vocabulary: RankedBytes) -> Column:
         if halves := vocabulary.halves(piece):
             pair = ",".join(f"{codes[half]:05X}" for half in halves)
             buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = code
-    return _literal(buckets, "array<map<string, int>>")
+    return array_literal(spark, pa.array(buckets, pa.map_(pa.string(), pa.int32())), "map<string, int>")
 
 
-def _word_encoder(vocabulary: RankedBytes) -> Callable[[Column], Column]:
+def _word_encoder(spark: SparkSession, vocabulary: RankedBytes) -> Callable[[Column], Column]:
     """An expression for the ids of a word: a fold that starts from its bytes and merges until no pair has a rank.
 
     A step merges all occurrences of the best pair, from the left. That is the same as merging them one by one, since in
     a trained vocabulary a merge only makes way for later ranks. So a long word takes a pass per different merge.
     """
-    rank_map = _rank_map(vocabulary)
-    byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    rank_map = _rank_map(spark, vocabulary)
+    byte_ids = array_literal(spark, pa.array([vocabulary.ranks[bytes([byte])] for byte in range(256)]), "int")
 
     def starts(pieces: Column) -> Column:
         return F.sequence(F.lit(1), F.length(pieces), F.lit(_PIECE_BYTES))
@@ -154,8 +148,7 @@ def _commonest_words(texts: DataFrame, pattern: str, limit: int) -> DataFrame:
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
     chosen = counts.where(F.col("level").isin(fitting)).select("word")
-    # Stored, so that the plan with the rank map has no shuffle: Spark would print it anew whenever it adapts one.
-    return staged(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+    return chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def _split(batch: pa.RecordBatch, pattern: str) -> list[tuple[pa.Array, pa.ListArray]]:

@@ -64,8 +64,8 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenated("token_ids", as_uint32), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(byte_bpe.concatenated("token_ids", as_uint32, spark), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("token_ids", vocabulary, spark), 256).alias("decoded_sha256"),
     )
 
 

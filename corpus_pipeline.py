@@ -54,7 +54,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return byte_bpe.encode(docs, vocabulary).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(byte_bpe.decode("token_ids", vocabulary), 256),
+            "decoded_sha256": F.sha2(byte_bpe.decode("token_ids", vocabulary, spark), 256),
         }
     )
 

@@ -43,6 +43,14 @@ def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, vocabula
     assert values(rows, byte_bpe.decode("ids", vocabulary)) == [b"\xc3", b"", None, "a���".encode()]
 
 
+def test_a_session_of_its_own_gets_the_vocabulary_without_spelling_it_out_in_plans(spark, vocabulary):
+    session = spark.newSession()
+    encoded = byte_bpe.encode(documents(session, [(1, "Unheardofword")]), vocabulary)
+    decoded = encoded.select(byte_bpe.decode("token_ids", vocabulary, session).alias("decoded"))
+    assert values(decoded) == [b"Unheardofword"]
+    assert len(physical_plan(decoded)) < len(vocabulary.ranks)
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert byte_bpe.encode(documents(spark, []), vocabulary).collect() == []
 
