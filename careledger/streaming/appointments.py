@@ -14,12 +14,11 @@ from careledger.functions.dates import utc_date
 from careledger.operators.changes import KEY, winning_changes
 from careledger.operators.dedup import first_rows, latest_per_key
 from careledger.operators.followups import attach_contacts
-from careledger.operators.joins import copy_spread
+from careledger.operators.joins import skew_join
 from careledger.operators.trends import revised_weekly_kpis, weekly_kpis
-from careledger.session import shuffle_partitions
 from careledger.sources.scratch import cached, staged
 from careledger.sources.store import StoredTable
-from careledger.streaming.runner import LiveTable, on_days, sharing_keys, start
+from careledger.streaming.runner import LiveTable, append_batch, distinct_rows, on_days, sharing_keys, start
 
 
 def keep_appointment_state(updates: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -43,10 +42,7 @@ def keep_weekly_kpis(ops: DataFrame, folder: str, every: str | None = None) -> L
     kpis = StoredTable(ops.sparkSession, f"{folder}/weekly_kpis")
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        if records.version() >= batch_id:
-            # The rows are stored already, but Spark saves its state only for a batch that was read.
-            changed.write.format("noop").mode("append").save()
-        fresh = records.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        fresh = append_batch(records, changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         if kpis.version() >= batch_id:
             return
         if not kpis.exists():
@@ -62,31 +58,62 @@ def keep_weekly_kpis(ops: DataFrame, folder: str, every: str | None = None) -> L
     return LiveTable(start(state.select(KEY, *days, "latest.*").drop("logged_at"), folder, refresh, every), kpis.read)
 
 
-def no_show_alerts(no_shows: DataFrame, threshold: int = rules.REPEAT_NO_SHOWS) -> DataFrame:
-    """From one row per missed appointment: the patients who reached the threshold, and when they did."""
-    totals = no_shows.groupBy("patient_id").agg(*named(total_noshows=F.count("*"), last_noshow_at=F.max("missed_at")))
-    reached = (
-        first_rows(no_shows, ["patient_id"], ["missed_at"], threshold)
-        .groupBy("patient_id")
-        .agg(F.max("missed_at").alias("alerted_at"))
+def _no_show_state(ops: DataFrame) -> DataFrame:
+    """A row for each missed appointment, and one without an appointment that has the patient's ``total_noshows``.
+
+    ``missed_at`` is the time of an appointment's first record, and ``logged_on`` the day of either one's last.
+    """
+    missed = ops.where(is_no_show() & filled("patient_id", KEY))
+    counted = distinct_rows(missed, ["patient_id", KEY]).selectExpr("patient_id", "true AS is_new")
+    timed = missed.selectExpr("patient_id", "logged_at", f"explode(array({KEY}, NULL)) AS {KEY}")
+    figures = named(
+        total_noshows=F.count("is_new"),
+        missed_at=F.min(F.when(filled(KEY), F.col("logged_at"))),
+        logged_on=F.max(utc_date("logged_at")),
     )
-    alerts = totals.where(F.col("total_noshows") >= threshold).join(reached, "patient_id")
-    return alerts.select("patient_id", "total_noshows", "alerted_at", "last_noshow_at")
+    return timed.unionByName(counted, allowMissingColumns=True).groupBy("patient_id", KEY).agg(*figures)
+
+
+def _revised_alerts(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The alerts of the patients that a batch names, with a null ``alerted_at`` where the earlier one stands.
+
+    Only the no-shows ``since`` a patient's earliest fresh one are looked up. The total says how many came before.
+    """
+    spans = named(total_noshows=F.max("total_noshows"), since=F.min("missed_at"), logged_on=F.max("logged_on"))
+    patients = fresh.groupBy("patient_id").agg(*spans).where(F.col("total_noshows") >= rules.REPEAT_NO_SHOWS)
+    recent = on_days(history.where(filled(KEY)), "logged_on", patients.select(utc_date("since"), "logged_on"))
+    no_shows = recent.groupBy("patient_id", KEY).agg(F.min("missed_at").alias("missed_at"))
+    later = staged(skew_join(no_shows, patients, ["patient_id"], "inner", spread_by=[KEY]).where("missed_at >= since"))
+    totals = later.groupBy("patient_id", "total_noshows").agg(
+        *named(earlier=F.col("total_noshows") - F.count("*"), last_noshow_at=F.max("missed_at"))
+    )
+    firsts = first_rows(later, ["patient_id"], ["missed_at"], rules.REPEAT_NO_SHOWS)
+    times = firsts.groupBy("patient_id").agg(F.sort_array(F.collect_list("missed_at")).alias("times"))
+    alerted_at = F.get("times", (rules.REPEAT_NO_SHOWS - 1 - F.col("earlier")).cast("int"))
+    return totals.join(times, "patient_id").withColumn("alerted_at", alerted_at).drop("earlier", "times")
 
 
 def keep_no_show_alerts(ops: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Keep one retention alert per patient with repeated no-shows. A batch restates only the patients it names."""
-    no_shows = StoredTable(ops.sparkSession, f"{folder}/no_shows", ["patient_id", KEY])
+    """Keep one retention alert per patient with repeated no-shows, read together with the patient's running totals.
+
+    A no-show is timed at its first record. A batch restates only the patients it names, from the days between their
+    fresh no-shows and their last records, and rewrites an alert only if it may have been due earlier.
+    """
+    history = StoredTable(ops.sparkSession, f"{folder}/logged_no_shows", ordered_by="logged_on")
+    totals = StoredTable(ops.sparkSession, f"{folder}/totals", ["patient_id"])
     alerts = StoredTable(ops.sparkSession, f"{folder}/alerts", ["patient_id"])
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        fresh = no_shows.upsert(changed)
-        affected = sharing_keys(no_shows.read(), fresh, ["patient_id"]) if no_shows.version() else fresh
-        alerts.upsert(no_show_alerts(affected))
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        fresh = append_batch(history, changed, batch_id)
+        with cached(_revised_alerts(history.read(), fresh)) as revised:
+            totals.upsert(revised.drop("alerted_at"))
+            alerts.upsert(revised.where(filled("alerted_at")).select("patient_id", "alerted_at"))
+
+    def read() -> DataFrame:
+        both = alerts.read().join(totals.read(), "patient_id")
+        return both.select("patient_id", "total_noshows", "alerted_at", "last_noshow_at")
 
-    missed = ops.where(is_no_show() & filled(*no_shows.keys))
-    first_seen = missed.groupBy(no_shows.keys).agg(F.min("logged_at").alias("missed_at"))
-    return LiveTable(start(first_seen, folder, refresh, every), alerts.read)
+    return LiveTable(start(_no_show_state(ops), folder, refresh, every), read)
 
 
 def keep_followup_queue(ops: DataFrame, patients: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -108,9 +135,7 @@ def keep_scheduling_conflicts(ops: DataFrame, folder: str, every: str | None = N
     visit = [*patient_day, KEY]
     conflicts = StoredTable(ops.sparkSession, f"{folder}/conflicts", patient_day)
 
-    # A stream sends all copies of a row to one task to drop them, so they are first thinned out in separate lanes.
-    lane = F.pmod(copy_spread(ops), F.lit(shuffle_partitions(ops.sparkSession)))
-    copies = ops.where(is_completed() & filled(*visit)).select(*visit, lane.alias("lane"))
+    visits = distinct_rows(ops.where(is_completed() & filled(*visit)), visit)
     sizes = named(same_day_visits=F.count("*"), first_appointment_id=F.min(KEY), last_appointment_id=F.max(KEY))
-    days = copies.dropDuplicates().dropDuplicates(visit).groupBy(patient_day).agg(*sizes).where("same_day_visits > 1")
+    days = visits.groupBy(patient_day).agg(*sizes).where("same_day_visits > 1")
     return LiveTable(start(days, folder, lambda changed, _: conflicts.upsert(changed), every), conflicts.read)

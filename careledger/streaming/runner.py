@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careledger.operators.joins import copy_spread, skew_join
-from careledger.session import preferring
+from careledger.session import preferring, shuffle_partitions
+from careledger.sources.store import StoredTable
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +41,21 @@ class LiveTable:
         return self.read()
 
 
+def distinct_rows(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once, in the batch in which it first arrives."""
+    # A stream sends all copies of a row to one task to drop them, so they are first thinned out in separate lanes.
+    lane = F.pmod(copy_spread(stream), F.lit(shuffle_partitions(stream.sparkSession)))
+    return stream.select(*columns, lane.alias("_lane")).dropDuplicates().dropDuplicates(list(columns)).drop("_lane")
+
+
+def append_batch(history: StoredTable, changed: DataFrame, batch_id: int) -> DataFrame:
+    """Add the batch of a stateful stream to its history once, and return the rows as stored."""
+    if history.version() >= batch_id:
+        # The rows are stored already, but Spark saves its state only for a batch that was read.
+        changed.write.format("noop").mode("append").save()
+    return history.append(changed, batch_id)
+
+
 def sharing_keys(history: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share ``keys`` with some ``fresh`` row."""
     spread = history.withColumn("_row", copy_spread(history))

@@ -65,6 +65,7 @@ BATCHES = 20
 FEED_TIMES = {"operational_logs": "logged_at", "crm_exports": "synced_at"}
 STREAMS = {
     appointments.keep_weekly_kpis: ["operational_logs"],
+    appointments.keep_no_show_alerts: ["operational_logs"],
     appointments.keep_scheduling_conflicts: ["operational_logs"],
     reconciliation.keep_reconciling: list(FEED_TIMES),
 }

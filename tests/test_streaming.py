@@ -77,6 +77,25 @@ def test_the_final_table_does_not_depend_on_arrival_or_restarts(spark, tmp_path,
     assert all(session.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
+def test_late_records_move_the_times_of_an_alert_and_repeats_are_not_counted(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # Each batch as the days of June on which appointments were logged, and the count, alert day and last day after it.
+    batches = [
+        ({"A1": 5, "A2": 10}, (2, 10, 10)),
+        ({"A3": 20}, (3, 10, 20)),
+        ({"A3": 2}, (3, 5, 10)),
+        ({"A4": 8, "A2": 25}, (4, 5, 10)),
+    ]
+    for part, (days, expected) in enumerate(batches):
+        missed = [{"appointment_id": key, "logged_at": f"2024-06-{day:02d} 12:00"} for key, day in days.items()]
+        rows = arrow_table(OPS, [{**row, "patient_id": "P1", "status": "No-Show"} for row in missed])
+        land(tmp_path, OPS, part, rows)
+        live = appointments.keep_no_show_alerts(stream_table(session, str(tmp_path), OPS), str(tmp_path / "live"))
+        found = live.final().selectExpr("total_noshows", "day(alerted_at) AS alerted", "day(last_noshow_at) AS last")
+        assert values(found) == [expected]
+
+
 def test_a_late_confirmation_withdraws_an_issue_while_the_job_runs(spark, tmp_path):
     record = {"appointment_id": "A1", "status": "Completed", "logged_at": "2024-06-01", "synced_at": "2024-06-02"}
     land(tmp_path, OPS, 0, arrow_table(OPS, [record]))
