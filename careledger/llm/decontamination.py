@@ -1,12 +1,12 @@
 """Finding benchmark items in training documents, whether copied, edited or partly reworded.
 
-1. One pass notes where the corpus has word n-grams of the benchmark, and each of these is counted over all texts.
-2. An item's rare n-grams are its seeds. Joining on them pairs it with the passages around their occurrences.
+1. One pass notes where the corpus has word n-grams of the benchmark.
+2. All n-grams of an item are its seeds. Joining on them pairs it with the passages around their occurrences.
 3. Each such passage is aligned with the item by Smith-Waterman, which allows changed, added and dropped words.
 
-Rarity is judged within an item: its commonest n-grams are set aside, however common the rest may be. A fixed limit on
-the count would lose the very items that have leaked most widely. Equal texts are searched and aligned once. The
-benchmark may have any size, since only Bloom filters of bounded size are sent to all tasks.
+Even the commonest n-gram may be the only one that an edited copy keeps, so its pairs are spread over tasks and none is
+left out. Equal texts are searched and aligned once. The benchmark may have any size, since only Bloom filters of
+bounded size are sent to all tasks.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
-from careledger.llm.alignment import MATCH, align
+from careledger.llm.alignment import GAP, MATCH, align
 from careledger.llm.bloom import BloomFilter
 from careledger.llm.texts import list_array, map_texts, struct_array, whole_text
 from careledger.llm.words import mix, places_within, split_words
@@ -30,23 +30,21 @@ from careledger.sources.scratch import staged
 class LeakRules:
     """What counts as a leak. Case, punctuation and spacing never matter.
 
-    Seeds are ``seed_words`` long. The commonest ``common_share`` of an item's n-grams, up to ``most_common`` of them,
-    are not seeds, so a passage that keeps more than that is sure to be aligned. Shorter items are not sought.
+    Seeds are ``seed_words`` long: a copy is aligned if it keeps that many words of the item in a row, anywhere. Shorter
+    items are not sought.
 
     An alignment is a leak if it scores like an exact copy of ``min_share`` of the item. It must be worth at least
     ``min_words`` words, or the whole of a shorter item, and ``enough_words`` suffice however long the item is.
     """
 
     seed_words: int = 3
-    common_share: float = 0.2
-    most_common: int = 12
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 30
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.min_words) < 1 or not 0 <= self.common_share < 1:
-            raise ValueError("seed_words and min_words must be positive, and common_share from 0 to below 1")
+        if min(self.seed_words, self.min_words) < 1:
+            raise ValueError("seed_words and min_words must be positive")
 
     def required_points(self, item_words: Column) -> Column:
         """The alignment points that make a leak of an item of this length."""
@@ -101,7 +99,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Da
     sought = _grams(rules.seed_words, BloomFilter.of(item_grams, "gram"))
     rows = staged(docs.select("doc_id", *named(text_key=_text_key(), grams=sought)))
     hits = rows.select("text_key", F.inline("grams")).distinct()
-    passages = staged(_passages(hits, _seeds(item_grams, hits, rules)))
+    passages = staged(_passages(hits, _seeds(item_grams)))
 
     suspects = docs.select(_text_key().alias("text_key"), "text")
     suspects = suspects.where(BloomFilter.of(passages, "text_key").admits("text_key")).dropDuplicates(["text_key"])
@@ -143,29 +141,24 @@ def _grams(length: int, only: BloomFilter | None = None) -> Column:
     return map_texts(grams, "array<struct<gram: long, place: int>>")
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item's rare n-grams. How common one is counts the pairs it would make: occurrences times items."""
+def _seeds(item_grams: DataFrame) -> DataFrame:
+    """Each item's distinct n-grams, with their ``earliest`` and ``latest`` place in it."""
     places = named(earliest=F.min("place"), latest=F.max("place"))
-    grams = item_grams.groupBy("item_key", "item_words", "gram").agg(*places)
-    sides = grams.selectExpr("gram", "1 AS items", "0 AS texts").union(hits.selectExpr("gram", "0", "1"))
-    counts = staged(sides.groupBy("gram").agg(F.expr("sum(items) * sum(texts) AS pairs")))
-    item = Window.partitionBy("item_key")
-    set_aside = F.least(F.count("*").over(item) * rules.common_share, F.lit(rules.most_common))
-    is_rare = F.row_number().over(item.orderBy(F.desc("pairs"), "gram")) > set_aside
-    ranked = skew_join(grams, counts, ["gram"], "inner", spread_by=["item_key"]).withColumn("is_rare", is_rare)
-    return staged(ranked.where("is_rare AND pairs > 0").drop("is_rare", "pairs"))
+    return staged(item_grams.groupBy("item_key", "item_words", "gram").agg(*places))
 
 
 def _passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words from ``first`` to before ``last`` in which a copy of an item may lie.
 
-    A seed says where the copy would begin. Seeds that roughly agree on that share a passage, which leaves room for the
-    item's length in added words on either side.
+    A seed says where the copy would begin. Seeds that roughly agree on that share a passage, which leaves room on
+    either side for the rest of the item and for as many added words as its matches could pay for.
     """
-    seeded = skew_join(hits, seeds, ["gram"], "inner", spread_by=["text_key", "place"])
+    seeded = skew_join(hits, seeds, ["gram"], "inner", spread_by=["text_key", "place"], spread_right_by=["item_key"])
     together = seeded.groupBy("text_key", "item_key", F.expr("(place - earliest) DIV item_words AS stretch"))
-    first = F.expr("greatest(min(place - latest - item_words), 0)")
-    return together.agg(*named(first=first, last=F.expr("max(place - earliest + 2 * item_words)"))).drop("stretch")
+    reach = 1 - MATCH // GAP
+    first = F.expr(f"greatest(min(place - {reach} * latest), 0)")
+    last = F.expr(f"max(place + {reach} * (item_words - earliest))")
+    return together.agg(*named(first=first, last=last)).drop("stretch")
 
 
 def _leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,11 @@ def best_points(item, passage) -> int:
     return table.max()
 
 
+def best_score(item: str, text: str) -> float:
+    item_words, words = (split_words([one]).hashes.tolist() for one in (item, text))
+    return best_points(item_words, words) / (MATCH * len(item_words))
+
+
 @settings(deadline=None)
 @given(*[st.lists(st.integers(0, 3), max_size=14)] * 2)
 def test_alignment_equals_the_full_table(item, passage):
@@ -75,6 +80,35 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(cluster_like):
         assert score == pytest.approx(best_points(item, text) / (MATCH * len(item)))
 
 
+def test_items_that_leaked_only_as_edited_copies_score_as_in_the_full_table(cluster_like):
+    dice = random.Random(0)
+    items = [prose(dice, length) for length in (20, 30, 40, 50, 59)]
+    # Made up for the test: the only copy of each item has three of every ten words changed.
+    copies = [["changed" if n % 10 in (2, 5, 8) else word for n, word in enumerate(item.split())] for item in items]
+    texts = [" ".join([prose(dice, 30), *copy, prose(dice, 30)]) for copy in copies]
+    found = find_leaks(documents(cluster_like, enumerate(texts)), benchmark(cluster_like, enumerate(items)))
+    expected = [(n, n, best_score(item, texts[n])) for n, item in enumerate(items)]
+    assert sorted(values(found, "doc_id", "item_id", "score")) == expected
+
+
+def test_a_copy_is_found_by_a_trigram_that_all_documents_hold(cluster_like):
+    words = ITEMS[0].split()
+    # Made up for the test: the copy keeps no three words in a row but the item's first.
+    copy = " ".join("changed" if n and n % 3 == 0 else word for n, word in enumerate(words))
+    rows = [(0, copy), *((n, f"{n} {' '.join(words[:3])}") for n in range(1, 3000))]
+    found = find_leaks(documents(cluster_like, rows), benchmark(cluster_like, enumerate(ITEMS)))
+    assert values(found, "doc_id", "item_id", "score") == [(0, 0, best_score(ITEMS[0], copy))]
+
+
+def test_a_padded_copy_is_aligned_to_its_far_end(spark):
+    words = ITEMS[3].split()
+    # Made up for the test: words are added everywhere but in the item's first or last trigram.
+    padded = [word + " added" * (1 + n % 2) for n, word in enumerate(words)]
+    texts = [" ".join(words[:2] + padded[2:]), " ".join(padded[:-3] + words[-3:])]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(3, ITEMS[3])]))
+    assert sorted(values(found, "doc_id", "score")) == [(n, best_score(ITEMS[3], text)) for n, text in enumerate(texts)]
+
+
 def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     dice = random.Random(0)
     rows = [(n, f"{prose(dice, 30)} {ITEMS[1] if n % 3 else ''} {ITEMS[0] if n == 1 else ''}") for n in range(300)]
