@@ -1,5 +1,6 @@
 """Smith-Waterman local alignment of two sequences of words, with a linear gap cost."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(points, end - length, end)
 
 
+def most_points(item: list[int], passage: list[int]) -> int:
+    """A quick bound that no alignment of the two exceeds.
+
+    Only shared words can match, and two successive matches are either a shared pair of words or have an edit between.
+    """
+    words = sum(map(set(passage).__contains__, item))
+    pairs = sum(map(set(pairwise(passage)).__contains__, pairwise(item)))
+    return MATCH * words + max(MISMATCH, GAP) * max(words - 1 - pairs, 0)
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The highest cell of the table, which is the first on a tie, with its row and column."""
     best, row = (0, 0, 0), np.zeros(len(passage) + 1, np.int64)

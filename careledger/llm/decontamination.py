@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import named
-from careledger.llm.alignment import GAP, MATCH, align
+from careledger.llm.alignment import GAP, MATCH, align, most_points
 from careledger.llm.bloom import BloomFilter
 from careledger.llm.texts import list_array, map_texts, struct_array, whole_text
 from careledger.llm.words import mix, places_within, split_words
@@ -40,7 +40,7 @@ class LeakRules:
     seed_words: int = 3
     min_share: float = 0.5
     min_words: int = 8
-    enough_words: int = 30
+    enough_words: int = 13
 
     def __post_init__(self) -> None:
         if min(self.seed_words, self.min_words) < 1:
@@ -167,8 +167,8 @@ def _leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = batch.select(["text_key", "item_key", "first", "required"]).to_pylist()
         for pair, *sequences in zip(pairs, batch["item"], batch["passage"]):
             item, passage = (sequence.values.to_numpy() for sequence in sequences)
-            # No alignment can match more words than the two have in common, which settles most chance seeds.
-            if MATCH * sum(map(set(passage.tolist()).__contains__, item.tolist())) < pair["required"]:
+            # The bound settles most chance seeds without an alignment.
+            if most_points(item.tolist(), passage.tolist()) < pair["required"]:
                 continue
             points, start, end = align(item, passage)
             if points >= pair["required"]:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careledger.llm import queries
-from careledger.llm.alignment import GAP, MATCH, MISMATCH, align
+from careledger.llm.alignment import GAP, MATCH, MISMATCH, align, most_points
 from careledger.llm.bloom import BloomFilter
 from careledger.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from careledger.llm.words import split_words
@@ -43,6 +43,12 @@ def test_alignment_equals_the_full_table(item, passage):
     assert points == best_points(item, passage) == best_points(item, passage[start:end])
 
 
+@settings(deadline=None, max_examples=1000)
+@given(*[st.lists(st.integers(0, 7), max_size=14)] * 2)
+def test_no_alignment_exceeds_the_quick_bound(item, passage):
+    assert best_points(item, passage) <= most_points(item, passage)
+
+
 def test_words_ignore_case_punctuation_and_spacing():
     words = split_words(["“Café”—it's  OPEN!", "", "café it s open", "漢字x"])
     assert words.counts.tolist() == [4, 0, 4, 3]
@@ -109,6 +115,17 @@ def test_a_padded_copy_is_aligned_to_its_far_end(spark):
     assert sorted(values(found, "doc_id", "score")) == [(n, best_score(ITEMS[3], text)) for n, text in enumerate(texts)]
 
 
+def test_an_excerpt_of_thirteen_words_is_a_leak_however_long_the_item(spark):
+    dice = random.Random(0)
+    items = [prose(dice, 59), ITEMS[3]]
+    excerpts = [items[item].split()[20 : 20 + length] for item, length in [(0, 25), (0, 13), (1, 13), (0, 12)]]
+    docs = documents(spark, [(n, " ".join(["before", *excerpt, "after"])) for n, excerpt in enumerate(excerpts)])
+    sought = benchmark(spark, enumerate(items))
+    expected = [(0, True, 0, 25 / 59), (1, True, 0, 13 / 59), (2, True, 1, 13 / 200), (3, False, None, 0)]
+    assert sorted(values(flag_contamination(docs, sought))) == expected
+    assert values(drop_contaminated(docs, sought), "doc_id") == [3]
+
+
 def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     dice = random.Random(0)
     rows = [(n, f"{prose(dice, 30)} {ITEMS[1] if n % 3 else ''} {ITEMS[0] if n == 1 else ''}") for n in range(300)]
