@@ -8,6 +8,9 @@ number, are learnt by expectation maximisation without any labels.
 
 Two records are compared if they share a block. The values that make up a block cap the evidence that any pair in it can
 have, so a block is passed over exactly when that cap is too low. That holds for blocks of every size and loses no pair.
+
+Pairs grow faster than the register, because there are only so many names and birth dates. So the records travel to
+their blocks and are compared there: only counts and likely duplicates leave a task.
 """
 
 import math
@@ -15,11 +18,11 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from careledger.operators.identity import IDENTITY
-from careledger.operators.joins import skew_join
+from careledger.operators.joins import skew_join, split_hot
 from careledger.sources.scratch import staged
 
 LEVELS = ("equal", "close", "different")
@@ -32,7 +35,7 @@ CLOSE = {
     "gender": "false",
     "channel": "false",
 }
-_INITIALS = "left(first_name, 1), left(last_name, 1)"
+_INITIALS = "left({side}.first_name, 1), left({side}.last_name, 1)"
 # Each kind of block: the identity fields that are equal within it, and anything else that its records share.
 BLOCKS = {
     ("first_name", "last_name", "dob"): (),
@@ -75,13 +78,19 @@ def compared_fields(patients: DataFrame) -> DataFrame:
         )
     )
     for field in IDENTITY:
-        holders = people.groupBy(field).agg(F.count("*").alias(f"{field}_holders"))
+        # Stored, so that Spark sees how few the values are and need not shuffle the patients to them.
+        holders = staged(people.groupBy(field).agg(F.count("*").alias(f"{field}_holders")))
         counted = skew_join(counted, holders, [field], "left", spread_by=["patient_id"])
     return staged(counted)
 
 
 def candidate_pairs(people: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
-    """The pairs ``id_a`` < ``id_b`` of every block in which the model allows a pair to reach ``min_probability``.
+    """The pairs ``id_a`` < ``id_b`` of every block in which the model allows a pair to reach ``min_probability``."""
+    return _candidates(people, model, min_probability).selectExpr("a.patient_id AS id_a", "b.patient_id AS id_b")
+
+
+def _searched_blocks(model: MatchModel, min_probability: float) -> list[str]:
+    """For each kind of block, SQL for whether the block of the record ``a`` has to be searched.
 
     A pair with a further equal field also lies in the block of all its equal fields, so the cap of a block need only
     allow for unequal ones. The commoner a block's values, the lower its cap, which is what keeps large blocks out.
@@ -94,16 +103,42 @@ def candidate_pairs(people: DataFrame, model: MatchModel, min_probability: float
     # The margins cover the rounding of the reported weight and probability.
     least = max(min_probability - 0.0001, 1e-300)
     needed = math.log2(least / (1 - least) / model.prior_odds) - 0.01
-    blocks = []
-    for number, (equal, also_shared) in enumerate(BLOCKS.items()):
-        earned = (f"log2({model.rates[field]['equal'] * model.population} / {field}_holders)" for field in equal)
+    reaches = {}
+    for equal in BLOCKS:
+        earned = (f"log2({model.rates[field]['equal'] * model.population} / a.{field}_holders)" for field in equal)
         cap = f"{' + '.join(earned)} + {sum(most_bits(field) for field in CLOSE if field not in equal)}"
-        name = ", '/', ".join([f"'{number}'", *equal, *also_shared])
-        blocks.append(f"IF({cap} >= {needed}, concat({name}), NULL)")
-    filed = people.selectExpr("patient_id", f"stack({len(blocks)}, {', '.join(blocks)}) AS block").dropna()
-    sides = filed.toDF("id_a", "block"), filed.toDF("id_b", "block")
-    pairs = skew_join(*sides, ["block"], "inner", spread_by=["id_a"], spread_right_by=["id_b"])
-    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+        reaches[equal] = f"({cap} >= {needed})"
+
+    def enclosing(equal: tuple[str, ...]) -> list[str]:
+        return [reaches[fewer] for fewer, also_shared in BLOCKS.items() if set(fewer) < set(equal) and not also_shared]
+
+    # A block inside another that is searched has no pair to add.
+    return [" AND NOT ".join([reaches[equal], *enclosing(equal)]) for equal in BLOCKS]
+
+
+def _candidates(people: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
+    """The records ``a`` and ``b`` of each of the ``candidate_pairs``, in the task that holds their block.
+
+    A pair that shares several searched blocks belongs to the first of them, so it comes once without being shuffled.
+    """
+    blocks, shared = [], []
+    for (equal, also_shared), searched in zip(BLOCKS.items(), _searched_blocks(model, min_probability)):
+        values = [*(f"{{side}}.{field}" for field in equal), *also_shared]
+        ours, theirs = ([value.format(side=side) for value in values] for side in "ab")
+        known = " AND ".join(f"{value} IS NOT NULL" for value in ours)
+        blocks.append(f"IF({known} AND {searched}, xxhash64({', '.join(ours)}), NULL)")
+        shared.append(" AND ".join([*(f"{our} = {their}" for our, their in zip(ours, theirs)), searched]))
+    filed = people.selectExpr("struct(*) AS a").selectExpr(
+        "a", "a.patient_id AS id_a", f"posexplode(array({', '.join(blocks)})) AS (kind, block)"
+    )
+    keys = ["block", "kind"]
+    crowded, ordinary = split_hot(filed.where("block IS NOT NULL"), keys, spread_by=["id_a"], multiplies=True)
+    gathered = ordinary.withColumn("members", F.collect_list("a").over(Window.partitionBy(*keys)))
+    partners = crowded.withColumnsRenamed({"a": "b", "id_a": "id_b"})
+    spread = skew_join(crowded, partners, keys, "inner", spread_by=["id_a"], spread_right_by=["id_b"])
+    pairs = gathered.selectExpr("kind", "a", "explode(members) AS b").union(spread.select("kind", "a", "b"))
+    first_shared = " ".join(f"WHEN {condition} THEN {kind}" for kind, condition in enumerate(shared))
+    return pairs.where(f"a.patient_id < b.patient_id AND kind = CASE {first_shared} END").drop("kind")
 
 
 def _levels() -> list[str]:
@@ -150,17 +185,25 @@ def _bits(rates: Mapping[str, Mapping[str, float | str]]) -> str:
     return " + ".join(f"CASE {field} {whens} ELSE 0 END" for field, whens in cases.items())
 
 
-def compare_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
-    """For rows of ``id_a`` and ``id_b``: each field's level, and the bits of their chance between strangers."""
+def _with_records(pairs: DataFrame, people: DataFrame) -> DataFrame:
     for side, other in (("a", "b"), ("b", "a")):
         details = people.selectExpr(f"patient_id AS id_{side}", f"struct(*) AS {side}")
         pairs = skew_join(pairs, details, [f"id_{side}"], "inner", spread_by=[f"id_{other}"])
+    return pairs
+
+
+def compare_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
+    """For rows of ``id_a`` and ``id_b``: each field's level, and the bits of their chance between strangers."""
+    return _compared(_with_records(pairs, people), model)
+
+
+def _compared(pairs: DataFrame, model: MatchModel) -> DataFrame:
     strangers = model.stranger_rates
     by_value = {field: {**strangers[field], "equal": f"a.{field}_holders / {model.population}"} for field in IDENTITY}
     name_a, name_b = (f"concat({side}.first_name, ' ', {side}.last_name)" for side in "ab")
     return pairs.selectExpr("*", *_levels()).selectExpr(
-        "id_a AS patient_id_a",
-        "id_b AS patient_id_b",
+        "a.patient_id AS patient_id_a",
+        "b.patient_id AS patient_id_b",
         *CLOSE,
         f"(a.dob = b.dob AND levenshtein({name_a}, {name_b}, 1) >= 0) IS NOT TRUE AS missed_by_rules",
         f"{_bits({**strangers, **by_value})} AS stranger_bits",
@@ -175,7 +218,7 @@ def learn_model(people: DataFrame) -> MatchModel:
     population = max(people.count(), 2)
     strangers = _stranger_rates(people, population)
     model = MatchModel(dict.fromkeys(CLOSE, STARTING_RATES), strangers, population, population)
-    compared = compare_pairs(staged(candidate_pairs(people, model, LEARNING_PROBABILITY)), people, model)
+    compared = _compared(_candidates(people, model, LEARNING_PROBABILITY), model)
     counts = compared.groupBy(*CLOSE, F.round("stranger_bits").alias("bits")).count()
     patterns = sorted((pattern.asDict() for pattern in counts.collect()), key=str)
     for _ in range(200):
@@ -192,10 +235,13 @@ def learn_model(people: DataFrame) -> MatchModel:
 
 def score_pairs(pairs: DataFrame, people: DataFrame, model: MatchModel) -> DataFrame:
     """For rows of ``id_a`` and ``id_b``: each field's level, the evidence in bits, and the chance of a match."""
+    return _scored(compare_pairs(pairs, people, model), model)
+
+
+def _scored(compared: DataFrame, model: MatchModel) -> DataFrame:
     probability = f"round(1 / (1 + {1 / model.prior_odds}D * pow(2, -match_weight)), 4) AS match_probability"
     return (
-        compare_pairs(pairs, people, model)
-        .selectExpr("*", f"round({_bits(model.rates)} - stranger_bits, 2) AS match_weight")
+        compared.selectExpr("*", f"round({_bits(model.rates)} - stranger_bits, 2) AS match_weight")
         .selectExpr("* EXCEPT (stranger_bits)", probability)
         .withColumnsRenamed({field: f"{field}_level" for field in CLOSE})
     )
@@ -208,6 +254,6 @@ def likely_duplicates(patients: DataFrame, min_probability: float = 0.5) -> Data
     """
     people = compared_fields(patients)
     model = learn_model(people)
-    # Stored first, or Spark would push the filter into the join and work out every level many times over.
-    scored = staged(score_pairs(staged(candidate_pairs(people, model, min_probability)), people, model))
-    return scored.where(F.col("match_probability") >= min_probability)
+    scored = _scored(_compared(_candidates(people, model, min_probability), model), model)
+    # Spark would push a plain filter below the scoring and work out every level many times over.
+    return scored.select(F.inline(F.when(F.col("match_probability") >= min_probability, F.array(F.struct("*")))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.columns import filled
 from careledger.session import shuffle_partitions
+from careledger.sources.scratch import staged
 
 # No key is hot with fewer rows. That is few, because a key that repeats on both sides yields their product.
 HOT_ROWS = 1000
@@ -82,6 +83,21 @@ def skew_join(
     return joined.drop("_slice", "_share", "_slices", "_partner_slices")
 
 
+def split_hot(
+    df: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], multiplies: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys and all other rows. Each row is on one side, together with the rest of its key.
+
+    ``spread_by`` names columns that vary within a key. Keys are hot sooner if the work on them ``multiplies`` rows.
+    """
+    # Stored, so that both sides go by the same list.
+    hot = staged(_hot_keys(df, keys, spread_by, multiplies))
+    if hot.isEmpty():
+        return df.limit(0), df
+    listed = F.broadcast(hot.select(*keys))
+    return null_safe_join(df, listed, keys, "left_semi"), null_safe_join(df, listed, keys, "left_anti")
+
+
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark's own size estimate allows it to broadcast the frame."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -99,7 +115,7 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], mult
     task_rows = f"max(_rows) OVER () / {partitions}"
     slice_rows = f"sqrt({task_rows})" if multiplies else f"{task_rows} / {SLICES_PER_PARTITION}"
     slices = f"least(ceil(_rows / greatest({slice_rows}, {ROWS_PER_SLICE})), {SLICES_PER_PARTITION * partitions})"
-    return F.broadcast(
+    return (
         df.where(F.pmod(F.xxhash64(*spread_by), F.lit(COUNTED_PARTS)) == 0)
         .groupingSets([keys, []], *keys)
         .agg(F.expr(f"count(*) * {COUNTED_PARTS} AS _rows"), F.grouping_id().alias("_totalled"))
@@ -115,10 +131,10 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], mult
 def _deal(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
     """Put each row of a hot key in one of the key's slices, and all other rows in slice 0."""
     one_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)"))
-    return null_safe_join(df, hot, keys, "left").withColumn(name, one_slice)
+    return null_safe_join(df, F.broadcast(hot), keys, "left").withColumn(name, one_slice)
 
 
 def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
     """Put each row of a hot key in all of the key's slices, and all other rows in slice 0."""
     every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return null_safe_join(df, hot, keys, "left").withColumn(name, every_slice)
+    return null_safe_join(df, F.broadcast(hot), keys, "left").withColumn(name, every_slice)

@@ -281,3 +281,37 @@ def test_a_placeholder_name_does_not_pair_everyone(spark):
     strangers = dict(zip(matching.LEVELS, (0.2, 0.01, 0.79)))
     rates = (dict.fromkeys(matching.CLOSE, levels) for levels in (matching.STARTING_RATES, strangers))
     assert matching.candidate_pairs(people, matching.MatchModel(*rates, 100, len(rows)), 0.5).isEmpty()
+
+
+def test_matching_stores_no_pair_that_it_rejects(spark, monkeypatch):
+    dice = random.Random(0)
+    # Made-up strangers, in blocks of 40 that share a birth date and their initials.
+    rows = [
+        {
+            "patient_id": f"P{n}",
+            "first_name": "a" + "".join(dice.choices("abcdefgh", k=9)),
+            "last_name": "b" + "".join(dice.choices("abcdefgh", k=9)),
+            "dob": date(1940, 1, 1) + timedelta(days=400 * (n % 50)),
+        }
+        for n in range(2000)
+    ]
+    rows += [{**row, "patient_id": f"Q{n}"} for n, row in enumerate(rows[:100])]
+    store, stored = matching.staged, []
+    monkeypatch.setattr(matching, "staged", lambda table: stored.append(store(table)) or stored[-1])
+    pairs = matching.likely_duplicates(raw(spark, "patient_records", *rows))
+    assert sorted(values(pairs, "patient_id_a", "patient_id_b")) == sorted((f"P{n}", f"Q{n}") for n in range(100))
+    assert max(table.count() for table in stored) <= len(rows)
+
+
+def test_each_pair_of_crowded_and_overlapping_blocks_comes_once(cluster_like):
+    # All share a birth date and their initials, and many a first name, a surname or both.
+    rows = [
+        {"patient_id": f"P{n}", "first_name": f"a{n % 300}", "last_name": f"b{n % 200}", "dob": "1950-01-01"}
+        for n in range(1600)
+    ]
+    people = matching.compared_fields(raw(cluster_like, "patient_records", *rows))
+    strangers = dict(zip(matching.LEVELS, (0.2, 0.00001, 0.79999)))
+    rates = (dict.fromkeys(matching.CLOSE, levels) for levels in (matching.STARTING_RATES, strangers))
+    pairs = matching.candidate_pairs(people, matching.MatchModel(*rates, 100, len(rows)), 0.5)
+    every_pair = len(rows) * (len(rows) - 1) // 2
+    assert values(pairs.selectExpr("count(*)", "count(DISTINCT id_a, id_b)")) == [(every_pair, every_pair)]
