@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +13,38 @@ from careledger.functions.dates import age_at, lead_time
 from careledger.functions.numbers import followup_ratio
 from careledger.functions.parsing import is_plain_decimal, parse_value
 from careledger.functions.text import is_padded, strip_text
-from careledger.operators.joins import skew_join
-from careledger.operators.unions import stack_labelled
+from careledger.operators.joins import copy_spread, skew_join, split_hot
+from careledger.operators.unions import stack, stack_labelled
 from careledger.schemas import DATE, TEXT, TEXT_WIDTHS, combined_schema
 
 LOADED = "loaded"
+# A task holds every key that it counts in memory, at about 100 bytes each.
+ROWS_PER_TASK = 400_000
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that are null or repeated, with the kind of ``violation`` and their ``row_count``."""
+def key_violations(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys that are null or repeated, with the kind of ``violation`` and their ``row_count``.
+
+    A larger table is counted by more tasks, not by larger ones. ``rows_per_task`` has no effect on the result.
+    """
     violation = F.when(~filled(*keys), "null_key").when(F.col("row_count") > 1, "duplicate_key")
-    counted = df.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    parts = _in_bounded_tasks(df.select(*keys), rows_per_task)
+    counted = stack(part.groupBy(*keys).agg(F.count("*").alias("row_count")) for part in parts)
     return counted.select(*keys, violation.alias("violation"), "row_count").where(filled("violation"))
 
 
+def _in_bounded_tasks(keys: DataFrame, rows_per_task: int) -> list[DataFrame]:
+    """The rows as parts that share no key, and in which no task meets many more than ``rows_per_task`` keys.
+
+    Hot keys are few, so they are counted where they lie. Counting the others before the shuffle would save little.
+    """
+    tasks = ceil(keys.count() / rows_per_task)
+    if tasks <= 1:
+        return [keys]
+    hot, others = split_hot(keys.withColumn("_copy", copy_spread(keys)), keys.columns, spread_by=["_copy"])
+    return [hot, others.drop("_copy").repartition(tasks, *keys.columns)]
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null text ``key`` the parent lacks.
 
