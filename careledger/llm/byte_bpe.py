@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.columns import ColumnOrName, as_column, named
 from careledger.llm.literals import array_literal
-from careledger.llm.texts import chunks, corpus, let, list_array, offsets_of, struct_array, text_chunks
+from careledger.llm.texts import chunks, corpus, let, list_array, map_batches, offsets_of, struct_array, text_chunks
 from careledger.llm.vocabularies import RankedBytes
 from careledger.llm.word_split import Seams, split_by_pattern
 from careledger.sources.scratch import staged
@@ -29,7 +29,7 @@ from careledger.sources.scratch import staged
 TABLE_WORDS = 1_000_000
 TABLE_WORD_BYTES = 28
 _RANK_BUCKETS = 1 << 14
-_LOOKUP_BYTES = 16 << 20
+_LOOKUP_BYTES = 4 << 20
 
 # While a word is merged, each piece is five hexadecimal digits and a comma: the value of a byte, or 256 plus a rank.
 _PIECE_BYTES = 6
@@ -44,7 +44,8 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, table_words: int = TABLE_WO
     texts, word_ids = corpus(docs), _word_encoder(docs.sparkSession, vocabulary)
     common = _commonest_words(texts, vocabulary.pattern, table_words)
     table = _broadcast_as_parquet(common.select("word", word_ids(F.col("word")).alias("ids")))
-    stretches = texts.mapInArrow(
+    stretches = map_batches(
+        texts,
         lambda batches: _looked_up(batches, vocabulary, table.value),
         "doc_id long, stretches array<struct<ids: array<int>, parts: array<binary>>>",
     )
@@ -143,7 +144,7 @@ def _commonest_words(texts: DataFrame, pattern: str, limit: int) -> DataFrame:
             words = pa.chunked_array([some.flatten() for _, some in _split(batch, pattern)], pa.binary())
             yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
-    words = texts.mapInArrow(count, "word binary, count long").where(F.length("word") <= TABLE_WORD_BYTES)
+    words = map_batches(texts, count, "word binary, count long").where(F.length("word") <= TABLE_WORD_BYTES)
     counts = staged(words.groupBy("word").agg(F.expr("int(4 * log2(sum(count))) AS level")))
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
@@ -163,23 +164,33 @@ def _broadcast_as_parquet(table: DataFrame) -> Broadcast:
     return table.sparkSession.sparkContext.broadcast([row.content for row in files.select("content").collect()])
 
 
-def _known_words(vocabulary: RankedBytes, files: list[bytes]) -> list[pa.Array]:
+def _known_words(vocabulary: RankedBytes, files: list[bytes]) -> pa.Table:
     """The table's words and their ids. A word that is in the vocabulary as a whole is that token, so those go first."""
     schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
     whole = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=schema)
     merged = (pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False).cast(schema) for file in files)
-    return [column.combine_chunks() for column in pa.concat_tables([whole, *merged]).columns]
+    return pa.concat_tables([whole, *merged])
+
+
+def _entries(words: pa.Array, known: pa.Table) -> tuple[pa.Array, pa.ListArray]:
+    """The ids of the known words that occur, preceded by each word's place among them, which is null if it has none.
+
+    Only the words that occur are hashed. A hash table of all known words would be several times their own size.
+    """
+    coded = words.dictionary_encode()
+    occurring = known.filter(pc.is_in(known["word"], coded.dictionary))
+    return pc.index_in(coded.dictionary, occurring["word"]).take(coded.indices), occurring["ids"].combine_chunks()
 
 
 def _looked_up(
     batches: Iterator[pa.RecordBatch], vocabulary: RankedBytes, files: list[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    (known, known_ids), seams = _known_words(vocabulary, files), Seams(vocabulary.ranks)
+    known, seams = _known_words(vocabulary, files), Seams(vocabulary.ranks)
     for batch in batches:
-        # Arrow hashes the whole table anew for every lookup, so one lookup covers many chunks.
+        # Every lookup goes through the whole table, so one lookup covers many chunks.
         for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), _LOOKUP_BYTES):
             split = _split(batch[rows], vocabulary.pattern)
-            entries = pc.index_in(pa.chunked_array([words.flatten() for _, words in split]), known).combine_chunks()
+            entries, known_ids = _entries(pa.concat_arrays([words.flatten() for _, words in split]), known)
             for doc_ids, words in split:
                 ids, entries = known_ids.take(entries[: len(words.values)]), entries[len(words.values) :]
                 stretches = _stretches(words.values, ids, words.offsets.to_numpy(), seams)

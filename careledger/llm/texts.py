@@ -7,13 +7,16 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import ColumnOrName, as_column
 
 # Small enough that the arrays made from one chunk stay in the processor's caches.
 CHUNK_BYTES = 1 << 18
+# On its way to Python a batch is held several times over, all of it outside the executor's heap.
+BATCH_BYTES = 1 << 22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Result = TypeVar("Result")
 TextFunction = Callable[[list[str]], pa.Array]
@@ -67,12 +70,35 @@ def collected(table: DataFrame, convert: Callable[[pa.Table], Result]) -> Result
     return result
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python ``BATCH_BYTES`` at a time, unless the session has made its own choice.
+
+    The setting stays, since Spark reads it only when a frame is computed. No result depends on it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def then_release(results: Iterator[Result]) -> Iterator[Result]:
+    """A task's results, after which its freed memory goes back to the system. The worker lives on for other tasks."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: then_release(function(batches)), schema)
+
+
 def map_texts(function: TextFunction, returns: str, text: ColumnOrName = "text") -> Column:
     """A column of type ``returns``, computed by a function that takes a chunk of texts and gives a value for each."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_chunks(texts):
-                yield function(texts[rows].to_pylist())
+        return then_release(function(texts[rows].to_pylist()) for texts in batches for rows in text_chunks(texts))
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(whole_text(text))
